@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, for checking them with a second engine.
 
 Each ``sql/<name>.sql`` file beside the code holds one SELECT, written for clarity and not for
-scale. It may read the source tables and any other such file by name.
+scale. It may read the source tables and any other such file by name. ``{name ON cells}`` reads the
+file ``name`` as if the raw tables held the given cells, which is how a landing is described.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+from quayside.schema import LANDED_AT, TABLES, SourceTable
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -23,16 +26,35 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """A self-contained statement for the query ``name``, with what it reads as CTEs."""
-    statements = _statements()
+    return _with_sources(name, _statements())
+
+
+def _with_sources(name: str, statements: dict[str, str]) -> str:
     needed: dict[str, str] = {}
 
-    def include(statement_name: str) -> None:
-        text = statements[statement_name]
-        for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
-            if source in statements and source not in needed:
-                include(source)
-        needed[statement_name] = text
+    def on_cells(match: re.Match) -> str:
+        query, cells = match.groups()
+        include(cells)
+        raw_tables = {table.raw_name: _table_of(table, cells) for table in TABLES}
+        others = {source: text for source, text in statements.items() if source != cells}
+        return f"({_with_sources(query, others | raw_tables)})"
+
+    def include(source: str) -> None:
+        if source in statements and source not in needed:
+            for upstream in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[source]):
+                include(upstream)
+            needed[source] = re.sub(r"\{(\w+) ON (\w+)\}", on_cells, statements[source])
 
     include(name)
     definitions = ",\n".join(f"{source} AS (\n{text}\n)" for source, text in needed.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _table_of(table: SourceTable, cells: str) -> str:
+    columns = ", ".join(
+        f"max(value) FILTER (column_name = '{column}') AS {column}" for column in table.columns
+    )
+    return (
+        f"SELECT {columns}, arg_max({LANDED_AT}, feed_no) AS {LANDED_AT} FROM {cells} "
+        f"WHERE table_name = '{table.raw_name}' GROUP BY row_key"
+    )

@@ -30,12 +30,14 @@ class OrderedRows:
         Slice boundaries come from a sample, so they are checkpointed to let every reader see the
         same ones.
         """
-        sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+        sliced = rows.repartitionByRange(*order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "0 AS _all_rows"
+        )
         return cls(checkpoint(sliced), order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice")
+        return self._sliced.drop("_slice", "_all_rows")
 
     def with_sums(self, terms: Mapping[str, str], by: Sequence[str] = ()) -> OrderedRows:
         """Add, per name, the sum of a non-null SQL term over the group up to and including the row.
@@ -59,26 +61,27 @@ class OrderedRows:
         last_row: int,
     ) -> OrderedRows:
         # As a struct, the group joins to itself even where its columns are null.
-        sliced = self._sliced.withColumn("_group", F.struct(*by)) if by else self._sliced
-        group = ["_group"] if by else []
+        sliced = self._sliced.withColumn("_group", F.struct(*by) if by else F.col("_all_rows"))
         totals = {name: aggregate(F.expr(term)) for name, term in terms.items()}
 
         # This window sees one subtotal per slice, however many rows the group has.
         earlier_slices = (
-            Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy("_group")
+            .orderBy("_slice")
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carries = sliced.groupBy("_slice", *group).agg(
+        carries = sliced.groupBy("_slice", "_group").agg(
             *[
                 aggregate(total).over(earlier_slices).alias(f"_carry_{name}")
                 for name, total in totals.items()
             ]
         )
         own_slice = (
-            Window.partitionBy("_slice", *group)
+            Window.partitionBy("_slice", "_group")
             .orderBy(*self._order)
             .rowsBetween(Window.unboundedPreceding, last_row)
         )
-        accumulated = sliced.join(carries, ["_slice", *group]).select(
+        accumulated = sliced.join(carries, ["_slice", "_group"]).select(
             *self._sliced.columns,
             *[
                 combine(total.over(own_slice), F.col(f"_carry_{name}")).alias(name)

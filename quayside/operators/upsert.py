@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from quayside.schema import LANDED_AT, SourceTable
 
@@ -21,20 +22,22 @@ SUPPLIED = "_supplied"
 LOAD_ID = "_load_id"
 RECORD_NO = "_record_no"
 
-# Per value column of a stored row, the last streamed load that set it.
+# The last streamed load that set each value column of a stored row, and then the row as a whole.
 LOAD_IDS = "_load_ids"
 
-WRITTEN = "_written"
+WRITTEN_BY = "_written_by"
 EXISTED = "_existed"
 
 
+def stored_schema(table: SourceTable) -> StructType:
+    """The columns of a table that is upserted into."""
+    return table.raw_schema.add(LOAD_IDS, ArrayType(LongType()))
+
+
 def collapse(
-    records: DataFrame,
-    table: SourceTable,
-    order: Sequence[str] = (LOAD_ID, RECORD_NO),
-    also: Sequence[Column] = (),
+    records: DataFrame, table: SourceTable, order: Sequence[str] = (LOAD_ID, RECORD_NO)
 ) -> DataFrame:
-    """One *patch* per key, along with the aggregates in ``also``.
+    """One *patch* per key.
 
     Its ``_new_<column>`` holds the ``order`` columns and the ``value`` of the last record that
     supplies the column. It is null if no record does, which differs from a supplied null.
@@ -47,14 +50,14 @@ def collapse(
         )
         for column in table.value_columns
     ]
-    return records.groupBy(*table.key).agg(F.expr(f"true AS {WRITTEN}"), *latest, *also)
+    return records.groupBy(*table.key).agg(F.max(LOAD_ID).alias(WRITTEN_BY), *latest)
 
 
 def upsert(stored: DataFrame, patches: DataFrame, table: SourceTable, clock: datetime) -> DataFrame:
     """The whole table after the patches. Nothing is deleted.
 
-    Every patched row is stamped with ``clock``, even if no value changed. ``_written`` and
-    ``_existed`` are true or null, and tell what happened to a row.
+    Every patched row is stamped with ``clock``, even if no value changed. ``_written_by`` is null
+    for an untouched row, and ``_existed`` for a new one.
     """
     return (
         stored.withColumn(EXISTED, F.lit(True))
@@ -64,7 +67,7 @@ def upsert(stored: DataFrame, patches: DataFrame, table: SourceTable, clock: dat
                 column: F.expr(f"if(_new_{column} IS NULL, {column}, _new_{column}.value)")
                 for column in table.value_columns
             }
-            | {LANDED_AT: F.when(F.col(WRITTEN), F.lit(clock)).otherwise(F.col(LANDED_AT))}
+            | {LANDED_AT: F.nvl2(WRITTEN_BY, F.lit(clock), LANDED_AT)}
         )
         .drop(*[f"_new_{column}" for column in table.value_columns])
     )
@@ -85,6 +88,7 @@ def row_images(
         wins = f"{new_load} >= coalesce({old_load}, {new_load})"
         after[column] = f"if({wins}, _new_{column}.value, before.{column}) AS {column}"
         load_ids.append(f"greatest({new_load}, {old_load})")
+    load_ids.append(f"greatest({WRITTEN_BY}, array_max(before.{LOAD_IDS}))")
     return _with_before(stored, patches, table).select(
         "before",
         F.struct(

@@ -73,8 +73,9 @@ class OwnFolder(StoragePath):
             raise FileExistsError(str(self))
         self.make_folder()
 
-    def remove(self) -> None:
-        system, path = self._resolve()
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or only the file ``name`` that was written into it."""
+        system, path = (self / name)._resolve()
         system.delete(path, True)
 
     def remove_on_exit(self) -> None:

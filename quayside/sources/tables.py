@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,13 +50,14 @@ class VersionedFolder:
         """The complete versions, newest first."""
         return (version for version in self._versions() if (version.path / _MARKER).exists())
 
-    def publish(self, writer: DataFrameWriter, kind: str) -> StoragePath:
+    @contextmanager
+    def new_version(self, kind: str) -> Iterator[OwnFolder]:
+        """An empty folder to write into. It is published if the block ends without an error."""
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = OwnFolder(self.path, f"v{number:09d}-{kind}")
-        writer.mode("append").save(str(folder))
+        yield folder
         (folder / _MARKER).touch()
         self._written.append(folder)
-        return folder
 
     def remove_own_superseded(self, in_use: StoragePath | None) -> None:
         """Remove old versions that this very object wrote. Those of earlier runs always stay."""
@@ -118,27 +120,29 @@ class StoredTable:
         if not self.exists():
             self.replace(small_frame(self._spark, [], self._schema))
 
+    def location(self) -> StoragePath:
+        """The Parquet folder of the last full copy. After ``compact`` it is the whole table."""
+        return self._existing_state().rows
+
     def read(self) -> DataFrame:
-        state = self.state()
-        if state.rows is None:
-            raise MissingTableError(f"no table at {self._folder.path}")
+        state = self._existing_state()
         rows = self._read_rows(state)
         return _overlay(rows, self._read_changes(state)) if state.changes else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return it as stored."""
-        path = self._folder.publish(rows.write.format("parquet"), "rows")
+        path = self._write(rows, "rows")
         self._schema = rows.schema
         if self._on_replace:
             self._on_replace(path, rows.schema)
         self._folder.remove_own_superseded(in_use=path)
         return self._read_rows(TableState(path))
 
-    def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
+    def merge(self, changes: DataFrame, key: Sequence[str], fold: bool = False) -> None:
         """Insert or replace whole rows by key, and delete those flagged in a ``_deleted`` column.
 
         Changes are kept beside the full copy, so that a small batch does not rewrite a large
-        table. They are folded in once carrying them has cost about as much as a rewrite.
+        table. They are folded in on request, or once carrying them has cost as much as a rewrite.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -150,10 +154,10 @@ class StoredTable:
             changes = changes.unionByName(without_keys(self._read_changes(state), changes, key))
         # The key travels with the changes, so that a reader needs nothing but the folder.
         changes = changes.withMetadata(DELETED, {"key": list(key)})
-        if state.changes and state.merges * state.changes.size() >= state.rows.size():
+        if fold or (state.changes and state.merges * state.changes.size() >= state.rows.size()):
             self.replace(_overlay(self._read_rows(state), changes))
         else:
-            self._folder.publish(changes.write.format("parquet"), "changes")
+            self._write(changes, "changes")
             self._changes_schema = changes.schema
             self._folder.remove_own_superseded(in_use=state.rows)
 
@@ -162,6 +166,17 @@ class StoredTable:
         if self.state().changes:
             self.replace(self.read())
 
+    def _existing_state(self) -> TableState:
+        state = self.state()
+        if state.rows is None:
+            raise MissingTableError(f"no table at {self._folder.path}")
+        return state
+
+    def _write(self, rows: DataFrame, kind: str) -> StoragePath:
+        with self._folder.new_version(kind) as folder:
+            rows.write.mode("append").parquet(str(folder))
+        return folder
+
     def _read_rows(self, state: TableState) -> DataFrame:
         rows = _read_parquet(state.rows, self._schema)
         self._schema = self._schema or rows.schema

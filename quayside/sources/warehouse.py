@@ -10,9 +10,9 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import StructType
 
-from quayside.operators.upsert import LOAD_IDS
+from quayside.operators.upsert import LOAD_IDS, stored_schema
 from quayside.schema import SourceTable
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
@@ -46,8 +46,8 @@ class Warehouse:
         prefix = f"sandbox_{uuid4().hex[:12]}_" if in_catalog else None
         return cls(spark, session_folder(spark), cls(spark, location), prefix)
 
-    def table(self, layer: str, name: str) -> StoredTable:
-        return self._tables.get((layer, name)) or self._open(layer, name)
+    def table(self, layer: str, name: str, schema: StructType | None = None) -> StoredTable:
+        return self._tables.get((layer, name)) or self._open(layer, name, schema=schema)
 
     def mart(self, name: str) -> StoredTable:
         return self.table("marts", name)
@@ -61,8 +61,7 @@ class Warehouse:
         else:
             extract = self.root / f"{table.raw_name}.parquet"
             initial = TableState(extract if extract.exists() else None)
-        schema = table.raw_schema.add(LOAD_IDS, ArrayType(LongType()))
-        return self._open("raw", table.raw_name, schema=schema, initial=initial)
+        return self._open("raw", table.raw_name, schema=stored_schema(table), initial=initial)
 
     def read_raw(self, table: SourceTable) -> DataFrame:
         """A raw table's source columns and ``_landed_at``."""
