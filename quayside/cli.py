@@ -21,9 +21,9 @@ from quayside.schema import DOMAINS, TABLES
 from quayside.session import create_session
 from quayside.sources.tables import MissingTableError
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming import operations
 from quayside.streaming.events import EventLanding
 from quayside.streaming.feed_monitor import FeedHealth, FeedSessions
+from quayside.streaming.operations import LiveOperations
 from quayside.streaming.supplier_delivery import SupplierDelivery
 
 log = logging.getLogger(__name__)
@@ -88,7 +88,7 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 _STREAMS = {
     "events": EventLanding,
-    "operations": operations.all_views,
+    "operations": LiveOperations,
     "feed-health": lambda warehouse, _: FeedHealth(warehouse),
     "feed-sessions": lambda warehouse, _: FeedSessions(warehouse),
     "supplier-delivery": SupplierDelivery,

@@ -9,14 +9,19 @@ from __future__ import annotations
 
 from quayside.schema import Kind
 
+# These run on every cell, so the usual spellings are recognised without a regular expression.
+# ``unhex`` is the cheapest test that a text has no padding or punctuation; the cast rejects a to f.
 _READERS = {
     Kind.TEXT: "{text}",
-    Kind.INT: r"CASE WHEN {text} RLIKE r'^ *[+-]?\d+ *\z' THEN try_cast({text} AS INT) END",
+    Kind.INT: r"""
+        CASE WHEN {text} != '' AND unhex({text}) IS NOT NULL OR {text} RLIKE r'^ *[+-]?\d+ *\z'
+             THEN try_cast({text} AS INT) END""",
     Kind.MONEY: r"""
         CASE WHEN {text} RLIKE r'^ *[+-]?\d+(\.\d+)? *\z'
              THEN try_cast({text} AS DECIMAL(12, 2)) END""",
-    Kind.DATE: r"""
-        CASE WHEN {text} >= '0001' AND {text} RLIKE r'^\d\d\d\d-\d\d-\d\d\z'
+    Kind.DATE: """
+        CASE WHEN octet_length({text}) = 10 AND {text} >= '0001' AND instr({text}, '-') = 5
+                  AND unhex(substr({text}, 9)) IS NOT NULL
              THEN try_cast({text} AS DATE) END""",
     Kind.FLAG: r"""
         CASE WHEN {text} = 'false' OR {text} RLIKE r'(?i)^ *(false|f|no|n|off|0) *\z' THEN false

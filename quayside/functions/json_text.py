@@ -18,6 +18,7 @@ _MEMBER = f"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_S
 _OBJECT = rf"\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}{_SPACE}"
 _ARRAY = rf"\[{_SPACE}(?:{_OBJECT}(?:,{_SPACE}{_OBJECT})*+)?\]{_SPACE}"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})'
+_MAY_BE_REWRITTEN = r":\s*+(?:-0|-?\d++[.eE])"
 
 
 def flat_object(text: str) -> Column:
@@ -37,5 +38,8 @@ def member(members: str, name: str) -> str:
 
 
 def _parse(text: str, shape: str, schema: str) -> Column:
-    numbers_quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    return F.from_json(F.when(F.col(text).rlike(rf"\A{_SPACE}{shape}\z"), numbers_quoted), schema)
+    json = F.col(text)
+    exact = F.when(
+        json.rlike(_MAY_BE_REWRITTEN), F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"')
+    ).otherwise(json)
+    return F.from_json(F.when(json.rlike(rf"\A{_SPACE}{shape}\z"), exact), schema)

@@ -90,8 +90,11 @@ def order_cycle(progress: DataFrame) -> DataFrame:
     return progress.drop("line_count", "full_lines", "ordered_qty", "received_qty")
 
 
-def shipment_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each shipment of a known order with its lead time. Arrival on the promised day is on time."""
+def shipment_fact(shipments: DataFrame, orders: DataFrame, *also: str) -> DataFrame:
+    """Each shipment of a known order with its lead time, and any SQL columns in ``also``.
+
+    Arrival on the promised day is on time.
+    """
     return lookup(shipments, orders, "po_id", "inner").selectExpr(
         "shipment_id",
         "po_id",
@@ -103,6 +106,7 @@ def shipment_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
         "received_date",
         _LEAD_TIME,
         _ON_TIME,
+        *also,
     )
 
 

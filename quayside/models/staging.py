@@ -60,11 +60,14 @@ def row_key(table: SourceTable) -> str:
 
 
 def _typed_columns(table: SourceTable, strict: bool) -> list[str]:
-    return [
-        f"{read_strictly_as(kind, column, table.raw_name) if strict else read_as(kind, column)} "
-        f"AS {column}"
-        for column, kind in table.kinds.items()
-    ]
+    expressions = []
+    for column, kind in table.kinds.items():
+        value = read_strictly_as(kind, column, table.raw_name) if strict else read_as(kind, column)
+        if column in table.key and column in table.typed_columns:
+            # Behind a generator, the key is parsed once and not again for each filter on it.
+            value = f"explode(array({value}))"
+        expressions.append(f"{value} AS {column}")
+    return expressions
 
 
 def _has_key(table: SourceTable) -> str:

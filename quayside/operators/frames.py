@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return first
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the value is computed once per row.
+
+    Spark copies a column's expression into every later filter that mentions it, so a parser could
+    run ten times. It cannot do that with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

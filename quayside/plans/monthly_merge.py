@@ -50,7 +50,8 @@ def merge_monthly_mart(warehouse: Warehouse) -> DataFrame:
         row_changes(mart.read(), Models(warehouse)[MART], _KEY)
     )
     is_deleted = F.col("change_type") == "delete"
-    mart.merge(changes.withColumn(DELETED, is_deleted).drop("change_type"), _KEY, fold=True)
+    mart.merge(changes.withColumn(DELETED, is_deleted).drop("change_type"), _KEY)
+    mart.compact()
     return changes
 
 

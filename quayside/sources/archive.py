@@ -40,10 +40,9 @@ class FeedArchive:
     def restore_drop(self, tables: Sequence[SourceTable] = TABLES) -> str:
         """Write the files of ``tables`` to a new drop folder. Long files come out in parts."""
         lines = self._lines(tables)
-        tasks = max(lines.rdd.getNumPartitions(), self._spark.sparkContext.defaultParallelism)
         folder = str(session_folder(self._spark) / "drop")
         (
-            lines.repartitionByRange(tasks, "file_id", "line_no")
+            lines.repartitionByRange(_tasks_for(lines), "file_id", "line_no")
             .sortWithinPartitions("file_id", "file_name", "line_no")
             .drop("line_no")
             .write.option("maxRecordsPerFile", 0)
@@ -67,7 +66,8 @@ class FeedArchive:
         cuts = log.approxQuantile("place", [wave / waves for wave in range(1, waves)], 0.01)
         wave = " + ".join(["0", *[f"int(place > {int(cut)})" for cut in cuts]])
         restored = session_folder(self._spark) / "deliveries"
-        log.withColumn("wave", F.expr(wave)).drop("place").write.parquet(
+        in_waves = log.withColumn("wave", F.expr(wave)).drop("place")
+        in_waves.repartition(_tasks_for(log), "delivery_id").write.parquet(
             str(restored), partitionBy="wave"
         )
         return _arrivals(restored, inbox, waves)
@@ -78,6 +78,11 @@ class FeedArchive:
         return lines.where(F.col("file_name").isin([table.file_name for table in tables]))
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    """As many writers as the archive has splits, and enough to keep every core busy."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _arrivals(restored: StoragePath, target: StoragePath, waves: int) -> Iterator[None]:
     """Move numbered partition folders to ``target``, so that each appears there complete."""
     target.make_folder()

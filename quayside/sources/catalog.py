@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.json_text import flat_objects, member
+from quayside.operators.frames import with_costly_column
 from quayside.schema import LANDED_AT, SKUS, SUPPLIERS
 from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed
 from quayside.sources.files import StoragePath
@@ -47,9 +48,9 @@ def judge_pages(pages: DataFrame) -> DataFrame:
              WHEN {HAS_UNKNOWN_COLUMN} THEN 'unknown_column'
              WHEN exists(objects, record -> {lacks_key}) THEN 'null_key'
              WHEN exists(objects, record -> {lacks_column}) THEN 'missing_field' END"""
+    known = pages.where(F.col("endpoint").isin([table.name for table in ENDPOINTS]))
     return (
-        pages.where(F.col("endpoint").isin([table.name for table in ENDPOINTS]))
-        .withColumn("objects", flat_objects("body"))
+        with_costly_column(known, "objects", flat_objects("body"))
         .selectExpr(
             "page_id AS load_id",
             "concat('raw_', endpoint) AS table_name",

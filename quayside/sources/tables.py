@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.frames import small_frame
+from quayside.operators.frames import small_frame, union_all
 from quayside.operators.joins import without_keys
 from quayside.sources.files import OwnFolder, StoragePath
 
@@ -25,8 +25,9 @@ DELETED = "_deleted"
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(\d{9})-(\w+)")
 
-# Superseded versions that a long-running writer keeps for queries still reading them.
-_KEPT_FOR_READERS = 10
+# Changes are folded in at the latest after this many merges, and never just to save a small read.
+_MAX_CHANGE_SETS = 16
+_SMALL_BYTES = 64 << 20
 
 
 class MissingTableError(LookupError):
@@ -59,12 +60,11 @@ class VersionedFolder:
         (folder / _MARKER).touch()
         self._written.append(folder)
 
-    def remove_own_superseded(self, in_use: StoragePath | None) -> None:
-        """Remove old versions that this very object wrote. Those of earlier runs always stay."""
-        for folder in self._written[: -_KEPT_FOR_READERS - 1]:
-            if str(folder) != str(in_use):
-                folder.remove()
-                self._written.remove(folder)
+    def remove_own_before(self, kept: StoragePath) -> None:
+        """Remove the versions older than ``kept`` that this very object wrote, and no others."""
+        for folder in [folder for folder in self._written if str(folder) < str(kept)]:
+            folder.remove()
+            self._written.remove(folder)
 
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.path.names())))
@@ -72,11 +72,10 @@ class VersionedFolder:
 
 
 class TableState(NamedTuple):
-    """Where a table's last full copy lies, and the rows changed in the ``merges`` since."""
+    """Where a table's last full copy lies, and the sets of changes merged since, oldest first."""
 
     rows: StoragePath | None = None
-    changes: StoragePath | None = None
-    merges: int = 0
+    changes: tuple[StoragePath, ...] = ()
 
 
 class StoredTable:
@@ -99,18 +98,15 @@ class StoredTable:
         self._changes_schema: StructType | None = None
         self._initial = initial
         self._on_replace = on_replace
+        self._last_copy: StoragePath | None = None
 
     def state(self) -> TableState:
-        rows, copied_at, newest = self._initial.rows, 0, None
+        changes: tuple[StoragePath, ...] = ()
         for version in self._folder.published():
-            newest = newest or version
             if version.kind == "rows":
-                rows, copied_at = version.path, version.number
-                break
-        if newest is None:
-            return self._initial
-        changes = newest.path if newest.kind == "changes" else None
-        return TableState(rows, changes, newest.number - copied_at)
+                return TableState(version.path, changes)
+            changes = (version.path, *changes)
+        return TableState(self._initial.rows, self._initial.changes + changes)
 
     def exists(self) -> bool:
         return self.state().rows is not None
@@ -125,9 +121,15 @@ class StoredTable:
         return self._existing_state().rows
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame."""
         state = self._existing_state()
-        rows = self._read_rows(state)
-        return _overlay(rows, self._read_changes(state)) if state.changes else rows
+        rows = _read_parquet(state.rows, self._schema)
+        self._schema = self._schema or rows.schema
+        change_sets = []
+        for path in state.changes:
+            change_sets.append(_read_parquet(path, self._changes_schema))
+            self._changes_schema = self._changes_schema or change_sets[0].schema
+        return _overlay(rows, change_sets) if change_sets else rows
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return it as stored."""
@@ -135,31 +137,32 @@ class StoredTable:
         self._schema = rows.schema
         if self._on_replace:
             self._on_replace(path, rows.schema)
-        self._folder.remove_own_superseded(in_use=path)
-        return self._read_rows(TableState(path))
+        # The copy just superseded stays for queries that are still reading it.
+        if self._last_copy:
+            self._folder.remove_own_before(self._last_copy)
+        self._last_copy = path
+        return _read_parquet(path, rows.schema)
 
-    def merge(self, changes: DataFrame, key: Sequence[str], fold: bool = False) -> None:
-        """Insert or replace whole rows by key, and delete those flagged in a ``_deleted`` column.
+    def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
+        """Replace the rows of the keys in ``changes`` by those of its rows not flagged ``_deleted``.
 
         Changes are kept beside the full copy, so that a small batch does not rewrite a large
-        table. They are folded in on request, or once carrying them has cost as much as a rewrite.
+        table. They are folded in once reading past them has cost about as much as a rewrite.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        state = self.state()
-        if state.rows is None:
+        if not self.exists():
             self.replace(_surviving(changes))
             return
-        if state.changes:
-            changes = changes.unionByName(without_keys(self._read_changes(state), changes, key))
         # The key travels with the changes, so that a reader needs nothing but the folder.
         changes = changes.withMetadata(DELETED, {"key": list(key)})
-        if fold or (state.changes and state.merges * state.changes.size() >= state.rows.size()):
-            self.replace(_overlay(self._read_rows(state), changes))
-        else:
-            self._write(changes, "changes")
-            self._changes_schema = changes.schema
-            self._folder.remove_own_superseded(in_use=state.rows)
+        self._write(changes, "changes")
+        self._changes_schema = changes.schema
+
+        rows, pending = self.state()
+        bytes_read = len(pending) * sum(path.size() for path in pending)
+        if len(pending) >= _MAX_CHANGE_SETS or bytes_read > max(rows.size(), _SMALL_BYTES):
+            self.compact()
 
     def compact(self) -> None:
         """Fold pending changes into a full copy, so that later reads are plain scans."""
@@ -177,16 +180,6 @@ class StoredTable:
             rows.write.mode("append").parquet(str(folder))
         return folder
 
-    def _read_rows(self, state: TableState) -> DataFrame:
-        rows = _read_parquet(state.rows, self._schema)
-        self._schema = self._schema or rows.schema
-        return rows
-
-    def _read_changes(self, state: TableState) -> DataFrame:
-        changes = _read_parquet(state.changes, self._changes_schema)
-        self._changes_schema = changes.schema
-        return changes
-
 
 def _read_parquet(path: StoragePath, schema: StructType | None) -> DataFrame:
     reader = path.spark.read.schema(schema) if schema else path.spark.read
@@ -194,9 +187,16 @@ def _read_parquet(path: StoragePath, schema: StructType | None) -> DataFrame:
 
 
 def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(f"NOT {DELETED}").drop(DELETED)
-
-
-def _overlay(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    key = changes.schema[DELETED].metadata["key"]
-    return without_keys(rows, changes, key).unionByName(_surviving(changes))
+    return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+
+
+def _overlay(rows: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
+    """``rows`` with every changed key as the last set that names it has it."""
+    key = change_sets[0].schema[DELETED].metadata["key"]
+    latest = changes = union_all(
+        frame.selectExpr("*", f"{number} AS _set_no") for number, frame in enumerate(change_sets)
+    )
+    if len(change_sets) > 1:
+        last_set = f"max(_set_no) OVER (PARTITION BY {', '.join(key)}) AS _last_set_no"
+        latest = changes.selectExpr("*", last_set).where("_set_no = _last_set_no")
+    return without_keys(rows, changes, key).union(_surviving(latest).select(rows.columns))

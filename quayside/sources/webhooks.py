@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.functions.json_text import flat_object
+from quayside.operators.frames import with_costly_column
 from quayside.schema import EVENTS, LANDED_AT
 from quayside.sources.feed import Feed, text_of
 from quayside.sources.files import StoragePath
@@ -38,7 +39,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
              WHEN size(array_except(names, array({allowed}))) > 0 THEN 'unknown_column'
              WHEN size(names) > 0 AND {text_of("'event_id'")} IS NULL THEN 'null_key' END"""
     return (
-        deliveries.withColumn("members", flat_object("payload"))
+        with_costly_column(deliveries, "members", flat_object("payload"))
         # Reversed, so that a search by name finds the last of a repeated member.
         .selectExpr(
             "delivery_id AS load_id",
@@ -56,7 +57,12 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def accepted_events(judged: DataFrame) -> DataFrame:
+    """The judged deliveries that carry an event to land."""
+    return judged.where("reason IS NULL AND record_count > 0")
+
+
 def webhook_feed(deliveries: DataFrame, work: StoragePath) -> Feed:
     """Validate the deliveries, parsing each once and keeping the outcome in ``work``."""
     judged = materialize(judge_deliveries(deliveries.distinct()), work / "deliveries")
-    return Feed(FEED_NAME, (EVENTS,), judged, judged.where("reason IS NULL AND record_count > 0"))
+    return Feed(FEED_NAME, (EVENTS,), judged, accepted_events(judged))

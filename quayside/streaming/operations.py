@@ -1,15 +1,15 @@
 """Live warehouse operations from the webhook stream: throughput, the dock and stock positions.
 
-An event can be amended at any time, even to another day, type or SKU. So each batch finds the groups
-that its events leave or enter, and recomputes just those from the current events.
+An event can be amended at any time, even to another day, type or SKU. Each view therefore takes an
+event's old values out again before it counts the new ones.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,161 +18,198 @@ from quayside.analytics.flow import dated_movements
 from quayside.analytics.stock import latest_stock
 from quayside.models.lineage import Models
 from quayside.models.staging import stage
+from quayside.operators.frames import union_all
 from quayside.operators.joins import lookup
 from quayside.operators.upsert import stored_schema
 from quayside.period import LOAD_CLOCK
 from quayside.schema import EVENTS
 from quayside.session import concurrently
+from quayside.sources.feed import bind
 from quayside.sources.files import StoragePath
-from quayside.sources.tables import StoredTable
+from quayside.sources.tables import DELETED
 from quayside.sources.warehouse import Warehouse
-from quayside.sources.webhooks import webhook_feed
-from quayside.streaming.runner import WebhookStream, replace_groups
-from quayside.streaming.upserts import PendingUpsert
+from quayside.sources.webhooks import accepted_events, judge_deliveries
+from quayside.streaming.runner import WebhookStream
+from quayside.streaming.upserts import DerivingStream, PendingUpsert, weighted
 
 
-class LiveView(NamedTuple):
-    """A table with a row per ``key``.
-
-    ``select`` picks the staged events that count and gives them the key's columns. ``summarise``
-    turns all such events of some groups into their rows.
-    """
+class LiveView(ABC):
+    """A table in the ``live`` layer that is derived from the streamed events."""
 
     name: str
-    key: list[str]
-    select: Callable[[DataFrame], DataFrame]
-    summarise: Callable[[DataFrame], DataFrame]
 
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.table = warehouse.table("live", self.name)
 
-def _total(event_type: str, condition: str = "true") -> Column:
-    total = f"sum(qty) FILTER (WHERE event_type = '{event_type}' AND {condition})"
-    return F.expr(f"coalesce({total}, 0) AS {event_type}_qty")
+    @abstractmethod
+    def rebuild(self, events: DataFrame) -> None:
+        """Compute the table from all the staged events."""
 
+    @abstractmethod
+    def follow(self, events: PendingUpsert) -> None:
+        """Update the table for one batch."""
 
-def _daily_totals(movements: DataFrame) -> DataFrame:
-    return movements.groupBy("event_date", "event_type").agg(
-        F.count("*").alias("event_count"), F.expr("coalesce(sum(qty), 0) AS total_qty")
-    )
 
+class DailyThroughput(LiveView):
+    """Events and units per day and type. With four rows a day, it is simply rewritten."""
 
-def _inbound_scans(events: DataFrame) -> DataFrame:
-    inbound = events.where("event_type IN ('received', 'putaway')")
-    return inbound.dropna(subset=["sku_id", "reference_id", "qty", "event_ts"])
+    name = "daily_throughput"
 
+    def rebuild(self, events: DataFrame) -> None:
+        self._store(self._terms(weighted(events)))
 
-def _dock_matches(scans: DataFrame) -> DataFrame:
-    return (
-        scans.groupBy("sku_id", "reference_id")
-        .agg(
-            _total("received"),
-            _total("putaway"),
-            F.expr("min(event_ts) FILTER (WHERE event_type = 'received') AS received_date"),
-            F.expr("max(event_ts) FILTER (WHERE event_type = 'putaway') AS putaway_date"),
+    def follow(self, events: PendingUpsert) -> None:
+        self._store(self.table.read().union(self._terms(events.difference())))
+
+    def _terms(self, events: DataFrame) -> DataFrame:
+        return dated_movements(events).selectExpr(
+            "event_date",
+            "event_type",
+            "weight AS event_count",
+            "weight * coalesce(qty, 0) AS total_qty",
         )
-        .where("received_date IS NOT NULL")
-        .selectExpr(
-            "*",
-            "greatest(0, received_qty - putaway_qty) AS waiting_qty",
-            "datediff(putaway_date, received_date) AS dock_days",
+
+    def _store(self, terms: DataFrame) -> None:
+        totals = terms.groupBy("event_date", "event_type").agg(
+            F.sum("event_count").alias("event_count"), F.sum("total_qty").alias("total_qty")
         )
-    )
+        self.table.replace(totals.where("event_count > 0"))
 
 
-def _stock_movements(events: DataFrame) -> DataFrame:
-    return events.where("event_type IN ('received', 'shipped') AND sku_id IS NOT NULL")
+class PutawayMatches(LiveView):
+    """Received against put-away units per SKU and movement.
 
+    An earliest or latest date cannot be taken out again, so touched movements are recomputed.
+    """
+
+    name = "putaway_matches"
+    _KEY = ["sku_id", "reference_id"]
+
+    def rebuild(self, events: DataFrame) -> None:
+        self.table.replace(self._matches(self._scans(events)))
 
-def _positions(counts: DataFrame, movements: DataFrame) -> DataFrame:
-    # Totals per day first, so that a hot SKU reaches the join as a few rows.
-    days = movements.groupBy("sku_id", "event_ts", "event_type").agg(F.sum("qty").alias("qty"))
-    since_count = "event_ts > snapshot_date"
-    return (
-        counts.join(days, "sku_id", "left")
-        .groupBy(*counts.columns)
-        .agg(_total("received", since_count), _total("shipped", since_count))
-        .selectExpr(
-            "*",
-            "on_hand_qty + received_qty - shipped_qty AS position_qty",
-            "position_qty <= 0 AS out_of_stock",
+    def follow(self, events: PendingUpsert) -> None:
+        touched = self._scans(events.difference()).select(self._KEY).distinct()
+        matches = self._matches(
+            lookup(self._scans(events.rows_after()), touched, self._KEY, "left_semi")
+        )
+        changes = union_all([matches, touched.withColumn(DELETED, F.lit(True))])
+        self.table.merge(changes, self._KEY)
+
+    def _scans(self, events: DataFrame) -> DataFrame:
+        inbound = events.where("event_type IN ('received', 'putaway')")
+        return inbound.dropna(subset=[*self._KEY, "qty", "event_ts"])
+
+    def _matches(self, scans: DataFrame) -> DataFrame:
+        return (
+            scans.groupBy(self._KEY)
+            .agg(
+                _units("received"),
+                _units("putaway"),
+                F.expr("min(event_ts) FILTER (WHERE event_type = 'received') AS received_date"),
+                F.expr("max(event_ts) FILTER (WHERE event_type = 'putaway') AS putaway_date"),
+            )
+            .where("received_date IS NOT NULL")
+            .selectExpr(
+                "*",
+                "greatest(0, received_qty - putaway_qty) AS waiting_qty",
+                "datediff(putaway_date, received_date) AS dock_days",
+            )
         )
-    )
 
 
-DAILY_THROUGHPUT = LiveView(
-    "daily_throughput", ["event_date", "event_type"], dated_movements, _daily_totals
-)
-PUTAWAY_MATCHES = LiveView(
-    "putaway_matches", ["sku_id", "reference_id"], _inbound_scans, _dock_matches
-)
+class StockPositions(LiveView):
+    """Each SKU's latest count, as of the last rebuild, plus the movements dated after it."""
 
+    name = "stock_positions"
+    _COUNT = ["sku_id", "snapshot_date", "on_hand_qty"]
 
-def stock_positions(warehouse: Warehouse) -> LiveView:
-    """The view of each SKU's latest count, as of now, plus the movements dated after it."""
-    latest = latest_stock(Models(warehouse)["stg_inventory_snapshots"])
-    counts = warehouse.table("live", "latest_counts").replace(
-        latest.select("sku_id", "snapshot_date", "on_hand_qty")
-    )
-    return LiveView("stock_positions", ["sku_id"], _stock_movements, partial(_positions, counts))
+    def rebuild(self, events: DataFrame) -> None:
+        counts = latest_stock(Models(self.warehouse)["stg_inventory_snapshots"])
+        unmoved = counts.selectExpr(*self._COUNT, "0L AS received_qty", "0L AS shipped_qty")
+        self.table.replace(self._moved(unmoved, weighted(events), "left"))
 
+    def follow(self, events: PendingUpsert) -> None:
+        self.table.merge(self._moved(self.table.read(), events.difference(), "inner"), ["sku_id"])
 
-class LiveOperations(WebhookStream):
-    """Keeps the streamed events in a table of their own, and some views of them current.
+    def _moved(self, positions: DataFrame, events: DataFrame, how: str) -> DataFrame:
+        # Totals per day first, so that a hot SKU reaches the join as a few rows.
+        days = (
+            events.where("event_type IN ('received', 'shipped')")
+            .withColumn("qty", F.expr("weight * qty"))
+            .groupBy("sku_id", "event_ts")
+            .agg(_units("received").alias("came"), _units("shipped").alias("went"))
+        )
+        return (
+            positions.join(days, "sku_id", how)
+            .groupBy(self._COUNT)
+            .agg(
+                *[
+                    F.expr(f"max({total}) + sum(if(event_ts > snapshot_date, {step}, 0)) AS {total}")
+                    for total, step in (("received_qty", "came"), ("shipped_qty", "went"))
+                ]
+            )
+            .selectExpr(
+                "*",
+                "on_hand_qty + received_qty - shipped_qty AS position_qty",
+                "position_qty <= 0 AS out_of_stock",
+            )
+        )
+
+
+def _units(event_type: str) -> Column:
+    return F.expr(f"coalesce(sum(qty) FILTER (WHERE event_type = '{event_type}'), 0)").alias(
+        f"{event_type}_qty"
+    )
 
-    The views are rebuilt when the job is set up, so one can be added or changed between runs.
-    """
+
+class LiveOperations(WebhookStream, DerivingStream):
+    """Keeps the streamed events in a table of their own, and the views of them current."""
 
     name = "live_operations"
 
     def __init__(
-        self, warehouse: Warehouse, views: Sequence[LiveView], clock: Callable[[], datetime]
+        self,
+        warehouse: Warehouse,
+        clock: Callable[[], datetime],
+        views: Sequence[type[LiveView]] = (DailyThroughput, PutawayMatches, StockPositions),
     ):
         super().__init__(warehouse)
-        self._events = warehouse.table("live", "webhook_events", stored_schema(EVENTS))
-        self._views = views
+        self.events = warehouse.table("live", "webhook_events", stored_schema(EVENTS))
+        self._views = [view(warehouse) for view in views]
         self._clock = clock
-        self._events.create()
-        events = stage(self._events.read(), EVENTS)
-        for view in views:
-            self.table(view).replace(view.summarise(view.select(events)))
-
-    def table(self, view: LiveView) -> StoredTable:
-        return self.warehouse.table("live", view.name)
+        self.events.create()
+        self.catch_up()
 
     def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        records = webhook_feed(batch, work).records(EVENTS)
-        pending = PendingUpsert.prepare(self._events, EVENTS, records, self._clock(), work)
-        concurrently(self.spark, [partial(self._update, view, pending) for view in self._views])
-        pending.commit()
-
-    def _update(self, view: LiveView, pending: PendingUpsert) -> None:
-        touched = view.select(pending.touched_rows()).select(view.key).distinct()
-        events = lookup(view.select(pending.rows_after()), touched, view.key, "left_semi")
-        replace_groups(self.table(view), view.key, touched, view.summarise(events))
+        records = bind(accepted_events(judge_deliveries(batch)), EVENTS)
+        self.apply(PendingUpsert.prepare(self.events, EVENTS, records, self._clock(), work))
 
+    def rebuild(self) -> None:
+        events = stage(self.events.read(), EVENTS)
+        concurrently(self.spark, [partial(view.rebuild, events) for view in self._views])
 
-def all_views(warehouse: Warehouse, clock: Callable[[], datetime]) -> LiveOperations:
-    """The job that keeps throughput, put-away matches and stock positions current together."""
-    views = [DAILY_THROUGHPUT, PUTAWAY_MATCHES, stock_positions(warehouse)]
-    return LiveOperations(warehouse, views, clock)
+    def follow(self, events: PendingUpsert) -> None:
+        concurrently(self.spark, [partial(view.follow, events) for view in self._views])
 
 
-def _backfilled(warehouse: Warehouse, view: LiveView, location: str) -> DataFrame:
-    job = LiveOperations(warehouse, [view], lambda: LOAD_CLOCK)
-    job.backfill(location)
-    return job.table(view).read()
+def _backfilled(spark: SparkSession, location: str, view: type[LiveView]) -> DataFrame:
+    warehouse = Warehouse.sandbox(spark, location)
+    LiveOperations(warehouse, lambda: LOAD_CLOCK, [view]).backfill(location)
+    return warehouse.table("live", view.name).read()
 
 
 def stream_daily_throughput(spark: SparkSession, location: str) -> DataFrame:
     """Events and units per day and type, each event counted once under its final values."""
-    return _backfilled(Warehouse.sandbox(spark, location), DAILY_THROUGHPUT, location)
+    return _backfilled(spark, location, DailyThroughput)
 
 
 def stream_putaway_matching(spark: SparkSession, location: str) -> DataFrame:
     """Received goods against their put-aways: what still waits on the dock, and for how long."""
-    return _backfilled(Warehouse.sandbox(spark, location), PUTAWAY_MATCHES, location)
+    return _backfilled(spark, location, PutawayMatches)
 
 
 def stream_stock_position(spark: SparkSession, location: str) -> DataFrame:
     """Each SKU's last count plus the receipts and dispatches streamed since."""
-    warehouse = Warehouse.sandbox(spark, location)
-    return _backfilled(warehouse, stock_positions(warehouse), location)
+    return _backfilled(spark, location, StockPositions)

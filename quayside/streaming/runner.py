@@ -1,4 +1,4 @@
-"""What the streaming jobs share: watching a folder, saved progress, and updating groups of rows.
+"""What the streaming jobs share: watching a folder and resuming from saved progress.
 
 The jobs keep their state in warehouse tables, not in Spark's state store. A correction may come
 months late, so a watermark would lose it, and without one the store would only grow. Each batch is
@@ -8,16 +8,13 @@ idempotent, which turns Spark's at-least-once delivery into exactly-once results
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside.sources.archive import FeedArchive
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder, temporary_folder
-from quayside.sources.tables import DELETED, StoredTable
 from quayside.sources.warehouse import Warehouse
 from quayside.sources.webhooks import DELIVERY_SCHEMA, inbox_format
 
@@ -88,11 +85,3 @@ class WebhookStream(FolderStream):
         for _ in FeedArchive(self.spark, location).replay_deliveries(inbox, waves):
             self.run(inbox)
         return inbox
-
-
-def replace_groups(
-    table: StoredTable, key: Sequence[str], touched: DataFrame, recomputed: DataFrame
-) -> None:
-    """Store the recomputed rows of the touched groups, and delete the groups that became empty."""
-    present = recomputed.withColumn(DELETED, F.lit(False))
-    table.merge(touched.join(present, list(key), "left").fillna({DELETED: True}), key)

@@ -7,12 +7,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside.models import kpis
 from quayside.models.facts import shipment_fact
 from quayside.models.lineage import Models
-from quayside.operators.joins import lookup
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import create_raw_tables
 from quayside.schema import ORDERS, SHIPMENTS, SourceTable
@@ -22,28 +22,21 @@ from quayside.sources.archive import FeedArchive
 from quayside.sources.feed import REFUSAL_KEY, refusals
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
+from quayside.sources.tables import DELETED
 from quayside.sources.warehouse import Warehouse
-from quayside.streaming.runner import BACKFILL_WAVES, FolderStream, replace_groups
-from quayside.streaming.upserts import PendingUpsert
+from quayside.streaming.runner import BACKFILL_WAVES
+from quayside.streaming.upserts import DerivingStream, PendingUpsert, weighted
 
 _TABLES = (ORDERS, SHIPMENTS)
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def delivery_kpis(shipments: DataFrame) -> DataFrame:
-    """Shipment count, on-time rate and mean lead time per supplier."""
-    attributed = shipments.where("supplier_id IS NOT NULL")
-    return kpis.totals(["supplier_id"], (attributed, kpis.DELIVERY_TERMS)).select(
-        "supplier_id", "shipment_count", kpis.ON_TIME_RATE.rounded(), kpis.LEAD_TIME.rounded()
-    )
-
-
-class SupplierDelivery(FolderStream):
-    """Watches a drop folder, lands new files, and recomputes the suppliers that they affect.
+class SupplierDelivery(DerivingStream):
+    """Watches a drop folder, lands new files, and updates the suppliers that they affect.
 
     The stream only announces files. They are read as a batch, so that each is validated whole and
-    a long one is split across tasks. The KPIs are rebuilt when the job is set up, which picks up
-    whatever other jobs landed in the meantime.
+    a long one is split across tasks. The KPIs are stored with the totals behind them, to which a
+    batch adds its difference.
     """
 
     name = "supplier_delivery"
@@ -54,7 +47,7 @@ class SupplierDelivery(FolderStream):
         self.refusals = warehouse.table("ops", f"{self.name}_refusals")
         self._clock = clock
         create_raw_tables(warehouse, _TABLES)
-        self.kpis.replace(delivery_kpis(Models(warehouse)["fct_shipments"]))
+        self.catch_up()
 
     def read(self, reader: DataStreamReader, folder: StoragePath) -> DataFrame:
         return reader.load(folder.pattern, "binaryFile", _FILE_LISTING_SCHEMA).select("path")
@@ -75,22 +68,43 @@ class SupplierDelivery(FolderStream):
         orders, shipments, _ = concurrently(
             self.spark, [partial(prepare, ORDERS), partial(prepare, SHIPMENTS), log_refusals]
         )
-        self._update_kpis(orders, shipments)
-        concurrently(self.spark, [orders.commit, shipments.commit])
-
-    def _update_kpis(self, orders: PendingUpsert, shipments: PendingUpsert) -> None:
-        all_orders = orders.rows_after()
-        shipped_on = shipments.touched_rows().select("po_id").distinct()
-        suppliers = (
-            all_orders.join(shipped_on, "po_id", "left_semi")
-            .unionByName(orders.touched_rows())
-            .select("supplier_id")
-            .dropna()
-            .distinct()
+        self.apply(orders, shipments)
+
+    def rebuild(self) -> None:
+        totals = _supplier_totals(weighted(Models(self.warehouse)["fct_shipments"]))
+        self.kpis.replace(_with_measures(totals))
+
+    def follow(self, orders: PendingUpsert, shipments: PendingUpsert) -> None:
+        # Changed shipments meet the old orders, and then all shipments meet the changed orders.
+        all_shipments = weighted(shipments.rows_before()).union(shipments.difference())
+        difference = _weighted_fact(shipments.difference(), weighted(orders.rows_before())).union(
+            _weighted_fact(all_shipments, orders.difference())
+        )
+        stored = self.kpis.read().selectExpr("supplier_id", "struct(*) AS old")
+        totals = (
+            _supplier_totals(difference)
+            .join(stored, "supplier_id", "left")
+            .selectExpr(
+                "supplier_id",
+                *[f"{name} + coalesce(old.{name}, 0) AS {name}" for name in kpis.DELIVERY_TERMS],
+            )
         )
-        their_orders = lookup(all_orders, suppliers, "supplier_id", "left_semi")
-        recomputed = delivery_kpis(shipment_fact(shipments.rows_after(), their_orders))
-        replace_groups(self.kpis, ["supplier_id"], suppliers, recomputed)
+        changes = _with_measures(totals).withColumn(DELETED, F.expr("shipment_count = 0"))
+        self.kpis.merge(changes, ["supplier_id"])
+
+
+def _weighted_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    order_weights = orders.withColumnRenamed("weight", "order_weight")
+    return shipment_fact(shipments, order_weights, "weight * order_weight AS weight")
+
+
+def _supplier_totals(fact: DataFrame) -> DataFrame:
+    terms = {name: f"weight * coalesce({term}, 0)" for name, term in kpis.DELIVERY_TERMS.items()}
+    return kpis.totals(["supplier_id"], (fact.where("supplier_id IS NOT NULL"), terms))
+
+
+def _with_measures(totals: DataFrame) -> DataFrame:
+    return totals.select("*", kpis.ON_TIME_RATE.rounded(), kpis.LEAD_TIME.rounded())
 
 
 def stream_supplier_delivery(
@@ -101,4 +115,4 @@ def stream_supplier_delivery(
     drop = session_folder(spark) / "drop"
     for _ in FeedArchive(spark, location).replay_drop(drop, _TABLES, BACKFILL_WAVES):
         job.run(drop)
-    return job.kpis.read()
+    return job.kpis.read().select("supplier_id", "shipment_count", "otd_rate", "avg_lead_time_days")

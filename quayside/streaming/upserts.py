@@ -1,30 +1,31 @@
-"""A batch's upsert, worked out but not yet stored, so that derived tables can be updated first."""
+"""Upserting a stream into tables, while tables derived from them follow by difference."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.models.staging import stage
 from quayside.operators.upsert import collapse, row_images
 from quayside.schema import SourceTable
+from quayside.session import concurrently
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import StoredTable
+from quayside.streaming.runner import FolderStream
 
 
 @dataclass(frozen=True)
 class PendingUpsert:
-    """The rows that a batch changes in a table, as they were and as they will be.
-
-    Commit it last. If the job stops earlier, the retry still finds the old rows, and with them the
-    groups that a correction moves a row out of.
-    """
+    """The rows that a batch changes in a table, as they were and as they will be."""
 
     target: StoredTable
     table: SourceTable
+    stored: DataFrame
     images: DataFrame
 
     @classmethod
@@ -36,19 +37,62 @@ class PendingUpsert:
         clock: datetime,
         work: StoragePath,
     ) -> PendingUpsert:
-        images = row_images(target.read(), collapse(records, table), table, clock)
-        return cls(target, table, materialize(images, work / f"{table.name}_images"))
+        stored = target.read()
+        patches = materialize(collapse(records, table), work / f"{table.name}_patches")
+        images = row_images(stored, patches, table, clock)
+        return cls(target, table, stored, materialize(images, work / f"{table.name}_images"))
 
-    def touched_rows(self) -> DataFrame:
-        """The changed rows, staged, both before and after the change."""
-        both = self.images.selectExpr("inline(array_compact(array(before, after)))")
-        return stage(both, self.table)
+    def difference(self) -> DataFrame:
+        """The changed rows, staged: as they were with ``weight`` -1, and as they will be with 1."""
+        old = stage(self.images.where("before IS NOT NULL").select("before.*"), self.table)
+        new = stage(self.images.select("after.*"), self.table)
+        return weighted(old, -1).union(weighted(new))
+
+    def rows_before(self) -> DataFrame:
+        """The whole table, staged, as it is."""
+        return stage(self.stored, self.table)
 
     def rows_after(self) -> DataFrame:
         """The whole table, staged, as it will be."""
         changed = self.images.select("after.*")
-        untouched = self.target.read().join(changed, list(self.table.key), "left_anti")
+        untouched = self.stored.join(changed, list(self.table.key), "left_anti")
         return stage(untouched.unionByName(changed), self.table)
 
     def commit(self) -> None:
         self.target.merge(self.images.select("after.*"), self.table.key)
+
+
+def weighted(rows: DataFrame, weight: int = 1) -> DataFrame:
+    """``rows`` as a difference that adds them, or with ``weight`` -1 takes them away."""
+    return rows.withColumn("weight", F.expr(f"{weight}L"))
+
+
+class DerivingStream(FolderStream):
+    """A stream that keeps derived tables in step with the tables that it upserts into.
+
+    A difference must be applied exactly once, yet the tables cannot be written in one transaction.
+    So the derived tables are rebuilt whenever the last batch is not known to have completed: when
+    the job is set up, and after a failure. A retried batch then finds just what is left to do.
+    """
+
+    _is_in_step = False
+
+    @abstractmethod
+    def rebuild(self) -> None:
+        """Compute the derived tables from scratch."""
+
+    @abstractmethod
+    def follow(self, *pending: PendingUpsert) -> None:
+        """Bring the derived tables to where they will be after these upserts."""
+
+    def catch_up(self) -> None:
+        if not self._is_in_step:
+            self.rebuild()
+            self._is_in_step = True
+
+    def apply(self, *pending: PendingUpsert) -> None:
+        self.catch_up()
+        self._is_in_step = False
+        self.follow(*pending)
+        concurrently(self.spark, [upsert.commit for upsert in pending])
+        self._is_in_step = True

@@ -33,6 +33,34 @@ def write_raw_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_feeds(folder: Path, files=(), pages=(), deliveries=()) -> str:
+    """Archive CSV files (id, name, lines), pages (id, endpoint, time, body) and deliveries."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number, text, time = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
+    lines = [
+        (file_id, line_no, name, LANDED, line)
+        for file_id, name, content in files
+        for line_no, line in enumerate(content, 1)
+    ]
+
+    def write(name: str, rows, **types: pa.DataType) -> None:
+        data = pa.Table.from_pylist(records(" ".join(types), *rows), pa.schema(types))
+        pq.write_table(data, folder / f"{name}.parquet")
+
+    write(
+        "csv_drop_lines",
+        reversed(lines),
+        file_id=number,
+        line_no=number,
+        file_name=text,
+        dropped_at=time,
+        line_text=text,
+    )
+    write("catalog_pages", pages, page_id=number, endpoint=text, fetched_at=time, body=text)
+    write("webhook_deliveries", deliveries, delivery_id=number, received_at=time, payload=text)
+    return str(folder)
+
+
 def _as_text(value):
     return value if isinstance(value, datetime) else str(value)
 
@@ -46,8 +74,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None:
-    """Compare a result with what DuckDB makes of the same tables."""
+def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> int:
+    """Compare a result with what DuckDB makes of the same tables, and return its row count."""
     with duckdb.connect() as connection:
         for file in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
@@ -57,6 +85,7 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert got == wanted or all(map(_same_value, got, wanted)), f"{got} != {wanted}"
+    return len(actual)
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
