@@ -147,7 +147,9 @@ def estimate_busiest_skus(events: DataFrame, share: float = 0.002) -> DataFrame:
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / share)})"
     return (
-        partial.selectExpr(f"{top} AS top", "sum(events) AS total_events")
+        # As a group, so that no events give no row instead of a sketch that cannot be read.
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(f"{top} AS top"), F.sum("events").alias("total_events"))
         .selectExpr("inline(top) AS (sku_id, estimated_events)", "total_events")
         .where(f"estimated_events >= {0.75 * share}D * total_events")
     )

@@ -20,7 +20,8 @@ def segment_suppliers(scorecard: DataFrame, segments: int = 4, seed: int = 0) ->
     suppliers = checkpoint(
         scorecard.select("supplier_id", "tier", *MEASURES).dropna(subset=list(MEASURES))
     )
-    if suppliers.isEmpty():
+    varies = " OR ".join(f"min({name}) < max({name})" for name in MEASURES)
+    if not suppliers.selectExpr(varies).first()[0]:
         return suppliers.withColumn("segment", F.lit(1))
     vectors = VectorAssembler(inputCols=list(MEASURES), outputCol="measures").transform(suppliers)
     scaler = StandardScaler(withMean=True, inputCol="measures", outputCol="features")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +63,28 @@ def write_feeds(folder: Path, files=(), pages=(), deliveries=()) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def write_inbox(folder: Path, payloads: dict[int, dict | str], at: datetime = LANDED) -> str:
+    """Add one file with these payloads, by delivery id, to a webhook inbox."""
+    lines = [
+        json.dumps(
+            {
+                "delivery_id": delivery_id,
+                "received_at": at.isoformat(),
+                "payload": payload if isinstance(payload, str) else json.dumps(payload),
+            }
+        )
+        for delivery_id, payload in payloads.items()
+    ]
+    return write_files(folder, {f"{uuid4()}.jsonl": "\n".join(lines)} if lines else {})
+
+
 def _as_text(value):
     return value if isinstance(value, datetime) else str(value)
 
