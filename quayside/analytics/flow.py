@@ -12,6 +12,7 @@ from quayside.models.lineage import Models, read_models
 from quayside.operators.running import OrderedRows
 from quayside.period import HORIZON, Horizon
 from quayside.schema import EVENT_TYPES
+from quayside.sources.warehouse import Warehouse
 
 # Sketches of this many neighbouring tasks are merged first, so that no task merges them all.
 _SKETCHES_PER_MERGE = 512
@@ -169,14 +170,16 @@ def outbound_flow_events(
     return derive_outbound_events(*read_models(spark, location, "stg_inventory_snapshots"), horizon)
 
 
-def flow_event_log(spark: SparkSession, location: str, horizon: Horizon = HORIZON) -> DataFrame:
+def flow_event_log(
+    spark: SparkSession, location: str, horizon: Horizon = HORIZON, into: Warehouse | None = None
+) -> DataFrame:
     """The derived events as one stored log, ordered by date and id."""
-    models = Models.in_sandbox(spark, location)
+    models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
     log = combine_events(
         derive_inbound_events(models["stg_shipment_lines"], horizon),
         derive_outbound_events(models["stg_inventory_snapshots"], horizon),
     )
-    return models.warehouse.mart("flow_event_log").replace(log.orderBy("event_ts", "event_id"))
+    return into.mart("flow_event_log").replace(log.orderBy("event_ts", "event_id"))
 
 
 def flow_throughput(spark: SparkSession, location: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH lots AS (
     SELECT sku_id, shipment_line_id, received_date,
-        least(received_qty, on_hand_qty + received_qty - sum(received_qty) OVER newest_first)::BIGINT
+        least(received_qty,
+            on_hand_qty::BIGINT + received_qty - sum(received_qty) OVER newest_first)::BIGINT
             AS remaining_qty,
         (snapshot_date - received_date)::INTEGER AS age_days
     FROM latest_stock

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT po_id, count(*) AS line_count, count(*) FILTER (received_qty >= ordered_qty) AS full_lines
+    SELECT po_id, count(*) AS line_count,
+        count(*) FILTER (received_qty >= ordered_qty) AS full_lines
     FROM fct_purchase_order_lines
     GROUP BY po_id
 )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import by_day, days_so_far, trailing_days
 from quayside.models.kpis import DAYS_PER_YEAR
-from quayside.models.lineage import Models, read_models
+from quayside.models.lineage import read_models
 from quayside.operators.frames import union_all
 from quayside.operators.running import OrderedRows
 from quayside.period import HORIZON, Horizon
+from quayside.sources.warehouse import Warehouse
 
 # The percentage of SKUs, by falling demand, at which classes A and B end.
 CLASS_A_PERCENT = 20
@@ -30,26 +31,26 @@ def receipts_per_day(shipment_lines: DataFrame) -> DataFrame:
 
 
 def stock_days(snapshots: DataFrame, shipment_lines: DataFrame) -> DataFrame:
-    """One row per SKU and day with a snapshot or a receipt.
-
-    The rows are partitioned by SKU, so that windows over them need no further shuffle.
-    """
+    """One row per SKU and day with a snapshot or a receipt."""
     counted = snapshots.selectExpr(
         "sku_id", "snapshot_date AS stock_date", "on_hand_qty", "daily_demand_qty"
     )
     received = receipts_per_day(shipment_lines).selectExpr(
         "sku_id", "received_date AS stock_date", "received_qty"
     )
+    # Where a day has both, the snapshot takes over the receipt. Unlike a join on SKU and day, this
+    # needs only the shuffle and sort that the later windows need anyway.
+    same_day = by_day("sku_id", "stock_date").rangeBetween(0, 0)
     return (
         union_all([counted, received])
-        .repartition("sku_id")
-        .groupBy("sku_id", "stock_date")
-        .agg(
-            F.expr("any(received_qty IS NULL) AS has_snapshot"),
-            F.max("on_hand_qty").alias("on_hand_qty"),
-            F.max("daily_demand_qty").alias("daily_demand_qty"),
-            F.expr("coalesce(max(received_qty), 0) AS received_qty"),
+        .select(
+            *counted.columns,
+            F.expr("received_qty IS NULL AS has_snapshot"),
+            F.expr("sum(coalesce(received_qty, 0))").over(same_day).alias("received_qty"),
+            F.count("*").over(same_day).alias("rows_that_day"),
         )
+        .where("has_snapshot OR rows_that_day = 1")
+        .drop("rows_that_day")
     )
 
 
@@ -158,7 +159,7 @@ def demand_outliers(
     snapshots: DataFrame, history_days: int = 28, min_history_days: int = 14, max_z: float = 3
 ) -> DataFrame:
     """SKU-days whose demand lies more than ``max_z`` standard deviations from the days before."""
-    history = by_day("sku_id", "snapshot_date").rangeBetween(-history_days, -1)
+    history = trailing_days("sku_id", "snapshot_date", history_days, lag=1)
     return (
         snapshots.select(
             "sku_id",
@@ -198,8 +199,10 @@ def abc_reclassification(spark: SparkSession, location: str) -> DataFrame:
     return classify_by_demand(*read_models(spark, location, "stg_inventory_snapshots", "stg_skus"))
 
 
-def demand_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def demand_anomalies(
+    spark: SparkSession, location: str, into: Warehouse | None = None
+) -> DataFrame:
     """The mart of SKU-days whose demand is far from that of the previous four weeks."""
-    models = Models.in_sandbox(spark, location)
-    outliers = demand_outliers(models["stg_inventory_snapshots"])
-    return models.warehouse.mart("demand_anomalies").replace(outliers)
+    outliers = demand_outliers(*read_models(spark, location, "stg_inventory_snapshots"))
+    into = into or Warehouse.scratch(spark)
+    return into.mart("demand_anomalies").replace(outliers)

@@ -11,6 +11,7 @@ from quayside.functions.ratios import wide
 from quayside.models.facts import lines_with_receipts
 from quayside.models.lineage import read_models
 from quayside.operators.joins import as_of_join, lookup
+from quayside.sources.scratch import checkpoint
 
 
 def stockout_spells(snapshots: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def charge_stockouts(snapshots: DataFrame, order_lines: DataFrame) -> DataFrame:
             F.sum("daily_demand_qty").over(so_far).alias("demand_so_far"),
         )
     )
-    ends = _overdue_periods(order_lines).selectExpr(
+    ends = checkpoint(_overdue_periods(order_lines)).selectExpr(
         "supplier_id", "sku_id", "stack(2, after, -1, through, 1) AS (day, sign)"
     )
     at_ends = as_of_join(ends.select("sku_id", "day").distinct(), running_totals, "sku_id", "day")

@@ -6,13 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
+from quayside.period import HORIZON, Horizon
 from quayside.plans.build import publish_marts
 from quayside.plans.export import export_tables
 from quayside.plans.landing import LandingError, Sources, land, require_complete
+from quayside.plans.monthly_merge import merge_monthly_mart
 from quayside.plans.refresh import refresh, require_passed
 from quayside.quality.model_tests import run_model_tests
 from quayside.quality.results import DataQualityError, enforce, log_results
@@ -62,6 +64,12 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     require_passed(refresh(warehouse, args.drop, _now(args), args.strict))
 
 
+def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the monthly supplier mart up to date, and count the restated rows per month."""
+    changes = merge_monthly_mart(warehouse)
+    changes.groupBy("month", "change_type").count().orderBy("month", ascending=False).show()
+
+
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the staged source tables as CSV, and print the folder that holds them."""
     print(export_tables(warehouse, args.to))
@@ -77,11 +85,20 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run a query without changing the warehouse, then show its result or store it as a mart."""
+    """Run a query and show its result. The warehouse changes only with --publish."""
     query = all_queries()[args.query]
-    options = {"clock": _now(args)} if "clock" in inspect.signature(query).parameters else {}
+    accepted = inspect.signature(query).parameters
+    offered = {
+        "clock": _now(args),
+        "into": warehouse if args.publish else None,
+        "horizon": Horizon(args.start, args.end),
+        "as_of": args.end,
+        "due_before": args.end,
+        "cutoff": args.cutoff,
+    }
+    options = {name: value for name, value in offered.items() if value and name in accepted}
     result = query(warehouse.spark, args.warehouse, **options)
-    if args.publish:
+    if args.publish and "into" not in options:
         result = warehouse.mart(args.query).replace(result)
     result.show(args.show, truncate=False)
 
@@ -129,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--drop", required=True, help="a folder of CSV files")
     sub.add_argument("--strict", action="store_true", help="run no stage after a failed one")
 
+    command("restate", _restate)
+
     sub = command("export", _export)
     sub.add_argument("--to", required=True, help="the folder that keeps the exports")
 
@@ -140,6 +159,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("report", _report)
     sub.add_argument("query", choices=sorted(all_queries()), metavar="QUERY", help="%(choices)s")
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    sub.add_argument("--start", default=HORIZON.start, help="the period's first day", **day)
+    sub.add_argument("--end", default=HORIZON.end, help="the day after the period", **day)
+    sub.add_argument("--cutoff", help="the day on which a model's training data ends", **day)
     sub.add_argument("--publish", action="store_true", help="store the result as a mart")
     sub.add_argument("--show", type=int, default=20, help="how many rows to print")
     return parser

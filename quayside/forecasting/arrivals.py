@@ -21,6 +21,7 @@ from quayside.models.lineage import Models
 from quayside.operators.frames import small_frame, union_all
 from quayside.period import HORIZON
 from quayside.sources.scratch import checkpoint
+from quayside.sources.warehouse import Warehouse
 
 STAGES = ("awaiting_dispatch", "in_transit", "awaiting_balance")
 
@@ -120,7 +121,7 @@ def _dispatch_waits(orders: DataFrame, shipments: DataFrame, as_of: date) -> Dat
 
 
 def _outlooks(waits: DataFrame) -> DataFrame:
-    """For every stage and step, a fixed number of rows, what lies ahead of a wait that got there."""
+    """What lies ahead of a wait at every stage and step. That is a fixed number of rows."""
     counts = {stage: np.zeros((2, _STEPS)) for stage in STAGES}
     histogram = waits.groupBy("stage", "has_ended", F.expr(_STEP)).count()
     for stage, has_ended, step, count in histogram.collect():
@@ -158,7 +159,10 @@ def remaining_waits(running: np.ndarray, ended: np.ndarray) -> list[tuple[list[i
     return outlooks
 
 
-def open_order_eta(spark: SparkSession, location: str, as_of: date = HORIZON.end) -> DataFrame:
+def open_order_eta(
+    spark: SparkSession, location: str, as_of: date = HORIZON.end, into: Warehouse | None = None
+) -> DataFrame:
     """The mart of expected arrival dates, with an 80% range, for orders that still await goods."""
-    models = Models.in_sandbox(spark, location)
-    return models.warehouse.mart("open_order_eta").replace(estimate_arrivals(models, as_of))
+    estimates = estimate_arrivals(Models.at(spark, location), as_of)
+    into = into or Warehouse.scratch(spark)
+    return into.mart("open_order_eta").replace(estimates)

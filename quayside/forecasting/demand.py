@@ -17,6 +17,7 @@ from quayside.forecasting.linear import fit_score, mean_errors
 from quayside.models.lineage import Models
 from quayside.period import DEMAND_MODEL_CUTOFF
 from quayside.sources.scratch import checkpoint
+from quayside.sources.warehouse import Warehouse
 
 _YEAR_ANGLE = "2 * pi() * unix_date(day) / 365.25D"
 _CALENDAR_FEATURES = (
@@ -32,7 +33,7 @@ _LEVEL_HALF_LIFE_DAYS = 56
 
 
 def forecast_demand(snapshots: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """Train on the days before ``cutoff`` and forecast the next ``days``, beside mean and actual."""
+    """Train on the days before ``cutoff``; forecast the next ``days`` beside mean and actual."""
     demand = snapshots.selectExpr("sku_id", "snapshot_date AS day", "daily_demand_qty AS qty")
     history = demand.where(f"day < DATE '{cutoff}' AND qty IS NOT NULL")
     factor = _calendar_factor(history)
@@ -81,14 +82,16 @@ def _calendar_factor(history: DataFrame) -> Column:
 
 
 def demand_forecast(
-    spark: SparkSession, location: str, cutoff: date = DEMAND_MODEL_CUTOFF
+    spark: SparkSession,
+    location: str,
+    cutoff: date = DEMAND_MODEL_CUTOFF,
+    into: Warehouse | None = None,
 ) -> DataFrame:
-    """The mart of four-week forecasts. Its errors and those of the flat mean are stored beside it."""
-    models = Models.in_sandbox(spark, location)
-    mart = models.warehouse.mart
-    forecast = mart("demand_forecast").replace(
+    """The mart of four-week forecasts. Its error and the flat mean's are stored beside it."""
+    models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
+    forecast = into.mart("demand_forecast").replace(
         forecast_demand(models["stg_inventory_snapshots"], cutoff)
     )
     errors = mean_errors("actual_qty", baseline="baseline_qty", predicted="forecast_qty")
-    mart("demand_forecast_metrics").replace(forecast.agg(*errors))
+    into.mart("demand_forecast_metrics").replace(forecast.agg(*errors))
     return forecast

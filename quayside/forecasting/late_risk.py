@@ -19,6 +19,7 @@ from quayside.models.lineage import Models
 from quayside.operators.joins import lookup
 from quayside.period import HORIZON, ORDER_MODEL_CUTOFF
 from quayside.sources.scratch import checkpoint
+from quayside.sources.warehouse import Warehouse
 
 # Keeps probabilities off 0 and 1 when all training orders had the same outcome.
 _MAX_LOG_ODDS = 8
@@ -77,11 +78,11 @@ def late_order_risk(
     location: str,
     cutoff: date = ORDER_MODEL_CUTOFF,
     due_before: date = HORIZON.end,
+    into: Warehouse | None = None,
 ) -> DataFrame:
     """The mart of late-delivery probabilities. Its evaluation is stored beside it."""
-    models = Models.in_sandbox(spark, location)
-    mart = models.warehouse.mart
+    models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
     labelled = checkpoint(label_orders(described_orders(models), models["stg_shipments"]))
-    scored = mart("late_order_risk").replace(score_late_risk(labelled, cutoff, due_before))
-    mart("late_order_risk_metrics").replace(risk_metrics(scored))
+    scored = into.mart("late_order_risk").replace(score_late_risk(labelled, cutoff, due_before))
+    into.mart("late_order_risk_metrics").replace(risk_metrics(scored))
     return scored

@@ -24,6 +24,7 @@ from quayside.operators.joins import lookup
 from quayside.period import BACKTEST_MONTHS, ORDER_MODEL_CUTOFF
 from quayside.session import concurrently
 from quayside.sources.scratch import checkpoint
+from quayside.sources.warehouse import Warehouse
 
 # A pace beyond this, some seven times faster or slower than planned, is taken for a wrong date.
 _MAX_PACE = 2
@@ -87,30 +88,34 @@ def _stored_examples(models: Models) -> DataFrame:
 
 
 def lead_time_forecast(
-    spark: SparkSession, location: str, cutoff: date = ORDER_MODEL_CUTOFF
+    spark: SparkSession,
+    location: str,
+    cutoff: date = ORDER_MODEL_CUTOFF,
+    into: Warehouse | None = None,
 ) -> DataFrame:
-    """The mart of predicted lead times. Its errors and those of the promise are stored beside it."""
-    models = Models.in_sandbox(spark, location)
-    mart = models.warehouse.mart
-    predictions = mart("lead_time_forecast").replace(
+    """The mart of predicted lead times. Its error and the promise's are stored beside it."""
+    models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
+    predictions = into.mart("lead_time_forecast").replace(
         forecast_lead_times(_stored_examples(models), cutoff)
     )
-    mart("lead_time_forecast_metrics").replace(predictions.agg(*_errors()))
+    into.mart("lead_time_forecast_metrics").replace(predictions.agg(*_errors()))
     return predictions
 
 
 def lead_time_backtest(
-    spark: SparkSession, location: str, months: Sequence[date] = BACKTEST_MONTHS
+    spark: SparkSession,
+    location: str,
+    months: Sequence[date] = BACKTEST_MONTHS,
+    into: Warehouse | None = None,
 ) -> DataFrame:
     """The model against the promise month by month, retrained each time on the past alone."""
-    models = Models.in_sandbox(spark, location)
-    mart = models.warehouse.mart
+    models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
     examples = _stored_examples(models)
 
     def forecast_month(month: date) -> DataFrame:
         return forecast_lead_times(examples, month, months=1).withColumn("month", F.lit(month))
 
-    predictions = mart("lead_time_backtest_predictions").replace(
+    predictions = into.mart("lead_time_backtest_predictions").replace(
         union_all(concurrently(spark, [partial(forecast_month, month) for month in months]))
     )
     sizes = ", ".join(f"DATE '{day}', count_if(received_date < DATE '{day}')" for day in months)
@@ -125,4 +130,4 @@ def lead_time_backtest(
             "if(train_rows > 0, model_mae, NULL) AS model_mae",
         )
     )
-    return mart("lead_time_backtest").replace(metrics)
+    return into.mart("lead_time_backtest").replace(metrics)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.models.lineage import Models
 from quayside.quality.reconciliation import expected_stock
 from quayside.sources.scratch import materialize, session_folder
+from quayside.sources.warehouse import Warehouse
 
 SIGNALS = ("demand", "stock_level", "receipt", "unexplained_change")
 
@@ -99,12 +100,14 @@ def _bin(signal: str) -> str:
     return f"if({signal}_z IS NULL, NULL, {capped})"
 
 
-def inventory_anomaly_model(spark: SparkSession, location: str) -> DataFrame:
+def inventory_anomaly_model(
+    spark: SparkSession, location: str, into: Warehouse | None = None
+) -> DataFrame:
     """Every SKU-day, scored. The anomalies among them are published as a mart."""
-    models = Models.in_sandbox(spark, location)
+    models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
     measured = deviations(models["stg_inventory_snapshots"], models["stg_shipment_lines"])
     scored = score_days(materialize(measured, session_folder(spark) / "deviations")).join(
         models["stg_skus"].select("sku_id", "category", "abc_class"), "sku_id", "left"
     )
-    models.warehouse.mart("inventory_anomalies").replace(scored.where("is_anomaly"))
+    into.mart("inventory_anomalies").replace(scored.where("is_anomaly"))
     return scored

@@ -25,7 +25,8 @@ _READERS = {
              THEN try_cast({text} AS DATE) END""",
     Kind.FLAG: r"""
         CASE WHEN {text} = 'false' OR {text} RLIKE r'(?i)^ *(false|f|no|n|off|0) *\z' THEN false
-             WHEN {text} = 'true' OR {text} RLIKE r'(?i)^ *(true|t|yes|y|on|1) *\z' THEN true END""",
+             WHEN {text} = 'true' OR {text} RLIKE r'(?i)^ *(true|t|yes|y|on|1) *\z' THEN true
+             END""",
 }
 
 

@@ -6,10 +6,9 @@ one. Landing needs both, since every file has its own header and a missing field
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # A comma, then an optional quoted part that may lack its closing quote, then plain text.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
@@ -24,15 +23,18 @@ def split_fields(line: str) -> Column:
     )
 
 
-def join_fields(columns: Sequence[str]) -> Column:
-    """The columns as one record, with null as an empty field.
+def join_fields(schema: StructType) -> Column:
+    """A row's columns as one record, with null as an empty field.
 
     A leading ``#`` is quoted too, so that no reader takes the record for a comment.
     """
     fields = []
-    for place, column in enumerate(columns):
-        text = f"coalesce(string({column}), '')"
-        special = r'[",\r\n]' if place else r'^#|[",\r\n]'
-        quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-        fields.append(f"if({text} RLIKE r'{special}', {quoted}, {text})")
+    for place, column in enumerate(schema):
+        text = f"string({column.name})"
+        if isinstance(column.dataType, StringType):
+            tests = [f"contains({text}, '{special}')" for special in ('"', ",", r"\r", r"\n")]
+            tests += [f"startswith({text}, '#')"] if place == 0 else []
+            quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+            text = f"if({' OR '.join(tests)}, {quoted}, {text})"
+        fields.append(f"coalesce({text}, '')")
     return F.expr(f"concat_ws(',', {', '.join(fields)})")

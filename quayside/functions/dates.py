@@ -30,12 +30,12 @@ def by_day(by: str | list[str], day: str) -> WindowSpec:
     Use it on at most one row per key and day. The calendar then bounds every window partition,
     however busy its key is.
     """
-    return Window.partitionBy(by).orderBy(F.unix_date(day))
+    return Window.partitionBy(by).orderBy(day)
 
 
-def trailing_days(by: str | list[str], day: str, days: int) -> WindowSpec:
-    """The last ``days`` calendar days of a daily series, the row's own day included."""
-    return by_day(by, day).rangeBetween(1 - days, 0)
+def trailing_days(by: str | list[str], day: str, days: int, lag: int = 0) -> WindowSpec:
+    """The ``days`` calendar days of a daily series that end ``lag`` days before the row's own."""
+    return Window.partitionBy(by).orderBy(F.unix_date(day)).rangeBetween(1 - days - lag, -lag)
 
 
 def days_so_far(by: str | list[str], day: str) -> WindowSpec:

@@ -38,7 +38,7 @@ _DEFINITIONS = {
     "fct_inventory_daily": (facts.inventory_fact, "stg_inventory_snapshots"),
     "kpi_supplier_scorecard": (
         kpis.supplier_scorecard,
-        "dim_supplier",
+        "stg_suppliers",
         "fct_shipments",
         "int_po_progress",
         "fct_quality_inspections",
@@ -74,6 +74,7 @@ class Models:
 
     @classmethod
     def in_sandbox(cls, spark: SparkSession, location: str) -> Models:
+        """The models of the tables at ``location``, to be published without changing it."""
         return cls(Warehouse.sandbox(spark, location))
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -92,7 +93,7 @@ class Models:
 
     def _define(self, name: str) -> DataFrame:
         if table := STAGING_VIEWS.get(name):
-            return stage(self.warehouse.read_raw(table), table, self._strict)
+            return stage(self.warehouse.raw(table).read(), table, self._strict)
         function, *inputs = _DEFINITIONS[name]
         return function(*[self[model] for model in inputs])
 

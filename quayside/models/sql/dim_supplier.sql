@@ -1,2 +1,3 @@
-SELECT s.*, (SELECT count(*) FROM stg_skus k WHERE k.primary_supplier_id = s.supplier_id) AS sku_count
+SELECT s.*,
+    (SELECT count(*) FROM stg_skus k WHERE k.primary_supplier_id = s.supplier_id) AS sku_count
 FROM stg_suppliers s

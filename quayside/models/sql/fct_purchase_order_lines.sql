@@ -12,7 +12,8 @@ WITH served AS (
 )
 SELECT *,
     ordered_qty * unit_price::DECIMAL(38, 2) AS line_value,
-    CASE WHEN ordered_qty != 0 THEN least(1, received_qty / ordered_qty) ELSE 1 END AS line_fill_rate,
+    CASE WHEN ordered_qty != 0 THEN least(1, received_qty / ordered_qty) ELSE 1 END
+        AS line_fill_rate,
     (received_date - order_date)::INTEGER AS lead_time_days,
     received_date <= promised_date AS is_on_time
 FROM served

@@ -5,5 +5,6 @@ WITH closures AS (
     LEFT JOIN stg_shipment_lines s ON s.po_line_id = l.po_line_id
     GROUP BY ALL
 )
-SELECT *, CASE WHEN status = 'closed' THEN (closure_date - order_date)::INTEGER END AS cycle_time_days
+SELECT *,
+    CASE WHEN status = 'closed' THEN (closure_date - order_date)::INTEGER END AS cycle_time_days
 FROM closures

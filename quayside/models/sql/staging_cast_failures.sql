@@ -2,7 +2,8 @@ WITH cells (table_name, row_key, column_name, expected_kind, raw_value, staged_a
     SELECT 'raw_suppliers', r.supplier_id, cell.*
     FROM raw_suppliers r
     JOIN stg_suppliers s USING (supplier_id), LATERAL (VALUES
-        ('promised_lead_time_days', 'int', r.promised_lead_time_days, s.promised_lead_time_days IS NULL),
+        ('promised_lead_time_days', 'int', r.promised_lead_time_days,
+            s.promised_lead_time_days IS NULL),
         ('onboarded_date', 'date', r.onboarded_date, s.onboarded_date IS NULL)) cell
     UNION ALL
     SELECT 'raw_skus', r.sku_id, cell.*
@@ -44,7 +45,8 @@ WITH cells (table_name, row_key, column_name, expected_kind, raw_value, staged_a
     UNION ALL
     SELECT 'raw_inventory_snapshots', r.sku_id || '|' || r.snapshot_date, cell.*
     FROM raw_inventory_snapshots r
-    JOIN typed_snapshots s ON s.row_key = r.sku_id || '|' || r.snapshot_date AND s.sku_id = r.sku_id, LATERAL (VALUES
+    JOIN typed_snapshots s ON s.row_key = r.sku_id || '|' || r.snapshot_date
+        AND s.sku_id = r.sku_id, LATERAL (VALUES
         ('snapshot_date', 'date', r.snapshot_date, s.snapshot_date IS NULL),
         ('on_hand_qty', 'int', r.on_hand_qty, s.on_hand_qty IS NULL),
         ('daily_demand_qty', 'int', r.daily_demand_qty, s.daily_demand_qty IS NULL),

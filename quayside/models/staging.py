@@ -13,7 +13,8 @@ def stage(raw: DataFrame, table: SourceTable, strict: bool = False) -> DataFrame
 
     A row whose key is unreadable is left out, so that keys stay unique and non-null.
     """
-    return raw.selectExpr(*_typed_columns(table, strict)).where(_has_key(table))
+    typed = raw.selectExpr(*_typed_columns(table, strict))
+    return typed.where(_has_key(table)) if _typed_key(table) else typed
 
 
 def staging_sql(source: str, table: SourceTable, strict: bool = False) -> str:
@@ -63,13 +64,16 @@ def _typed_columns(table: SourceTable, strict: bool) -> list[str]:
     expressions = []
     for column, kind in table.kinds.items():
         value = read_strictly_as(kind, column, table.raw_name) if strict else read_as(kind, column)
-        if column in table.key and column in table.typed_columns:
+        if column in _typed_key(table):
             # Behind a generator, the key is parsed once and not again for each filter on it.
             value = f"explode(array({value}))"
         expressions.append(f"{value} AS {column}")
     return expressions
 
 
+def _typed_key(table: SourceTable) -> list[str]:
+    return [column for column in table.key if column in table.typed_columns]
+
+
 def _has_key(table: SourceTable) -> str:
-    typed_key = [column for column in table.key if column in table.typed_columns]
-    return " AND ".join(f"{column} IS NOT NULL" for column in typed_key) or "true"
+    return " AND ".join(f"{column} IS NOT NULL" for column in _typed_key(table)) or "true"

@@ -48,7 +48,7 @@ def _values_after_each_page(pages: DataFrame, tracked: Sequence[str]) -> DataFra
         *[
             F.expr(
                 f"max(struct(load_id, record_no, {text_of(repr(column))} AS value)) "
-                f"FILTER (WHERE array_contains(names, '{column}')) AS new_{column}"
+                f"FILTER (WHERE array_contains(supplied, '{column}')) AS new_{column}"
             )
             for column in tracked
         ]
@@ -65,8 +65,10 @@ def _values_after_each_page(pages: DataFrame, tracked: Sequence[str]) -> DataFra
     )
 
 
-def supplier_catalog_history(spark: SparkSession, location: str) -> DataFrame:
+def supplier_catalog_history(
+    spark: SparkSession, location: str, into: Warehouse | None = None
+) -> DataFrame:
     """The stored history of each supplier's tier and promised lead time."""
     pages = catalog.read_pages(spark, FeedArchive(spark, location).catalog)
-    history = Warehouse.sandbox(spark, location).mart("supplier_catalog_history")
-    return history.replace(supplier_versions(pages))
+    into = into or Warehouse.scratch(spark)
+    return into.mart("supplier_catalog_history").replace(supplier_versions(pages))

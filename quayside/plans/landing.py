@@ -71,6 +71,13 @@ class TableLoad:
     def had_file(self) -> bool:
         return csv_drop.FEED_NAME in self.tallies
 
+    def refusal_messages(self) -> list[str]:
+        return [
+            f"{tally.loads_refused} {feed_name} loads for {self.table.raw_name} were refused"
+            for feed_name, tally in self.tallies.items()
+            if tally.loads_refused
+        ]
+
 
 def create_raw_tables(warehouse: Warehouse, tables: Sequence[SourceTable] = TABLES) -> None:
     """Create the raw tables that are absent. Existing ones keep their rows."""
@@ -106,7 +113,7 @@ def read_feeds(
         deliveries = webhooks.read_deliveries(spark, sources.webhooks)
         readers.append(partial(webhooks.webhook_feed, deliveries, work))
     if not readers:
-        raise ValueError("there is nothing to land: name at least one feed")
+        raise LandingError("there is nothing to land: name at least one feed")
     return concurrently(spark, readers)
 
 
@@ -126,6 +133,8 @@ def land_feeds(
             before_table(table)
         load = _land_table(warehouse, table, feeds, tallies.get(table.raw_name, {}), clock)
         log.info("%s: %d keys written, %d rows", table.raw_name, load.keys_written, load.row_count)
+        for message in load.refusal_messages():
+            log.warning(message)
         return load
 
     def log_refusals() -> None:
@@ -138,12 +147,7 @@ def land_feeds(
 
 def require_complete(loads: Sequence[TableLoad], expect_files: bool = False) -> None:
     """Raise if any load was refused or, with ``expect_files``, a table had no CSV file."""
-    problems = [
-        f"{tally.loads_refused} {feed_name} loads for {load.table.raw_name} were refused"
-        for load in loads
-        for feed_name, tally in load.tallies.items()
-        if tally.loads_refused
-    ]
+    problems = [message for load in loads for message in load.refusal_messages()]
     if expect_files:
         problems += [f"{load.table.file_name} is missing" for load in loads if not load.had_file]
     if problems:

@@ -48,8 +48,8 @@ def refresh(
 ) -> list[Stage]:
     """The daily run: land the CSV drop, rebuild and test the marts, then apply the four gates.
 
-    Every check is logged. If ``strict``, no stage runs after a failed one. A failure undoes nothing,
-    and a run that stopped midway is simply started again.
+    Every check is logged. If ``strict``, no stage runs after a failed one. A failure undoes
+    nothing, and a run that stopped midway is simply started again.
     """
     stages = []
     for stage in _run_stages(warehouse, drop, clock, strict, before_table):
@@ -135,7 +135,7 @@ def daily_refresh_restart(
     clock: datetime = LOAD_CLOCK,
     landed_before_stop: Sequence[SourceTable] = DOMAINS["reference"],
 ) -> DataFrame:
-    """A recovery drill: stop the daily run while it lands, retry it, and serve the inventory KPIs."""
+    """A recovery drill: stop the daily run while it lands, retry it, and serve stock KPIs."""
     drop = FeedArchive(spark, location).restore_drop()
     first = Warehouse.sandbox(spark, location, in_catalog=True)
 

@@ -5,4 +5,5 @@ SELECT 3, 'freshness', count(*),
 FROM raw_table_summary
 UNION ALL SELECT 4, 'row_count', count(*), count(*) FILTER (NOT passed) FROM gate_row_counts
 UNION ALL SELECT 5, 'null_rate', count(*), count(*) FILTER (NOT passed) FROM gate_null_rates
-UNION ALL SELECT 6, 'mart_quality', count(*), count(*) FILTER (NOT passed) FROM gate_mart_expectations
+UNION ALL SELECT 6, 'mart_quality', count(*), count(*) FILTER (NOT passed)
+FROM gate_mart_expectations

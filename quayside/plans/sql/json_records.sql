@@ -11,7 +11,8 @@ WITH loads AS (
     WHERE json(try_cast(payload AS JSON))::VARCHAR IS DISTINCT FROM '{}'
 ),
 records AS (
-    SELECT * EXCLUDE (records), unnest(records) AS record, generate_subscripts(records, 1) AS record_no
+    SELECT * EXCLUDE (records), unnest(records) AS record,
+        generate_subscripts(records, 1) AS record_no
     FROM loads
     JOIN table_layouts USING (table_name)
 ),

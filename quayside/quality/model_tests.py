@@ -121,6 +121,19 @@ def column_test_report(models: Models, tests: Sequence[ColumnTest] = COLUMN_TEST
     )
 
 
+def rows_with_nulls(models: Models, tests: Sequence[ColumnTest] = COLUMN_TESTS) -> DataFrame:
+    """The rows behind the ``not_null`` tests on other columns than a model's key, by that key."""
+    return union_all(
+        models[model]
+        .where(f"{column} IS NULL")
+        .selectExpr(
+            f"'{model}' AS model_name", f"'{column}' AS column_name", f"{MODEL_KEYS[model]} AS id"
+        )
+        for model, column, test in tests
+        if test == "not_null" and column != MODEL_KEYS[model]
+    )
+
+
 def missing_parents(
     models: Models, relationships: Sequence[Relationship] = RELATIONSHIPS
 ) -> DataFrame:
@@ -186,6 +199,11 @@ def dq_not_null_unique(spark: SparkSession, location: str) -> DataFrame:
     return column_test_report(Models.at(spark, location))
 
 
+def dq_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """The fact rows that lack their supplier or SKU, so that they can be traced and corrected."""
+    return rows_with_nulls(Models.at(spark, location))
+
+
 def dq_relationships(spark: SparkSession, location: str) -> DataFrame:
     """Supplier and SKU ids in the marts that their dimension does not have."""
     return missing_parents(Models.at(spark, location))

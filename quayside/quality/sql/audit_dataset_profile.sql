@@ -8,7 +8,8 @@ figures AS (
         (SELECT avg(coalesce(is_on_time, false)::INTEGER) FROM fct_shipments) AS otd_rate,
         (SELECT count(*) FROM stg_shipment_lines JOIN stg_purchase_order_lines USING (po_line_id)
             WHERE shipped_qty < ordered_qty) AS short_lines,
-        (SELECT count(*) FROM stg_quality_inspections WHERE defect_qty > 0) AS defective_inspections,
+        (SELECT count(*) FROM stg_quality_inspections WHERE defect_qty > 0)
+            AS defective_inspections,
         (SELECT count(*) FROM stg_inventory_snapshots WHERE in_stockout) AS stockout_days,
         (SELECT min(demand) FROM months) AS min_monthly_demand,
         (SELECT max(demand) FROM months) AS max_monthly_demand,

@@ -19,5 +19,6 @@ WITH summary (check_no, table_name, row_count, newest_landed_at) AS (
         FROM raw_material_flow_events
 )
 SELECT *,
-    (epoch_us(TIMESTAMPTZ '2025-06-30 12:00:00+00') - epoch_us(newest_landed_at)) / 3.6e9 AS age_hours
+    (epoch_us(TIMESTAMPTZ '2025-06-30 12:00:00+00') - epoch_us(newest_landed_at)) / 3.6e9
+        AS age_hours
 FROM summary

@@ -37,6 +37,11 @@ class FeedArchive:
             "line_text",
         )
 
+    def has_line_gaps(self) -> bool:
+        """Whether any file lacks a line below its last one."""
+        files = self.drop_lines().groupBy("file_id", "table_name")
+        return not files.agg(F.expr("max(line_no) != count(*) AS gaps")).where("gaps").isEmpty()
+
     def restore_drop(self, tables: Sequence[SourceTable] = TABLES) -> str:
         """Write the files of ``tables`` to a new drop folder. Long files come out in parts."""
         lines = self._lines(tables)

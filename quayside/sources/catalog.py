@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.json_text import flat_objects, member
 from quayside.operators.frames import with_costly_column
 from quayside.schema import LANDED_AT, SKUS, SUPPLIERS
-from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed
+from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed, names_and_texts
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 
@@ -64,10 +64,11 @@ def judge_pages(pages: DataFrame) -> DataFrame:
 
 
 def accepted_records(judged: DataFrame) -> DataFrame:
-    """The records of the pages that were not refused, reduced to their page's columns."""
+    """The records of the pages that were not refused. Each supplies just its page's columns."""
+    page = "load_id", "table_name", "fetched_at"
     records = "posexplode(if(reason IS NULL, objects, NULL)) AS (record_no, record)"
-    return judged.selectExpr("load_id", "table_name", "fetched_at", "names", records).withColumn(
-        "texts", F.expr(f"transform(names, name -> {member('record', 'name')})")
+    return judged.selectExpr(*page, "names AS supplied", records).selectExpr(
+        *page, "supplied", "record_no", *names_and_texts("record")
     )
 
 

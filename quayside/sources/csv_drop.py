@@ -22,7 +22,7 @@ from quayside.functions.csv_text import split_fields
 from quayside.operators.frames import small_frame
 from quayside.operators.joins import lookup
 from quayside.schema import TABLES, SourceTable
-from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_TEXTS, Feed
+from quayside.sources.feed import HAS_NULL_KEY, HAS_UNKNOWN_COLUMN, Feed
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 
@@ -166,7 +166,7 @@ def judge_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .groupBy(FILE)
         .agg(
             F.count("*").alias("records"),
-            F.expr(f"any(exists({KEY_TEXTS}, text -> text IS NULL)) AS has_null_key"),
+            F.expr(f"any({HAS_NULL_KEY}) AS has_null_key"),
         )
     )
     reason = f"""
@@ -186,5 +186,7 @@ def csv_feed(lines: DataFrame, work: StoragePath) -> Feed:
     lines = materialize(lines, work / "csv_lines", "table_name")
     headers = materialize(find_headers(lines), work / "csv_headers")
     files = materialize(judge_files(lines, headers), work / "csv_files")
-    accepted = parse_records(lines, files.where("reason IS NULL"))
-    return Feed(FEED_NAME, TABLES, files, accepted.withColumnRenamed("line_no", "record_no"))
+    accepted = parse_records(lines, files.where("reason IS NULL")).selectExpr(
+        "load_id", "table_name", "line_no AS record_no", "names", "texts", "names AS supplied"
+    )
+    return Feed(FEED_NAME, TABLES, files, accepted)

@@ -25,7 +25,7 @@ def write_csv(rows: DataFrame, folder: OwnFolder, banner: str = BANNER) -> None:
     """
     is_first = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1) == 0
     preamble = F.when(is_first, f"{banner}\n{','.join(rows.columns)}\n").otherwise("")
-    _append_lines(rows.select(F.concat(preamble, join_fields(rows.columns))), folder)
+    _append_lines(rows.select(F.concat(preamble, join_fields(rows.schema))), folder)
 
     # The first task leaves a file even if it had no rows.
     first, *others = [name for name in folder.names() if name.startswith("part-")]
@@ -47,7 +47,13 @@ def read_csv(folder: StoragePath, table: SourceTable) -> DataFrame:
     """
     typed = table.typed_columns[0]
     return folder.spark.read.csv(
-        folder.pattern, table.text_schema, comment="#", escape='"', multiLine=True, lineSep="\n"
+        folder.pattern,
+        table.text_schema,
+        comment="#",
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        multiLine=True,
+        lineSep="\n",
     ).withColumn("is_header", F.expr(f"{typed} <=> '{typed}'"))
 
 

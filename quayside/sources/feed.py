@@ -1,8 +1,8 @@
 """What the three feeds have in common once they are parsed.
 
 A feed arrives in *loads*: CSV files, catalog pages or webhook deliveries. A load is landed whole or
-refused whole. Until it is bound to a table, a record is two parallel arrays, the column ``names``
-that it supplies and their ``texts``.
+refused whole. Until it is bound to a table, a record is two parallel arrays, column ``names`` and
+their ``texts``, along with the names of the columns that count as ``supplied``.
 """
 
 from __future__ import annotations
@@ -23,6 +23,11 @@ def text_of(name: str) -> str:
     return f"get(texts, int(array_position(names, {name})) - 1)"
 
 
+def names_and_texts(members: str) -> tuple[str, str]:
+    """SQL for a JSON object as a record, reversed so that the last of a repeated member counts."""
+    return f"reverse(map_keys({members})) AS names", f"reverse(map_values({members})) AS texts"
+
+
 def _by_table(columns: Callable[[SourceTable], Sequence[str]]) -> str:
     cases = " ".join(
         f"WHEN '{table.raw_name}' THEN array({', '.join(map(repr, columns(table)))})"
@@ -34,6 +39,7 @@ def _by_table(columns: Callable[[SourceTable], Sequence[str]]) -> str:
 # SQL over ``table_name``, ``names`` and ``texts``.
 KEY_COLUMNS = _by_table(lambda table: table.key)
 KEY_TEXTS = f"transform({KEY_COLUMNS}, name -> {text_of('name')})"
+HAS_NULL_KEY = f"exists({KEY_TEXTS}, text -> text IS NULL)"
 HAS_UNKNOWN_COLUMN = f"size(array_except(names, {_by_table(lambda table: table.columns)})) > 0"
 
 
@@ -43,7 +49,7 @@ class Feed:
 
     ``loads`` has ``load_id``, ``table_name``, ``record_count`` and the ``reason`` for a refusal, if
     any. ``accepted`` has the records of the other loads: ``load_id``, ``table_name``,
-    ``record_no``, ``names`` and ``texts``.
+    ``record_no``, ``names``, ``texts`` and ``supplied``.
     """
 
     name: str
@@ -60,7 +66,7 @@ def bind(accepted: DataFrame, table: SourceTable) -> DataFrame:
     """Spread the ``texts`` of records over a table's source columns, by name."""
     return accepted.selectExpr(
         *[f"{text_of(repr(column))} AS {column}" for column in table.columns],
-        f"names AS {SUPPLIED}",
+        f"supplied AS {SUPPLIED}",
         f"load_id AS {LOAD_ID}",
         f"bigint(record_no) AS {RECORD_NO}",
     )

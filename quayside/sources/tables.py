@@ -144,7 +144,7 @@ class StoredTable:
         return _read_parquet(path, rows.schema)
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Replace the rows of the keys in ``changes`` by those of its rows not flagged ``_deleted``.
+        """Remove the keys that ``changes`` names, and insert its rows unless they are ``_deleted``.
 
         Changes are kept beside the full copy, so that a small batch does not rewrite a large
         table. They are folded in once reading past them has cost about as much as a rewrite.

@@ -40,6 +40,11 @@ class Warehouse:
         self.schema_prefix = schema_prefix
         self._tables: dict[tuple[str, str], StoredTable] = {}
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse that lasts as long as the application."""
+        return cls(spark, session_folder(spark))
+
     @classmethod
     def sandbox(cls, spark: SparkSession, location: str, in_catalog: bool = False) -> Warehouse:
         """A private copy of the raw tables at ``location``. Writing to it leaves them untouched."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.functions.json_text import flat_object
 from quayside.operators.frames import with_costly_column
 from quayside.schema import EVENTS, LANDED_AT
-from quayside.sources.feed import Feed, text_of
+from quayside.sources.feed import Feed, names_and_texts, text_of
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 
@@ -40,13 +40,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
              WHEN size(names) > 0 AND {text_of("'event_id'")} IS NULL THEN 'null_key' END"""
     return (
         with_costly_column(deliveries, "members", flat_object("payload"))
-        # Reversed, so that a search by name finds the last of a repeated member.
-        .selectExpr(
-            "delivery_id AS load_id",
-            "received_at",
-            "reverse(map_keys(members)) AS names",
-            "reverse(map_values(members)) AS texts",
-        )
+        .selectExpr("delivery_id AS load_id", "received_at", *names_and_texts("members"))
         .selectExpr(
             "*",
             f"'{EVENTS.raw_name}' AS table_name",
@@ -59,7 +53,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def accepted_events(judged: DataFrame) -> DataFrame:
     """The judged deliveries that carry an event to land."""
-    return judged.where("reason IS NULL AND record_count > 0")
+    return judged.where("reason IS NULL AND record_count > 0").selectExpr("*", "names AS supplied")
 
 
 def webhook_feed(deliveries: DataFrame, work: StoragePath) -> Feed:

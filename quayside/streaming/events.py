@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.upsert import LOAD_IDS, collapse, row_images
+from quayside.operators.upsert import LOAD_IDS
 from quayside.period import LOAD_CLOCK
 from quayside.schema import EVENTS
 from quayside.session import concurrently
-from quayside.sources.feed import REFUSAL_KEY, refusals
+from quayside.sources.feed import REFUSAL_KEY, bind, refusals
 from quayside.sources.files import StoragePath
-from quayside.sources.scratch import session_folder
 from quayside.sources.warehouse import Warehouse
-from quayside.sources.webhooks import webhook_feed
+from quayside.sources.webhooks import FEED_NAME, accepted_events, judge_deliveries
 from quayside.streaming.runner import WebhookStream
+from quayside.streaming.upserts import batch_images
 
 
 class EventLanding(WebhookStream):
-    """Upserts each batch into the raw event table. Refused deliveries are logged and stop nothing."""
+    """Upserts each batch into the raw event table. Refusals are logged and stop nothing."""
 
     name = "event_landing"
 
@@ -33,16 +32,17 @@ class EventLanding(WebhookStream):
         self.events.create()
 
     def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        feed = webhook_feed(batch, work)
-        patches = collapse(feed.records(EVENTS), EVENTS)
-        changed = row_images(self.events.read(), patches, EVENTS, self._clock()).select("after.*")
-        concurrently(
-            self.spark,
-            [
-                partial(self.events.merge, changed, EVENTS.key),
-                partial(self.refusals.merge, refusals(feed.name, feed.loads), REFUSAL_KEY),
-            ],
-        )
+        judged = judge_deliveries(batch)
+
+        def land() -> None:
+            records = bind(accepted_events(judged), EVENTS)
+            images = batch_images(self.events.read(), EVENTS, records, self._clock(), work)
+            self.events.merge(images.select("after.*"), EVENTS.key)
+
+        def log_refusals() -> None:
+            self.refusals.merge(refusals(FEED_NAME, judged).distinct(), REFUSAL_KEY)
+
+        concurrently(self.spark, [land, log_refusals])
 
 
 def stream_land_events(
@@ -61,7 +61,7 @@ def stream_replay_events(
 
     The events come back with the last delivery that wrote each, as after one uninterrupted pass.
     """
-    landing = EventLanding(Warehouse(spark, session_folder(spark)), lambda: clock)
+    landing = EventLanding(Warehouse.scratch(spark), lambda: clock)
     inbox = landing.backfill(location)
     landing.run(inbox, progress="replay")
     return landing.events.read().selectExpr(

@@ -141,14 +141,13 @@ class StockPositions(LiveView):
             .groupBy("sku_id", "event_ts")
             .agg(_units("received").alias("came"), _units("shipped").alias("went"))
         )
+        is_later = "event_ts > snapshot_date"
         return (
             positions.join(days, "sku_id", how)
             .groupBy(self._COUNT)
             .agg(
-                *[
-                    F.expr(f"max({total}) + sum(if(event_ts > snapshot_date, {step}, 0)) AS {total}")
-                    for total, step in (("received_qty", "came"), ("shipped_qty", "went"))
-                ]
+                F.expr(f"max(received_qty) + sum(if({is_later}, came, 0)) AS received_qty"),
+                F.expr(f"max(shipped_qty) + sum(if({is_later}, went, 0)) AS shipped_qty"),
             )
             .selectExpr(
                 "*",

@@ -4,7 +4,8 @@ WITH deliveries AS (
     FROM webhook_deliveries
 ),
 judged AS (
-    SELECT *, json_extract_string(record, 'event_ts') AS event_ts FROM json_records WHERE feed_no = 3
+    SELECT *, json_extract_string(record, 'event_ts') AS event_ts
+    FROM json_records WHERE feed_no = 3
 )
 SELECT to_timestamp(hour * 3600) AS hour_start, count(*) AS deliveries,
     count(load_id) - count(reason) AS accepted_count,

@@ -110,7 +110,7 @@ def _with_measures(totals: DataFrame) -> DataFrame:
 def stream_supplier_delivery(
     spark: SparkSession, location: str, clock: datetime = LOAD_CLOCK
 ) -> DataFrame:
-    """Each supplier's delivery KPIs after the archived order and shipment files have streamed in."""
+    """Each supplier's delivery KPIs once the archived order and shipment files have arrived."""
     job = SupplierDelivery(Warehouse.sandbox(spark, location), lambda: clock)
     drop = session_folder(spark) / "drop"
     for _ in FeedArchive(spark, location).replay_drop(drop, _TABLES, BACKFILL_WAVES):

@@ -6,7 +6,7 @@ from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.models.staging import stage
@@ -19,6 +19,21 @@ from quayside.sources.tables import StoredTable
 from quayside.streaming.runner import FolderStream
 
 
+def batch_images(
+    stored: DataFrame, table: SourceTable, records: DataFrame, clock: datetime, work: StoragePath
+) -> DataFrame:
+    """``row_images`` for a batch. Its range of keys lets Parquet skip the rest of the table."""
+    key, key_range = table.key[0], Observation()
+    patches = materialize(
+        collapse(records, table).observe(
+            key_range, F.min(key).alias("lowest"), F.max(key).alias("highest")
+        ),
+        work / f"{table.name}_patches",
+    )
+    in_range = F.col(key).between(key_range.get["lowest"], key_range.get["highest"])
+    return row_images(stored.where(in_range), patches, table, clock)
+
+
 @dataclass(frozen=True)
 class PendingUpsert:
     """The rows that a batch changes in a table, as they were and as they will be."""
@@ -38,8 +53,7 @@ class PendingUpsert:
         work: StoragePath,
     ) -> PendingUpsert:
         stored = target.read()
-        patches = materialize(collapse(records, table), work / f"{table.name}_patches")
-        images = row_images(stored, patches, table, clock)
+        images = batch_images(stored, table, records, clock, work)
         return cls(target, table, stored, materialize(images, work / f"{table.name}_images"))
 
     def difference(self) -> DataFrame:

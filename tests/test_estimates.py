@@ -70,14 +70,17 @@ def test_percentiles_keep_their_rank_error(spark):
         values = np.array(days[carrier])
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles, strict=True):
             assert estimate in values
-            assert (values < estimate).mean() - 0.005 <= share <= (values <= estimate).mean() + 0.005
+            assert (values < estimate).mean() <= share + 0.005
+            assert (values <= estimate).mean() >= share - 0.005
 
 
 @pytest.mark.parametrize("max_direct_carriers", [512, 0], ids=["direct", "iterative"])
 def test_lead_effects_equal_a_dense_ridge_regression(spark, max_direct_carriers):
     draw = random.Random(0)
     suppliers, carriers = ["hot"] * 5 + ["a", "b", "rail"], ["rail", "road", ""]
-    rows = [(draw.choice(suppliers), draw.choice(carriers), draw.randint(-3, 40)) for _ in range(900)]
+    rows = [
+        (draw.choice(suppliers), draw.choice(carriers), draw.randint(-3, 40)) for _ in range(900)
+    ]
     rows.append(("alone", "own truck", 90))
     unusable = [(None, "rail", 5), ("a", None, 5), ("undated", "rail", None)]
     shipments = small_frame(spark, rows + unusable, SHIPMENT_COLUMNS)

@@ -12,7 +12,7 @@ from tests.support import records, rows_of, write_raw_tables
 
 
 def test_every_value_survives_and_every_file_is_labelled(spark, tmp_path, configure):
-    texts = ["".join(parts) for parts in itertools.product('",\r\n\\ #é', repeat=3)]
+    texts = ["".join(parts) for parts in itertools.product('",\r\n\\ #é\0', repeat=3)]
     skus = records("sku_id description unit_cost abc_class", *[(t, t, " 1.5", t) for t in texts])
     warehouse = Warehouse(spark, write_raw_tables(tmp_path / "store", skus=skus))
     earlier = export_tables(warehouse, tmp_path / "out")

@@ -23,6 +23,7 @@ from quayside.forecasting.stock_anomalies import inventory_anomaly_model
 from quayside.models.lineage import Models
 from quayside.operators.frames import small_frame
 from quayside.period import DEMAND_MODEL_CUTOFF, HORIZON, ORDER_MODEL_CUTOFF
+from quayside.sources.warehouse import Warehouse
 from tests.support import records, rows_of, write_raw_tables
 
 PLANTED = {("k3", 40): "demand", ("k5", 70): "unexplained_change", ("k7", 98): "receipt"}
@@ -72,12 +73,13 @@ def folder(tmp_path_factory, orders):
         tmp_path_factory.mktemp("patterned"),
         purchase_orders=records(
             "po_id supplier_id order_date promised_date status",
-            *[(po, supplier, day(placed), day(due), "open") for po, supplier, placed, due, _ in orders],
+            *[(po, who, day(placed), day(due), "open") for po, who, placed, due, _ in orders],
             ("undated", None, "pending", None, None),
             ("called off", "s1", day(1), day(9), " Cancelled"),
         ),
         purchase_order_lines=records(
-            "po_line_id po_id ordered_qty", *[(po, po, 10) for po in [*ids, "undated", "called off"]]
+            "po_line_id po_id ordered_qty",
+            *[(po, po, 10) for po in [*ids, "undated", "called off"]],
         ),
         shipments=records(
             "shipment_id po_id ship_date received_date",
@@ -89,7 +91,9 @@ def folder(tmp_path_factory, orders):
             "shipment_line_id po_line_id received_qty received_date",
             *[(po, po, 10, day(came)) for po, *_, came in orders],
         ),
-        inventory_snapshots=records("sku_id snapshot_date on_hand_qty daily_demand_qty", *snapshots),
+        inventory_snapshots=records(
+            "sku_id snapshot_date on_hand_qty daily_demand_qty", *snapshots
+        ),
     )
 
 
@@ -99,11 +103,18 @@ def error_ratio(predictions, actual, baseline, predicted):
     return np.abs(rows[:, 0] - rows[:, 2]).mean() / np.abs(rows[:, 0] - rows[:, 1]).mean()
 
 
+def recorded_ratio(warehouse, mart):
+    metrics = warehouse.mart(f"{mart}_metrics").read().first()
+    return pytest.approx(metrics.model_mae / metrics.baseline_mae)
+
+
 def test_lead_times_beat_the_promise_on_later_orders(spark, folder, orders):
-    forecast = lead_time_forecast(spark, folder)
+    warehouse = Warehouse.scratch(spark)
+    forecast = lead_time_forecast(spark, folder, into=warehouse)
     later = sorted((po,) for po, _, placed, *_ in orders if day(placed) >= ORDER_MODEL_CUTOFF)
     assert rows_of(forecast, "shipment_id") == later
-    assert error_ratio(forecast, "actual_days", "promised_days", "predicted_days") < 0.6
+    ratio = error_ratio(forecast, "actual_days", "promised_days", "predicted_days")
+    assert recorded_ratio(warehouse, "lead_time_forecast") == ratio < 0.6
 
 
 def test_lead_time_predictions_ignore_later_receipts(spark, folder):
@@ -146,10 +157,13 @@ def test_late_orders_get_the_higher_probabilities(spark, folder, orders):
 
 
 def test_demand_forecast_beats_the_flat_mean(spark, folder):
-    forecast = demand_forecast(spark, folder)
+    warehouse = Warehouse.scratch(spark)
+    forecast = demand_forecast(spark, folder, into=warehouse)
     assert forecast.count() == 13 * 28
-    assert error_ratio(forecast, "actual_qty", "baseline_qty", "forecast_qty") < 0.5
-    assert set(rows_of(forecast.where("sku_id = 'idle'"), "baseline_qty", "forecast_qty")) == {(-2, 0)}
+    ratio = error_ratio(forecast, "actual_qty", "baseline_qty", "forecast_qty")
+    assert recorded_ratio(warehouse, "demand_forecast") == ratio < 0.5
+    idle = forecast.where("sku_id = 'idle'")
+    assert set(rows_of(idle, "baseline_qty", "forecast_qty")) == {(-2, 0)}
 
 
 def test_demand_forecast_ignores_later_snapshots(spark, folder):

@@ -67,7 +67,8 @@ def python_flag(text):
     [
         (Kind.INT, python_int, ["", "12", " +7 ", "-2147483648", "2147483647", "000000000000003"]),
         (Kind.MONEY, python_money, ["3.145", " -0.005", "9999999999.994", "7", "0." + "4" * 60]),
-        (Kind.DATE, python_date, ["2024-02-29", "0001-01-01", "1582-10-10", "2025-1-1 1", "2025-03"]),
+        (Kind.DATE, python_date, ["2024-02-29", "0001-01-01", "1582-10-10"]),
+        (Kind.DATE, python_date, ["2025-1-1 1", "2025-03", "2025-03-15 or so"]),
         (Kind.FLAG, python_flag, ["true", "false", " ON", "Off ", "y", "N", "1", "0", "yeſ"]),
     ],
 )
@@ -108,7 +109,7 @@ def test_json_is_accepted_only_if_flat_and_lands_as_written(spark):
             parsed = json.loads(text, parse_int=str, parse_float=str)
         except ValueError:
             return None
-        if isinstance(parsed, dict) and not any(isinstance(v, dict | list) for v in parsed.values()):
+        if isinstance(parsed, dict) and not {dict, list} & set(map(type, parsed.values())):
             return {k: str(v).lower() if isinstance(v, bool) else v for k, v in parsed.items()}
 
     samples = [

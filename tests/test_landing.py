@@ -52,7 +52,7 @@ def test_later_feeds_win_and_refused_loads_change_nothing(spark, tmp_path):
             tmp_path / "catalog",
             {
                 "suppliers/1.json": json.dumps([{"supplier_id": "s1", "tier": "top"}], indent=1),
-                "suppliers/2.json": '[{"supplier_id": "s1", "tier": "lost"}, {"supplier_id": "s2"}]',
+                "suppliers/2.json": '[{"supplier_id": "s1", "tier": "x"}, {"supplier_id": "s2"}]',
             },
         ),
         write_inbox(

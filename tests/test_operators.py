@@ -59,14 +59,9 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, configu
 
 def test_as_of_join_takes_the_latest_entry_on_or_before_the_day(spark):
     rows = small_frame(spark, [("a", 1), ("a", 2), ("a", 4), ("a", 6), ("b", 9)], "k string, d int")
-    history = small_frame(spark, [("a", 2, 20), ("a", 5, None), ("c", 1, 1)], "k string, d int, v int")
-    assert [v for _, _, v in rows_of(as_of_join(rows, history, "k", "d"))] == [
-        None,
-        20,
-        20,
-        None,
-        None,
-    ]
+    entries = [("a", 2, 20), ("a", 5, None), ("c", 1, 1)]
+    joined = as_of_join(rows, small_frame(spark, entries, "k string, d int, v int"), "k", "d")
+    assert [v for _, _, v in rows_of(joined)] == [None, 20, 20, None, None]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):

@@ -39,7 +39,7 @@ def test_a_correction_that_overtakes_its_event_survives_restart_and_replay(spark
     assert rows_of(replayed.refusals.read(), "load_id", "reason") == [(6, "malformed")]
 
 
-def test_a_crash_between_the_views_and_the_events_counts_nothing_twice(spark, tmp_path, monkeypatch):
+def test_a_crash_between_views_and_events_counts_nothing_twice(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, write_raw_tables(tmp_path / "store", **EXAMPLE))
     job = LiveOperations(warehouse, clock)
     event = {"event_id": "e", "event_type": "received", "reference_id": "m", "qty": 5}

@@ -29,8 +29,9 @@ def test_a_missing_table_is_an_error_not_an_empty_result(path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, path):
     table = StoredTable(path)
     table.replace(frame(spark, ("a", 1)))
+    failing = spark.range(8).selectExpr("'b' AS k", "if(id = 7, raise_error('disk full'), 2) AS v")
     with pytest.raises(PySparkException, match="disk full"):
-        table.replace(spark.range(8).selectExpr("'b' k", "if(id = 7, raise_error('disk full'), 2) v"))
+        table.replace(failing)
     assert rows_of(StoredTable(path).read()) == [("a", 1)]
 
     table.replace(table.read().selectExpr("k", "v + 1 AS v"))

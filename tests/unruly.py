@@ -36,12 +36,15 @@ LABELS = {
     "reference_type": ["shipment", "shipment", "webhook"],
     "reference_id": ["K1", "K2", "K3"],
 }
-ODD_IDS = ["", " K1", "k1", "#K", "K,\"1", "K|2", "\U0001f4e6", "Ｋ"]
+ODD_IDS = ["", " K1", "k1", "#K", 'K,"1', "K|2", "\U0001f4e6", "Ｋ"]
 ODD_TEXT = {
     Kind.TEXT: ["", " padded ", 'a "b", c\\', "two\nlines", "cr\r\nlf", '"', "\\N", "null"],
     Kind.INT: ["", "n/a", " 7 ", "+3", "-4", "0", "3.5", "1e3", "7\t", "2147483647", "2147483648"],
     Kind.MONEY: ["", "1,5", " 2.345", "-0.005", "9999999999.99", "9999999999.995", ".5", "7"],
-    Kind.DATE: ["", "2025-02-30", "2025-03", "2025-6-1 x", "0000-01-01", "2024-12-31", "2025-07-20"],
+    Kind.DATE: [
+        *["", "2025-02-30", "2025-03", "2025-6-1 x", "0000-01-01"],
+        *["0001-01-01", "2024-12-31", "2025-07-20", "9999-01-01"],
+    ],
     Kind.FLAG: ["", " ON", "No ", "?", "1", "f"],
 }
 
@@ -98,7 +101,8 @@ class _Draw(random.Random):
         ]
 
     def moment(self, day: int, hours: int) -> datetime:
-        return datetime(2025, 6, day, tzinfo=UTC) + timedelta(minutes=30 * self.randrange(2 * hours))
+        half_hours = self.randrange(2 * hours)
+        return datetime(2025, 6, day, tzinfo=UTC) + timedelta(minutes=30 * half_hours)
 
     def files(self) -> list[tuple]:
         files = [(1, "doors.csv", ["door", "7"]), (2, "skus.csv", ["# nothing tonight"])]
@@ -114,7 +118,8 @@ class _Draw(random.Random):
         buffer = io.StringIO()
         csv.writer(buffer, lineterminator="").writerow(row.values())
         line = buffer.getvalue().replace("\n", " ")
-        return self.choice([line] * 30 + ["", line + ",surplus", line[: len(line) // 2], line + '"'])
+        flawed = ["", line + ",surplus", line[: len(line) // 2], line + '"']
+        return self.choice([line] * 30 + flawed)
 
     def pages(self) -> list[tuple]:
         pages = []
