@@ -16,6 +16,7 @@ from quayside.plans.export import export_tables
 from quayside.plans.landing import LandingError, Sources, land, require_complete
 from quayside.plans.monthly_merge import merge_monthly_mart
 from quayside.plans.refresh import refresh, require_passed
+from quayside.quality.gates import daily_gates
 from quayside.quality.model_tests import run_model_tests
 from quayside.quality.results import DataQualityError, enforce, log_results
 from quayside.reports import all_queries
@@ -59,6 +60,14 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     enforce(checks)
 
 
+def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Apply the four quality gates to the warehouse as it stands."""
+    for run_gate in daily_gates(warehouse, _now(args)).values():
+        checks = run_gate()
+        log_results(checks)
+        enforce(checks)
+
+
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """The daily run: land the CSV drop, build, test, and apply the four quality gates."""
     require_passed(refresh(warehouse, args.drop, _now(args), args.strict))
@@ -142,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("build", _build)
     sub.add_argument("--strict", action="store_true", help="stop at an unreadable value")
 
+    command("check", _check)
+
     sub = command("refresh", _refresh)
     sub.add_argument("--drop", required=True, help="a folder of CSV files")
     sub.add_argument("--strict", action="store_true", help="run no stage after a failed one")

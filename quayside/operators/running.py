@@ -18,10 +18,14 @@ from quayside.sources.scratch import checkpoint
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into consecutive slices of an order that has no ties within a group."""
+    """Rows cut into consecutive slices of an order that has no ties within a group.
+
+    Terms and groups are SQL over the columns that the rows had when they were sliced.
+    """
 
-    _sliced: DataFrame
     _order: tuple[Column | str, ...]
+    _sliced: DataFrame
+    _result: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, *order: Column | str) -> OrderedRows:
@@ -30,17 +34,19 @@ class OrderedRows:
         Slice boundaries come from a sample, so they are checkpointed to let every reader see the
         same ones.
         """
-        sliced = rows.repartitionByRange(*order).selectExpr(
-            "*", "spark_partition_id() AS _slice", "0 AS _all_rows"
+        sliced = checkpoint(
+            rows.repartitionByRange(*order).selectExpr(
+                "*", "spark_partition_id() AS _slice", "0 AS _all_rows"
+            )
         )
-        return cls(checkpoint(sliced), order)
+        return cls(order, sliced, sliced)
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice", "_all_rows")
+        return self._result.drop("_slice", "_all_rows")
 
     def with_sums(self, terms: Mapping[str, str], by: Sequence[str] = ()) -> OrderedRows:
-        """Add, per name, the sum of a non-null SQL term over the group up to and including the row.
+        """Add, per name, the sum of a non-null term over the group up to and including the row.
 
         The term ``1`` numbers the rows.
         """
@@ -49,7 +55,7 @@ class OrderedRows:
         )
 
     def with_earlier_max(self, terms: Mapping[str, str], by: Sequence[str] = ()) -> OrderedRows:
-        """Add, per name, the greatest value of a SQL term among the group's earlier rows."""
+        """Add, per name, the greatest value of a term among the group's earlier rows."""
         return self._accumulate(terms, by, F.max, F.greatest, last_row=-1)
 
     def _accumulate(
@@ -61,7 +67,7 @@ class OrderedRows:
         last_row: int,
     ) -> OrderedRows:
         # As a struct, the group joins to itself even where its columns are null.
-        sliced = self._sliced.withColumn("_group", F.struct(*by) if by else F.col("_all_rows"))
+        group = (F.struct(*by) if by else F.col("_all_rows")).alias("_group")
         totals = {name: aggregate(F.expr(term)) for name, term in terms.items()}
 
         # This window sees one subtotal per slice, however many rows the group has.
@@ -70,22 +76,24 @@ class OrderedRows:
             .orderBy("_slice")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        carries = sliced.groupBy("_slice", "_group").agg(
-            *[
-                aggregate(total).over(earlier_slices).alias(f"_carry_{name}")
-                for name, total in totals.items()
-            ]
+        carries = (
+            self._sliced.select("*", group)
+            .groupBy("_slice", "_group")
+            .agg(
+                *[
+                    aggregate(total).over(earlier_slices).alias(f"_carry_{name}")
+                    for name, total in totals.items()
+                ]
+            )
         )
         own_slice = (
             Window.partitionBy("_slice", "_group")
             .orderBy(*self._order)
             .rowsBetween(Window.unboundedPreceding, last_row)
         )
-        accumulated = sliced.join(carries, ["_slice", "_group"]).select(
-            *self._sliced.columns,
-            *[
-                combine(total.over(own_slice), F.col(f"_carry_{name}")).alias(name)
-                for name, total in totals.items()
-            ],
-        )
-        return replace(self, _sliced=accumulated)
+        added = [
+            combine(total.over(own_slice), F.col(f"_carry_{name}")).alias(name)
+            for name, total in totals.items()
+        ]
+        continued = self._result.select("*", group).join(carries, ["_slice", "_group"])
+        return replace(self, _result=continued.select(*self._result.columns, *added))

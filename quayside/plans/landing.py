@@ -22,7 +22,7 @@ from quayside.operators.frames import union_all
 from quayside.schema import TABLES, SourceTable
 from quayside.session import concurrently
 from quayside.sources import catalog, csv_drop, webhooks
-from quayside.sources.feed import REFUSAL_KEY, Feed, refusals
+from quayside.sources.feed import REFUSAL_KEY, Feed, Tally, refusals
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import temporary_folder
 from quayside.sources.tables import StoredTable
@@ -45,14 +45,6 @@ class Sources(NamedTuple):
     webhooks: str | None = None
 
 
-class Tally(NamedTuple):
-    """What one feed brought for one table."""
-
-    loads_landed: int = 0
-    loads_refused: int = 0
-    records: int = 0
-
-
 @dataclass(frozen=True)
 class TableLoad:
     """What a landing did to one table, and how the table stands afterwards."""
@@ -69,7 +61,7 @@ class TableLoad:
 
     @property
     def had_file(self) -> bool:
-        return csv_drop.FEED_NAME in self.tallies
+        return self.tally(csv_drop.FEED_NAME) != Tally()
 
     def refusal_messages(self) -> list[str]:
         return [
@@ -126,12 +118,11 @@ def land_feeds(
 ) -> list[TableLoad]:
     """Land validated feeds and log their refusals. ``before_table`` may raise to stop a table."""
     create_raw_tables(warehouse, tables)
-    tallies = _tally(feeds)
 
     def land_table(table: SourceTable) -> TableLoad:
         if before_table:
             before_table(table)
-        load = _land_table(warehouse, table, feeds, tallies.get(table.raw_name, {}), clock)
+        load = _land_table(warehouse, table, feeds, clock)
         log.info("%s: %d keys written, %d rows", table.raw_name, load.keys_written, load.row_count)
         for message in load.refusal_messages():
             log.warning(message)
@@ -159,37 +150,17 @@ def merged_patches(feeds: Sequence[Feed], table: SourceTable) -> DataFrame:
     records = union_all(
         feed.records(table).withColumn("_feed_no", F.lit(number))
         for number, feed in enumerate(feeds)
-        if table in feed.tables
+        if table in feed.tallies
     )
     return upsert.collapse(records, table, order=("_feed_no", upsert.LOAD_ID, upsert.RECORD_NO))
 
 
-def _tally(feeds: Sequence[Feed]) -> dict[str, dict[str, Tally]]:
-    """Tallies by raw table and feed, so at most nine times three."""
-    loads = union_all(
-        feed.loads.selectExpr(f"'{feed.name}' AS feed", "table_name", "record_count", "reason")
-        for feed in feeds
-    )
-    summary = loads.groupBy("table_name", "feed").agg(
-        F.expr("count_if(reason IS NULL)"),
-        F.count("reason"),
-        F.expr("sum(if(reason IS NULL, record_count, 0))"),
-    )
-    tallies: dict[str, dict[str, Tally]] = {}
-    for table_name, feed_name, *counts in sorted(summary.collect()):
-        tallies.setdefault(table_name, {})[feed_name] = Tally(*counts)
-    return tallies
-
-
 def _land_table(
-    warehouse: Warehouse,
-    table: SourceTable,
-    feeds: Sequence[Feed],
-    tallies: Mapping[str, Tally],
-    clock: datetime,
+    warehouse: Warehouse, table: SourceTable, feeds: Sequence[Feed], clock: datetime
 ) -> TableLoad:
     """Upsert one table, taking its figures from the write itself instead of a second scan."""
     stored = warehouse.raw(table)
+    tallies = {feed.name: feed.tallies[table] for feed in feeds if table in feed.tallies}
     nulls = " + ".join(f"count(*) - count({column})" for column in table.columns)
     figures = [F.expr("count(*) AS row_count"), F.expr(f"{nulls} AS null_values")]
     if not any(tally.records for tally in tallies.values()):

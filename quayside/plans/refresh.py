@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from datetime import datetime
@@ -11,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.models.kpis import rank_suppliers
 from quayside.models.lineage import Models
+from quayside.operators.counts import row_counts
 from quayside.operators.frames import small_frame
 from quayside.period import LOAD_CLOCK
 from quayside.plans.build import publish_marts
 from quayside.plans.landing import Sources, TableHook, land, land_feeds, read_feeds
 from quayside.plans.landing_queries import archived_sources
-from quayside.quality import gates
+from quayside.quality.gates import daily_gates
 from quayside.quality.model_tests import run_model_tests
 from quayside.quality.results import CheckResult, enforce, log_results
-from quayside.schema import DOMAINS, SourceTable
+from quayside.schema import DOMAINS, TABLES, SourceTable
 from quayside.session import concurrently
 from quayside.sources.archive import FeedArchive
 from quayside.sources.scratch import temporary_folder
 from quayside.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Stage(NamedTuple):
     name: str
@@ -76,12 +80,7 @@ def _run_stages(
     models = publish_marts(warehouse)
     checks = {
         "model_tests": lambda: [outcome.as_check() for outcome in run_model_tests(models)],
-        "freshness": lambda: gates.freshness_results(gates.freshness_report(warehouse, clock)),
-        "row_count": lambda: gates.row_count_results(gates.row_count_report(warehouse)),
-        "null_rate": lambda: gates.null_rate_results(gates.null_rate_report(warehouse)),
-        "mart_quality": lambda: gates.scorecard_results(
-            gates.scorecard_report(models["kpi_supplier_scorecard"], models["dim_supplier"])
-        ),
+        **daily_gates(warehouse, clock),
     }
     # These stages only read, so they can overlap whenever all of them are going to run.
     if one_by_one:
@@ -148,6 +147,8 @@ def daily_refresh_restart(
 
     # The retry knows only what is on disk, as a new process would.
     reopened = Warehouse(spark, first.root, first.origin, first.schema_prefix)
+    survivors = row_counts({table.raw_name: reopened.read_raw(table) for table in TABLES}, "name")
+    log.info("rows readable after the stop: %s", dict(survivors.collect()))
     refresh(reopened, drop, clock)
     return reopened.mart("kpi_sku_inventory").read()
 

@@ -1,11 +1,12 @@
 """The four gates of the daily run: freshness, row counts, null rates and a sound scorecard.
 
-Thresholds are data, so adding a check means adding a line below or passing other checks.
+Thresholds are data, so adding a check means adding a line below or passing other checks. A gate
+reports on all its checks; only if ``enforced`` does it raise at the first that failed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from quayside.functions.dates import hours_between
 from quayside.models.lineage import read_models
 from quayside.operators.frames import union_all
 from quayside.period import CHECK_CLOCK
-from quayside.quality.results import CheckResult, results_of
+from quayside.quality.results import CheckResult, enforce, results_of
 from quayside.schema import LANDED_AT, SourceTable
 from quayside.sources.warehouse import Warehouse
 
@@ -69,6 +70,8 @@ NULL_RATE_CHECKS = (
     NullRateCheck(schema.SNAPSHOTS, "on_hand_qty"),
 )
 
+_SCORECARD_INPUTS = ("kpi_supplier_scorecard", "dim_supplier")
+
 # Expectation on the scorecard: how its violations are counted. Nulls pass the ranges.
 SCORECARD_EXPECTATIONS = {
     "id_not_null": "count(is_scored) - count(supplier_id)",
@@ -174,24 +177,55 @@ def scorecard_results(report: DataFrame) -> list[CheckResult]:
     return results_of(report, "mart_quality {expectation}: {violations} violations")
 
 
-def gate_freshness(spark: SparkSession, location: str, clock: datetime = CHECK_CLOCK) -> DataFrame:
+def daily_gates(
+    warehouse: Warehouse, clock: datetime
+) -> dict[str, Callable[[], list[CheckResult]]]:
+    """The four gates on a built warehouse by name, in the order that they apply, ready to run."""
+
+    def mart_quality() -> list[CheckResult]:
+        marts = [warehouse.mart(name).read() for name in _SCORECARD_INPUTS]
+        return scorecard_results(scorecard_report(*marts))
+
+    return {
+        "freshness": lambda: freshness_results(freshness_report(warehouse, clock)),
+        "row_count": lambda: row_count_results(row_count_report(warehouse)),
+        "null_rate": lambda: null_rate_results(null_rate_report(warehouse)),
+        "mart_quality": mart_quality,
+    }
+
+
+def gate_freshness(
+    spark: SparkSession, location: str, clock: datetime = CHECK_CLOCK, enforced: bool = False
+) -> DataFrame:
     """The gate that catches a source that silently stopped delivering."""
-    return freshness_report(Warehouse(spark, location), clock)
+    report = freshness_report(Warehouse(spark, location), clock)
+    if enforced:
+        enforce(freshness_results(report))
+    return report
 
 
-def gate_row_counts(spark: SparkSession, location: str) -> DataFrame:
+def gate_row_counts(spark: SparkSession, location: str, enforced: bool = False) -> DataFrame:
     """The gate that catches an empty or truncated load."""
-    return row_count_report(Warehouse(spark, location))
+    report = row_count_report(Warehouse(spark, location))
+    if enforced:
+        enforce(row_count_results(report))
+    return report
 
 
-def gate_null_rates(spark: SparkSession, location: str) -> DataFrame:
+def gate_null_rates(spark: SparkSession, location: str, enforced: bool = False) -> DataFrame:
     """The gate that allows no nulls in business-critical columns."""
-    return null_rate_report(Warehouse(spark, location))
+    report = null_rate_report(Warehouse(spark, location))
+    if enforced:
+        enforce(null_rate_results(report))
+    return report
 
 
-def gate_mart_expectations(spark: SparkSession, location: str) -> DataFrame:
+def gate_mart_expectations(spark: SparkSession, location: str, enforced: bool = False) -> DataFrame:
     """The gate on the scorecard: sound keys, rates and scores, and one row per supplier."""
-    return scorecard_report(*read_models(spark, location, "kpi_supplier_scorecard", "dim_supplier"))
+    report = scorecard_report(*read_models(spark, location, *_SCORECARD_INPUTS))
+    if enforced:
+        enforce(scorecard_results(report))
+    return report
 
 
 def dq_source_freshness(

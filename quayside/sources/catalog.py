@@ -10,7 +10,6 @@ from quayside.operators.frames import with_costly_column
 from quayside.schema import LANDED_AT, SKUS, SUPPLIERS
 from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed, names_and_texts
 from quayside.sources.files import StoragePath
-from quayside.sources.scratch import materialize
 
 FEED_NAME = "catalog"
 
@@ -74,5 +73,4 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 
 def catalog_feed(pages: DataFrame, work: StoragePath) -> Feed:
     """Validate the pages, parsing each once and keeping the outcome in ``work``."""
-    judged = materialize(judge_pages(pages), work / "catalog_pages")
-    return Feed(FEED_NAME, ENDPOINTS, judged, accepted_records(judged))
+    return Feed.of(FEED_NAME, ENDPOINTS, judge_pages(pages), accepted_records, work)

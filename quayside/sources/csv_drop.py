@@ -185,8 +185,10 @@ def csv_feed(lines: DataFrame, work: StoragePath) -> Feed:
     """Validate the files. Lines are set aside by table in ``work``, so each table reads its own."""
     lines = materialize(lines, work / "csv_lines", "table_name")
     headers = materialize(find_headers(lines), work / "csv_headers")
-    files = materialize(judge_files(lines, headers), work / "csv_files")
-    accepted = parse_records(lines, files.where("reason IS NULL")).selectExpr(
-        "load_id", "table_name", "line_no AS record_no", "names", "texts", "names AS supplied"
-    )
-    return Feed(FEED_NAME, TABLES, files, accepted)
+
+    def accepted_records(files: DataFrame) -> DataFrame:
+        return parse_records(lines, files.where("reason IS NULL")).selectExpr(
+            "load_id", "table_name", "line_no AS record_no", "names", "texts", "names AS supplied"
+        )
+
+    return Feed.of(FEED_NAME, TABLES, judge_files(lines, headers), accepted_records, work)

@@ -28,11 +28,17 @@ def write_csv(rows: DataFrame, folder: OwnFolder, banner: str = BANNER) -> None:
     _append_lines(rows.select(F.concat(preamble, join_fields(rows.schema))), folder)
 
     # The first task leaves a file even if it had no rows.
-    first, *others = [name for name in folder.names() if name.startswith("part-")]
+    first, *others = _parts(folder)
     if (folder / first).size() == 0:
         folder.remove(first)
         if not others:
             _append_lines(small_frame(folder.spark, [(banner,)], "line string"), folder)
+    for part in _parts(folder):
+        (folder / part).move_to(folder / part.replace(".txt", ".csv"))
+
+
+def _parts(folder: StoragePath) -> list[str]:
+    return [name for name in folder.names() if name.startswith("part-")]
 
 
 def _append_lines(lines: DataFrame, folder: StoragePath) -> None:

@@ -7,13 +7,17 @@ their ``texts``, along with the names of the columns that count as ``supplied``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quayside.operators.upsert import LOAD_ID, RECORD_NO, SUPPLIED
 from quayside.schema import TABLES, SourceTable
+from quayside.sources.files import StoragePath
+from quayside.sources.scratch import materialize
 
 REFUSAL_KEY = ("feed", "load_id", "table_name")
 
@@ -43,6 +47,14 @@ HAS_NULL_KEY = f"exists({KEY_TEXTS}, text -> text IS NULL)"
 HAS_UNKNOWN_COLUMN = f"size(array_except(names, {_by_table(lambda table: table.columns)})) > 0"
 
 
+class Tally(NamedTuple):
+    """What one feed brought for one table."""
+
+    loads_landed: int = 0
+    loads_refused: int = 0
+    records: int = 0
+
+
 @dataclass(frozen=True)
 class Feed:
     """A parsed and validated feed.
@@ -53,15 +65,39 @@ class Feed:
     """
 
     name: str
-    tables: tuple[SourceTable, ...]
+    tallies: Mapping[SourceTable, Tally]
     loads: DataFrame
     accepted: DataFrame
 
+    @classmethod
+    def of(
+        cls,
+        name: str,
+        tables: Sequence[SourceTable],
+        loads: DataFrame,
+        accepted_records: Callable[[DataFrame], DataFrame],
+        work: StoragePath,
+    ) -> Feed:
+        """Judge the loads once, keep the outcome in ``work``, and tally them on the way."""
+        observed = Observation()
+        counted = loads.observe(observed, *[_tally(table).alias(table.name) for table in tables])
+        loads = materialize(counted, work / f"{name}_loads")
+        counts = observed.get
+        tallies = {table: Tally(*counts[table.name]) for table in tables}
+        return cls(name, tallies, loads, accepted_records(loads))
+
     def records(self, table: SourceTable) -> DataFrame:
         """The accepted records of one table, in the form that the upsert takes."""
         return bind(self.accepted.where(f"table_name = '{table.raw_name}'"), table)
 
 
+def _tally(table: SourceTable) -> Column:
+    landed = f"table_name = '{table.raw_name}' AND reason IS NULL"
+    refused = f"table_name = '{table.raw_name}' AND reason IS NOT NULL"
+    records = f"coalesce(sum(if({landed}, record_count, 0)), 0)"
+    return F.expr(f"array(count_if({landed}), count_if({refused}), {records})")
+
+
 def bind(accepted: DataFrame, table: SourceTable) -> DataFrame:
     """Spread the ``texts`` of records over a table's source columns, by name."""
     return accepted.selectExpr(

@@ -9,7 +9,6 @@ from quayside.operators.frames import with_costly_column
 from quayside.schema import EVENTS, LANDED_AT
 from quayside.sources.feed import Feed, names_and_texts, text_of
 from quayside.sources.files import StoragePath
-from quayside.sources.scratch import materialize
 
 FEED_NAME = "webhook"
 
@@ -58,5 +57,5 @@ def accepted_events(judged: DataFrame) -> DataFrame:
 
 def webhook_feed(deliveries: DataFrame, work: StoragePath) -> Feed:
     """Validate the deliveries, parsing each once and keeping the outcome in ``work``."""
-    judged = materialize(judge_deliveries(deliveries.distinct()), work / "deliveries")
-    return Feed(FEED_NAME, (EVENTS,), judged, accepted_events(judged))
+    judged = judge_deliveries(deliveries.distinct())
+    return Feed.of(FEED_NAME, [EVENTS], judged, accepted_events, work)

@@ -23,7 +23,7 @@ def test_every_value_survives_and_every_file_is_labelled(spark, tmp_path, config
     export = export_tables(warehouse, tmp_path / "out")
     assert str(current_export(spark, tmp_path / "out")) == str(export) != str(earlier)
 
-    files = list(Path(str(export), "skus.csv").glob("part-*"))
+    files = list(Path(str(export), "skus.csv").glob("*.csv"))
     read_by_python = []
     for file in files:
         with file.open(newline="", encoding="utf-8") as stream:
@@ -37,5 +37,5 @@ def test_every_value_survives_and_every_file_is_labelled(spark, tmp_path, config
     assert sorted(read_by_python) == expected
     assert rows_of(read_by_spark, *SKUS.columns) == expected
 
-    (empty,) = Path(str(export), "suppliers.csv").glob("part-*")
+    (empty,) = Path(str(export), "suppliers.csv").glob("*.csv")
     assert empty.read_text() == "# SYNTHETIC DATA\n"

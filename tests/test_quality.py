@@ -73,3 +73,16 @@ def test_uniqueness_counts_repeated_values_and_leaves_nulls_to_not_null(spark, w
     tests = [ColumnTest("model", "id", "not_null"), ColumnTest("model", "id", "unique")]
     report = column_test_report(models, tests)
     assert rows_of(report, "test_name", "failures") == [("not_null", 3), ("unique", 2)]
+
+
+@pytest.mark.parametrize(
+    ("gate", "message"),
+    [
+        (gates.gate_freshness, "^freshness raw_skus"),
+        (gates.gate_row_counts, "^row_count raw_suppliers"),
+        (gates.gate_null_rates, "^null_rate raw_skus.sku_id"),
+    ],
+)
+def test_an_enforced_gate_raises_at_its_first_failed_check(spark, warehouse, gate, message):
+    with pytest.raises(DataQualityError, match=message):
+        gate(spark, warehouse.root, enforced=True)
