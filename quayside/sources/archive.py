@@ -33,6 +33,7 @@ class FeedArchive:
         return self._lines(tables).selectExpr(
             "file_id",
             "concat('raw_', substring_index(file_name, '.', 1)) AS table_name",
+            "1L AS first_line",
             "line_no",
             "line_text",
         )

@@ -1,11 +1,12 @@
 """The CSV drop: a folder of nightly extracts.
 
-A file is named for its table, as in ``skus.csv``, and may also be a folder of that name that holds
-consecutive parts. Several drops lie in subfolders named by a rising number or date, as in
-``2025-07-01/skus.csv``. That number is the ``file_id``, and files are applied in its order.
+A file is named for its table, as in ``skus.csv``. Several drops lie in subfolders named by a rising
+number or date, as in ``2025-07-01/skus.csv``. That number is the ``file_id``, and files are applied
+in its order. A file holds an optional ``#`` banner, a header and then one record per line. Large
+files are split across tasks like any text input.
 
-A file holds an optional ``#`` banner, a header and then one record per line. Large files are split
-across tasks like any text input.
+``skus.csv`` may also be a folder of parts, whose lines are numbered through. A part named ``*.csv``
+is a file with a header of its own, as in an export. Other parts are pieces of one long file.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 
 FEED_NAME = "csv"
-FILE = ["file_id", "table_name"]
+
+# What identifies the lines that share a header.
+FILE = ["file_id", "table_name", "first_line"]
 
 # The end of a path: the drop's number, the table, and a part. Spark's own way of naming
 # partition folders, ``file_id=7/file_name=skus.csv``, is understood too.
@@ -71,14 +74,14 @@ def identify_files(paths: Iterable[str], tables: Sequence[SourceTable]) -> list[
 
 
 def read_lines(spark: SparkSession, files: Sequence[DropFile]) -> DataFrame:
-    """Every line as ``file_id``, ``table_name``, ``line_no`` and ``line_text``.
+    """Every line as its ``FILE`` columns, ``line_no`` and ``line_text``.
 
     Each file also gets an empty line 0, so that a file without any bytes is still seen.
     """
     placeholders = small_frame(
         spark,
-        [(file.file_id, file.table.raw_name, 0, "") for file in files],
-        "file_id bigint, table_name string, line_no bigint, line_text string",
+        [(file.file_id, file.table.raw_name, 1, 0, "") for file in files],
+        "file_id bigint, table_name string, first_line bigint, line_no bigint, line_text string",
     ).coalesce(1)
     if not files:
         return placeholders
@@ -105,7 +108,11 @@ def _number_splits(lines: DataFrame) -> DataFrame:
     Row ids are consecutive within a split and the same on every read of the same files.
     """
     file_id = F.regexp_replace(F.regexp_extract("path", _PATH, 1), _DATE_DASHES, "")
-    so_far = Window.partitionBy(FILE).orderBy(F.length("path"), "path", "split_start")
+    in_order = F.length("path"), "path", "split_start"
+    so_far = Window.partitionBy("file_id", "table_name").orderBy(*in_order)
+    part_start = F.expr(
+        "min(last_line - line_count + 1) OVER (PARTITION BY file_id, table_name, path)"
+    )
     return (
         lines.groupBy("path", "split_start")
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
@@ -115,14 +122,20 @@ def _number_splits(lines: DataFrame) -> DataFrame:
                 "table_name": F.concat(F.lit("raw_"), F.regexp_extract("path", _PATH, 2)),
             }
         )
-        .withColumn("line_offset", F.sum("line_count").over(so_far) - F.col("last_row_id"))
+        .withColumn("last_line", F.sum("line_count").over(so_far))
+        .withColumns(
+            {
+                "line_offset": F.expr("last_line - last_row_id"),
+                "first_line": F.when(F.col("path").endswith(".csv"), part_start).otherwise(1),
+            }
+        )
     )
 
 
 def find_headers(lines: DataFrame) -> DataFrame:
     """Every file with its ``header_line`` and the ``names`` there, both null if it has none."""
-    header = """min(struct(line_no, line_text))
-        FILTER (WHERE line_text != '' AND NOT (line_no = 1 AND startswith(line_text, '#')))"""
+    is_banner = "line_no = first_line AND startswith(line_text, '#')"
+    header = f"min(struct(line_no, line_text)) FILTER (WHERE line_text != '' AND NOT ({is_banner}))"
     return (
         lines.groupBy(FILE)
         .agg(F.expr(header).alias("header"))

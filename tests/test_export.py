@@ -4,7 +4,9 @@ import csv
 import itertools
 from pathlib import Path
 
+from quayside.period import LOAD_CLOCK
 from quayside.plans.export import current_export, export_tables
+from quayside.plans.landing import Sources, land
 from quayside.schema import SKUS
 from quayside.sources.csv_export import read_csv
 from quayside.sources.warehouse import Warehouse
@@ -39,3 +41,17 @@ def test_every_value_survives_and_every_file_is_labelled(spark, tmp_path, config
 
     (empty,) = Path(str(export), "suppliers.csv").glob("*.csv")
     assert empty.read_text() == "# SYNTHETIC DATA\n"
+
+
+def test_an_export_in_several_parts_can_be_landed(spark, tmp_path):
+    skus = records("sku_id description", *[(f"#{n}", f' "{n}", bolt') for n in range(50)])
+    source = Warehouse(spark, write_raw_tables(tmp_path / "source", skus=skus))
+    source.raw(SKUS).replace(source.raw(SKUS).read().repartition(3))
+    export = export_tables(source, tmp_path / "out")
+
+    copy = Warehouse(spark, tmp_path / "copy")
+    (load,) = land(copy, Sources(drop=str(export)), LOAD_CLOCK, [SKUS])
+    assert load.tally("csv") == (3, 0, 50)
+    assert rows_of(copy.read_raw(SKUS), *SKUS.columns) == rows_of(
+        source.read_raw(SKUS).fillna(""), *SKUS.columns
+    )
