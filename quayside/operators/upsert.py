@@ -78,6 +78,8 @@ def row_images(
 ) -> DataFrame:
     """The patched rows only, as structs ``before`` (null for a new key) and ``after``.
 
+    ``stored`` needs to hold only the rows of the patched keys.
+
     This is the upsert for streams, whose loads may come out of turn or twice. A column yields only
     to a load at least as late as the one that set it, so batch boundaries have no effect.
     """
@@ -120,7 +122,5 @@ def _cell(column: str, change_type: str, old_value: str, new_value: str) -> str:
 
 
 def _with_before(stored: DataFrame, patches: DataFrame, table: SourceTable) -> DataFrame:
-    # The semi join lets Spark broadcast a small batch's keys instead of shuffling the table.
     key = list(table.key)
-    touched = stored.join(patches, key, "left_semi").selectExpr(*key, "struct(*) AS before")
-    return patches.join(touched, key, "left")
+    return patches.join(stored.selectExpr(*key, "struct(*) AS before"), key, "left")

@@ -13,7 +13,7 @@ from quayside.session import concurrently
 from quayside.sources.csv_export import measure_csv, write_csv
 from quayside.sources.files import OwnFolder, StoragePath
 from quayside.sources.scratch import session_folder
-from quayside.sources.tables import VersionedFolder
+from quayside.sources.versions import VersionedFolder
 from quayside.sources.warehouse import Warehouse
 
 

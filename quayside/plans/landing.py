@@ -167,7 +167,8 @@ def _land_table(
         return TableLoad(table, tallies, **stored.read().agg(*figures).first().asDict())
 
     observed = Observation()
-    rows = upsert.upsert(stored.read(), merged_patches(feeds, table), table, clock).observe(
+    current, patches = stored.cluster(stored.read(), merged_patches(feeds, table))
+    rows = upsert.upsert(current, patches, table, clock).observe(
         observed,
         *figures,
         F.expr(f"count({upsert.WRITTEN_BY}) AS keys_written"),

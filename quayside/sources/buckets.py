@@ -1,0 +1,60 @@
+"""Bucketing large tables by key, so that an upsert shuffles the load and not the table.
+
+Spark knows about buckets only through its catalog. A folder is therefore entered there as an
+external table just long enough to be written, or to plan a read of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quayside.sources.files import StoragePath
+
+BUCKET_BYTES = 256 << 20
+
+# A table too small for this many buckets is cheap to shuffle. The upper bound is Spark's.
+_MIN_BUCKETS = 16
+_MAX_BUCKETS = 65_536
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """Buckets on ``key`` of roughly ``bucket_bytes`` each."""
+
+    key: tuple[str, ...]
+    bucket_bytes: int = BUCKET_BYTES
+
+    def count_for(self, table_bytes: int) -> int:
+        """0 for a small table, else a power of two, which changes only when the table doubles."""
+        wanted = min(table_bytes // self.bucket_bytes, _MAX_BUCKETS)
+        return 1 << (wanted - 1).bit_length() if wanted >= _MIN_BUCKETS else 0
+
+    def write(self, rows: DataFrame, folder: StoragePath, count: int) -> None:
+        with _catalog_entry(folder.spark) as name:
+            writer = rows.write.bucketBy(count, *self.key).sortBy(*self.key)
+            writer.saveAsTable(name, "parquet", path=folder.absolute())
+
+    def read(self, folder: StoragePath, schema: StructType, count: int) -> DataFrame:
+        with _catalog_entry(folder.spark) as name:
+            folder.spark.sql(
+                f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
+                    CLUSTERED BY ({", ".join(self.key)}) INTO {count} BUCKETS
+                    LOCATION {folder.sql_literal()}"""
+            )
+            return folder.spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table. Dropping it leaves the files alone."""
+    name = f"quayside_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -23,7 +23,7 @@ from quayside.functions.csv_text import split_fields
 from quayside.operators.frames import small_frame
 from quayside.operators.joins import lookup
 from quayside.schema import TABLES, SourceTable
-from quayside.sources.feed import HAS_NULL_KEY, HAS_UNKNOWN_COLUMN, Feed
+from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 
@@ -132,25 +132,43 @@ def _number_splits(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """Every file with its ``header_line`` and the ``names`` there, both null if it has none."""
+def describe_files(lines: DataFrame) -> DataFrame:
+    """Every file as a load, with its ``header_line`` and the ``names`` there, if it has a header.
+
+    A file with records is refused for a bad header or a null key. A key is null only where a line
+    ends before it, so the shortest line decides, and one aggregate is enough.
+    """
     is_banner = "line_no = first_line AND startswith(line_text, '#')"
-    header = f"min(struct(line_no, line_text)) FILTER (WHERE line_text != '' AND NOT ({is_banner}))"
+    of_content = f"FILTER (WHERE line_text != '' AND NOT ({is_banner}))"
+    is_out_of_reach = "array_position(names, name) NOT BETWEEN 1 AND fewest_fields"
+    reason = f"""
+        CASE WHEN record_count = 0 THEN NULL
+             WHEN {HAS_UNKNOWN_COLUMN} OR array_distinct(names) != names THEN 'unknown_column'
+             WHEN exists({KEY_COLUMNS}, name -> {is_out_of_reach}) THEN 'null_key' END"""
     return (
-        lines.groupBy(FILE)
-        .agg(F.expr(header).alias("header"))
-        .select(
+        lines.withColumn("fields", F.size(split_fields("line_text")))
+        .groupBy(FILE)
+        .agg(
+            F.expr(f"min(struct(line_no, line_text)) {of_content} AS header"),
+            F.expr(f"greatest(count(*) {of_content} - 1, 0) AS record_count"),
+            F.expr(f"min(fields) {of_content} AS fewest_fields"),
+        )
+        .withColumn("names", split_fields("header.line_text"))
+        .selectExpr(
             *FILE,
-            F.col("header.line_no").alias("header_line"),
-            split_fields("header.line_text").alias("names"),
+            "header.line_no AS header_line",
+            "names",
+            "file_id AS load_id",
+            "record_count",
+            f"{reason} AS reason",
         )
     )
 
 
-def parse_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with their file's columns and their own ``texts``."""
     return (
-        lookup(lines, headers, FILE, "inner")
+        lookup(lines, files, FILE, "inner")
         .where("line_no > header_line AND line_text != ''")
         .withColumn("texts", split_fields("line_text"))
     )
@@ -159,7 +177,7 @@ def parse_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def scan_fields(lines: DataFrame) -> DataFrame:
     """One row per record and header column. A record that is too short gives nulls."""
     return (
-        parse_records(lines, find_headers(lines))
+        parse_records(lines, describe_files(lines))
         .selectExpr("*", "posexplode(names) AS (place, column_name)")
         .selectExpr(
             "file_id",
@@ -172,36 +190,13 @@ def scan_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """``headers`` as loads. A file with records is refused for a bad header or a null key."""
-    contents = (
-        parse_records(lines, headers)
-        .groupBy(FILE)
-        .agg(
-            F.count("*").alias("records"),
-            F.expr(f"any({HAS_NULL_KEY}) AS has_null_key"),
-        )
-    )
-    reason = f"""
-        CASE WHEN records IS NULL THEN NULL
-             WHEN {HAS_UNKNOWN_COLUMN} OR array_distinct(names) != names THEN 'unknown_column'
-             WHEN has_null_key THEN 'null_key' END"""
-    return headers.join(contents, FILE, "left").selectExpr(
-        *headers.columns,
-        "file_id AS load_id",
-        "coalesce(records, 0) AS record_count",
-        f"{reason} AS reason",
-    )
-
-
 def csv_feed(lines: DataFrame, work: StoragePath) -> Feed:
     """Validate the files. Lines are set aside by table in ``work``, so each table reads its own."""
     lines = materialize(lines, work / "csv_lines", "table_name")
-    headers = materialize(find_headers(lines), work / "csv_headers")
 
     def accepted_records(files: DataFrame) -> DataFrame:
         return parse_records(lines, files.where("reason IS NULL")).selectExpr(
             "load_id", "table_name", "line_no AS record_no", "names", "texts", "names AS supplied"
         )
 
-    return Feed.of(FEED_NAME, TABLES, judge_files(lines, headers), accepted_records, work)
+    return Feed.of(FEED_NAME, TABLES, describe_files(lines), accepted_records, work)

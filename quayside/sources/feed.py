@@ -43,7 +43,6 @@ def _by_table(columns: Callable[[SourceTable], Sequence[str]]) -> str:
 # SQL over ``table_name``, ``names`` and ``texts``.
 KEY_COLUMNS = _by_table(lambda table: table.key)
 KEY_TEXTS = f"transform({KEY_COLUMNS}, name -> {text_of('name')})"
-HAS_NULL_KEY = f"exists({KEY_TEXTS}, text -> text IS NULL)"
 HAS_UNKNOWN_COLUMN = f"size(array_except(names, {_by_table(lambda table: table.columns)})) > 0"
 
 

@@ -30,6 +30,10 @@ class StoragePath:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
+    def sql_literal(self) -> str:
+        escaped = self.absolute().replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

@@ -1,15 +1,11 @@
-"""Parquet tables that a stopped job never leaves half written.
+"""Parquet tables that are replaced whole or merged into by key, one complete version at a time.
 
-Spark cannot overwrite a folder atomically, nor one that it is reading. Every write therefore goes
-to a new numbered folder, and an empty marker file publishes it once it is complete. Readers take
-the newest published folder. A table has one writer at a time.
+A version is a full copy of the ``rows``, a set of ``changes`` to it, or ``allchanges`` so far.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,69 +13,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.frames import small_frame, union_all
-from quayside.operators.joins import without_keys
-from quayside.sources.files import OwnFolder, StoragePath
+from quayside.operators.joins import lookup, without_keys
+from quayside.sources.buckets import Bucketing
+from quayside.sources.files import StoragePath
+from quayside.sources.versions import VersionedFolder
 
 DELETED = "_deleted"
 
-_MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(\d{9})-(\w+)")
-
-# Changes are folded in at the latest after this many merges, and never just to save a small read.
-_MAX_CHANGE_SETS = 16
-_SMALL_BYTES = 64 << 20
+# This many sets of changes are combined into one. The table itself is rewritten only once the
+# changes are both large and a noticeable share of it.
+MAX_CHANGE_SETS = 16
+_LARGE_BYTES = 64 << 20
+_NOTICEABLE_SHARE = 0.05
 
 
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
 
 
-class Version(NamedTuple):
-    number: int
-    kind: str
-    path: StoragePath
-
-
-class VersionedFolder:
-    """A folder whose content is replaced by publishing a newer version of it."""
-
-    def __init__(self, path: StoragePath):
-        self.path = path
-        self._written: list[OwnFolder] = []
-
-    def published(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        return (version for version in self._versions() if (version.path / _MARKER).exists())
-
-    @contextmanager
-    def new_version(self, kind: str) -> Iterator[OwnFolder]:
-        """An empty folder to write into. It is published if the block ends without an error."""
-        number = max((version.number for version in self._versions()), default=0) + 1
-        folder = OwnFolder(self.path, f"v{number:09d}-{kind}")
-        yield folder
-        (folder / _MARKER).touch()
-        self._written.append(folder)
-
-    def remove_own_before(self, kept: StoragePath) -> None:
-        """Remove the versions older than ``kept`` that this very object wrote, and no others."""
-        for folder in [folder for folder in self._written if str(folder) < str(kept)]:
-            folder.remove()
-            self._written.remove(folder)
-
-    def _versions(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.path.names())))
-        return [Version(int(match[1]), match[2], self.path / match[0]) for match in matches]
-
-
 class TableState(NamedTuple):
     """Where a table's last full copy lies, and the sets of changes merged since, oldest first."""
 
     rows: StoragePath | None = None
     changes: tuple[StoragePath, ...] = ()
+    buckets: int = 0
 
 
 class StoredTable:
-    """A Parquet table that is replaced whole or merged into by key.
+    """A table in the folder ``path``.
 
     Until its first write it shows ``initial``, which makes a copy of a table free.
     ``on_replace`` learns the folder and schema of every new full copy.
@@ -91,6 +52,7 @@ class StoredTable:
         schema: StructType | None = None,
         initial: TableState = TableState(),
         on_replace: Callable[[StoragePath, StructType], None] | None = None,
+        bucketing: Bucketing | None = None,
     ):
         self._spark = path.spark
         self._folder = VersionedFolder(path)
@@ -98,56 +60,74 @@ class StoredTable:
         self._changes_schema: StructType | None = None
         self._initial = initial
         self._on_replace = on_replace
-        self._last_copy: StoragePath | None = None
+        self._bucketing = bucketing
 
     def state(self) -> TableState:
-        changes: tuple[StoragePath, ...] = ()
+        changes, has_all_changes = (), False
         for version in self._folder.published():
-            if version.kind == "rows":
-                return TableState(version.path, changes)
-            changes = (version.path, *changes)
-        return TableState(self._initial.rows, self._initial.changes + changes)
+            kind, _, buckets = version.kind.partition("_")
+            if kind == "rows":
+                return TableState(version.path, changes, int(buckets or 0))
+            if not has_all_changes:
+                changes, has_all_changes = (version.path, *changes), kind == "allchanges"
+        earlier = () if has_all_changes else self._initial.changes
+        return self._initial._replace(changes=earlier + changes)
 
     def exists(self) -> bool:
         return self.state().rows is not None
 
-    def create(self) -> None:
-        """Store an empty table with the declared schema, unless the table exists."""
-        if not self.exists():
-            self.replace(small_frame(self._spark, [], self._schema))
-
     def location(self) -> StoragePath:
         """The Parquet folder of the last full copy. After ``compact`` it is the whole table."""
         return self._existing_state().rows
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its rows that equal a row of ``matching`` in those columns.
+
+        Rows are matched before changes are applied, so a small lookup never shuffles the table.
+        """
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return lookup(rows, matching, matching.columns, "left_semi").select(rows.columns)
+
         state = self._existing_state()
-        rows = _read_parquet(state.rows, self._schema)
-        self._schema = self._schema or rows.schema
-        change_sets = []
-        for path in state.changes:
-            change_sets.append(_read_parquet(path, self._changes_schema))
-            self._changes_schema = self._changes_schema or change_sets[0].schema
-        return _overlay(rows, change_sets) if change_sets else rows
+        rows = narrowed(self._read_rows(state))
+        if not state.changes:
+            return rows
+        changes = self._read_changes(state)
+        latest = _surviving(_latest_per_key(changes, len(state.changes)))
+        return without_keys(rows, changes, _key_of(changes)).unionByName(narrowed(latest))
+
+    def cluster(self, *frames: DataFrame) -> list[DataFrame]:
+        """Partition frames like the table's next copy. For the table's own rows that is free."""
+        buckets = self._next_buckets()
+        if not buckets:
+            return list(frames)
+        return [rows.repartition(buckets, *self._bucketing.key) for rows in frames]
+
+    def create(self) -> None:
+        """Store an empty table with the declared schema, unless the table exists."""
+        if not self.exists():
+            self.replace(small_frame(self._spark, [], self._schema))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return it as stored."""
-        path = self._write(rows, "rows")
+        """Make ``rows`` the table's content and return it as stored.
+
+        Rows made from ``cluster`` frames give one file per bucket.
+        """
+        superseded = self.state()
+        path = self._write(rows, "rows", self._next_buckets())
         self._schema = rows.schema
         if self._on_replace:
             self._on_replace(path, rows.schema)
-        # The copy just superseded stays for queries that are still reading it.
-        if self._last_copy:
-            self._folder.remove_own_before(self._last_copy)
-        self._last_copy = path
+        self._tidy(path, superseded)
         return _read_parquet(path, rows.schema)
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Remove the keys that ``changes`` names, and insert its rows unless they are ``_deleted``.
 
-        Changes are kept beside the full copy, so that a small batch does not rewrite a large
-        table. They are folded in once reading past them has cost about as much as a rewrite.
+        Changes are kept beside the full copy, so that a small batch does not rewrite a large table.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
@@ -159,15 +139,18 @@ class StoredTable:
         self._write(changes, "changes")
         self._changes_schema = changes.schema
 
-        rows, pending = self.state()
-        bytes_read = len(pending) * sum(path.size() for path in pending)
-        if len(pending) >= _MAX_CHANGE_SETS or bytes_read > max(rows.size(), _SMALL_BYTES):
+        state = self.state()
+        pending_bytes = sum(path.size() for path in state.changes)
+        if pending_bytes > _LARGE_BYTES and pending_bytes > _NOTICEABLE_SHARE * state.rows.size():
             self.compact()
+        elif len(state.changes) >= MAX_CHANGE_SETS:
+            combined = _latest_per_key(self._read_changes(state), len(state.changes))
+            self._tidy(self._write(combined, "allchanges"), state)
 
     def compact(self) -> None:
         """Fold pending changes into a full copy, so that later reads are plain scans."""
         if self.state().changes:
-            self.replace(self.read())
+            self.replace(*self.cluster(self.read()))
 
     def _existing_state(self) -> TableState:
         state = self.state()
@@ -175,28 +158,51 @@ class StoredTable:
             raise MissingTableError(f"no table at {self._folder.path}")
         return state
 
-    def _write(self, rows: DataFrame, kind: str) -> StoragePath:
-        with self._folder.new_version(kind) as folder:
-            rows.write.mode("append").parquet(str(folder))
+    def _read_rows(self, state: TableState) -> DataFrame:
+        if state.buckets and self._bucketing:
+            return self._bucketing.read(state.rows, self._schema, state.buckets)
+        return _read_parquet(state.rows, self._schema)
+
+    def _read_changes(self, state: TableState) -> DataFrame:
+        self._changes_schema = self._changes_schema or _read_parquet(state.changes[-1], None).schema
+        return union_all(
+            _read_parquet(path, self._changes_schema).selectExpr("*", f"{number} AS _set_no")
+            for number, path in enumerate(state.changes)
+        )
+
+    def _next_buckets(self) -> int:
+        rows = self._bucketing and self.state().rows
+        return self._bucketing.count_for(rows.size()) if rows else 0
+
+    def _write(self, rows: DataFrame, kind: str, buckets: int = 0) -> StoragePath:
+        with self._folder.new_version(f"{kind}_{buckets}" if buckets else kind) as folder:
+            if buckets:
+                self._bucketing.write(rows, folder, buckets)
+            else:
+                rows.write.mode("append").parquet(str(folder))
         return folder
 
+    def _tidy(self, newest: StoragePath, superseded: TableState) -> None:
+        """Drop this run's old versions, but not those that a query may still be reading."""
+        self._folder.remove_own_except([newest, superseded.rows, *superseded.changes])
+
 
 def _read_parquet(path: StoragePath, schema: StructType | None) -> DataFrame:
     reader = path.spark.read.schema(schema) if schema else path.spark.read
     return reader.parquet(path.pattern)
 
 
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+def _key_of(changes: DataFrame) -> list[str]:
+    return changes.schema[DELETED].metadata["key"]
 
 
-def _overlay(rows: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
-    """``rows`` with every changed key as the last set that names it has it."""
-    key = change_sets[0].schema[DELETED].metadata["key"]
-    latest = changes = union_all(
-        frame.selectExpr("*", f"{number} AS _set_no") for number, frame in enumerate(change_sets)
-    )
-    if len(change_sets) > 1:
-        last_set = f"max(_set_no) OVER (PARTITION BY {', '.join(key)}) AS _last_set_no"
-        latest = changes.selectExpr("*", last_set).where("_set_no = _last_set_no")
-    return without_keys(rows, changes, key).union(_surviving(latest).select(rows.columns))
+def _latest_per_key(changes: DataFrame, set_count: int) -> DataFrame:
+    """Each key's rows in the last set that names it."""
+    if set_count > 1:
+        last_set = f"max(_set_no) OVER (PARTITION BY {', '.join(_key_of(changes))})"
+        changes = changes.selectExpr("*", f"{last_set} AS _last_set").where("_set_no = _last_set")
+    return changes.drop("_set_no", "_last_set")
+
+
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from quayside.operators.upsert import LOAD_IDS, stored_schema
 from quayside.schema import SourceTable
+from quayside.sources.buckets import BUCKET_BYTES, Bucketing
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
 from quayside.sources.tables import StoredTable, TableState
@@ -24,7 +25,8 @@ class Warehouse:
 
     A raw table that was never written here is read from ``origin``, or else from a plain extract
     ``<root>/<raw name>.parquet``. With a ``schema_prefix``, even an empty one, every table is also
-    kept in the session's catalog, in the schema ``<prefix><layer>``.
+    kept in the session's catalog, in the schema ``<prefix><layer>``. Large raw tables are kept in
+    buckets of about ``bucket_bytes``.
     """
 
     def __init__(
@@ -33,11 +35,13 @@ class Warehouse:
         root: str | StoragePath,
         origin: Warehouse | None = None,
         schema_prefix: str | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.spark = spark
         self.root = StoragePath(spark, root)
         self.origin = origin
         self.schema_prefix = schema_prefix
+        self._bucket_bytes = bucket_bytes
         self._tables: dict[tuple[str, str], StoredTable] = {}
 
     @classmethod
@@ -66,7 +70,13 @@ class Warehouse:
         else:
             extract = self.root / f"{table.raw_name}.parquet"
             initial = TableState(extract if extract.exists() else None)
-        return self._open("raw", table.raw_name, schema=stored_schema(table), initial=initial)
+        return self._open(
+            "raw",
+            table.raw_name,
+            schema=stored_schema(table),
+            initial=initial,
+            bucketing=Bucketing(table.key, self._bucket_bytes),
+        )
 
     def read_raw(self, table: SourceTable) -> DataFrame:
         """A raw table's source columns and ``_landed_at``."""
@@ -75,7 +85,7 @@ class Warehouse:
     def create_schema(self, layer: str) -> str:
         """Make sure that the catalog has a schema for ``layer``, and return its quoted name."""
         name = f"`{self.schema_prefix or ''}{layer}`"
-        location = _quoted(self.root / layer)
+        location = (self.root / layer).sql_literal()
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
         return name
 
@@ -83,12 +93,12 @@ class Warehouse:
         """Point a catalog table at ``path``, and return its full name."""
         table = f"{self.create_schema(layer)}.{name}"
         if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path.sql_literal()}")
         else:
             columns = StructType([field for field in schema if field.name != LOAD_IDS])
             self.spark.sql(
                 f"CREATE TABLE {table} ({columns.toNullable().toDDL()}) "
-                f"USING parquet LOCATION {_quoted(path)}"
+                f"USING parquet LOCATION {path.sql_literal()}"
             )
         return table
 
@@ -97,8 +107,3 @@ class Warehouse:
             options["on_replace"] = partial(self.register, layer, name)
         table = StoredTable(self.root / layer / name, **options)
         return self._tables.setdefault((layer, name), table)
-
-
-def _quoted(path: StoragePath) -> str:
-    escaped = path.absolute().replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

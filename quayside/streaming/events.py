@@ -36,7 +36,7 @@ class EventLanding(WebhookStream):
 
         def land() -> None:
             records = bind(accepted_events(judged), EVENTS)
-            images = batch_images(self.events.read(), EVENTS, records, self._clock(), work)
+            images = batch_images(self.events, EVENTS, records, self._clock(), work)
             self.events.merge(images.select("after.*"), EVENTS.key)
 
         def log_refusals() -> None:

@@ -19,7 +19,6 @@ from quayside.analytics.stock import latest_stock
 from quayside.models.lineage import Models
 from quayside.models.staging import stage
 from quayside.operators.frames import union_all
-from quayside.operators.joins import lookup
 from quayside.operators.upsert import stored_schema
 from quayside.period import LOAD_CLOCK
 from quayside.schema import EVENTS
@@ -91,9 +90,7 @@ class PutawayMatches(LiveView):
 
     def follow(self, events: PendingUpsert) -> None:
         touched = self._scans(events.difference()).select(self._KEY).distinct()
-        matches = self._matches(
-            lookup(self._scans(events.rows_after()), touched, self._KEY, "left_semi")
-        )
+        matches = self._matches(self._scans(events.rows_after(matching=touched)))
         changes = union_all([matches, touched.withColumn(DELETED, F.lit(True))])
         self.table.merge(changes, self._KEY)
 

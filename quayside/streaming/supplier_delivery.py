@@ -75,10 +75,12 @@ class SupplierDelivery(DerivingStream):
         self.kpis.replace(_with_measures(totals))
 
     def follow(self, orders: PendingUpsert, shipments: PendingUpsert) -> None:
-        # Changed shipments meet the old orders, and then all shipments meet the changed orders.
-        all_shipments = weighted(shipments.rows_before()).union(shipments.difference())
-        difference = _weighted_fact(shipments.difference(), weighted(orders.rows_before())).union(
-            _weighted_fact(all_shipments, orders.difference())
+        # Changed shipments meet the old orders, and then the new shipments meet the changed orders.
+        changed_orders, changed_shipments = orders.difference(), shipments.difference()
+        old_orders = orders.rows_before(matching=changed_shipments.select("po_id").distinct())
+        new_shipments = shipments.rows_after(matching=changed_orders.select("po_id"))
+        difference = _weighted_fact(changed_shipments, weighted(old_orders)).union(
+            _weighted_fact(weighted(new_shipments), changed_orders)
         )
         stored = self.kpis.read().selectExpr("supplier_id", "struct(*) AS old")
         totals = (

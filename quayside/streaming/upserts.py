@@ -20,7 +20,7 @@ from quayside.streaming.runner import FolderStream
 
 
 def batch_images(
-    stored: DataFrame, table: SourceTable, records: DataFrame, clock: datetime, work: StoragePath
+    target: StoredTable, table: SourceTable, records: DataFrame, clock: datetime, work: StoragePath
 ) -> DataFrame:
     """``row_images`` for a batch. Its range of keys lets Parquet skip the rest of the table."""
     key, key_range = table.key[0], Observation()
@@ -31,7 +31,8 @@ def batch_images(
         work / f"{table.name}_patches",
     )
     in_range = F.col(key).between(key_range.get["lowest"], key_range.get["highest"])
-    return row_images(stored.where(in_range), patches, table, clock)
+    stored = target.read(matching=patches.select(*table.key)).where(in_range)
+    return row_images(stored, patches, table, clock)
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,6 @@ class PendingUpsert:
 
     target: StoredTable
     table: SourceTable
-    stored: DataFrame
     images: DataFrame
 
     @classmethod
@@ -52,9 +52,8 @@ class PendingUpsert:
         clock: datetime,
         work: StoragePath,
     ) -> PendingUpsert:
-        stored = target.read()
-        images = batch_images(stored, table, records, clock, work)
-        return cls(target, table, stored, materialize(images, work / f"{table.name}_images"))
+        images = batch_images(target, table, records, clock, work)
+        return cls(target, table, materialize(images, work / f"{table.name}_images"))
 
     def difference(self) -> DataFrame:
         """The changed rows, staged: as they were with ``weight`` -1, and as they will be with 1."""
@@ -62,14 +61,14 @@ class PendingUpsert:
         new = stage(self.images.select("after.*"), self.table)
         return weighted(old, -1).union(weighted(new))
 
-    def rows_before(self) -> DataFrame:
-        """The whole table, staged, as it is."""
-        return stage(self.stored, self.table)
+    def rows_before(self, matching: DataFrame) -> DataFrame:
+        """The staged rows that now equal a row of ``matching`` in its text columns."""
+        return stage(self.target.read(matching), self.table)
 
-    def rows_after(self) -> DataFrame:
-        """The whole table, staged, as it will be."""
+    def rows_after(self, matching: DataFrame) -> DataFrame:
+        """``rows_before`` without the rows that change, plus all those as they will be."""
         changed = self.images.select("after.*")
-        untouched = self.stored.join(changed, list(self.table.key), "left_anti")
+        untouched = self.target.read(matching).join(changed, list(self.table.key), "left_anti")
         return stage(untouched.unionByName(changed), self.table)
 
     def commit(self) -> None:

@@ -8,7 +8,7 @@ import pytest
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import LandingError, Sources, land, refusal_log, require_complete
 from quayside.plans.landing_queries import archived_sources
-from quayside.schema import DOMAINS, EVENTS, ORDERS, SKUS, SUPPLIERS, TABLES
+from quayside.schema import DOMAINS, EVENTS, ORDERS, SKUS, SNAPSHOTS, SUPPLIERS, TABLES
 from quayside.sources import csv_drop
 from quayside.sources.warehouse import Warehouse
 from tests.support import LANDED, records, rows_of, write_files, write_inbox, write_raw_tables
@@ -98,6 +98,30 @@ def test_landing_again_changes_nothing_but_the_landing_time(spark, unruly_data):
     assert twice == [(*row, next_day if at == LOAD_CLOCK else at) for *row, at in once]
 
 
+def test_a_large_table_is_bucketed_and_then_upserted_without_a_shuffle(spark, tmp_path):
+    known = records("sku_id snapshot_date on_hand_qty", *[(n % 70, n, 1) for n in range(3000)])
+    store = write_raw_tables(tmp_path / "store", inventory_snapshots=known)
+
+    def reopen():
+        """The warehouse, with buckets so small that the table fills twenty of them."""
+        size = Warehouse(spark, store).raw(SNAPSHOTS).location().size()
+        return Warehouse(spark, store, bucket_bytes=size // 20)
+
+    for night in (1, 2):
+        lines = f"sku_id,snapshot_date,on_hand_qty\n{night},{night},5\nnew,{night},7"
+        drop = write_files(tmp_path / str(night), {"inventory_snapshots.csv": lines})
+        (load,) = land(reopen(), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS])
+        files = reopen().raw(SNAPSHOTS).location().names()
+        assert (load.row_count, load.keys_inserted) == (3000 + night, 1)
+        assert sum(name.endswith(".parquet") for name in files) == 32
+
+    table = reopen().raw(SNAPSHOTS)
+    stored, batch = table.cluster(table.read(), spark.read.parquet(table.location().pattern))
+    joined = stored.join(batch, list(SNAPSHOTS.key), "full")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert stored.selectExpr("sum(int(on_hand_qty))").first()[0] == 2998 + 2 * 5 + 2 * 7
+
+
 def test_lines_keep_their_numbers_when_files_are_split_across_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0})
 

@@ -54,6 +54,21 @@ def test_merges_read_the_same_before_and_after_compaction(spark, path):
     assert {v for _, v in rows_of(before)} == {1}
 
 
+def test_many_small_merges_are_combined_without_rewriting_the_table(spark, path, monkeypatch):
+    monkeypatch.setattr("quayside.sources.tables.MAX_CHANGE_SETS", 3)
+    table = StoredTable(path)
+    table.replace(frame(spark, ("gone", 0), ("kept", 0), ("moved", 0)))
+    table.merge(frame(spark, ("gone", 0)).selectExpr("*", "true AS _deleted"), ["k"])
+    for value in range(1, 6):
+        table.merge(frame(spark, ("moved", value)), ["k"])
+
+    reopened = StoredTable(path)
+    assert str(reopened.location()).endswith("v000000001-rows")
+    assert len(reopened.state().changes) == 2
+    assert rows_of(reopened.read()) == [("kept", 0), ("moved", 5)]
+    assert rows_of(reopened.read(matching=frame(spark, ("", 0)).select("v"))) == [("kept", 0)]
+
+
 def test_a_writer_removes_only_its_own_superseded_versions(spark, path):
     StoredTable(path).replace(frame(spark, ("earlier run", 0)))
     table = StoredTable(path)
