@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import trailing_days
+from quayside.functions.dates import trailing_sum
 from quayside.models.lineage import Models, read_models
 from quayside.operators.running import OrderedRows
 from quayside.period import HORIZON, Horizon
@@ -85,7 +85,7 @@ def daily_throughput(events: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(qty), 0) AS total_qty"),
             F.count_distinct("sku_id").alias("sku_count"),
         )
-        .withColumn("qty_7d", F.sum("total_qty").over(trailing_days("event_type", "event_date", 7)))
+        .withColumn("qty_7d", trailing_sum("total_qty", "event_type", "event_date", days=7))
     )
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import trailing_days
+from quayside.functions.dates import trailing_sum
 from quayside.models.kpis import DEFECT_PPM, totals
 from quayside.models.lineage import read_models
 from quayside.operators.joins import lookup
@@ -58,7 +60,7 @@ def rank_skus_by_defects(inspections: DataFrame, skus: DataFrame) -> DataFrame:
 def trailing_defect_rates(inspections: DataFrame, days: int = 28) -> DataFrame:
     """Per supplier and day with inspections, the defect rate over the last ``days`` days."""
     dated = inspections.where("supplier_id IS NOT NULL AND inspection_date IS NOT NULL")
-    recent = trailing_days("supplier_id", "inspection_date", days)
+    recent = partial(trailing_sum, by="supplier_id", day="inspection_date", days=days)
     rate = DEFECT_PPM._replace(
         name=f"defect_ppm_{days}d", numerator=f"defects_{days}d", denominator=f"inspected_{days}d"
     )
@@ -68,8 +70,8 @@ def trailing_defect_rates(inspections: DataFrame, days: int = 28) -> DataFrame:
             "supplier_id",
             "inspection_date",
             "inspection_count",
-            F.sum("inspected_qty").over(recent).alias(rate.denominator),
-            F.sum("defect_qty").over(recent).alias(rate.numerator),
+            recent("inspected_qty").alias(rate.denominator),
+            recent("defect_qty").alias(rate.numerator),
         )
         .select("*", rate.rounded())
     )

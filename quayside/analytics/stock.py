@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import by_day, days_so_far, trailing_days
+from quayside.functions.dates import by_day, days_so_far, trailing_sum
+from quayside.functions.ratios import wide
 from quayside.models.kpis import DAYS_PER_YEAR
 from quayside.models.lineage import read_models
 from quayside.operators.frames import union_all
@@ -114,21 +117,27 @@ def roll_forward(snapshots: DataFrame, shipment_lines: DataFrame, horizon: Horiz
 
 def trailing_inventory_kpis(snapshots: DataFrame, days: int = 30) -> DataFrame:
     """Days of supply and turns over a trailing window, so that new days leave old rows alone."""
-    recent = trailing_days("sku_id", "snapshot_date", days)
-    return snapshots.withColumns(
-        {
-            "window_days": F.count("*").over(recent).cast("int"),
-            "demand": F.sum("daily_demand_qty").over(recent),
-            "mean_demand": F.avg("daily_demand_qty").over(recent),
-            "mean_stock": F.avg("on_hand_qty").over(recent),
-        }
-    ).selectExpr(
-        "sku_id",
-        "snapshot_date",
-        "window_days",
-        f"mean_demand AS avg_demand_{days}d",
-        f"try_divide(on_hand_qty, greatest(mean_demand, 0)) AS days_of_supply_{days}d",
-        f"try_divide(demand / window_days * {DAYS_PER_YEAR}, mean_stock) AS turns_{days}d",
+    recent = partial(trailing_sum, by="sku_id", day="snapshot_date", days=days)
+    yearly_demand = f"if(demand_days > 0, demand, NULL) / window_days * {DAYS_PER_YEAR}"
+    return (
+        snapshots.withColumns(
+            {
+                "window_days": recent("1").cast("int"),
+                "demand": recent("daily_demand_qty"),
+                "demand_days": recent("int(daily_demand_qty IS NOT NULL)"),
+                "stock": recent("on_hand_qty"),
+                "counted_days": recent("int(on_hand_qty IS NOT NULL)"),
+            }
+        )
+        .withColumn("mean_demand", F.try_divide("demand", "demand_days"))
+        .selectExpr(
+            "sku_id",
+            "snapshot_date",
+            "window_days",
+            f"mean_demand AS avg_demand_{days}d",
+            f"try_divide(on_hand_qty, greatest(mean_demand, 0)) AS days_of_supply_{days}d",
+            f"try_divide({yearly_demand} * counted_days, stock) AS turns_{days}d",
+        )
     )
 
 
@@ -159,15 +168,22 @@ def demand_outliers(
     snapshots: DataFrame, history_days: int = 28, min_history_days: int = 14, max_z: float = 3
 ) -> DataFrame:
     """SKU-days whose demand lies more than ``max_z`` standard deviations from the days before."""
-    history = trailing_days("sku_id", "snapshot_date", history_days, lag=1)
+    history = partial(trailing_sum, by="sku_id", day="snapshot_date", days=history_days, lag=1)
+    # Whole numbers keep the variance of a constant history at exactly 0.
+    spread = f"double(n * squares - {wide('total')} * total)"
     return (
-        snapshots.select(
+        snapshots.where("daily_demand_qty IS NOT NULL")
+        .withColumn("square", F.expr(wide("bigint(daily_demand_qty) * daily_demand_qty")))
+        .withColumns(
+            {"n": history("1"), "total": history("daily_demand_qty"), "squares": history("square")}
+        )
+        .selectExpr(
             "sku_id",
             "snapshot_date",
             "daily_demand_qty",
-            F.count("daily_demand_qty").over(history).cast("int").alias("history_days"),
-            F.avg("daily_demand_qty").over(history).alias("mean_demand"),
-            F.stddev_samp("daily_demand_qty").over(history).alias("sd_demand"),
+            "int(n) AS history_days",
+            "try_divide(total, n) AS mean_demand",
+            f"sqrt(try_divide({spread}, n * (n - 1))) AS sd_demand",
         )
         .withColumn("z_score", F.expr("try_divide(daily_demand_qty - mean_demand, sd_demand)"))
         .where(f"history_days >= {min_history_days} AND abs(z_score) > {max_z}")

@@ -46,7 +46,8 @@ class LeadTimeModel:
         known = examples.where(F.col("received_date") < cutoff)
         regression = LinearRegression(regParam=0.01, solver="normal")
         typical = fit_score(regression, known, ORDER_FEATURES, _PACE)
-        deviation = F.percentile_approx(F.expr(_PACE) - typical, 0.5, 1000)
+        # In whole percent there are few distinct values, so the exact median needs little memory.
+        deviation = F.median(F.rint((F.expr(_PACE) - typical) * 100)) / 100
         trust = F.expr(f"count(*) / (count(*) + {_HALF_TRUST_SHIPMENTS})")
         return cls(typical, known.groupBy("supplier_id").agg((deviation * trust).alias("own_pace")))
 

@@ -33,9 +33,18 @@ def by_day(by: str | list[str], day: str) -> WindowSpec:
     return Window.partitionBy(by).orderBy(day)
 
 
-def trailing_days(by: str | list[str], day: str, days: int, lag: int = 0) -> WindowSpec:
-    """The ``days`` calendar days of a daily series that end ``lag`` days before the row's own."""
-    return Window.partitionBy(by).orderBy(F.unix_date(day)).rangeBetween(1 - days - lag, -lag)
+def trailing_sum(term: str, by: str, day: str, days: int, lag: int = 0) -> Column:
+    """The sum of an exact SQL term over the ``days`` days that end ``lag`` days before the row's.
+
+    Nulls add 0. Spark would add up a sliding frame afresh for every row, so this takes the
+    difference of two running totals instead, which costs the same for any number of days.
+    """
+
+    def total_until(days_back: int) -> str:
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_back} PRECEDING"
+        return f"coalesce(sum({term}) OVER (PARTITION BY {by} ORDER BY {day} {frame}), 0)"
+
+    return F.expr(f"{total_until(lag)} - {total_until(lag + days)}")
 
 
 def days_so_far(by: str | list[str], day: str) -> WindowSpec:

@@ -24,6 +24,7 @@ from quayside.session import concurrently
 from quayside.sources import catalog, csv_drop, webhooks
 from quayside.sources.feed import REFUSAL_KEY, Feed, Tally, refusals
 from quayside.sources.files import StoragePath
+from quayside.sources.frame_feed import frame_feed
 from quayside.sources.scratch import temporary_folder
 from quayside.sources.tables import StoredTable
 from quayside.sources.warehouse import Warehouse
@@ -90,6 +91,19 @@ def land(
         return land_feeds(warehouse, feeds, clock, tables)
 
 
+def land_frame(
+    warehouse: Warehouse, table: SourceTable, rows: DataFrame, sequence: str, clock: datetime
+) -> TableLoad:
+    """Upsert a frame with a table's key and any of its other columns, in order of ``sequence``.
+
+    A null key or an unknown column raises, and leaves the table as it was.
+    """
+    with temporary_folder(warehouse.spark) as work:
+        loads = land_feeds(warehouse, [frame_feed(rows, table, sequence, work)], clock, [table])
+    require_complete(loads)
+    return loads[0]
+
+
 def read_feeds(
     spark: SparkSession, sources: Sources, work: StoragePath, tables: Sequence[SourceTable] = TABLES
 ) -> list[Feed]:

@@ -1,4 +1,4 @@
-"""What the three feeds have in common once they are parsed.
+"""What the feeds have in common once they are parsed.
 
 A feed arrives in *loads*: CSV files, catalog pages or webhook deliveries. A load is landed whole or
 refused whole. Until it is bound to a table, a record is two parallel arrays, column ``names`` and
@@ -43,6 +43,7 @@ def _by_table(columns: Callable[[SourceTable], Sequence[str]]) -> str:
 # SQL over ``table_name``, ``names`` and ``texts``.
 KEY_COLUMNS = _by_table(lambda table: table.key)
 KEY_TEXTS = f"transform({KEY_COLUMNS}, name -> {text_of('name')})"
+HAS_NULL_KEY = f"exists({KEY_TEXTS}, text -> text IS NULL)"
 HAS_UNKNOWN_COLUMN = f"size(array_except(names, {_by_table(lambda table: table.columns)})) > 0"
 
 

@@ -5,8 +5,16 @@ from datetime import timedelta
 
 import pytest
 
+from quayside.operators.frames import small_frame
 from quayside.period import LOAD_CLOCK
-from quayside.plans.landing import LandingError, Sources, land, refusal_log, require_complete
+from quayside.plans.landing import (
+    LandingError,
+    Sources,
+    land,
+    land_frame,
+    refusal_log,
+    require_complete,
+)
 from quayside.plans.landing_queries import archived_sources
 from quayside.schema import DOMAINS, EVENTS, ORDERS, SKUS, SNAPSHOTS, SUPPLIERS, TABLES
 from quayside.sources import csv_drop
@@ -75,6 +83,22 @@ def test_later_feeds_win_and_refused_loads_change_nothing(spark, tmp_path):
         require_complete(loads)
 
 
+def test_a_frame_lands_in_sequence_unless_it_has_a_null_key_or_unknown_column(spark):
+    warehouse = Warehouse.scratch(spark)
+
+    def land_skus(columns, *rows):
+        frame = small_frame(spark, rows, f"seq int, sku_id string, {columns}")
+        return land_frame(warehouse, SKUS, frame, "seq", LOAD_CLOCK)
+
+    assert land_skus("unit_cost int", (2, "a", 20), (1, "a", 10)).tally("frame").records == 2
+    land_skus("abc_class string, _landed_at string", (1, "a", "A", "ignored"))
+    with pytest.raises(LandingError):
+        land_skus("unit_cost int", (1, "a", 99), (2, None, 99))
+    with pytest.raises(LandingError):
+        land_skus("colour string", (1, "b", "red"))
+    assert rows_of(warehouse.read_raw(SKUS), "unit_cost", "abc_class") == [("20", "A")]
+
+
 def test_an_empty_file_is_delivered_but_a_missing_one_is_not(spark, tmp_path):
     drop = write_files(tmp_path / "drop", {"suppliers.csv": ""})
     warehouse = Warehouse(spark, tmp_path / "store")
