@@ -25,7 +25,8 @@ from quayside.sources.warehouse import Warehouse
 
 STAGES = ("awaiting_dispatch", "in_transit", "awaiting_balance")
 
-# The published dates, and the share of deliveries expected by each.
+# The published dates, and the quantile of dispatch and of transit time behind each. Adding the two
+# makes the range cautious: it holds somewhat more than 80% of deliveries.
 QUANTILES = {"earliest_date": 0.1, "eta_date": 0.5, "latest_date": 0.9}
 
 # Curves have this many steps. A step is a day in transit, else a twentieth of the lead time.
@@ -162,7 +163,7 @@ def remaining_waits(running: np.ndarray, ended: np.ndarray) -> list[tuple[list[i
 def open_order_eta(
     spark: SparkSession, location: str, as_of: date = HORIZON.end, into: Warehouse | None = None
 ) -> DataFrame:
-    """The mart of expected arrival dates, with an 80% range, for orders that still await goods."""
+    """The mart of expected arrival dates and ranges for the orders that still await goods."""
     estimates = estimate_arrivals(Models.at(spark, location), as_of)
     into = into or Warehouse.scratch(spark)
     return into.mart("open_order_eta").replace(estimates)

@@ -36,8 +36,8 @@ def export_tables(warehouse: Warehouse, destination: str | StoragePath) -> Stora
 
 def current_export(spark: SparkSession, destination: str) -> StoragePath | None:
     """The newest complete export below ``destination``, if there is one."""
-    versions = VersionedFolder(StoragePath(spark, destination)).published()
-    return next((version.path for version in versions), None)
+    versions = VersionedFolder(StoragePath(spark, destination)).versions()
+    return next((version.path for version in versions if version.is_published()), None)
 
 
 def export_csv_drop(spark: SparkSession, location: str) -> DataFrame:

@@ -134,6 +134,12 @@ def rows_with_nulls(models: Models, tests: Sequence[ColumnTest] = COLUMN_TESTS)
     )
 
 
+def repeated_values(model: DataFrame, column: str) -> DataFrame:
+    """The values behind a failed ``unique`` test, with the number of rows that hold each."""
+    counts = value_counts([(model, column)])
+    return counts.where("value IS NOT NULL AND row_count > 1").drop("source_no")
+
+
 def missing_parents(
     models: Models, relationships: Sequence[Relationship] = RELATIONSHIPS
 ) -> DataFrame:

@@ -20,11 +20,11 @@ from quayside.sources.versions import VersionedFolder
 
 DELETED = "_deleted"
 
-# This many sets of changes are combined into one. The table itself is rewritten only once the
-# changes are both large and a noticeable share of it.
+# This many sets of changes are combined into one, so that a read opens only a few.
 MAX_CHANGE_SETS = 16
-_LARGE_BYTES = 64 << 20
-_NOTICEABLE_SHARE = 0.05
+
+_SMALL_BYTES = 64 << 20
+_MAX_PENDING_SHARE = 0.05
 
 
 class MissingTableError(LookupError):
@@ -64,11 +64,11 @@ class StoredTable:
 
     def state(self) -> TableState:
         changes, has_all_changes = (), False
-        for version in self._folder.published():
+        for version in self._folder.versions():
             kind, _, buckets = version.kind.partition("_")
-            if kind == "rows":
+            if kind == "rows" and version.is_published():
                 return TableState(version.path, changes, int(buckets or 0))
-            if not has_all_changes:
+            if not has_all_changes and version.is_published():
                 changes, has_all_changes = (version.path, *changes), kind == "allchanges"
         earlier = () if has_all_changes else self._initial.changes
         return self._initial._replace(changes=earlier + changes)
@@ -140,8 +140,7 @@ class StoredTable:
         self._changes_schema = changes.schema
 
         state = self.state()
-        pending_bytes = sum(path.size() for path in state.changes)
-        if pending_bytes > _LARGE_BYTES and pending_bytes > _NOTICEABLE_SHARE * state.rows.size():
+        if self._is_worth_rewriting(state):
             self.compact()
         elif len(state.changes) >= MAX_CHANGE_SETS:
             combined = _latest_per_key(self._read_changes(state), len(state.changes))
@@ -152,6 +151,13 @@ class StoredTable:
         if self.state().changes:
             self.replace(*self.cluster(self.read()))
 
+    def _is_worth_rewriting(self, state: TableState) -> bool:
+        """Yes if changes have piled up, or if it is cheap and lets the catalog show them."""
+        table_bytes, pending_bytes = state.rows.size(), sum(path.size() for path in state.changes)
+        if self._on_replace and table_bytes < _SMALL_BYTES:
+            return True
+        return pending_bytes > max(_SMALL_BYTES, _MAX_PENDING_SHARE * table_bytes)
+
     def _existing_state(self) -> TableState:
         state = self.state()
         if state.rows is None:

@@ -23,6 +23,9 @@ class Version(NamedTuple):
     kind: str
     path: StoragePath
 
+    def is_published(self) -> bool:
+        return (self.path / _MARKER).exists()
+
 
 class VersionedFolder:
     """A folder whose content is replaced by publishing a newer version of it."""
@@ -31,14 +34,15 @@ class VersionedFolder:
         self.path = path
         self._written: list[OwnFolder] = []
 
-    def published(self) -> Iterator[Version]:
-        """The complete versions, newest first."""
-        return (version for version in self._versions() if (version.path / _MARKER).exists())
+    def versions(self) -> list[Version]:
+        """All versions, newest first, including those that a stopped job left unpublished."""
+        matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.path.names())))
+        return [Version(int(match[1]), match[2], self.path / match[0]) for match in matches]
 
     @contextmanager
     def new_version(self, kind: str) -> Iterator[OwnFolder]:
         """An empty folder to write into. It is published if the block ends without an error."""
-        number = max((version.number for version in self._versions()), default=0) + 1
+        number = max((version.number for version in self.versions()), default=0) + 1
         folder = OwnFolder(self.path, f"v{number:09d}-{kind}")
         yield folder
         (folder / _MARKER).touch()
@@ -50,7 +54,3 @@ class VersionedFolder:
         for folder in [folder for folder in self._written if str(folder) not in names]:
             folder.remove()
             self._written.remove(folder)
-
-    def _versions(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.path.names())))
-        return [Version(int(match[1]), match[2], self.path / match[0]) for match in matches]

@@ -76,9 +76,9 @@ class FeedHealth(WebhookStream):
 
 
 class FeedSessions(WebhookStream):
-    """Keeps the first and last delivery of each hour, from which the feed's sessions follow."""
+    """Keeps the feed's sessions, which follow from the first and last delivery of each hour."""
 
-    name = "feed_activity"
+    name = "feed_sessions"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -86,14 +86,18 @@ class FeedSessions(WebhookStream):
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         ]
-        self.hours = HourlyTotals(warehouse, self.name, span)
+        self.hours = HourlyTotals(warehouse, "feed_activity", span)
         self.hours.start(small_frame(self.spark, [], DELIVERY_SCHEMA))
+        self.sessions = warehouse.table("live", self.name)
+        if not self.sessions.exists():
+            self._store_sessions()
 
     def handle(self, batch: DataFrame, work: StoragePath) -> None:
         self.hours.add(batch.select("delivery_id", "received_at"))
+        self._store_sessions()
 
-    def sessions(self) -> DataFrame:
-        return join_hours_into_sessions(self.hours.table.read())
+    def _store_sessions(self) -> None:
+        self.sessions.replace(join_hours_into_sessions(self.hours.table.read()))
 
 
 def delivery_outcomes(deliveries: DataFrame) -> DataFrame:
@@ -149,4 +153,4 @@ def stream_feed_sessions(spark: SparkSession, location: str) -> DataFrame:
     """When the feed was delivering, and which of its silences exceeded the freshness limit."""
     job = FeedSessions(Warehouse.sandbox(spark, location))
     job.backfill(location)
-    return job.sessions()
+    return job.sessions.read()

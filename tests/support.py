@@ -98,6 +98,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, in its final form if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> int:
     """Compare a result with what DuckDB makes of the same tables, and return its row count."""
     with duckdb.connect() as connection:

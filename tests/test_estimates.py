@@ -28,7 +28,8 @@ def events():
     return [(sku, draw.choice(days)) for sku in draw.sample(skus, len(skus))]
 
 
-def test_busiest_skus_are_found_within_their_error_bound(spark, events):
+def test_busiest_skus_are_found_within_their_error_bound(spark, events, monkeypatch):
+    monkeypatch.setattr("quayside.analytics.flow._SKETCHES_PER_MERGE", 2)
     counts = Counter(sku for sku, _ in events if sku is not None)
     total = counts.total()
     found = rows_of(estimate_busiest_skus(small_frame(spark, events, EVENT_COLUMNS)))

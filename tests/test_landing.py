@@ -19,7 +19,15 @@ from quayside.plans.landing_queries import archived_sources
 from quayside.schema import DOMAINS, EVENTS, ORDERS, SKUS, SNAPSHOTS, SUPPLIERS, TABLES
 from quayside.sources import csv_drop
 from quayside.sources.warehouse import Warehouse
-from tests.support import LANDED, records, rows_of, write_files, write_inbox, write_raw_tables
+from tests.support import (
+    LANDED,
+    plan_of,
+    records,
+    rows_of,
+    write_files,
+    write_inbox,
+    write_raw_tables,
+)
 
 
 def test_only_supplied_columns_change_and_the_last_record_wins(spark, tmp_path):
@@ -142,7 +150,7 @@ def test_a_large_table_is_bucketed_and_then_upserted_without_a_shuffle(spark, tm
     table = reopen().raw(SNAPSHOTS)
     stored, batch = table.cluster(table.read(), spark.read.parquet(table.location().pattern))
     joined = stored.join(batch, list(SNAPSHOTS.key), "full")
-    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert plan_of(joined).count("Exchange") == 1
     assert stored.selectExpr("sum(int(on_hand_qty))").first()[0] == 2998 + 2 * 5 + 2 * 7
 
 

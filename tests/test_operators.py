@@ -11,7 +11,7 @@ from quayside.operators.graph import component_roots
 from quayside.operators.joins import as_of_join, lookup
 from quayside.operators.recurrence import with_recurrence
 from quayside.operators.running import OrderedRows
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, configure):
@@ -51,7 +51,7 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, configu
     def splits_the_join(joined):
         result = joined.groupBy("key").agg(F.sum("id"), F.sum("count"))
         assert sum(row[2] for row in result.collect()) == 5 * 90_000
-        return "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in plan_of(result)
 
     assert splits_the_join(lookup(rows, table, "key"))
     assert not splits_the_join(rows.join(table, "key", "left"))

@@ -7,7 +7,7 @@ import pytest
 from quayside.models.lineage import Models
 from quayside.operators.frames import small_frame
 from quayside.quality import gates
-from quayside.quality.model_tests import ColumnTest, column_test_report
+from quayside.quality.model_tests import ColumnTest, column_test_report, repeated_values
 from quayside.quality.results import DataQualityError, enforce
 from quayside.schema import SKUS, SUPPLIERS
 from quayside.sources.warehouse import Warehouse
@@ -73,6 +73,7 @@ def test_uniqueness_counts_repeated_values_and_leaves_nulls_to_not_null(spark, w
     tests = [ColumnTest("model", "id", "not_null"), ColumnTest("model", "id", "unique")]
     report = column_test_report(models, tests)
     assert rows_of(report, "test_name", "failures") == [("not_null", 3), ("unique", 2)]
+    assert rows_of(repeated_values(models["model"], "id")) == [("", 2), ("a", 3)]
 
 
 @pytest.mark.parametrize(

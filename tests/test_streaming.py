@@ -70,7 +70,7 @@ def test_a_delivery_logged_out_of_turn_joins_two_sessions(spark, tmp_path):
         for hour in hours:
             write_inbox(tmp_path / "inbox", {hour: {}}, LANDED + timedelta(hours=hour))
         job.run(tmp_path / "inbox")
-        sessions = rows_of(job.sessions().drop("last_received_at"))
+        sessions = rows_of(job.sessions.read().drop("last_received_at"))
         return [session[1:] for session in sessions]
 
     assert sessions_after(0, 2, 51) == [(1, None, False), (1, 2.0, False), (1, 49.0, True)]
@@ -84,7 +84,7 @@ def test_a_shipment_counts_once_its_order_arrives_and_moves_with_it(spark, tmp_p
         write_files(drop, files)
         options = ["--warehouse", str(store), "--folder", str(drop), "--schema-prefix", "docks_"]
         assert main(["stream", "supplier-delivery", *options], spark) == 0
-        kpis = Warehouse(spark, store).table("live", "supplier_delivery").read()
+        kpis = spark.table("docks_live.supplier_delivery")
         return rows_of(kpis, "supplier_id", "shipment_count", "otd_rate")
 
     order = "po_id,supplier_id,promised_date\np,s1,2025-01-09"
