@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import trailing_sum
 from quayside.models.kpis import DEFECT_PPM, totals
 from quayside.models.lineage import read_models
-from quayside.operators.joins import lookup
 from quayside.operators.running import OrderedRows
 
 # A lot with at least this share of defects is rejected; one with fewer is reworked.
@@ -46,15 +45,13 @@ def rank_skus_by_defects(inspections: DataFrame, skus: DataFrame) -> DataFrame:
         .where("inspected_qty > 0")
         .join(skus, "sku_id")
         .select("sku_id", "category", *_INSPECTION_TERMS, DEFECT_PPM.rounded())
-        .withColumn("tie", F.struct("category", "defect_ppm"))
     )
-    ties = rates.groupBy("tie", "category", "defect_ppm").agg(F.count("*").alias("tied"))
-    ranks = (
-        OrderedRows.of(ties, "category", F.desc("defect_ppm"))
-        .with_sums({"reached": "tied"}, by=["category"])
-        .rows.selectExpr("tie", "reached - tied + 1 AS category_rank")
+    return (
+        OrderedRows.of(rates, "category", F.desc("defect_ppm"), "sku_id")
+        .with_sums({"place": "1"}, by=["category"])
+        .with_sums({"place_in_tie": "1"}, by=["category", "defect_ppm"])
+        .rows.selectExpr(*rates.columns, "place - place_in_tie + 1 AS category_rank")
     )
-    return lookup(rates, ranks, "tie", "inner").drop("tie")
 
 
 def trailing_defect_rates(inspections: DataFrame, days: int = 28) -> DataFrame:

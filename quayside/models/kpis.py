@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -112,10 +113,9 @@ def _composite_score(weights: ScoreWeights) -> Column:
     def points(weight: int, numerator: str, denominator: str) -> str:
         return f"coalesce({fine_ratio(f'{wide(numerator)} * {weight}', denominator)}, 0)"
 
+    per_defect = Fraction(weights.quality * DEFECT_PPM.per, weights.worst_defect_ppm)
     for_defects = points(
-        weights.quality * DEFECT_PPM.per,
-        "defect_qty",
-        f"{wide('inspected_qty')} * {weights.worst_defect_ppm}",
+        per_defect.numerator, "defect_qty", f"{wide('inspected_qty')} * {per_defect.denominator}"
     )
     for_waiting = points(
         weights.speed, "lead_days", f"{wide('timed_count')} * promised_lead_time_days"

@@ -52,9 +52,16 @@ _DEFINITIONS = {
     "kpi_sku_inventory": (kpis.sku_inventory, "fct_inventory_daily", "stg_skus"),
 }
 
-BASE_MARTS = tuple(name for name in _DEFINITIONS if name.startswith(("dim_", "fct_")))
-KPI_MARTS = tuple(name for name in _DEFINITIONS if name.startswith("kpi_"))
-MARTS = BASE_MARTS + KPI_MARTS
+# Independent branches of marts. Within one, a layer reads what the layer before it has stored.
+MART_BRANCHES = (
+    (("dim_supplier", "dim_sku"),),
+    (("fct_inventory_daily",), ("kpi_sku_inventory",)),
+    (
+        ("fct_purchase_order_lines", "fct_shipments", "fct_quality_inspections"),
+        ("kpi_supplier_scorecard", "kpi_supplier_monthly"),
+    ),
+)
+MARTS = tuple(name for branch in MART_BRANCHES for layer in branch for name in layer)
 
 
 class Models:

@@ -41,7 +41,7 @@ class NullRateCheck(NamedTuple):
 
 FRESHNESS_CHECKS = tuple(FreshnessCheck(table) for table in schema.TABLES)
 
-# Floors far below normal volume: they catch an empty or truncated load, not a quiet day.
+# The fewest rows that each raw table may have.
 ROW_COUNT_CHECKS = (
     RowCountCheck(schema.SUPPLIERS, 10),
     RowCountCheck(schema.SKUS, 100),

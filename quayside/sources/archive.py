@@ -72,10 +72,8 @@ class FeedArchive:
         cuts = log.approxQuantile("place", [wave / waves for wave in range(1, waves)], 0.01)
         wave = " + ".join(["0", *[f"int(place > {int(cut)})" for cut in cuts]])
         restored = session_folder(self._spark) / "deliveries"
-        in_waves = log.withColumn("wave", F.expr(wave)).drop("place")
-        in_waves.repartition(_tasks_for(log), "delivery_id").write.parquet(
-            str(restored), partitionBy="wave"
-        )
+        in_waves = log.repartition(_tasks_for(log), "place").withColumn("wave", F.expr(wave))
+        in_waves.drop("place").write.parquet(str(restored), partitionBy="wave")
         return _arrivals(restored, inbox, waves)
 
     def _lines(self, tables: Sequence[SourceTable]) -> DataFrame:
