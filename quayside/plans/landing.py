@@ -14,7 +14,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import upsert
@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 TableHook = Callable[[SourceTable], None]
 
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 class LandingError(Exception):
     """Loads were refused or expected files were missing. Everything else has landed."""
@@ -83,12 +85,20 @@ def refusal_log(warehouse: Warehouse) -> StoredTable:
 
 
 def land(
-    warehouse: Warehouse, sources: Sources, clock: datetime, tables: Sequence[SourceTable] = TABLES
+    warehouse: Warehouse,
+    sources: Sources,
+    clock: datetime,
+    tables: Sequence[SourceTable] = TABLES,
+    rewrite: bool = False,
 ) -> list[TableLoad]:
-    """Read, validate and land the feeds, stamping written rows with ``clock``."""
+    """Read, validate and land the feeds, stamping written rows with ``clock``.
+
+    A small load is kept beside a large table instead of rewriting it. Ask for ``rewrite`` if a
+    build follows, which would have to fold those changes in anyway.
+    """
     with temporary_folder(warehouse.spark) as work:
         feeds = read_feeds(warehouse.spark, sources, work, tables)
-        return land_feeds(warehouse, feeds, clock, tables)
+        return land_feeds(warehouse, feeds, clock, tables, rewrite)
 
 
 def land_frame(
@@ -128,6 +138,7 @@ def land_feeds(
     feeds: Sequence[Feed],
     clock: datetime,
     tables: Sequence[SourceTable] = TABLES,
+    rewrite: bool = False,
     before_table: TableHook | None = None,
 ) -> list[TableLoad]:
     """Land validated feeds and log their refusals. ``before_table`` may raise to stop a table."""
@@ -136,7 +147,7 @@ def land_feeds(
     def land_table(table: SourceTable) -> TableLoad:
         if before_table:
             before_table(table)
-        load = _land_table(warehouse, table, feeds, clock)
+        load = _land_table(warehouse, table, feeds, clock, rewrite)
         log.info("%s: %d keys written, %d rows", table.raw_name, load.keys_written, load.row_count)
         for message in load.refusal_messages():
             log.warning(message)
@@ -170,23 +181,44 @@ def merged_patches(feeds: Sequence[Feed], table: SourceTable) -> DataFrame:
 
 
 def _land_table(
-    warehouse: Warehouse, table: SourceTable, feeds: Sequence[Feed], clock: datetime
+    warehouse: Warehouse, table: SourceTable, feeds: Sequence[Feed], clock: datetime, rewrite: bool
 ) -> TableLoad:
-    """Upsert one table, taking its figures from the write itself instead of a second scan."""
     stored = warehouse.raw(table)
     tallies = {feed.name: feed.tallies[table] for feed in feeds if table in feed.tallies}
-    nulls = " + ".join(f"count(*) - count({column})" for column in table.columns)
-    figures = [F.expr("count(*) AS row_count"), F.expr(f"{nulls} AS null_values")]
-    if not any(tally.records for tally in tallies.values()):
-        return TableLoad(table, tallies, **stored.read().agg(*figures).first().asDict())
-
-    observed = Observation()
-    current, patches = stored.cluster(stored.read(), merged_patches(feeds, table))
+    record_count = sum(tally.records for tally in tallies.values())
+    if record_count == 0:
+        return TableLoad(table, tallies, **_measure(stored, table))
+
+    patches = merged_patches(feeds, table)
+    if rewrite or record_count > _MAX_BROADCAST_KEYS or not stored.is_large():
+        rows, figures = _observed_upsert(*stored.cluster(stored.read(), patches), table, clock)
+        stored.replace(rows)
+        return TableLoad(table, tallies, **figures.get)
+
+    touched = stored.read(matching=F.broadcast(patches.select(*table.key)))
+    rows, figures = _observed_upsert(touched, patches, table, clock)
+    stored.merge(rows, table.key)
+    return TableLoad(table, tallies, **(figures.get | _measure(stored, table)))
+
+
+def _observed_upsert(
+    current: DataFrame, patches: DataFrame, table: SourceTable, clock: datetime
+) -> tuple[DataFrame, Observation]:
+    """The upserted rows, and their figures, which come from writing them and need no scan."""
+    figures = Observation()
     rows = upsert.upsert(current, patches, table, clock).observe(
-        observed,
-        *figures,
+        figures,
+        *_size_figures(table),
         F.expr(f"count({upsert.WRITTEN_BY}) AS keys_written"),
         F.expr(f"count(*) - count({upsert.EXISTED}) AS keys_inserted"),
     )
-    stored.replace(rows.select(upsert.stored_schema(table).names))
-    return TableLoad(table, tallies, **observed.get)
+    return rows.select(upsert.stored_schema(table).names), figures
+
+
+def _measure(stored: StoredTable, table: SourceTable) -> dict[str, int]:
+    return stored.read().agg(*_size_figures(table)).first().asDict()
+
+
+def _size_figures(table: SourceTable) -> list[Column]:
+    nulls = " + ".join(f"count(*) - count({column})" for column in table.columns)
+    return [F.expr("count(*) AS row_count"), F.expr(f"{nulls} AS null_values")]

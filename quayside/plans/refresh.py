@@ -96,7 +96,7 @@ def _land_drop(
     """Land the drop, with a check per listed file and a failed one per table without a file."""
     with temporary_folder(warehouse.spark) as work:
         (feed,) = read_feeds(warehouse.spark, Sources(drop=drop), work)
-        loads = land_feeds(warehouse, [feed], clock, before_table=before_table)
+        loads = land_feeds(warehouse, [feed], clock, rewrite=True, before_table=before_table)
         files = feed.loads.select("load_id", "table_name", "reason").collect()
     return [
         *[
@@ -158,7 +158,7 @@ def land_build_and_rank(
 ) -> DataFrame:
     """Land all three feeds, rebuild the marts, and rank suppliers beside their earlier score."""
     warehouse = Warehouse.sandbox(spark, location, in_catalog=True)
-    land(warehouse, archived_sources(spark, location), clock)
+    land(warehouse, archived_sources(spark, location), clock, rewrite=True)
     scorecard = publish_marts(warehouse)["kpi_supplier_scorecard"].select(
         "supplier_id",
         "supplier_name",

@@ -76,6 +76,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self.state().rows is not None
 
+    def is_large(self) -> bool:
+        """Whether the table has reached the size from which it is bucketed."""
+        return self._next_buckets() > 0
+
     def location(self) -> StoragePath:
         """The Parquet folder of the last full copy. After ``compact`` it is the whole table."""
         return self._existing_state().rows

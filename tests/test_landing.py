@@ -130,28 +130,44 @@ def test_landing_again_changes_nothing_but_the_landing_time(spark, unruly_data):
     assert twice == [(*row, next_day if at == LOAD_CLOCK else at) for *row, at in once]
 
 
-def test_a_large_table_is_bucketed_and_then_upserted_without_a_shuffle(spark, tmp_path):
+@pytest.fixture
+def reopen(spark, tmp_path):
+    """Opens a warehouse with buckets so small that its snapshots count as a large table."""
     known = records("sku_id snapshot_date on_hand_qty", *[(n % 70, n, 1) for n in range(3000)])
     store = write_raw_tables(tmp_path / "store", inventory_snapshots=known)
 
-    def reopen():
-        """The warehouse, with buckets so small that the table fills twenty of them."""
+    def open_warehouse():
         size = Warehouse(spark, store).raw(SNAPSHOTS).location().size()
         return Warehouse(spark, store, bucket_bytes=size // 20)
 
+    return open_warehouse
+
+
+def land_two_nights(reopen, folder, rewrite):
     for night in (1, 2):
         lines = f"sku_id,snapshot_date,on_hand_qty\n{night},{night},5\nnew,{night},7"
-        drop = write_files(tmp_path / str(night), {"inventory_snapshots.csv": lines})
-        (load,) = land(reopen(), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS])
-        files = reopen().raw(SNAPSHOTS).location().names()
-        assert (load.row_count, load.keys_inserted) == (3000 + night, 1)
-        assert sum(name.endswith(".parquet") for name in files) == 32
-
+        drop = write_files(folder / str(night), {"inventory_snapshots.csv": lines})
+        (load,) = land(reopen(), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS], rewrite)
+        assert (load.keys_written, load.keys_inserted) == (2, 1)
+        assert (load.row_count, load.null_values) == (3000 + night, 2 * (3000 + night))
     table = reopen().raw(SNAPSHOTS)
-    stored, batch = table.cluster(table.read(), spark.read.parquet(table.location().pattern))
-    joined = stored.join(batch, list(SNAPSHOTS.key), "full")
-    assert plan_of(joined).count("Exchange") == 1
-    assert stored.selectExpr("sum(int(on_hand_qty))").first()[0] == 2998 + 2 * 5 + 2 * 7
+    assert table.read().selectExpr("sum(int(on_hand_qty))").first()[0] == 2998 + 2 * 5 + 2 * 7
+    return table
+
+
+def test_a_small_load_does_not_rewrite_a_large_table(reopen, tmp_path):
+    before = reopen().raw(SNAPSHOTS).location()
+    state = land_two_nights(reopen, tmp_path, rewrite=False).state()
+    assert (str(state.rows), len(state.changes)) == (str(before), 2)
+
+
+def test_a_large_table_is_bucketed_and_then_joined_without_a_shuffle(spark, reopen, tmp_path):
+    table = land_two_nights(reopen, tmp_path, rewrite=True)
+    assert sum(name.endswith(".parquet") for name in table.location().names()) == 32
+
+    load = spark.range(9).selectExpr("string(id) AS sku_id", "string(id) AS snapshot_date")
+    stored, load = table.cluster(table.read(), load)
+    assert plan_of(stored.join(load, list(SNAPSHOTS.key), "full")).count("Exchange") == 1
 
 
 def test_lines_keep_their_numbers_when_files_are_split_across_tasks(spark, tmp_path, configure):
