@@ -1,4 +1,4 @@
-"""The command line. Every command exits with status 1 if data was refused or a check failed."""
+"""The command line. A batch command exits with status 1 if data was refused or a check failed."""
 
 from __future__ import annotations
 
