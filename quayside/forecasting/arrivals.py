@@ -75,16 +75,18 @@ def estimate_arrivals(models: Models, as_of: date) -> DataFrame:
             "outstanding_qty",
             f"datediff(DATE '{as_of}', order_date) AS waited_days",
             "stage",
-            *[
-                f"DATE '{as_of}' + int(rint(steps_left[{place}] * step_days + transit[{place}])) "
-                f"AS {name}"
-                for place, name in enumerate(QUANTILES)
-            ],
+            *[f"{_arrival_date(as_of, place)} AS {name}" for place, name in enumerate(QUANTILES)],
             "arrival_probability",
         )
     )
 
 
+def _arrival_date(as_of: date, place: int) -> str:
+    """SQL for the date at a quantile. An absurd promise cannot push it off the calendar."""
+    days_left = f"rint(steps_left[{place}] * step_days + transit[{place}])"
+    return f"DATE '{as_of}' + int(least({days_left}, {(date.max - as_of).days}))"
+
+
 def _outstanding(models: Models, as_of: date) -> DataFrame:
     """The orders that have unfilled lines and were not called off, with the units still due."""
     received = models["stg_shipment_lines"].where(f"(received_date >= DATE '{as_of}') IS NOT TRUE")

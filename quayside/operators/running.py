@@ -25,6 +25,7 @@ class OrderedRows:
 
     _order: tuple[Column | str, ...]
     _sliced: DataFrame
+    _slice_count: int
     _result: DataFrame
 
     @classmethod
@@ -39,7 +40,7 @@ class OrderedRows:
                 "*", "spark_partition_id() AS _slice", "0 AS _all_rows"
             )
         )
-        return cls(order, sliced, sliced)
+        return cls(order, sliced, sliced.rdd.getNumPartitions(), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -69,31 +70,30 @@ class OrderedRows:
         # As a struct, the group joins to itself even where its columns are null.
         group = (F.struct(*by) if by else F.col("_all_rows")).alias("_group")
         totals = {name: aggregate(F.expr(term)) for name, term in terms.items()}
-
-        # This window sees one subtotal per slice, however many rows the group has.
-        earlier_slices = (
-            Window.partitionBy("_group")
-            .orderBy("_slice")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carries = (
-            self._sliced.select("*", group)
-            .groupBy("_slice", "_group")
-            .agg(
-                *[
-                    aggregate(total).over(earlier_slices).alias(f"_carry_{name}")
-                    for name, total in totals.items()
-                ]
-            )
-        )
         own_slice = (
             Window.partitionBy("_slice", "_group")
             .orderBy(*self._order)
             .rowsBetween(Window.unboundedPreceding, last_row)
         )
-        added = [
-            combine(total.over(own_slice), F.col(f"_carry_{name}")).alias(name)
-            for name, total in totals.items()
-        ]
-        continued = self._result.select("*", group).join(carries, ["_slice", "_group"])
-        return replace(self, _result=continued.select(*self._result.columns, *added))
+        added = {name: total.over(own_slice) for name, total in totals.items()}
+        rows = self._result.select("*", group)
+        if self._slice_count > 1:
+            carries = _carries(self._sliced.select("*", group), totals, aggregate)
+            rows = rows.join(carries, ["_slice", "_group"])
+            added = {name: combine(own, F.col(f"_carry_{name}")) for name, own in added.items()}
+        return replace(self, _result=rows.withColumns(added).select(*self._result.columns, *added))
+
+
+def _carries(
+    sliced: DataFrame, totals: Mapping[str, Column], aggregate: Callable[[Column], Column]
+) -> DataFrame:
+    """Per slice and group, the totals of the group's earlier slices.
+
+    The window sees one subtotal per slice, however many rows the group has.
+    """
+    earlier = (
+        Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return sliced.groupBy("_slice", "_group").agg(
+        *[aggregate(total).over(earlier).alias(f"_carry_{name}") for name, total in totals.items()]
+    )

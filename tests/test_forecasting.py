@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.forecasting.arrivals import open_order_eta, remaining_waits
 from quayside.forecasting.demand import demand_forecast, forecast_demand
-from quayside.forecasting.late_risk import late_order_risk, risk_metrics
+from quayside.forecasting.late_risk import late_order_risk, risk_metrics, score_late_risk
 from quayside.forecasting.lead_time import (
     forecast_lead_times,
     lead_time_backtest,
@@ -75,11 +75,12 @@ def folder(tmp_path_factory, orders):
             "po_id supplier_id order_date promised_date status",
             *[(po, who, day(placed), day(due), "open") for po, who, placed, due, _ in orders],
             ("undated", None, "pending", None, None),
+            ("some day", "s9", day(119), "9999-12-31", "open"),
             ("called off", "s1", day(1), day(9), " Cancelled"),
         ),
         purchase_order_lines=records(
             "po_line_id po_id ordered_qty",
-            *[(po, po, 10) for po in [*ids, "undated", "called off"]],
+            *[(po, po, 10) for po in [*ids, "undated", "some day", "called off"]],
         ),
         shipments=records(
             "shipment_id po_id ship_date received_date",
@@ -156,6 +157,14 @@ def test_late_orders_get_the_higher_probabilities(spark, folder, orders):
     assert risk_metrics(scored).first().area_under_roc == pytest.approx(area, abs=0.01)
 
 
+def test_a_past_with_one_outcome_still_gives_probabilities(spark, folder):
+    always_late = described_orders(Models.at(spark, folder)).withColumn("is_late", F.lit(True))
+    scored = score_late_risk(always_late, ORDER_MODEL_CUTOFF, HORIZON.end)
+    lowest, highest = scored.agg(F.min("late_probability"), F.max("late_probability")).first()
+    assert 0.99 < lowest <= highest < 1
+    assert risk_metrics(scored).first().area_under_roc is None
+
+
 def test_demand_forecast_beats_the_flat_mean(spark, folder):
     warehouse = Warehouse.scratch(spark)
     forecast = demand_forecast(spark, folder, into=warehouse)
@@ -186,7 +195,7 @@ def test_arrival_ranges_hold_most_later_deliveries(spark, folder, orders):
     today = 120
     estimates = {row.po_id: row for row in open_order_eta(spark, folder, day(today)).collect()}
     waiting = [order for order in orders if order[2] <= today <= order[4]]
-    assert set(estimates) == {order[0] for order in waiting} | {"undated"}
+    assert set(estimates) == {order[0] for order in waiting} | {"undated", "some day"}
     for row in estimates.values():
         assert day(today) <= row.earliest_date <= row.eta_date <= row.latest_date
 

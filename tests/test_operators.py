@@ -11,7 +11,8 @@ from quayside.operators.graph import component_roots
 from quayside.operators.joins import as_of_join, lookup
 from quayside.operators.recurrence import with_recurrence
 from quayside.operators.running import OrderedRows
-from tests.support import plan_of, rows_of
+from quayside.reports import all_queries
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 
 def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, configure):
@@ -36,6 +37,22 @@ def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, configu
     assert max(size for _, size in slice_sizes) < len(rows) / 4
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "supplier_ranking",
+        "sku_defect_ranking",
+        "abc_reclassification",
+        "event_stock_ledger",
+        "fifo_stock_age",
+        "supplier_catalog_history",
+    ],
+)
+def test_rankings_and_ledgers_are_right_in_many_slices(spark, configure, unruly_data, name):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert assert_matches_sql(all_queries()[name](spark, unruly_data), name, unruly_data) > 0
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, configure):
     configure(
         {
