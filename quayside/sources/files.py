@@ -55,8 +55,16 @@ class StoragePath:
         system.mkdirs(path)
 
     def touch(self) -> None:
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. One that exists is an error."""
         system, path = self._resolve()
-        system.create(path, False).close()
+        stream = system.create(path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def move_to(self, target: StoragePath) -> None:
         system, path = self._resolve()
