@@ -93,7 +93,8 @@ def _leaks(
         )
         # Nearly all windows of the corpus fail the filter, and so never become rows.
         widths = [width for (width,) in windows.select(F.size("kinds")).distinct().collect()]
-        sift = partial(_likely_windows, widths, spark.sparkContext.broadcast(_bloom_filter(windows)))
+        bloom = spark.sparkContext.broadcast(_bloom_filter(windows))
+        sift = partial(_likely_windows, widths, bloom)
         likely = _map_windows(_identified(docs, id_col, text_col), sift)
         return store(_judge(likely.join(windows, "key"), rule))
 

@@ -72,7 +72,8 @@ class Encoder:
         ids = []
         for start in range(0, len(texts), _PIECES_PER_CALL):
             some = texts[start : start + _PIECES_PER_CALL]
-            ids += [e.ids for e in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encoded]
         values = np.fromiter(chain.from_iterable(ids), np.uint32)
         return pa.ListArray.from_arrays(bounds_of(list(map(len, ids))).astype(np.int32), values)
 

@@ -29,7 +29,13 @@ from xxhash import xxh3_128_digest
 from quayside.llm.frames import identity, join_on_identity, store
 from quayside.llm.minhash import MinHash
 from quayside.llm.tasks import Batches, map_batches, readable_text, text_slices, with_text_fields
-from quayside.llm.tiles import TILE_SIDE, deal_into_tiles, in_shared_buckets, tile_pairs, whole_tiles
+from quayside.llm.tiles import (
+    TILE_SIDE,
+    deal_into_tiles,
+    in_shared_buckets,
+    tile_pairs,
+    whole_tiles,
+)
 from quayside.llm.words import PerText, bounds_of, shingle_sets
 from quayside.operators.graph import component_roots
 from quayside.operators.joins import lookup
@@ -120,8 +126,8 @@ def _links(
     nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_side: int, work: StoragePath
 ) -> DataFrame:
     """Verified links between nodes, enough to connect all candidates that are similar."""
-    banded = nodes.select("node", F.posexplode(minhash.buckets("signature")).alias("band", "bucket"))
-    members = store(in_shared_buckets(banded), work)
+    bands = F.posexplode(minhash.buckets("signature")).alias("band", "bucket")
+    members = store(in_shared_buckets(nodes.select("node", bands)), work)
     led = store(nodes.join(_leaders(members), "node").drop("digest"), work)
     candidates = _with_blocks(led, tile_side)
 
@@ -150,8 +156,13 @@ def _leaders(members: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .agg(F.max(F.struct("centrality", "node")).alias("head"))
     )
-    votes = lookup(weighted, heads, "bucket").groupBy("node", "head").agg(F.sum("weight").alias("n"))
-    return votes.groupBy("node").agg(F.max(F.struct("n", "head"))["head"]["node"].alias("leader"))
+    return (
+        lookup(weighted, heads, "bucket")
+        .groupBy("node", "head")
+        .agg(F.sum("weight").alias("votes"))
+        .groupBy("node")
+        .agg(F.max(F.struct("votes", "head"))["head"]["node"].alias("leader"))
+    )
 
 
 def _with_blocks(led: DataFrame, places: int) -> DataFrame:

@@ -63,8 +63,8 @@ def fit_ranker(
     unknown id are skipped, and repeated pairs count each. Of texts that share an id, the one with
     the greatest features is used. Without any pair, all strengths are 0.
     """
-    pairs = preferences.select("winner", "loser").dropna()
-    pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs).toArrow()
+    by_hash = F.xxhash64("winner", "loser"), "winner", "loser"
+    pairs = preferences.select("winner", "loser").dropna().sort(*by_hash).limit(max_pairs).toArrow()
     ids = pa.chunked_array(pairs["winner"].chunks + pairs["loser"].chunks, pairs["winner"].type)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"id": ids.unique()})))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

@@ -57,8 +57,8 @@ def _word_measures(words: Words) -> list[np.ndarray]:
         pc.invert(pc.match_substring_regex(vocabulary, r"[A-Za-z]|[^\x00-\x7F]")),
     )
     per_word = [lengths, lengths <= 3, lengths >= 15, *(np.asarray(test) for test in tests)]
-    measures = [np.log1p(codes.sizes)]
-    measures += [codes.sum(values[codes.values]) / np.maximum(codes.sizes, 1) for values in per_word]
+    measures, n_words = [np.log1p(codes.sizes)], np.maximum(codes.sizes, 1)
+    measures += [codes.sum(values[codes.values]) / n_words for values in per_word]
     for terms in (codes, shingles(words.hashes(), 3)):
         distinct, counts = terms.distinct()
         total = np.maximum(terms.sizes, 1)

@@ -65,7 +65,9 @@ def token_store_checksums(
     located = tokens.locate(tokens.keys(spark))
     schema = "key long, shard int, offset long, n_tokens long, start long, ids_crc32 long"
     read_back = map_batches(located, lambda rows: checksums(tokens.read_located(rows)), schema)
-    return read_back.selectExpr("key AS doc_id", "start", "n_tokens", "ids_crc32", "shard", "offset")
+    return read_back.selectExpr(
+        "key AS doc_id", "start", "n_tokens", "ids_crc32", "shard", "offset"
+    )
 
 
 def word_piece_counts(

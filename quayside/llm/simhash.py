@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from quayside.llm.frames import store
 from quayside.llm.tasks import Batches, map_batches, with_text_fields
-from quayside.llm.tiles import TILE_SIDE, deal_into_tiles, in_shared_buckets, tile_pairs, whole_tiles
+from quayside.llm.tiles import (
+    TILE_SIDE,
+    deal_into_tiles,
+    in_shared_buckets,
+    tile_pairs,
+    whole_tiles,
+)
 from quayside.llm.words import shingle_sets
 from quayside.operators.graph import component_roots
 from quayside.operators.joins import lookup
@@ -71,7 +77,8 @@ def table_masks(radius: int, key_blocks: int) -> np.ndarray:
     if radius < 0 or key_blocks < 1 or count > BITS:
         raise ValueError(f"cannot search a radius of {radius} with keys of {key_blocks} blocks")
     blocks = [(1 << (i + 1) * BITS // count) - (1 << i * BITS // count) for i in range(count)]
-    return np.array([sum(key) for key in combinations(blocks, key_blocks)], np.uint64).view(np.int64)
+    masks = [sum(chosen) for chosen in combinations(blocks, key_blocks)]
+    return np.array(masks, np.uint64).view(np.int64)
 
 
 def close_fingerprints(
@@ -90,7 +97,8 @@ def close_fingerprints(
     keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks.tolist()]
     nodes = docs.select(F.col(fingerprint_col).alias("node")).dropna().distinct()
     entries = nodes.select("node", F.posexplode(F.array(*keys)).alias("table", "bucket"))
-    members = in_shared_buckets(entries).selectExpr("*", "true AS is_probe", "n_members AS n_probes")
+    all_probe = "true AS is_probe", "n_members AS n_probes"
+    members = in_shared_buckets(entries).selectExpr("*", *all_probe)
 
     def compare(batches: Batches) -> Batches:
         for rows in whole_tiles(batches):

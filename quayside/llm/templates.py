@@ -7,7 +7,7 @@ spacing, punctuation and compatibility forms of characters play no part in a tok
 from __future__ import annotations
 
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -72,7 +72,7 @@ class Templates:
 
     def without_names(self) -> Templates:
         """The templates that these texts would have if they were written in one case."""
-        return Templates(self.values, np.where(self.kinds == NAME, LITERAL, self.kinds), self.bounds)
+        return replace(self, kinds=np.where(self.kinds == NAME, LITERAL, self.kinds))
 
     def window_keys(self, width: int) -> np.ndarray:
         """A hash for the ``width`` tokens from each position on, even where they span two texts.

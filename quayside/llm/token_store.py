@@ -76,7 +76,8 @@ def write_token_store(
     rows = docs.select(F.col(key_col).alias("key"), readable_text(text_col).alias("text"))
     key = F.col("key").asc_nulls_last()
     # The start of the text lets the rows of a frequent key spread over several shards.
-    ordered = rows.repartitionByRange(key, F.left("text", F.lit(32))).sortWithinPartitions(key, "text")
+    opening = F.left("text", F.lit(32))
+    ordered = rows.repartitionByRange(key, opening).sortWithinPartitions(key, "text")
     write = partial(_write_shard, uri, spark.sparkContext.broadcast(definition), id_type, end_id)
     map_batches(ordered, write, f"key {_key_type(rows)}, {_PLACE}").write.parquet(f"{uri}/keys")
 
@@ -90,7 +91,8 @@ def write_token_store(
     parts = _with_hashes(firsts.select("key", "at.*"), n_parts).drop("key").groupBy("part")
     written = parts.applyInArrow(lambda keys: _write_index_part(uri, keys), "part long, n long")
     counts = dict(written.collect())
-    store = TokenStore(uri, id_type, end_id, shard_sizes, [counts.get(n, 0) for n in range(n_parts)])
+    part_sizes = [counts.get(part, 0) for part in range(n_parts)]
+    store = TokenStore(uri, id_type, end_id, shard_sizes, part_sizes)
     with create_file(f"{uri}/manifest.json") as file:
         file.write(json.dumps({k: v for k, v in asdict(store).items() if k != "uri"}).encode())
     return store

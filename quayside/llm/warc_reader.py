@@ -31,7 +31,7 @@ _HEADER_COLUMNS = {
     "content_type": "content-type",
 }
 _DESCRIPTION = [*_HEADER_COLUMNS, "file"]
-_RECORD = [*((name, "string") for name in _DESCRIPTION), ("status", "string"), ("payload", "binary")]
+_RECORD = [*((name, "string") for name in [*_DESCRIPTION, "status"]), ("payload", "binary")]
 _SEGMENT = [
     *((name, "string") for name in [*_DESCRIPTION, "origin"]),
     ("number", "long"),
@@ -78,7 +78,7 @@ def capture_index(records: DataFrame) -> DataFrame:
     )
     captures = store(captures.drop("payload"))
     responses = captures.where("record_type = 'response'")
-    figures = F.struct("payload_bytes", "payload_digest", F.col("page_id").alias("original_page_id"))
+    figures = F.expr("struct(payload_bytes, payload_digest, page_id AS original_page_id)")
     originals = (
         responses.groupBy(F.col("record_id").alias("refers_to"))
         .agg(F.max(figures).alias("original"))
@@ -105,8 +105,9 @@ def _archive_files(spark: SparkSession, location: str) -> DataFrame:
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Per origin, the first segment's description with all blocks in order and a status."""
     is_first = F.col("number") == 1
-    # A segment that names no origin stays by itself, and lacks the others.
-    groups = segments.groupBy(F.coalesce("origin", "record_id", F.sha1("block")).alias("origin")).agg(
+    # A first segment is its own origin. One without any id stays by itself.
+    origin = F.coalesce("origin", "record_id", F.sha1("block"))
+    groups = segments.groupBy(origin.alias("origin")).agg(
         F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts"),
         F.min(F.struct("number", *_DESCRIPTION)).alias("first"),
         F.max("total_length").alias("total_length"),
@@ -114,7 +115,8 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     )
     status = """CASE
         WHEN size(array_distinct(parts.number)) < size(parts) THEN 'conflicting_segments'
-        WHEN total_length IS NULL OR parts.number != sequence(1L, size(parts)) THEN 'missing_segment'
+        WHEN total_length IS NULL OR parts.number != sequence(1L, size(parts))
+            THEN 'missing_segment'
         WHEN aggregate(parts, 0L, (n, part) -> n + length(part.block)) != total_length
             THEN 'length_mismatch'
         ELSE 'ok' END AS status"""

@@ -70,7 +70,8 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = (
-        pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
+        pages.select(id_col, url_col, payload)
+        .toDF("id", "url", "payload")
         .withColumn("content", F.sha2("payload", 256))
         .withColumn("name", F.md5(F.to_json(F.struct("id", "url", "content"))))
     )

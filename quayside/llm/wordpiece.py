@@ -89,7 +89,9 @@ class PieceAutomaton:
             self._failure[node], self._popped[node] = self._children[fallback][char], popped
 
 
-def with_token_counts(docs: DataFrame, vocabulary: Iterable[str], text_col: str = "text") -> DataFrame:
+def with_token_counts(
+    docs: DataFrame, vocabulary: Iterable[str], text_col: str = "text"
+) -> DataFrame:
     """Add each whole text's ``n_words``, ``n_tokens`` and ``n_unknown``, in place of namesakes.
 
     Words end at white space, and each punctuation mark is one. Case is kept. A word that the

@@ -44,7 +44,8 @@ def prose(draw: random.Random, words: int) -> str:
     def word() -> str:
         if draw.random() < 0.3:
             return draw.choice(_SMALL_WORDS)
-        return "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4))) + draw.choice([""] * 9 + ["."])
+        syllables = draw.choices(_SYLLABLES, k=draw.randint(2, 4))
+        return "".join(syllables) + draw.choice([""] * 9 + ["."])
 
     return " ".join(word() for _ in range(words))
 

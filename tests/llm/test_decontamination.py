@@ -68,13 +68,14 @@ def test_restatements_are_caught_only_if_their_slots_are_consistent(spark):
 def test_short_items_must_be_whole_and_rows_of_numbers_must_be_equal(spark):
     row = " ".join(map(str, range(20)))
     items = benchmark(spark, (1, "who wrote the long poem"), (2, "yes or no"), (3, row))
-    texts = ["and who wrote the long poem?", "wrote the long poem", "yes or no", row, f"1{row[::-1]}"]
+    texts = ["and who wrote the long poem?", "wrote the long poem", "yes or no"]
+    texts += [row, f"1{row[::-1]}"]
     leaks = find_leaks(documents(spark, enumerate(texts)), items)
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (3, 3)]
 
 
 @pytest.mark.parametrize("filter_words", [1 << 23, 2], ids=["sparse filter", "full filter"])
-def test_partial_copies_equal_a_plain_search_for_windows(spark, tmp_path, monkeypatch, filter_words):
+def test_partial_copies_equal_a_plain_search(spark, tmp_path, monkeypatch, filter_words):
     monkeypatch.setattr("quayside.llm.decontamination._MOST_FILTER_WORDS", filter_words)
     draw = random.Random(0)
     items = [prose(draw, draw.randint(9, 50)).replace(".", "").split() for _ in range(15)]
@@ -107,7 +108,8 @@ def test_only_leaking_rows_go_whatever_their_ids(spark):
     items = benchmark(spark, (None, ORIGINAL), (None, ORIGINAL), (1, None), (2, ""))
     items = with_clashing_columns(items)
 
-    assert rows_of(find_leaks(docs, items), "doc_id", "item_id") == [(9, None), (20, None), (None, None)]
+    leaks = rows_of(find_leaks(docs, items), "doc_id", "item_id")
+    assert leaks == [(9, None), (20, None), (None, None)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(spark, clean))
