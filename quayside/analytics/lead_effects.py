@@ -2,147 +2,111 @@
 
 The model is a ridge regression: lead time = overall mean + supplier effect + carrier effect, with
 the squared effects as penalty. Shipments matter only through their count and total per supplier
-and carrier, so both solvers work on those *cells*.
+and carrier, so the work is done on those *cells*.
+
+A supplier's effect follows from those of its carriers, which leaves one equation per carrier. These
+are solved by conjugate gradients with every vector in a DataFrame. That takes about as many steps
+as there are carriers at the most, and far fewer where many carriers serve the same suppliers.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.models.lineage import read_models
-from quayside.operators.frames import small_frame
 from quayside.operators.joins import lookup
-from quayside.sources.scratch import checkpoint
+from quayside.sources.files import StoragePath
+from quayside.sources.scratch import materialize, session_folder
 
-# Up to this many carriers are solved for directly, as one small dense system.
-MAX_DIRECT_CARRIERS = 512
+# The penalty keeps all eigenvalues at 1 or more, so no effect is further off than the residual is.
+_TOLERANCE_DAYS = 1e-8
 
-_TOLERANCE_DAYS = 1e-10
-_MAX_STEPS = 1000
-_EFFECT = ["factor", "factor_value"]
 
-
-def lead_time_effects(
-    shipments: DataFrame, max_direct_carriers: int = MAX_DIRECT_CARRIERS
-) -> DataFrame:
+def lead_time_effects(shipments: DataFrame) -> DataFrame:
     """Each supplier's and carrier's lead time, adjusted for the partners that it works with."""
-    cells = checkpoint(
+    cells = (
         shipments.where("supplier_id IS NOT NULL AND carrier IS NOT NULL")
         .groupBy("supplier_id", "carrier")
         .agg(F.count("lead_time_days").alias("n"), F.sum("lead_time_days").alias("days"))
         .where("n > 0")
     )
-    mean, carrier_count = cells.selectExpr(
-        "coalesce(sum(days) / sum(n), 0)", "count(DISTINCT carrier)"
-    ).first()
-    cells = cells.withColumn("excess", F.col("days") - F.col("n") * mean)
-    solve = _solve_directly if carrier_count <= max_direct_carriers else _solve_iteratively
-    return solve(cells).select(
-        *_EFFECT, "shipment_count", (F.col("effect") + mean).alias("adjusted_lead_days")
+    suppliers = cells.groupBy("supplier_id").agg(
+        F.sum("n").alias("supplier_n"), F.sum("days").alias("supplier_days")
     )
-
-
-def _solve_directly(cells: DataFrame) -> DataFrame:
-    """Eliminate the suppliers, whose effects follow from the carriers', and solve for those.
-
-    The caller has checked the number of carriers, which bounds all that is collected here.
-    """
-    totals = cells.groupBy("carrier").agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
-    carriers = sorted(totals.collect())
-    numbered = small_frame(
-        cells.sparkSession,
-        [(row.carrier, place) for place, row in enumerate(carriers)],
-        "carrier string, place int",
+    folder = session_folder(shipments.sparkSession)
+    cells = materialize(lookup(cells, suppliers, "supplier_id"), folder / "cells")
+    mean = cells.selectExpr("coalesce(sum(days) / sum(n), 0)").first()[0]
+    cells = cells.withColumns(
+        {
+            "excess": F.col("days") - F.col("n") * mean,
+            "supplier_excess": F.col("supplier_days") - F.col("supplier_n") * mean,
+        }
     )
+
+    carriers = _carrier_effects(cells, folder)
     suppliers = (
-        cells.join(F.broadcast(numbered), "carrier")
+        lookup(cells, carriers, "carrier")
         .groupBy("supplier_id")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(place, n))) AS mix"),
-            F.expr("sum(n) + 1 AS weight"),
-            F.sum("excess").alias("excess"),
-        )
-    )
-    equation = f"""transform(sequence(0, {len(carriers)}),
-        place -> if(place = {len(carriers)}, excess, coalesce(try_element_at(mix, place), 0)))"""
-    eliminated = (
-        suppliers.select(array_to_vector(F.expr(equation)).alias("equation"), "weight", "mix")
-        .selectExpr("equation", "weight", "explode(mix) AS (place, n)")
-        .groupBy("place")
-        .agg(Summarizer.sum(F.col("equation"), F.expr("n / weight")))
-    )
-    system = np.column_stack(
-        [np.diag([row.n + 1.0 for row in carriers]), [row.excess for row in carriers]]
-    )
-    for place, equation_sum in eliminated.collect():
-        system[place] -= equation_sum.toArray()
-    effects = np.linalg.solve(system[:, :-1], system[:, -1]).tolist()
-
-    carrier_effects = small_frame(
-        cells.sparkSession,
-        [(row.carrier, row.n, effect) for row, effect in zip(carriers, effects, strict=True)],
-        "carrier string, shipment_count bigint, effect double",
-    )
-    supplier_effects = (
-        cells.join(F.broadcast(carrier_effects), "carrier")
-        .groupBy(F.lit("supplier").alias("factor"), F.col("supplier_id").alias("factor_value"))
-        .agg(
-            F.sum("n").alias("shipment_count"),
-            F.expr("sum(excess - n * effect) / (sum(n) + 1) AS effect"),
-        )
+        .agg(F.sum("n"), F.expr("sum(excess - n * effect) / (sum(n) + 1)"))
     )
-    return supplier_effects.union(carrier_effects.selectExpr("'carrier'", "*"))
+    effects = suppliers.selectExpr("'supplier'", "*").union(carriers.selectExpr("'carrier'", "*"))
+    effects = effects.toDF("factor", "factor_value", "shipment_count", "adjusted_lead_days")
+    return effects.withColumn("adjusted_lead_days", F.col("adjusted_lead_days") + mean)
 
 
-def _solve_iteratively(cells: DataFrame) -> DataFrame:
-    """Preconditioned conjugate gradients with every vector in a DataFrame, for any size."""
-    links = cells.selectExpr(
-        """stack(2, 'supplier', supplier_id, 'carrier', carrier,
-                    'carrier', carrier, 'supplier', supplier_id
-        ) AS (factor, factor_value, partner_factor, partner_value)""",
-        "n",
-        "excess",
-    )
-    state = (
-        links.groupBy(*_EFFECT)
-        .agg(F.sum("n").alias("shipment_count"), F.sum("excess").alias("residual"))
-        .selectExpr("*", "0D AS effect", "0D AS direction")
+def _carrier_effects(cells: DataFrame, folder: StoragePath) -> DataFrame:
+    """Each ``carrier`` with its ``shipment_count`` and ``effect``.
+
+    The steps are arranged as by Chronopoulos and Gear (1989), so that each needs one pass over the
+    cells and one row of sums.
+    """
+    state = cells.groupBy("carrier").agg(
+        F.sum("n").alias("shipment_count"),
+        F.expr("1 + sum(n * (1 - n / (supplier_n + 1))) AS diagonal"),
+        F.expr("sum(excess - n * supplier_excess / (supplier_n + 1)) AS residual"),
+        *[F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_response")],
     )
-    correction = F.expr("residual / (shipment_count + 1)")
-    previous_energy = float("inf")
-    for _ in range(_MAX_STEPS):
-        energy, worst = state.agg(
-            F.sum(F.col("residual") * correction), F.max(F.abs(correction))
+    previous_energy, step = math.inf, 1.0
+    for number in count():
+        state = state.withColumn("correction", F.expr("residual / diagonal"))
+        state = materialize(_with_response(state, cells), folder / f"step_{number}")
+        energy, curvature, squares = state.selectExpr(
+            "sum(residual * correction)", "sum(response * correction)", "sum(residual * residual)"
         ).first()
-        if worst < _TOLERANCE_DAYS:
-            return state
-        state = state.withColumn(
-            "direction", correction + F.col("direction") * (energy / previous_energy)
-        )
-        from_partners = (
-            lookup(links, state, _EFFECT, "inner")
-            .groupBy("partner_factor", "partner_value")
-            .agg(F.expr("sum(n * direction)"))
-            .toDF(*_EFFECT, "response")
-        )
-        state = checkpoint(
-            state.join(from_partners, _EFFECT).withColumn(
-                "response", F.expr("response + (shipment_count + 1) * direction")
-            )
-        )
-        step = energy / state.selectExpr("sum(direction * response)").first()[0]
+        if (squares or 0) <= _TOLERANCE_DAYS**2:
+            return state.select("carrier", "shipment_count", "effect")
+        momentum = energy / previous_energy
+        previous_energy, step = energy, energy / (curvature - momentum * energy / step)
+        direction = F.col("correction") + F.col("direction") * momentum
+        direction_response = F.col("response") + F.col("direction_response") * momentum
         state = state.withColumns(
             {
-                "effect": F.col("effect") + F.col("direction") * step,
-                "residual": F.col("residual") - F.col("response") * step,
+                "direction": direction,
+                "direction_response": direction_response,
+                "effect": F.col("effect") + direction * step,
+                "residual": F.col("residual") - direction_response * step,
             }
-        ).drop("response")
-        previous_energy = energy
-    raise ArithmeticError(f"lead time effects did not converge in {_MAX_STEPS} steps")
+        )
+
+
+def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add how much each carrier's equation changes if the corrections are made."""
+    supplier_shifts = (
+        lookup(cells, state.select("carrier", "correction"), "carrier", "inner")
+        .groupBy("supplier_id")
+        .agg(F.expr("sum(n * correction / (supplier_n + 1)) AS shift"))
+    )
+    absorbed = (
+        lookup(cells, supplier_shifts, "supplier_id", "inner")
+        .groupBy("carrier")
+        .agg(F.expr("sum(n * shift) AS absorbed"))
+    )
+    response = F.expr("(shipment_count + 1) * correction - absorbed")
+    return state.join(absorbed, "carrier").withColumn("response", response).drop("absorbed")
 
 
 def supplier_carrier_lead_effects(spark: SparkSession, location: str) -> DataFrame:

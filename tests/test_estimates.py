@@ -7,11 +7,12 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from quayside.analytics import delivery, flow, lead_effects
 from quayside.analytics.delivery import lead_time_percentiles
 from quayside.analytics.flow import estimate_active_skus, estimate_busiest_skus
 from quayside.analytics.lead_effects import lead_time_effects
 from quayside.operators.frames import small_frame
-from tests.support import rows_of
+from tests.support import records, rows_of, write_raw_tables
 
 EVENT_COLUMNS = "sku_id string, event_ts date"
 SHIPMENT_COLUMNS = "supplier_id string, carrier string, lead_time_days int"
@@ -75,13 +76,12 @@ def test_percentiles_keep_their_rank_error(spark):
             assert (values <= estimate).mean() >= share - 0.005
 
 
-@pytest.mark.parametrize("max_direct_carriers", [512, 0], ids=["direct", "iterative"])
-def test_lead_effects_equal_a_dense_ridge_regression(spark, max_direct_carriers):
+@pytest.mark.parametrize("more_carriers", [0, 600])
+def test_lead_effects_equal_a_dense_ridge_regression(spark, more_carriers):
     draw = random.Random(0)
-    suppliers, carriers = ["hot"] * 5 + ["a", "b", "rail"], ["rail", "road", ""]
-    rows = [
-        (draw.choice(suppliers), draw.choice(carriers), draw.randint(-3, 40)) for _ in range(900)
-    ]
+    suppliers = ["hot"] * 5 + ["a", "b", "rail"]
+    carriers = ["rail", "road", ""] * 300 + [f"haulier {n}" for n in range(more_carriers)] * 3
+    rows = [(draw.choice(suppliers), carrier, draw.randint(-3, 40)) for carrier in carriers]
     rows.append(("alone", "own truck", 90))
     unusable = [(None, "rail", 5), ("a", None, 5), ("undated", "rail", None)]
     shipments = small_frame(spark, rows + unusable, SHIPMENT_COLUMNS)
@@ -94,12 +94,42 @@ def test_lead_effects_equal_a_dense_ridge_regression(spark, max_direct_carriers)
         design.T @ design + np.eye(len(effects)), design.T @ (days - days.mean())
     )
 
-    assert rows_of(lead_time_effects(shipments, max_direct_carriers)) == [
+    assert rows_of(lead_time_effects(shipments)) == [
         (*effect, count, pytest.approx(days.mean() + value, abs=1e-7))
         for effect, count, value in zip(effects, design.sum(axis=0), solution, strict=True)
     ]
 
 
+def test_the_queries_are_exact_on_a_few_rows(spark, tmp_path):
+    first, second = date(2025, 3, 1), date(2025, 3, 28)
+    moves = [("a", first), ("a", first), ("b", second), ("b", "some day"), (None, second)]
+    folder = write_raw_tables(
+        tmp_path,
+        material_flow_events=records(
+            "event_id sku_id event_ts", *[(number, *move) for number, move in enumerate(moves)]
+        ),
+        purchase_orders=records("po_id supplier_id order_date", ("p", "s", first)),
+        shipments=records(
+            "shipment_id po_id carrier received_date",
+            (1, "p", "rail", "2025-03-03"),
+            (2, "p", "road", "2025-03-11"),
+            (3, "p", "road", None),
+        ),
+    )
+    assert rows_of(flow.approx_active_skus(spark, folder)) == [(first, 2, 1, 1), (second, 1, 1, 2)]
+    assert rows_of(flow.approx_busiest_skus(spark, folder)) == [("a", 2, 4), ("b", 2, 4)]
+    assert rows_of(delivery.approx_lead_time_percentiles(spark, folder)) == [
+        ("rail", first, 1, 2, 2, 2),
+        ("road", first, 1, 10, 10, 10),
+    ]
+    # The mean is 6 days, and the penalty halves each carrier's distance of 4 from it.
+    assert rows_of(lead_effects.supplier_carrier_lead_effects(spark, folder)) == [
+        ("carrier", "rail", 1, pytest.approx(4)),
+        ("carrier", "road", 1, pytest.approx(8)),
+        ("supplier", "s", 2, pytest.approx(6)),
+    ]
+
+
 def test_no_input_gives_no_rows(spark):
     assert rows_of(estimate_busiest_skus(small_frame(spark, [(None, None)], EVENT_COLUMNS))) == []
     assert rows_of(lead_time_effects(small_frame(spark, [], SHIPMENT_COLUMNS))) == []
