@@ -29,10 +29,14 @@ STAGES = ("awaiting_dispatch", "in_transit", "awaiting_balance")
 # makes the range cautious: it holds somewhat more than 80% of deliveries.
 QUANTILES = {"earliest_date": 0.1, "eta_date": 0.5, "latest_date": 0.9}
 
-# Curves have this many steps. A step is a day in transit, else a twentieth of the lead time.
-_STEPS = 400
+# A step is a day in transit, else a twentieth of the lead time. A curve has a point for each of the
+# first steps. Its points then grow apart by a fixed share, so that a wait of any length has one.
 _STEPS_PER_LEAD_TIME = 20
-_STEP = f"int(least(greatest(rint(days / step_days), 0), {_STEPS - 1}))"
+_EVEN_POINTS = 100
+_STEPS = "greatest(days / step_days, 0)"
+_POINT = f"""int(rint(if(
+    {_STEPS} <= {_EVEN_POINTS}, {_STEPS}, {_EVEN_POINTS} * (1 + ln({_STEPS} / {_EVEN_POINTS}))
+)))"""
 
 
 def estimate_arrivals(models: Models, as_of: date) -> DataFrame:
@@ -60,13 +64,14 @@ def estimate_arrivals(models: Models, as_of: date) -> DataFrame:
     )
     outlooks = _outlooks(waits.select(transits.columns).union(transits))
 
-    in_transit = {"stage": "'in_transit'", "step_days": "1D"}
+    on_the_road = f"datediff(DATE '{as_of}', sent_on)"
+    in_transit = {"stage": "'in_transit'", "step_days": "1D", "days": on_the_road}
     current = waits.where("NOT has_ended").withColumns(
-        {name: F.expr(f"if(is_under_way, {value}, {name})") for name, value in in_transit.items()}
+        {name: F.expr(f"nvl2(sent_on, {value}, {name})") for name, value in in_transit.items()}
     )
     return (
-        current.withColumn("step", F.expr(_STEP))
-        .join(F.broadcast(outlooks), ["stage", "step"])
+        current.withColumn("point", F.expr(_POINT))
+        .join(F.broadcast(outlooks), ["stage", "point"])
         .selectExpr(
             "po_id",
             "supplier_id",
@@ -90,19 +95,36 @@ def _arrival_date(as_of: date, place: int) -> str:
 def _outstanding(models: Models, as_of: date) -> DataFrame:
     """The orders that have unfilled lines and were not called off, with the units still due."""
     received = models["stg_shipment_lines"].where(f"(received_date >= DATE '{as_of}') IS NOT TRUE")
-    called_off = models["stg_purchase_orders"].where("status RLIKE '(?i)^ *(closed|cancelled) *$'")
     return (
         lines_with_receipts(models["stg_purchase_order_lines"], received)
         .where("received_qty < coalesce(ordered_qty, 1)")
         .groupBy("po_id")
         .agg(F.expr("sum(ordered_qty - received_qty) AS outstanding_qty"))
-        .join(called_off, "po_id", "left_anti")
+        .join(_called_off(models, as_of), "po_id", "left_anti")
         .withColumn("is_awaited", F.lit(True))
     )
 
 
+def _called_off(models: Models, as_of: date) -> DataFrame:
+    """The orders that were closed or cancelled by ``as_of``.
+
+    A status has no date. But an order on which goods moved from that day on was still open then.
+    """
+    ended = models["stg_purchase_orders"].where("status RLIKE '(?i)^ *(closed|cancelled) *$'")
+    shipped = models["stg_shipments"].where(F.greatest("ship_date", "received_date") >= as_of)
+    lots = models["stg_shipment_lines"].where(F.col("received_date") >= as_of)
+    served = models["stg_purchase_order_lines"].join(
+        lots.select("po_line_id").distinct(), "po_line_id"
+    )
+    moved = shipped.select("po_id").union(served.select("po_id")).distinct()
+    return ended.join(moved, "po_id", "left_anti")
+
+
 def _dispatch_waits(orders: DataFrame, shipments: DataFrame, as_of: date) -> DataFrame:
-    """One row per wait for a dispatch: from the order, and from each day with a dispatch."""
+    """One row per wait for a dispatch: from the order, and from each day with a dispatch.
+
+    ``sent_on`` is the last such day so far of which goods are still under way.
+    """
     dispatches = shipments.groupBy("po_id", "ship_date").agg(
         F.expr("any(received_date IS NULL) AS is_under_way")
     )
@@ -111,6 +133,7 @@ def _dispatch_waits(orders: DataFrame, shipments: DataFrame, as_of: date) -> Dat
     return (
         union_all([orders.select("po_id"), dispatches])
         .withColumn("next_dispatch", F.lead("ship_date").over(in_order))
+        .withColumn("sent_on", F.expr("max(if(is_under_way, ship_date, NULL))").over(in_order))
         .join(orders, "po_id")
         .where("next_dispatch IS NOT NULL OR is_awaited")
         .selectExpr(
@@ -124,40 +147,47 @@ def _dispatch_waits(orders: DataFrame, shipments: DataFrame, as_of: date) -> Dat
 
 
 def _outlooks(waits: DataFrame) -> DataFrame:
-    """What lies ahead of a wait at every stage and step. That is a fixed number of rows."""
-    counts = {stage: np.zeros((2, _STEPS)) for stage in STAGES}
-    histogram = waits.groupBy("stage", "has_ended", F.expr(_STEP)).count()
-    for stage, has_ended, step, count in histogram.collect():
-        counts[stage][int(has_ended), step] = count
+    """What lies ahead at every stage and point. The calendar allows under 1,500 points a stage."""
+    histogram = waits.groupBy("stage", "has_ended", F.expr(_POINT)).count().collect()
+    point_count = max((point for _, _, point, _ in histogram), default=0) + 1
+    counts = {stage: np.zeros((2, point_count)) for stage in STAGES}
+    for stage, has_ended, point, count in histogram:
+        counts[stage][int(has_ended), point] = count
     ahead = {stage: remaining_waits(*counts[stage]) for stage in STAGES}
     transit, _ = ahead["in_transit"][0]
     return small_frame(
         waits.sparkSession,
         [
-            (stage, step, left, [0] * len(QUANTILES) if stage == "in_transit" else transit, chance)
+            (stage, point, left, [0] * len(QUANTILES) if stage == "in_transit" else transit, chance)
             for stage in STAGES
-            for step, (left, chance) in enumerate(ahead[stage])
+            for point, (left, chance) in enumerate(ahead[stage])
         ],
-        "stage string, step int, steps_left array<int>, transit array<int>, "
+        "stage string, point int, steps_left array<double>, transit array<double>, "
         "arrival_probability double",
     )
 
 
-def remaining_waits(running: np.ndarray, ended: np.ndarray) -> list[tuple[list[int], float | None]]:
-    """Per step reached, the quantiles of the steps left and the chance that the wait ends at all.
+def remaining_waits(
+    running: np.ndarray, ended: np.ndarray
+) -> list[tuple[list[float], float | None]]:
+    """Per point reached, the quantiles of the steps left and the chance that the wait ends at all.
 
     A wait that has outlasted every ended one is taken to start afresh.
     """
+    points = np.arange(len(ended))
+    growing = _EVEN_POINTS * np.exp(points / _EVEN_POINTS - 1)
+    steps = np.where(points <= _EVEN_POINTS, points, growing)
     shares = np.array(list(QUANTILES.values()))
     at_risk = np.cumsum((running + ended)[::-1])[::-1] - running
     goes_on = 1 - ended / np.maximum(at_risk, 1)
-    afresh = np.rint(2 * shares * _STEPS_PER_LEAD_TIME).astype(int).tolist()
+    afresh = (2 * shares * _STEPS_PER_LEAD_TIME).tolist()
     outlooks = []
-    for step in range(len(ended)):
-        ended_by = 1 - np.cumprod(goes_on[step:])
+    for point in points:
+        ended_by = 1 - np.cumprod(goes_on[point:])
         chance = float(ended_by[-1])
-        left = np.searchsorted(ended_by, shares * chance).tolist() if chance else afresh
-        afresh = left if step == 0 else afresh
+        ends = steps[point + np.searchsorted(ended_by, shares * chance)]
+        left = (ends - steps[point]).tolist() if chance else afresh
+        afresh = left if point == 0 else afresh
         outlooks.append((left, chance if ended.any() else None))
     return outlooks
 

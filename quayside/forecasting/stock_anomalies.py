@@ -20,9 +20,8 @@ from quayside.sources.warehouse import Warehouse
 
 SIGNALS = ("demand", "stock_level", "receipt", "unexplained_change")
 
-# Deviations are counted in this many bins of a tenth of a standard deviation each.
-_BINS = 500
-_BINS_PER_UNIT = 10
+# Deviations are counted in bins of ln(1 + z), so that any size has a bin and there are few of them.
+_BINS_PER_LOG_UNIT = 100
 
 # On the square-root scale, pure counting noise has this standard deviation.
 _COUNTING_NOISE = 0.5
@@ -71,9 +70,10 @@ def score_days(measured: DataFrame, max_share: float = 0.005, min_z: float = 4)
     A score of 3 means that one day in a thousand deviates as much in the day's rarest signal. An
     anomaly has a signal that is both that rare and ``min_z`` out, so quiet data has none.
     """
-    counts = np.zeros((len(SIGNALS), _BINS))
     bins = measured.selectExpr(f"posexplode(array({', '.join(map(_bin, SIGNALS))}))").dropna()
-    for signal_no, bin_no, count in bins.groupBy(bins.columns).count().collect():
+    histogram = bins.groupBy(bins.columns).count().collect()
+    counts = np.zeros((len(SIGNALS), max((bin_no for _, bin_no, _ in histogram), default=0) + 1))
+    for signal_no, bin_no, count in histogram:
         counts[signal_no, bin_no] = count
     at_least = np.maximum(np.cumsum(counts[:, ::-1], axis=1)[:, ::-1], 1)
     rarity_by_bin = np.log10(at_least[:, :1] / at_least)
@@ -96,8 +96,7 @@ def score_days(measured: DataFrame, max_share: float = 0.005, min_z: float = 4)
 
 
 def _bin(signal: str) -> str:
-    capped = f"int(least(abs({signal}_z) * {_BINS_PER_UNIT}, {_BINS - 1}))"
-    return f"if({signal}_z IS NULL, NULL, {capped})"
+    return f"int(log1p(abs({signal}_z)) * {_BINS_PER_LOG_UNIT})"
 
 
 def inventory_anomaly_model(

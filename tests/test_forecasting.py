@@ -18,8 +18,8 @@ from quayside.forecasting.lead_time import (
     lead_time_forecast,
 )
 from quayside.forecasting.order_features import described_orders
-from quayside.forecasting.segments import segment_suppliers
-from quayside.forecasting.stock_anomalies import inventory_anomaly_model
+from quayside.forecasting.segments import segment_suppliers, supplier_segments
+from quayside.forecasting.stock_anomalies import SIGNALS, inventory_anomaly_model, score_days
 from quayside.models.lineage import Models
 from quayside.operators.frames import small_frame
 from quayside.period import DEMAND_MODEL_CUTOFF, HORIZON, ORDER_MODEL_CUTOFF
@@ -73,7 +73,7 @@ def folder(tmp_path_factory, orders):
         tmp_path_factory.mktemp("patterned"),
         purchase_orders=records(
             "po_id supplier_id order_date promised_date status",
-            *[(po, who, day(placed), day(due), "open") for po, who, placed, due, _ in orders],
+            *[(po, who, day(placed), day(due), "closed") for po, who, placed, due, _ in orders],
             ("undated", None, "pending", None, None),
             ("some day", "s9", day(119), "9999-12-31", "open"),
             ("called off", "s1", day(1), day(9), " Cancelled"),
@@ -104,6 +104,11 @@ def error_ratio(predictions, actual, baseline, predicted):
     return np.abs(rows[:, 0] - rows[:, 2]).mean() / np.abs(rows[:, 0] - rows[:, 1]).mean()
 
 
+def area_under_roc(rows):
+    late, punctual = ([p for _, is_late, p in rows if is_late == side] for side in (True, False))
+    return (np.sign(np.subtract.outer(late, punctual)).mean() + 1) / 2
+
+
 def recorded_ratio(warehouse, mart):
     metrics = warehouse.mart(f"{mart}_metrics").read().first()
     return pytest.approx(metrics.model_mae / metrics.baseline_mae)
@@ -151,8 +156,7 @@ def test_late_orders_get_the_higher_probabilities(spark, folder, orders):
         for po, _, placed, due, came in orders
         if ORDER_MODEL_CUTOFF <= day(placed) <= day(due) < HORIZON.end
     }
-    late, punctual = ([p for _, is_late, p in rows if is_late == side] for side in (True, False))
-    area = (np.sign(np.subtract.outer(late, punctual)).mean() + 1) / 2
+    area = area_under_roc(rows)
     assert area > 0.8
     assert risk_metrics(scored).first().area_under_roc == pytest.approx(area, abs=0.01)
 
@@ -191,6 +195,22 @@ def test_forecasts_beat_their_baselines_on_the_sample_tables(spark, sample_data)
     assert error_ratio(demand, "actual_qty", "baseline_qty", "forecast_qty") < 0.9
 
 
+def test_risk_backtest_and_segments_are_useful_on_the_sample_tables(spark, large_sample_data):
+    risks = late_order_risk(spark, large_sample_data)
+    assert area_under_roc(rows_of(risks, "po_id", "is_late", "late_probability")) >= 0.6
+
+    errors = rows_of(lead_time_backtest(spark, large_sample_data), "model_mae", "baseline_mae")
+    assert [model < baseline for model, baseline in errors] == [True] * 3
+
+    segmented = supplier_segments(spark, large_sample_data)
+    suppliers = np.array(rows_of(segmented.drop("supplier_id", "tier")))
+    measures, segments = suppliers[:, :-1], suppliers[:, -1]
+    points = (measures - measures.mean(axis=0)) / measures.std(axis=0)
+    groups = [points[segments == segment] for segment in (1, 2, 3, 4)]
+    assert all(len(group) for group in groups)
+    assert sum(group.var(axis=0).sum() * len(group) for group in groups) <= 0.7 * points.size
+
+
 def test_arrival_ranges_hold_most_later_deliveries(spark, folder, orders):
     today = 120
     estimates = {row.po_id: row for row in open_order_eta(spark, folder, day(today)).collect()}
@@ -207,6 +227,39 @@ def test_arrival_ranges_hold_most_later_deliveries(spark, folder, orders):
     assert model_error < 0.6 * promise_error
 
 
+def test_very_long_transits_keep_their_order_and_any_open_dispatch_counts(spark, tmp_path):
+    today = HORIZON.end
+
+    def ago(days):
+        return today - timedelta(days=days)
+
+    past = [(f"past {days}", ago(4000), ago(4000 - days)) for days in (500, 1000, 3000)]
+    waiting = [("slow", ago(450), None), ("slower", ago(1200), None), ("split", ago(9), None)]
+    ids = [po for po, _, _ in past + waiting]
+    folder = write_raw_tables(
+        tmp_path,
+        purchase_orders=records("po_id order_date", *[(po, ago(4000)) for po in ids]),
+        purchase_order_lines=records("po_line_id po_id", *[(po, po) for po, _, _ in waiting]),
+        shipments=records(
+            "shipment_id po_id ship_date received_date",
+            *[(po, po, sent, came) for po, sent, came in past + waiting],
+            ("overtaking part", "split", ago(5), ago(3)),
+        ),
+    )
+    slow, slower, split = rows_of(open_order_eta(spark, folder), "po_id", "stage", "eta_date")
+    assert (slow[2] - today).days == pytest.approx(1000 - 450, rel=0.03)
+    assert (slower[2] - today).days == pytest.approx(3000 - 1200, rel=0.03)
+    assert split[1] == "in_transit"
+
+
+def test_very_large_deviations_keep_their_order(spark):
+    sizes = [0.5] * 50 + [40.0, 60.0, -140.0, 1e6]
+    columns = ", ".join(f"{signal}_z double" for signal in SIGNALS)
+    scored = score_days(small_frame(spark, [(z, 0.0, None, 0.0) for z in sizes], columns))
+    scores = dict(rows_of(scored, "demand_z", "anomaly_score"))
+    assert scores[0.5] < scores[40] < scores[60] < scores[-140] < scores[1e6]
+
+
 def test_waits_that_are_still_running_lower_the_chance_of_arrival():
     outlooks = remaining_waits(running=np.array([0, 0, 0, 5]), ended=np.array([0, 4, 1, 0]))
     assert outlooks == [
