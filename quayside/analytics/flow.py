@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.analytics.stock import lots_during, snapshots_during
 from quayside.functions.dates import trailing_sum
 from quayside.models.lineage import Models, read_models
 from quayside.operators.running import OrderedRows
@@ -160,14 +161,14 @@ def inbound_flow_events(
     spark: SparkSession, location: str, horizon: Horizon = HORIZON
 ) -> DataFrame:
     """A received and a put-away event for each received shipment line."""
-    return derive_inbound_events(*read_models(spark, location, "stg_shipment_lines"), horizon)
+    return derive_inbound_events(lots_during(Models.at(spark, location), horizon), horizon)
 
 
 def outbound_flow_events(
     spark: SparkSession, location: str, horizon: Horizon = HORIZON
 ) -> DataFrame:
     """Weekly picked and shipped events from each SKU's daily demand."""
-    return derive_outbound_events(*read_models(spark, location, "stg_inventory_snapshots"), horizon)
+    return derive_outbound_events(snapshots_during(Models.at(spark, location), horizon), horizon)
 
 
 def flow_event_log(
@@ -176,8 +177,8 @@ def flow_event_log(
     """The derived events as one stored log, ordered by date and id."""
     models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
     log = combine_events(
-        derive_inbound_events(models["stg_shipment_lines"], horizon),
-        derive_outbound_events(models["stg_inventory_snapshots"], horizon),
+        derive_inbound_events(lots_during(models, horizon), horizon),
+        derive_outbound_events(snapshots_during(models, horizon), horizon),
     )
     return into.mart("flow_event_log").replace(log.orderBy("event_ts", "event_id"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import by_day, days_so_far, trailing_sum
 from quayside.functions.ratios import wide
 from quayside.models.kpis import DAYS_PER_YEAR
-from quayside.models.lineage import read_models
+from quayside.models.lineage import Models, read_models
 from quayside.operators.frames import union_all
 from quayside.operators.running import OrderedRows
 from quayside.period import HORIZON, Horizon
@@ -21,6 +21,15 @@ CLASS_A_PERCENT = 20
 CLASS_B_PERCENT = 50
 
 
+def lots_during(models: Models, horizon: Horizon) -> DataFrame:
+    """The shipment lines received within the horizon."""
+    return models.during(horizon, "stg_shipment_lines", "received_date")
+
+
+def snapshots_during(models: Models, horizon: Horizon) -> DataFrame:
+    return models.during(horizon, "stg_inventory_snapshots", "snapshot_date")
+
+
 def receipts_per_day(shipment_lines: DataFrame) -> DataFrame:
     """Units and lots received per SKU and day."""
     return (
@@ -82,9 +91,10 @@ def roll_forward(snapshots: DataFrame, shipment_lines: DataFrame, horizon: Horiz
     series = by_day("sku_id", "stock_date")
     first_count = F.expr("min(if(on_hand_qty IS NULL, NULL, stock_date))").over(so_far)
     next_known = F.coalesce(F.lead("stock_date").over(series), F.lit(horizon.end))
+    counted = snapshots.where(horizon.contains("snapshot_date"))
+    received = shipment_lines.where(horizon.contains("received_date"))
     every_day = (
-        stock_days(snapshots, shipment_lines)
-        .where(horizon.contains("stock_date"))
+        stock_days(counted, received)
         .withColumns({"opened_on": first_count, "next_known": next_known})
         .where("opened_on IS NOT NULL")
         .selectExpr("*", "explode(sequence(0, datediff(next_known, stock_date) - 1)) AS gap")
@@ -193,16 +203,15 @@ def demand_outliers(
 
 def daily_receipts(spark: SparkSession, location: str, horizon: Horizon = HORIZON) -> DataFrame:
     """Units received per SKU and day within the horizon."""
-    receipts = receipts_per_day(*read_models(spark, location, "stg_shipment_lines"))
-    return receipts.where(horizon.contains("received_date"))
+    return receipts_per_day(lots_during(Models.at(spark, location), horizon))
 
 
 def inventory_rollforward(
     spark: SparkSession, location: str, horizon: Horizon = HORIZON
 ) -> DataFrame:
     """A dense daily stock balance per SKU, rebuilt from opening stock, receipts and demand."""
-    inputs = read_models(spark, location, "stg_inventory_snapshots", "stg_shipment_lines")
-    return roll_forward(*inputs, horizon)
+    models = Models.at(spark, location)
+    return roll_forward(snapshots_during(models, horizon), lots_during(models, horizon), horizon)
 
 
 def rolling_inventory_kpis(spark: SparkSession, location: str) -> DataFrame:

@@ -12,16 +12,19 @@ from pyspark.sql import SparkSession
 
 from quayside.period import HORIZON, Horizon
 from quayside.plans.build import publish_marts
-from quayside.plans.export import export_tables
+from quayside.plans.export import export_tables, restore_tables
 from quayside.plans.landing import LandingError, Sources, land, require_complete
 from quayside.plans.monthly_merge import merge_monthly_mart
+from quayside.plans.nightly import land_night
+from quayside.plans.preview import preflight
+from quayside.plans.quarantine import build_from_sound_rows
 from quayside.plans.refresh import refresh, require_passed
 from quayside.quality.gates import daily_gates
 from quayside.quality.model_tests import run_model_tests
-from quayside.quality.results import DataQualityError, enforce, log_results
+from quayside.quality.results import CheckResult, DataQualityError, enforce, log_results, results_of
 from quayside.reports import all_queries
 from quayside.schema import DOMAINS, TABLES
-from quayside.session import create_session
+from quayside.session import concurrently, create_session
 from quayside.sources.tables import MissingTableError
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.events import EventLanding
@@ -52,31 +55,59 @@ def _land(warehouse: Warehouse, args: argparse.Namespace) -> None:
     require_complete(loads, expect_files=args.domain is not None)
 
 
+def _nightly(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land the drop's new files, and fail if a source was silent or refused or has gone stale."""
+    report = land_night(warehouse, args.drop, _now(args))
+    message = "{table_name}: {files_landed} landed, {files_refused} refused, fresh: {is_fresh}"
+    _log_and_enforce(results_of(report, message, order="table_name"))
+
+
+def _preflight(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Report what a load would refuse, change and break, without touching the warehouse."""
+    sources = Sources(args.drop, args.catalog, args.webhooks)
+    summary = preflight(warehouse, sources, Warehouse(warehouse.spark, args.reports), _now(args))
+    message = (
+        "{table_name}: {loads_refused} loads refused, {files_failing_audit} files with bad keys, "
+        "orphans {orphans_before} -> {orphans_after}, "
+        "unreadable values {unreadable_before} -> {unreadable_after}"
+    )
+    _log_and_enforce(results_of(summary, message, order="table_name"))
+
+
 def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Publish the staging views, rebuild the marts and run the model tests."""
     outcomes = run_model_tests(publish_marts(warehouse, args.strict))
-    checks = [outcome.as_check() for outcome in outcomes]
-    log_results(checks)
-    enforce(checks)
+    _log_and_enforce([outcome.as_check() for outcome in outcomes])
+
+
+def _quarantine(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Set unsound raw rows aside, rebuild the marts from the others and run the model tests."""
+    enforce(build_from_sound_rows(warehouse).checks)
 
 
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Apply the four quality gates to the warehouse as it stands."""
     for run_gate in daily_gates(warehouse, _now(args)).values():
-        checks = run_gate()
-        log_results(checks)
-        enforce(checks)
+        _log_and_enforce(run_gate())
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fold the landed changes into the raw tables, and bucket the large ones by key."""
+    tables = [warehouse.raw(table) for table in DOMAINS.get(args.domain, TABLES)]
+    concurrently(warehouse.spark, [table.compact for table in tables if table.exists()])
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """The daily run: land the CSV drop, build, test, and apply the four quality gates."""
+    """The daily run: land the drop's new files, build, test, and apply the four quality gates."""
     require_passed(refresh(warehouse, args.drop, _now(args), args.strict))
 
 
 def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bring the monthly supplier mart up to date, and count the restated rows per month."""
     changes = merge_monthly_mart(warehouse)
-    changes.groupBy("month", "change_type").count().orderBy("month", ascending=False).show()
+    counts = changes.groupBy("month", "change_type").count().orderBy("month", "change_type")
+    for row in counts.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -84,6 +115,11 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(export_tables(warehouse, args.to))
 
 
+def _restore(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land a CSV export, whose records may span lines, into the raw tables."""
+    restore_tables(warehouse, args.export, _now(args))
+
+
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job on a folder, resuming from its saved progress."""
 
@@ -121,6 +157,11 @@ _STREAMS = {
 }
 
 
+def _log_and_enforce(checks: Sequence[CheckResult]) -> None:
+    log_results(checks)
+    enforce(checks)
+
+
 def _now(args: argparse.Namespace) -> datetime:
     return args.clock or datetime.now(UTC)
 
@@ -142,17 +183,32 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--clock", type=_timestamp, help="the run's time in UTC; default: now")
         return sub
 
-    sub = command("land", _land)
-    sub.add_argument("--drop", help="a folder of CSV files")
-    sub.add_argument("--catalog", help="a folder of JSON pages, or a .parquet log of them")
-    sub.add_argument("--webhooks", help="an inbox of JSON lines, or a .parquet log")
+    def feed_command(name: str, run) -> argparse.ArgumentParser:
+        sub = command(name, run)
+        sub.add_argument("--drop", help="a folder of CSV files")
+        sub.add_argument("--catalog", help="a folder of JSON pages, or a .jsonl or .parquet log")
+        sub.add_argument("--webhooks", help="an inbox of JSON lines, or a .parquet log")
+        return sub
+
+    sub = feed_command("land", _land)
     sub.add_argument("--domain", choices=DOMAINS, help="land only these tables; expect all files")
 
+    sub = feed_command("preflight", _preflight)
+    sub.add_argument("--reports", required=True, help="the folder that keeps the full reports")
+
+    sub = command("nightly", _nightly)
+    sub.add_argument("--drop", required=True, help="a folder of CSV files")
+
     sub = command("build", _build)
     sub.add_argument("--strict", action="store_true", help="stop at an unreadable value")
 
+    command("quarantine", _quarantine)
+
     command("check", _check)
 
+    sub = command("compact", _compact)
+    sub.add_argument("--domain", choices=DOMAINS, help="compact only these tables")
+
     sub = command("refresh", _refresh)
     sub.add_argument("--drop", required=True, help="a folder of CSV files")
     sub.add_argument("--strict", action="store_true", help="run no stage after a failed one")
@@ -162,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("export", _export)
     sub.add_argument("--to", required=True, help="the folder that keeps the exports")
 
+    sub = command("restore", _restore)
+    sub.add_argument("--export", required=True, help="an export, or the folder that keeps them")
+
     sub = command("stream", _stream)
     sub.add_argument("job", choices=_STREAMS)
     sub.add_argument("--folder", required=True, help="the webhook inbox or CSV drop to watch")

@@ -25,14 +25,11 @@ def lines_with_receipts(order_lines: DataFrame, shipment_lines: DataFrame) -> Da
     )
 
 
-def line_fulfillment(
-    order_lines: DataFrame, orders: DataFrame, shipment_lines: DataFrame
-) -> DataFrame:
-    """How fully and how soon each line of a known order was served. The first receipt counts.
+def line_fulfillment(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """How fully and how soon each of the ``lines_with_receipts`` of a known order was served.
 
-    A line that asks for nothing, or for an unknown quantity, counts as filled.
+    The first receipt counts. A line that asks for nothing, or for an unknown quantity, is filled.
     """
-    lines = lines_with_receipts(order_lines, shipment_lines)
     return lookup(lines, orders, "po_id", "inner").selectExpr(
         "po_line_id",
         "po_id",
@@ -59,23 +56,17 @@ def order_line_fact(fulfillment: DataFrame) -> DataFrame:
     return fulfillment.selectExpr(*columns)
 
 
-def order_progress(
-    orders: DataFrame, order_lines: DataFrame, shipment_lines: DataFrame
-) -> DataFrame:
-    """Each order with the totals of its lines, its last receipt and, once closed, its cycle time.
+def order_progress(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order with the totals of its ``lines_with_receipts`` and, once closed, its cycle time.
 
     The status is trusted as given, so an open order has a closure date but no cycle time.
     """
-    totals = (
-        lines_with_receipts(order_lines, shipment_lines)
-        .groupBy("po_id")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.expr("count_if(received_qty >= ordered_qty) AS full_lines"),
-            F.sum("ordered_qty").alias("ordered_qty"),
-            F.sum("received_qty").alias("received_qty"),
-            F.max("last_received_date").alias("closure_date"),
-        )
+    totals = lines.groupBy("po_id").agg(
+        F.count("*").alias("line_count"),
+        F.expr("count_if(received_qty >= ordered_qty) AS full_lines"),
+        F.sum("ordered_qty").alias("ordered_qty"),
+        F.sum("received_qty").alias("received_qty"),
+        F.max("last_received_date").alias("closure_date"),
     )
     cycle_time = "CASE WHEN status = 'closed' THEN datediff(closure_date, order_date) END"
     return (
@@ -90,12 +81,14 @@ def order_cycle(progress: DataFrame) -> DataFrame:
     return progress.drop("line_count", "full_lines", "ordered_qty", "received_qty")
 
 
-def shipment_fact(shipments: DataFrame, orders: DataFrame, *also: str) -> DataFrame:
-    """Each shipment of a known order with its lead time, and any SQL columns in ``also``.
+def with_timing(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Shipments with their known order, lead time and punctuality. The promised day is on time."""
+    return lookup(shipments, orders, "po_id", "inner").selectExpr("*", _LEAD_TIME, _ON_TIME)
 
-    Arrival on the promised day is on time.
-    """
-    return lookup(shipments, orders, "po_id", "inner").selectExpr(
+
+def shipment_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+    """The published columns of ``with_timing``."""
+    return with_timing(shipments, orders).select(
         "shipment_id",
         "po_id",
         "supplier_id",
@@ -104,9 +97,8 @@ def shipment_fact(shipments: DataFrame, orders: DataFrame, *also: str) -> DataFr
         "promised_date",
         "ship_date",
         "received_date",
-        _LEAD_TIME,
-        _ON_TIME,
-        *also,
+        "lead_time_days",
+        "is_on_time",
     )
 
 

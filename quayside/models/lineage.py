@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.models import dimensions, facts, kpis
 from quayside.models.staging import stage
+from quayside.period import Horizon
 from quayside.schema import TABLES
 from quayside.sources.warehouse import Warehouse
 
@@ -15,18 +16,13 @@ STAGING_VIEWS = {table.view_name: table for table in TABLES}
 
 # Model name: the function that makes it, then the models that this function takes.
 _DEFINITIONS = {
-    "int_po_line_fulfillment": (
-        facts.line_fulfillment,
-        "stg_purchase_order_lines",
-        "stg_purchase_orders",
-        "stg_shipment_lines",
-    ),
-    "int_po_progress": (
-        facts.order_progress,
-        "stg_purchase_orders",
+    "int_line_receipts": (
+        facts.lines_with_receipts,
         "stg_purchase_order_lines",
         "stg_shipment_lines",
     ),
+    "int_po_line_fulfillment": (facts.line_fulfillment, "int_line_receipts", "stg_purchase_orders"),
+    "int_po_progress": (facts.order_progress, "int_line_receipts", "stg_purchase_orders"),
     "int_po_cycle": (facts.order_cycle, "int_po_progress"),
     "int_inspection_quality": (facts.attributed_inspections, "stg_quality_inspections", "stg_skus"),
     "int_inventory_daily": (facts.daily_supply, "stg_inventory_snapshots"),
@@ -52,22 +48,24 @@ _DEFINITIONS = {
     "kpi_sku_inventory": (kpis.sku_inventory, "fct_inventory_daily", "stg_skus"),
 }
 
-# Independent branches of marts. Within one, a layer reads what the layer before it has stored.
-MART_BRANCHES = (
+# What a build stores, in independent branches. Within one, a layer reads the layer before it.
+BUILD_BRANCHES = (
     (("dim_supplier", "dim_sku"),),
     (("fct_inventory_daily",), ("kpi_sku_inventory",)),
     (
-        ("fct_purchase_order_lines", "fct_shipments", "fct_quality_inspections"),
-        ("kpi_supplier_scorecard", "kpi_supplier_monthly"),
+        ("int_line_receipts", "fct_shipments", "fct_quality_inspections"),
+        ("fct_purchase_order_lines", "kpi_supplier_scorecard"),
+        ("kpi_supplier_monthly",),
     ),
 )
-MARTS = tuple(name for branch in MART_BRANCHES for layer in branch for name in layer)
+MARTS = tuple(name for name in _DEFINITIONS if not name.startswith("int_"))
 
 
 class Models:
     """The models of a warehouse by name, as lazy plans over its raw tables.
 
-    Once a mart is published, it and the models defined after that read the stored table instead.
+    A mart is read from its stored table instead, by itself and by the models made from it, once it
+    has been published here, or if the last build made it from the raw tables as they still are.
     """
 
     def __init__(self, warehouse: Warehouse, strict: bool = False):
@@ -86,9 +84,17 @@ class Models:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._define(name)
+            is_stored = name in MARTS and self.warehouse.is_current(name)
+            frame = self.warehouse.mart(name).read() if is_stored else self._define(name)
+            self._frames[name] = frame
         return self._frames[name]
 
+    def during(self, horizon: Horizon, view: str, day: str) -> DataFrame:
+        """The rows of a staging view whose ``day`` lies in the horizon. The scan skips the rest."""
+        table = STAGING_VIEWS[view]
+        raw = self.warehouse.raw(table).read().where(horizon.may_contain(day))
+        return stage(raw, table, self._strict).where(horizon.contains(day))
+
     def use(self, frames: Iterable[tuple[str, DataFrame]]) -> None:
         """Read these models from the given frames, such as published views or stored marts."""
         self._frames.update(frames)

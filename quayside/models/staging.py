@@ -23,12 +23,14 @@ def staging_sql(source: str, table: SourceTable, strict: bool = False) -> str:
     return f"SELECT * FROM (SELECT {columns} FROM {source}) WHERE {_has_key(table)}"
 
 
+def is_unreadable(table: SourceTable, column: str) -> str:
+    """SQL for whether a typed raw column holds text that staging cannot read."""
+    return f"{column} IS NOT NULL AND {read_as(table.kinds[column], column)} IS NULL"
+
+
 def unreadable_values(raw: DataFrame, table: SourceTable) -> DataFrame:
     """One row per non-null value that staging cannot read, so that its source can be corrected."""
-    unreadable = {
-        column: f"{column} IS NOT NULL AND {read_as(table.kinds[column], column)} IS NULL"
-        for column in table.typed_columns
-    }
+    unreadable = {column: is_unreadable(table, column) for column in table.typed_columns}
     findings = ", ".join(
         f"'{column}', '{table.kinds[column]}', if({test}, {column}, NULL)"
         for column, test in unreadable.items()

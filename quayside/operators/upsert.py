@@ -5,6 +5,10 @@ it sets, even to null; ``_load_id``, the file, page or delivery that it came in;
 its place there. Applying records one at a time is the same as taking, per key and column, the last
 value supplied. That is an aggregate, so repeats of a hot key shrink before the shuffle, and the
 join with the table is one to one.
+
+Webhook deliveries and streamed files may come out of turn or twice. Their records also have a
+``_turn``, which the table remembers per column, so that an earlier load cannot undo a later one
+whichever job lands them. A record without a turn always applies.
 """
 
 from __future__ import annotations
@@ -21,13 +25,11 @@ from quayside.schema import LANDED_AT, SourceTable
 SUPPLIED = "_supplied"
 LOAD_ID = "_load_id"
 RECORD_NO = "_record_no"
+TURN = "_turn"
 
-# The last streamed load that set each value column of a stored row, and then the row as a whole.
+# The latest turn that has set each value column of a stored row, and then the row as a whole.
 LOAD_IDS = "_load_ids"
 
-WRITTEN_BY = "_written_by"
-EXISTED = "_existed"
-
 
 def stored_schema(table: SourceTable) -> StructType:
     """The columns of a table that is upserted into."""
@@ -39,10 +41,10 @@ def collapse(
 ) -> DataFrame:
     """One *patch* per key.
 
-    Its ``_new_<column>`` holds the ``order`` columns and the ``value`` of the last record that
-    supplies the column. It is null if no record does, which differs from a supplied null.
+    Its ``_new_<column>`` holds the place, turn and ``value`` of the last record that supplies the
+    column. It is null if no record does, which differs from a supplied null.
     """
-    position = ", ".join(order)
+    position = ", ".join([*order, TURN])
     latest = [
         F.expr(
             f"max(struct({position}, {column} AS value)) "
@@ -50,27 +52,7 @@ def collapse(
         )
         for column in table.value_columns
     ]
-    return records.groupBy(*table.key).agg(F.max(LOAD_ID).alias(WRITTEN_BY), *latest)
-
-
-def upsert(stored: DataFrame, patches: DataFrame, table: SourceTable, clock: datetime) -> DataFrame:
-    """The whole table after the patches. Nothing is deleted.
-
-    Every patched row is stamped with ``clock``, even if no value changed. ``_written_by`` is null
-    for an untouched row, and ``_existed`` for a new one.
-    """
-    return (
-        stored.withColumn(EXISTED, F.lit(True))
-        .join(patches, list(table.key), "full")
-        .withColumns(
-            {
-                column: F.expr(f"if(_new_{column} IS NULL, {column}, _new_{column}.value)")
-                for column in table.value_columns
-            }
-            | {LANDED_AT: F.nvl2(WRITTEN_BY, F.lit(clock), LANDED_AT)}
-        )
-        .drop(*[f"_new_{column}" for column in table.value_columns])
-    )
+    return records.groupBy(*table.key).agg(F.max(TURN).alias(TURN), *latest)
 
 
 def row_images(
@@ -78,19 +60,17 @@ def row_images(
 ) -> DataFrame:
     """The patched rows only, as structs ``before`` (null for a new key) and ``after``.
 
-    ``stored`` needs to hold only the rows of the patched keys.
-
-    This is the upsert for streams, whose loads may come out of turn or twice. A column yields only
-    to a load at least as late as the one that set it, so batch boundaries have no effect.
+    ``stored`` needs to hold only the rows of the patched keys. Every patched row is stamped with
+    ``clock``, even if no value changed.
     """
     after = {column: column for column in table.columns}
     load_ids = []
     for place, column in enumerate(table.value_columns):
-        new_load, old_load = f"_new_{column}.{LOAD_ID}", f"get(before.{LOAD_IDS}, {place})"
-        wins = f"{new_load} >= coalesce({old_load}, {new_load})"
-        after[column] = f"if({wins}, _new_{column}.value, before.{column}) AS {column}"
-        load_ids.append(f"greatest({new_load}, {old_load})")
-    load_ids.append(f"greatest({WRITTEN_BY}, array_max(before.{LOAD_IDS}))")
+        new_turn, old_turn = f"_new_{column}.{TURN}", f"get(before.{LOAD_IDS}, {place})"
+        stays = f"_new_{column} IS NULL OR {new_turn} < {old_turn}"
+        after[column] = f"if({stays}, before.{column}, _new_{column}.value) AS {column}"
+        load_ids.append(f"greatest({new_turn}, {old_turn})")
+    load_ids.append(f"greatest({TURN}, array_max(before.{LOAD_IDS}))")
     return _with_before(stored, patches, table).select(
         "before",
         F.struct(

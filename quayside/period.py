@@ -25,12 +25,17 @@ class Horizon(NamedTuple):
     def contains(self, column: str) -> Column:
         return F.expr(f"{column} BETWEEN DATE '{self.start}' AND DATE '{self.last_day}'")
 
+    def may_contain(self, text_column: str) -> Column:
+        """The same test on raw text, which a scan can apply. Readable dates sort as their text."""
+        return F.col(text_column).between(self.start.isoformat(), self.last_day.isoformat())
+
 
 HORIZON = Horizon(date(2025, 1, 1), date(2025, 6, 30))
 
 # When the period's tables are checked for freshness, and when the feeds that follow it are landed.
 CHECK_CLOCK = datetime(2025, 6, 30, 12, tzinfo=UTC)
 LOAD_CLOCK = datetime(2025, 7, 3, 12, tzinfo=UTC)
+NIGHTLY_CLOCKS = tuple(datetime(2025, 7, day, 12, tzinfo=UTC) for day in (1, 2, 3, 6))
 
 # Models learn from the days before a cut-off and are judged on the days from it on.
 ORDER_MODEL_CUTOFF = date(2025, 5, 1)

@@ -1,13 +1,18 @@
-"""Exporting the staged source tables as CSV."""
+"""Exporting the staged source tables as CSV, and restoring a warehouse from such an export."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.models.lineage import Models
-from quayside.operators.frames import union_all
+from quayside.operators.counts import value_counts
+from quayside.operators.frames import small_frame, union_all
+from quayside.period import LOAD_CLOCK
+from quayside.plans.landing import Sources, land, require_complete
 from quayside.schema import TABLES, SourceTable
 from quayside.session import concurrently
 from quayside.sources.csv_export import measure_csv, write_csv
@@ -40,7 +45,47 @@ def current_export(spark: SparkSession, destination: str) -> StoragePath | None:
     return next((version.path for version in versions if version.is_published()), None)
 
 
+def restore_tables(warehouse: Warehouse, export: str | StoragePath, clock: datetime) -> None:
+    """Land an export, or the newest one below that folder, with line breaks in values intact.
+
+    Null comes back as empty text. A missing or refused file is an error; the rest has landed then.
+    """
+    folder = current_export(warehouse.spark, str(export)) or export
+    loads = land(warehouse, Sources(drop=str(folder), multiline=True), clock)
+    require_complete(loads, expect_files=True)
+
+
+def profile_raw_text(warehouse: Warehouse) -> DataFrame:
+    """Per raw table and column, figures by which to tell that two copies hold the same text."""
+    raw = {table: warehouse.read_raw(table) for table in TABLES}
+    columns = [(table, column) for table in TABLES for column in table.columns]
+    counts = value_counts([(raw[table], column) for table, column in columns])
+    figures = counts.groupBy("source_no").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(row_count) FILTER (WHERE value = '') AS empty_values"),
+        F.expr(r"sum(row_count) FILTER (WHERE value RLIKE r'[\r\n]') AS multiline_values"),
+        F.expr("count(value) AS distinct_values"),
+        F.expr("sum(row_count * length(value)) AS text_length"),
+    )
+    declared = small_frame(
+        warehouse.spark,
+        [(number, table.raw_name, column) for number, (table, column) in enumerate(columns)],
+        "source_no int, table_name string, column_name string",
+    )
+    return declared.join(figures, "source_no", "left").drop("source_no").fillna(0)
+
+
 def export_csv_drop(spark: SparkSession, location: str) -> DataFrame:
     """Export the source tables, and report figures taken from the written files."""
     export = export_tables(Warehouse(spark, location), session_folder(spark))
     return union_all(measure_csv(export / table.file_name, table) for table in TABLES)
+
+
+def restore_from_export(
+    spark: SparkSession, location: str, clock: datetime = LOAD_CLOCK
+) -> DataFrame:
+    """A recovery drill: export the tables, restore an empty warehouse, and profile its text."""
+    restored = Warehouse.scratch(spark)
+    export = export_tables(Warehouse(spark, location), session_folder(spark))
+    restore_tables(restored, export, clock)
+    return profile_raw_text(restored)

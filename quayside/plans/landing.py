@@ -1,7 +1,7 @@
 """Landing: upserting the feeds into the raw tables.
 
 Feeds apply in the order CSV drop, catalog, webhooks, and a later one wins in the columns that it
-supplies. All of a table's records are merged first, so the table is joined and written only once.
+supplies. All of a table's records are merged first, and only the rows that they touch are written.
 Landing the same feeds again gives the same tables, which makes a rerun after a stop safe.
 """
 
@@ -14,7 +14,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import upsert
@@ -25,7 +25,7 @@ from quayside.sources import catalog, csv_drop, webhooks
 from quayside.sources.feed import REFUSAL_KEY, Feed, Tally, refusals
 from quayside.sources.files import StoragePath
 from quayside.sources.frame_feed import frame_feed
-from quayside.sources.scratch import temporary_folder
+from quayside.sources.scratch import materialize, temporary_folder
 from quayside.sources.tables import StoredTable
 from quayside.sources.warehouse import Warehouse
 
@@ -33,29 +33,29 @@ log = logging.getLogger(__name__)
 
 TableHook = Callable[[SourceTable], None]
 
-_MAX_BROADCAST_KEYS = 1_000_000
-
 
 class LandingError(Exception):
     """Loads were refused or expected files were missing. Everything else has landed."""
 
 
 class Sources(NamedTuple):
-    """Where the feeds lie. A feed that is left out is not landed."""
+    """Where the feeds lie. A feed that is left out is not landed.
+
+    A record of the drop ends with its line, unless it is declared ``multiline``, as an export is.
+    """
 
     drop: str | None = None
     catalog: str | None = None
     webhooks: str | None = None
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What a landing did to one table, and how the table stands afterwards."""
+    """What a landing did to one table."""
 
     table: SourceTable
     tallies: Mapping[str, Tally]
-    row_count: int
-    null_values: int
     keys_written: int = 0
     keys_inserted: int = 0
 
@@ -89,16 +89,11 @@ def land(
     sources: Sources,
     clock: datetime,
     tables: Sequence[SourceTable] = TABLES,
-    rewrite: bool = False,
 ) -> list[TableLoad]:
-    """Read, validate and land the feeds, stamping written rows with ``clock``.
-
-    A small load is kept beside a large table instead of rewriting it. Ask for ``rewrite`` if a
-    build follows, which would have to fold those changes in anyway.
-    """
+    """Read, validate and land the feeds, stamping written rows with ``clock``."""
     with temporary_folder(warehouse.spark) as work:
         feeds = read_feeds(warehouse.spark, sources, work, tables)
-        return land_feeds(warehouse, feeds, clock, tables, rewrite)
+        return land_feeds(warehouse, feeds, clock, tables)
 
 
 def land_frame(
@@ -118,10 +113,12 @@ def read_feeds(
     spark: SparkSession, sources: Sources, work: StoragePath, tables: Sequence[SourceTable] = TABLES
 ) -> list[Feed]:
     """Parse and validate the feeds side by side, and return them in the order that they apply."""
-    readers = []
-    if sources.drop:
-        lines = csv_drop.read_lines(spark, csv_drop.list_drop(spark, sources.drop, tables))
-        readers.append(partial(csv_drop.csv_feed, lines, work))
+
+    def read_drop() -> Feed:
+        files = csv_drop.list_drop(spark, sources.drop, tables)
+        return csv_drop.csv_feed(csv_drop.read_lines(files, work, sources.multiline), work)
+
+    readers = [read_drop] if sources.drop else []
     if sources.catalog:
         pages = catalog.read_pages(spark, sources.catalog)
         readers.append(partial(catalog.catalog_feed, pages, work))
@@ -138,7 +135,6 @@ def land_feeds(
     feeds: Sequence[Feed],
     clock: datetime,
     tables: Sequence[SourceTable] = TABLES,
-    rewrite: bool = False,
     before_table: TableHook | None = None,
 ) -> list[TableLoad]:
     """Land validated feeds and log their refusals. ``before_table`` may raise to stop a table."""
@@ -147,8 +143,8 @@ def land_feeds(
     def land_table(table: SourceTable) -> TableLoad:
         if before_table:
             before_table(table)
-        load = _land_table(warehouse, table, feeds, clock, rewrite)
-        log.info("%s: %d keys written, %d rows", table.raw_name, load.keys_written, load.row_count)
+        load = _land_table(warehouse, table, feeds, clock)
+        log.info("%s: %d keys, %d new", table.raw_name, load.keys_written, load.keys_inserted)
         for message in load.refusal_messages():
             log.warning(message)
         return load
@@ -180,45 +176,27 @@ def merged_patches(feeds: Sequence[Feed], table: SourceTable) -> DataFrame:
     return upsert.collapse(records, table, order=("_feed_no", upsert.LOAD_ID, upsert.RECORD_NO))
 
 
+def patched_rows(
+    target: StoredTable, table: SourceTable, patches: DataFrame, clock: datetime, work: StoragePath
+) -> DataFrame:
+    """``row_images`` for these patches, from a lookup of just their keys in ``target``."""
+    patches = materialize(patches, work / f"{table.name}_patches")
+    return upsert.row_images(target.read(patches.select(*table.key)), patches, table, clock)
+
+
 def _land_table(
-    warehouse: Warehouse, table: SourceTable, feeds: Sequence[Feed], clock: datetime, rewrite: bool
+    warehouse: Warehouse, table: SourceTable, feeds: Sequence[Feed], clock: datetime
 ) -> TableLoad:
-    stored = warehouse.raw(table)
     tallies = {feed.name: feed.tallies[table] for feed in feeds if table in feed.tallies}
-    record_count = sum(tally.records for tally in tallies.values())
-    if record_count == 0:
-        return TableLoad(table, tallies, **_measure(stored, table))
-
-    patches = merged_patches(feeds, table)
-    if rewrite or record_count > _MAX_BROADCAST_KEYS or not stored.is_large():
-        rows, figures = _observed_upsert(*stored.cluster(stored.read(), patches), table, clock)
-        stored.replace(rows)
-        return TableLoad(table, tallies, **figures.get)
-
-    touched = stored.read(matching=F.broadcast(patches.select(*table.key)))
-    rows, figures = _observed_upsert(touched, patches, table, clock)
-    stored.merge(rows, table.key)
-    return TableLoad(table, tallies, **(figures.get | _measure(stored, table)))
-
-
-def _observed_upsert(
-    current: DataFrame, patches: DataFrame, table: SourceTable, clock: datetime
-) -> tuple[DataFrame, Observation]:
-    """The upserted rows, and their figures, which come from writing them and need no scan."""
-    figures = Observation()
-    rows = upsert.upsert(current, patches, table, clock).observe(
-        figures,
-        *_size_figures(table),
-        F.expr(f"count({upsert.WRITTEN_BY}) AS keys_written"),
-        F.expr(f"count(*) - count({upsert.EXISTED}) AS keys_inserted"),
-    )
-    return rows.select(upsert.stored_schema(table).names), figures
-
+    if not any(tally.records for tally in tallies.values()):
+        return TableLoad(table, tallies)
 
-def _measure(stored: StoredTable, table: SourceTable) -> dict[str, int]:
-    return stored.read().agg(*_size_figures(table)).first().asDict()
-
-
-def _size_figures(table: SourceTable) -> list[Column]:
-    nulls = " + ".join(f"count(*) - count({column})" for column in table.columns)
-    return [F.expr("count(*) AS row_count"), F.expr(f"{nulls} AS null_values")]
+    stored, figures = warehouse.raw(table), Observation()
+    with temporary_folder(warehouse.spark) as work:
+        images = patched_rows(stored, table, merged_patches(feeds, table), clock, work).observe(
+            figures,
+            F.expr("count(*) AS keys_written"),
+            F.expr("count(*) - count(before) AS keys_inserted"),
+        )
+        stored.merge(images.select("after.*"), table.key)
+    return TableLoad(table, tallies, **figures.get)

@@ -16,15 +16,15 @@ from quayside.operators.counts import row_counts
 from quayside.operators.frames import small_frame
 from quayside.period import LOAD_CLOCK
 from quayside.plans.build import publish_marts
-from quayside.plans.landing import Sources, TableHook, land, land_feeds, read_feeds
+from quayside.plans.landing import TableHook, land
 from quayside.plans.landing_queries import archived_sources
+from quayside.plans.nightly import NewFiles, land_new_files, mark_taken
 from quayside.quality.gates import daily_gates
 from quayside.quality.model_tests import run_model_tests
 from quayside.quality.results import CheckResult, enforce, log_results
 from quayside.schema import DOMAINS, TABLES, SourceTable
 from quayside.session import concurrently
 from quayside.sources.archive import FeedArchive
-from quayside.sources.scratch import temporary_folder
 from quayside.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,17 +50,19 @@ def refresh(
     strict: bool = False,
     before_table: TableHook | None = None,
 ) -> list[Stage]:
-    """The daily run: land the CSV drop, rebuild and test the marts, then apply the four gates.
+    """The daily run: land the drop's new files, rebuild and test the marts, then apply four gates.
 
-    Every check is logged. If ``strict``, no stage runs after a failed one. A failure undoes
-    nothing, and a run that stopped midway is simply started again.
+    Every check is logged. If ``strict``, no stage runs after a failed one. A failed check undoes
+    nothing and still completes the run. A run that stopped midway is simply started again, and
+    takes the same files.
     """
-    stages = []
-    for stage in _run_stages(warehouse, drop, clock, strict, before_table):
+    new_files, stages = land_new_files(warehouse, drop, clock, before_table), []
+    for stage in _run_stages(warehouse, new_files, clock, strict):
         log_results(stage.checks)
         stages.append(stage)
         if strict and stage.failures:
             break
+    mark_taken(warehouse, new_files, clock)
     return stages
 
 
@@ -70,13 +72,9 @@ def require_passed(stages: Sequence[Stage]) -> None:
 
 
 def _run_stages(
-    warehouse: Warehouse,
-    drop: str,
-    clock: datetime,
-    one_by_one: bool,
-    before_table: TableHook | None,
+    warehouse: Warehouse, new_files: NewFiles, clock: datetime, one_by_one: bool
 ) -> Iterator[Stage]:
-    yield Stage("land", _land_drop(warehouse, drop, clock, before_table))
+    yield Stage("land", _landing_checks(new_files))
     models = publish_marts(warehouse)
     checks = {
         "model_tests": lambda: [outcome.as_check() for outcome in run_model_tests(models)],
@@ -90,22 +88,16 @@ def _run_stages(
     yield from map(Stage, checks, results)
 
 
-def _land_drop(
-    warehouse: Warehouse, drop: str, clock: datetime, before_table: TableHook | None
-) -> list[CheckResult]:
-    """Land the drop, with a check per listed file and a failed one per table without a file."""
-    with temporary_folder(warehouse.spark) as work:
-        (feed,) = read_feeds(warehouse.spark, Sources(drop=drop), work)
-        loads = land_feeds(warehouse, [feed], clock, rewrite=True, before_table=before_table)
-        files = feed.loads.select("load_id", "table_name", "reason").collect()
+def _landing_checks(new_files: NewFiles) -> list[CheckResult]:
+    """A check per new file, and a failed one per table without any."""
     return [
         *[
             CheckResult(f"land {table} file {file_id}: {reason or 'landed'}", reason is None)
-            for file_id, table, reason in sorted(files)
+            for file_id, table, reason in new_files.outcomes
         ],
         *[
             CheckResult(f"land {load.table.raw_name}: {load.table.file_name} is missing", False)
-            for load in loads
+            for load in new_files.loads
             if not load.had_file
         ],
     ]
@@ -158,7 +150,7 @@ def land_build_and_rank(
 ) -> DataFrame:
     """Land all three feeds, rebuild the marts, and rank suppliers beside their earlier score."""
     warehouse = Warehouse.sandbox(spark, location, in_catalog=True)
-    land(warehouse, archived_sources(spark, location), clock, rewrite=True)
+    land(warehouse, archived_sources(spark, location), clock)
     scorecard = publish_marts(warehouse)["kpi_supplier_scorecard"].select(
         "supplier_id",
         "supplier_name",

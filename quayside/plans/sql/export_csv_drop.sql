@@ -1,22 +1,3 @@
-WITH exported (table_name, texts) AS (
-    SELECT 'raw_suppliers', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_suppliers
-    UNION ALL
-    SELECT 'raw_skus', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_skus
-    UNION ALL
-    SELECT 'raw_purchase_orders', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_purchase_orders
-    UNION ALL
-    SELECT 'raw_purchase_order_lines', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_purchase_order_lines
-    UNION ALL
-    SELECT 'raw_shipments', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_shipments
-    UNION ALL
-    SELECT 'raw_shipment_lines', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_shipment_lines
-    UNION ALL
-    SELECT 'raw_quality_inspections', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_quality_inspections
-    UNION ALL
-    SELECT 'raw_inventory_snapshots', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_inventory_snapshots
-    UNION ALL
-    SELECT 'raw_material_flow_events', [UNPACK(COLUMNS(*)::VARCHAR)] FROM stg_material_flow_events
-)
 SELECT table_name[5:] AS dataset,
     CASE WHEN count(texts) > 0 THEN array_to_string(source_columns, ',') END AS header,
     count(texts) AS row_count,
@@ -24,5 +5,5 @@ SELECT table_name[5:] AS dataset,
         AS empty_fields,
     coalesce(sum(list_sum([length(text) FOR text IN texts])), 0)::BIGINT AS text_length
 FROM table_layouts
-LEFT JOIN exported USING (table_name)
+LEFT JOIN exported_texts USING (table_name)
 GROUP BY table_name, source_columns

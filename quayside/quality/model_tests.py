@@ -70,6 +70,18 @@ COLUMN_TESTS = (
     ColumnTest("fct_inventory_daily", "sku_id", "not_null"),
 )
 
+# Columns, joined by "|", that should not repeat although they are no key: a lot inspected twice, a
+# SKU twice on an order, or one movement under two event ids. They are listed, but fail no build.
+BUSINESS_KEY_TESTS = (
+    ColumnTest("stg_quality_inspections", "shipment_line_id", "unique"),
+    ColumnTest("stg_purchase_order_lines", "po_id|sku_id", "unique"),
+    ColumnTest(
+        "stg_material_flow_events",
+        "event_type|sku_id|qty|event_ts|reference_type|reference_id",
+        "unique",
+    ),
+)
+
 RELATIONSHIPS = (
     Relationship("dim_sku", "primary_supplier_id", "dim_supplier"),
     Relationship("fct_purchase_order_lines", "supplier_id", "dim_supplier"),
@@ -134,10 +146,34 @@ def rows_with_nulls(models: Models, tests: Sequence[ColumnTest] = COLUMN_TESTS)
     )
 
 
-def repeated_values(model: DataFrame, column: str) -> DataFrame:
-    """The values behind a failed ``unique`` test, with the number of rows that hold each."""
-    counts = value_counts([(model, column)])
-    return counts.where("value IS NOT NULL AND row_count > 1").drop("source_no")
+def repeated_values(
+    models: Models, tests: Sequence[ColumnTest] = COLUMN_TESTS + BUSINESS_KEY_TESTS
+) -> DataFrame:
+    """The values behind failed ``unique`` tests, with the count and key range of their rows.
+
+    A row with a null in a tested column is skipped.
+    """
+
+    def tested(model: str, columns: str) -> DataFrame:
+        value = " || '|' || ".join(f"string({column})" for column in columns.split("|"))
+        return models[model].selectExpr(
+            f"'{model}' AS model_name",
+            f"'{columns}' AS column_name",
+            f"{value} AS repeated_value",
+            f"{MODEL_KEYS[model]} AS row_key",
+        )
+
+    return (
+        union_all(tested(model, columns) for model, columns, test in tests if test == "unique")
+        .where("repeated_value IS NOT NULL")
+        .groupBy("model_name", "column_name", "repeated_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_key").alias("first_row_key"),
+            F.max("row_key").alias("last_row_key"),
+        )
+        .where("row_count > 1")
+    )
 
 
 def missing_parents(
@@ -210,6 +246,11 @@ def dq_not_null(spark: SparkSession, location: str) -> DataFrame:
     return rows_with_nulls(Models.at(spark, location))
 
 
+def dq_unique(spark: SparkSession, location: str) -> DataFrame:
+    """The keys and business keys that several rows share, so that those rows can be traced."""
+    return repeated_values(Models.at(spark, location))
+
+
 def dq_relationships(spark: SparkSession, location: str) -> DataFrame:
     """Supplier and SKU ids in the marts that their dimension does not have."""
     return missing_parents(Models.at(spark, location))

@@ -7,16 +7,22 @@ An archive holds ``csv_drop_lines``, a row per line of every dropped file; ``cat
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.schema import TABLES, SourceTable
+from quayside.sources.catalog import read_pages
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
 from quayside.sources.webhooks import read_deliveries
 
-_LINE_SCHEMA = "file_id bigint, line_no bigint, file_name string, line_text string"
+_LINE_SCHEMA = (
+    "file_id bigint, line_no bigint, file_name string, dropped_at timestamp, line_text string"
+)
+_FILE = ["file_id", "file_name"]
+_LINES_PER_STRETCH = 100_000
 
 
 class FeedArchive:
@@ -28,27 +34,24 @@ class FeedArchive:
         self.catalog = str(self._root / "catalog_pages.parquet")
         self.webhooks = str(self._root / "webhook_deliveries.parquet")
 
-    def drop_lines(self, tables: Sequence[SourceTable] = TABLES) -> DataFrame:
-        """The lines of the files of ``tables``, as if read from a drop folder."""
-        return self._lines(tables).selectExpr(
-            "file_id",
-            "concat('raw_', substring_index(file_name, '.', 1)) AS table_name",
-            "1L AS first_line",
-            "line_no",
-            "line_text",
-        )
+    def restore_catalog(self) -> str:
+        """Write the catalog pages to a new folder, as a log in JSON lines."""
+        return self._as_json_lines(read_pages(self._spark, self.catalog), "catalog.jsonl")
 
-    def has_line_gaps(self) -> bool:
-        """Whether any file lacks a line below its last one."""
-        files = self.drop_lines().groupBy("file_id", "table_name")
-        return not files.agg(F.expr("max(line_no) != count(*) AS gaps")).where("gaps").isEmpty()
+    def restore_webhooks(self) -> str:
+        """Write the deliveries to a new inbox of JSON lines."""
+        return self._as_json_lines(read_deliveries(self._spark, self.webhooks), "inbox")
 
     def restore_drop(self, tables: Sequence[SourceTable] = TABLES) -> str:
-        """Write the files of ``tables`` to a new drop folder. Long files come out in parts."""
-        lines = self._lines(tables)
+        """Write the files of ``tables`` to a new drop folder. Long files come out in parts.
+
+        A line that the archive has lost comes back empty, so that the others keep their numbers.
+        """
+        lines = self._lines(tables).drop("dropped_at")
         folder = str(session_folder(self._spark) / "drop")
         (
-            lines.repartitionByRange(_tasks_for(lines), "file_id", "line_no")
+            lines.unionByName(_lost_lines(lines))
+            .repartitionByRange(_tasks_for(lines), "file_id", "line_no")
             .sortWithinPartitions("file_id", "file_name", "line_no")
             .drop("line_no")
             .write.option("maxRecordsPerFile", 0)
@@ -64,6 +67,21 @@ class FeedArchive:
         restored = StoragePath(self._spark, self.restore_drop(tables))
         return _arrivals(restored, drop, waves)
 
+    def drop_as_of(self, drop: StoragePath, clocks: Sequence[datetime]) -> Iterator[datetime]:
+        """Step through rising ``clocks``, filling ``drop`` with the files complete by each."""
+        restored = StoragePath(self._spark, self.restore_drop())
+        completed = F.max(F.unix_micros("dropped_at"))
+        waiting = self._lines(TABLES).groupBy(_FILE).agg(completed).collect()
+        drop.make_folder()
+        for clock in clocks:
+            now = round(clock.timestamp() * 1e6)
+            for file_id, file_name, _ in (file for file in waiting if file[2] <= now):
+                folder, file = f"file_id={file_id}", f"file_name={file_name}"
+                (drop / folder).make_folder()
+                (restored / folder / file).move_to(drop / folder / file)
+            waiting = [file for file in waiting if file[2] > now]
+            yield clock
+
     def replay_deliveries(self, inbox: StoragePath, waves: int) -> Iterator[None]:
         """Let the deliveries arrive in a Parquet ``inbox`` as logged, one wave at each step."""
         log = read_deliveries(self._spark, self.webhooks).withColumn(
@@ -76,12 +94,31 @@ class FeedArchive:
         in_waves.drop("place").write.parquet(str(restored), partitionBy="wave")
         return _arrivals(restored, inbox, waves)
 
+    def _as_json_lines(self, rows: DataFrame, name: str) -> str:
+        folder = str(session_folder(self._spark) / name)
+        rows.write.json(folder)
+        return folder
+
     def _lines(self, tables: Sequence[SourceTable]) -> DataFrame:
         archive = self._root / "csv_drop_lines.parquet"
         lines = self._spark.read.schema(_LINE_SCHEMA).parquet(archive.pattern)
         return lines.where(F.col("file_name").isin([table.file_name for table in tables]))
 
 
+def _lost_lines(lines: DataFrame) -> DataFrame:
+    """An empty line for each number that a file lacks below its last one."""
+    stretch_end = f"least(start + {_LINES_PER_STRETCH - 1}, last)"
+    return (
+        lines.groupBy(_FILE)
+        .agg(F.max("line_no").alias("last"), F.count("*").alias("present"))
+        .where("last > present")
+        .selectExpr("*", f"explode(sequence(1, last, {_LINES_PER_STRETCH})) AS start")
+        .selectExpr(*_FILE, f"explode(sequence(start, {stretch_end})) AS line_no")
+        .join(lines, [*_FILE, "line_no"], "left_anti")
+        .withColumn("line_text", F.lit(""))
+    )
+
+
 def _tasks_for(rows: DataFrame) -> int:
     """As many writers as the archive has splits, and enough to keep every core busy."""
     return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)

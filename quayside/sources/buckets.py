@@ -1,4 +1,4 @@
-"""Bucketing large tables by key, so that an upsert shuffles the load and not the table.
+"""Bucketing large tables by key, so that an upsert reads only some buckets and shuffles none.
 
 Spark knows about buckets only through its catalog. A folder is therefore entered there as an
 external table just long enough to be written, or to plan a read of it.
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.sources.files import StoragePath
@@ -22,6 +23,8 @@ BUCKET_BYTES = 256 << 20
 _MIN_BUCKETS = 16
 _MAX_BUCKETS = 65_536
 
+_BUCKET_OF_FILE = r"int(regexp_extract(_metadata.file_name, r'.*_(\d+)', 1))"
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -36,18 +39,27 @@ class Bucketing:
         return 1 << (wanted - 1).bit_length() if wanted >= _MIN_BUCKETS else 0
 
     def write(self, rows: DataFrame, folder: StoragePath, count: int) -> None:
+        """Write one sorted file per bucket."""
         with _catalog_entry(folder.spark) as name:
-            writer = rows.write.bucketBy(count, *self.key).sortBy(*self.key)
-            writer.saveAsTable(name, "parquet", path=folder.absolute())
+            writer = rows.repartition(count, *self.key).write.bucketBy(count, *self.key)
+            writer.sortBy(*self.key).saveAsTable(name, "parquet", path=folder.absolute())
 
-    def read(self, folder: StoragePath, schema: StructType, count: int) -> DataFrame:
+    def read(
+        self, folder: StoragePath, schema: StructType, count: int, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """All buckets, or those into which any of ``keys`` falls."""
         with _catalog_entry(folder.spark) as name:
             folder.spark.sql(
                 f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
                     CLUSTERED BY ({", ".join(self.key)}) INTO {count} BUCKETS
                     LOCATION {folder.sql_literal()}"""
             )
-            return folder.spark.table(name)
+            rows = folder.spark.table(name)
+        if keys is None:
+            return rows
+        touched = keys.select(F.pmod(F.hash(*self.key), count)).distinct().collect()
+        numbers = ", ".join(str(number) for (number,) in touched)
+        return rows.where(f"{_BUCKET_OF_FILE} IN ({numbers or -1})")
 
 
 @contextmanager

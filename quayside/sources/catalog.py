@@ -18,12 +18,17 @@ ENDPOINTS = (SUPPLIERS, SKUS)
 
 PAGE_SCHEMA = "page_id bigint, endpoint string, fetched_at timestamp, body string"
 
+_LOG_FORMATS = {"parquet": "parquet", "jsonl": "json"}
+
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Pages from a ``.parquet`` log, or from a folder of ``<endpoint>/<page id>.json`` files."""
+    """Pages from a folder of ``<endpoint>/<page id>.json`` files, or from a log of the responses.
+
+    A log is a file or folder named ``*.parquet``, or ``*.jsonl`` if it has a JSON row per line.
+    """
     source = StoragePath(spark, path)
-    if str(source).endswith(".parquet"):
-        return spark.read.schema(PAGE_SCHEMA).parquet(source.pattern)
+    if log_format := _LOG_FORMATS.get(str(source).rpartition(".")[2]):
+        return spark.read.load(source.pattern, log_format, PAGE_SCHEMA)
     files = spark.read.text(
         source.pattern, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[0-9]*.json"
     )

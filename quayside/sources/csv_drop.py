@@ -16,12 +16,13 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import split_fields
 from quayside.operators.frames import small_frame
 from quayside.operators.joins import lookup
+from quayside.operators.running import OrderedRows
 from quayside.schema import TABLES, SourceTable
 from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed
 from quayside.sources.files import StoragePath
@@ -37,6 +38,11 @@ FILE = ["file_id", "table_name", "first_line"]
 _PATH = r"(?:/(?:file_id=)?(-?\d[\d-]*))?/(?:file_name=)?(\w+)\.csv(/[^/]+)?$"
 _DATE_DASHES = r"(?<=\d)-"
 
+# The same table as SQL that is cheap enough to run on every line.
+_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+_FILE_NAME = f"if(endswith({_FOLDER}, '.csv'), {_FOLDER}, _metadata.file_name)"
+_TABLE_OF_PATH = f"'raw_' || substring_index(substring_index({_FILE_NAME}, '=', -1), '.', 1)"
+
 # Line numbers need a table with a row per input split. Up to this many rows it is broadcast.
 _MAX_BROADCAST_SPLITS = 100_000
 
@@ -73,63 +79,85 @@ def identify_files(paths: Iterable[str], tables: Sequence[SourceTable]) -> list[
     return [DropFile(*identity, path) for identity, path in files.items()]
 
 
-def read_lines(spark: SparkSession, files: Sequence[DropFile]) -> DataFrame:
+def read_lines(files: Sequence[DropFile], work: StoragePath, multiline: bool = False) -> DataFrame:
     """Every line as its ``FILE`` columns, ``line_no`` and ``line_text``.
 
+    Spark sizes its input splits by the cores of the moment, so two scans need not agree on them.
+    The files are therefore scanned once, into ``work``, and the lines are numbered from that copy.
     Each file also gets an empty line 0, so that a file without any bytes is still seen.
+
+    With ``multiline``, a quoted field may hold line breaks, and its record counts as one line.
     """
     placeholders = small_frame(
-        spark,
+        work.spark,
         [(file.file_id, file.table.raw_name, 1, 0, "") for file in files],
         "file_id bigint, table_name string, first_line bigint, line_no bigint, line_text string",
     ).coalesce(1)
     if not files:
         return placeholders
-    text = spark.read.text([StoragePath(spark, file.path).pattern for file in files], lineSep="\n")
-    lines = text.selectExpr(
+    patterns = [StoragePath(work.spark, file.path).pattern for file in files]
+    scanned = work.spark.read.text(patterns, lineSep="\n").selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "value AS line_text",
+        f"{_TABLE_OF_PATH} AS table_name",
     )
-    splits = _number_splits(lines)
-    if len(text.inputFiles()) + text.rdd.getNumPartitions() <= _MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    return (
-        lines.join(splits, ["path", "split_start"])
-        .selectExpr(*FILE, "row_id + line_offset AS line_no", "line_text")
-        .union(placeholders)
-    )
-
-
-def _number_splits(lines: DataFrame) -> DataFrame:
-    """Per input split, its file and what to add to a ``row_id`` to get the line's number.
-
-    Row ids are consecutive within a split and the same on every read of the same files.
-    """
+    # Set aside by table, so that each table reads only its own lines.
+    stored = materialize(scanned, work / "csv_lines", "table_name")
+    lines = stored.join(_numbered_splits(stored, work), ["table_name", "path", "split_start"])
+    lines = lines.selectExpr(*FILE, "row_id + line_offset AS line_no", "line_text")
+    if multiline:
+        lines = _join_quoted_lines(lines)
+    bare = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return lines.selectExpr(*FILE, "line_no", f"{bare} AS line_text").union(placeholders)
+
+
+def _numbered_splits(stored: DataFrame, work: StoragePath) -> DataFrame:
+    """Per input split, its file and what to add to its consecutive row ids to number its lines."""
     file_id = F.regexp_replace(F.regexp_extract("path", _PATH, 1), _DATE_DASHES, "")
     in_order = F.length("path"), "path", "split_start"
     so_far = Window.partitionBy("file_id", "table_name").orderBy(*in_order)
-    part_start = F.expr(
-        "min(last_line - line_count + 1) OVER (PARTITION BY file_id, table_name, path)"
-    )
-    return (
-        lines.groupBy("path", "split_start")
+    part_start = "min(last_line - line_count + 1) OVER (PARTITION BY file_id, table_name, path)"
+    observed = Observation()
+    splits = (
+        stored.groupBy("table_name", "path", "split_start")
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
-        .withColumns(
-            {
-                "file_id": F.coalesce(file_id.try_cast("bigint"), F.lit(0)),
-                "table_name": F.concat(F.lit("raw_"), F.regexp_extract("path", _PATH, 2)),
-            }
-        )
+        .withColumn("file_id", F.coalesce(file_id.try_cast("bigint"), F.lit(0)))
         .withColumn("last_line", F.sum("line_count").over(so_far))
-        .withColumns(
-            {
-                "line_offset": F.expr("last_line - last_row_id"),
-                "first_line": F.when(F.col("path").endswith(".csv"), part_start).otherwise(1),
-            }
+        .selectExpr(
+            "*",
+            "last_line - last_row_id AS line_offset",
+            f"if(endswith(path, '.csv'), {part_start}, 1) AS first_line",
         )
+        .observe(observed, F.count("*").alias("count"))
+    )
+    splits = materialize(splits, work / "csv_splits")
+    return F.broadcast(splits) if observed.get["count"] <= _MAX_BROADCAST_SPLITS else splits
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Put each record that spans lines together again, under the number of its first line.
+
+    Such a record starts at a line with an odd number of quotes and ends at the next such line. So
+    only those lines need to be ordered, and a quote that is never closed ends with its own line.
+    """
+    has_odd_quotes = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
+    ends = OrderedRows.of(lines.where(has_odd_quotes).drop("line_text"), *FILE, "line_no")
+    spans = (
+        ends.with_sums({"place": "1"}, by=FILE)
+        .rows.groupBy(*FILE, F.expr("(place + 1) div 2"))
+        .agg(F.min("line_no").alias("opened"), F.max("line_no").alias("closed"))
+        .selectExpr(*FILE, "opened", "explode(sequence(opened, closed)) AS line_no")
+    )
+    text = r"array_join(array_sort(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    spanning = (
+        lines.join(spans, [*FILE, "line_no"])
+        .groupBy(*FILE, "opened")
+        .agg(F.expr(text).alias("line_text"))
+        .withColumnRenamed("opened", "line_no")
     )
+    return lines.join(spans, [*FILE, "line_no"], "left_anti").unionByName(spanning)
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -157,6 +185,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *FILE,
             "header.line_no AS header_line",
+            "header.line_text AS header_text",
             "names",
             "file_id AS load_id",
             "record_count",
@@ -168,7 +197,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
 def parse_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with their file's columns and their own ``texts``."""
     return (
-        lookup(lines, files, FILE, "inner")
+        lookup(lines, files.drop("header_text"), FILE, "inner")
         .where("line_no > header_line AND line_text != ''")
         .withColumn("texts", split_fields("line_text"))
     )
@@ -191,8 +220,7 @@ def scan_fields(lines: DataFrame) -> DataFrame:
 
 
 def csv_feed(lines: DataFrame, work: StoragePath) -> Feed:
-    """Validate the files. Lines are set aside by table in ``work``, so each table reads its own."""
-    lines = materialize(lines, work / "csv_lines", "table_name")
+    """Validate the files, keeping the outcome in ``work``."""
 
     def accepted_records(files: DataFrame) -> DataFrame:
         return parse_records(lines, files.where("reason IS NULL")).selectExpr(

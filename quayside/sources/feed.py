@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quayside.operators.upsert import LOAD_ID, RECORD_NO, SUPPLIED
+from quayside.operators.upsert import LOAD_ID, RECORD_NO, SUPPLIED, TURN
 from quayside.schema import TABLES, SourceTable
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
@@ -44,7 +44,8 @@ def _by_table(columns: Callable[[SourceTable], Sequence[str]]) -> str:
 KEY_COLUMNS = _by_table(lambda table: table.key)
 KEY_TEXTS = f"transform({KEY_COLUMNS}, name -> {text_of('name')})"
 HAS_NULL_KEY = f"exists({KEY_TEXTS}, text -> text IS NULL)"
-HAS_UNKNOWN_COLUMN = f"size(array_except(names, {_by_table(lambda table: table.columns)})) > 0"
+UNKNOWN_COLUMNS = f"array_except(names, {_by_table(lambda table: table.columns)})"
+HAS_UNKNOWN_COLUMN = f"size({UNKNOWN_COLUMNS}) > 0"
 
 
 class Tally(NamedTuple):
@@ -61,13 +62,15 @@ class Feed:
 
     ``loads`` has ``load_id``, ``table_name``, ``record_count`` and the ``reason`` for a refusal, if
     any. ``accepted`` has the records of the other loads: ``load_id``, ``table_name``,
-    ``record_no``, ``names``, ``texts`` and ``supplied``.
+    ``record_no``, ``names``, ``texts`` and ``supplied``. If the feed ``takes_turns``, a load never
+    overwrites what one with a higher id has written, even in an earlier run.
     """
 
     name: str
     tallies: Mapping[SourceTable, Tally]
     loads: DataFrame
     accepted: DataFrame
+    takes_turns: bool = False
 
     @classmethod
     def of(
@@ -88,7 +91,8 @@ class Feed:
 
     def records(self, table: SourceTable) -> DataFrame:
         """The accepted records of one table, in the form that the upsert takes."""
-        return bind(self.accepted.where(f"table_name = '{table.raw_name}'"), table)
+        own = self.accepted.where(f"table_name = '{table.raw_name}'")
+        return bind(own, table, self.takes_turns)
 
 
 def _tally(table: SourceTable) -> Column:
@@ -98,13 +102,14 @@ def _tally(table: SourceTable) -> Column:
     return F.expr(f"array(count_if({landed}), count_if({refused}), {records})")
 
 
-def bind(accepted: DataFrame, table: SourceTable) -> DataFrame:
+def bind(accepted: DataFrame, table: SourceTable, takes_turns: bool) -> DataFrame:
     """Spread the ``texts`` of records over a table's source columns, by name."""
     return accepted.selectExpr(
         *[f"{text_of(repr(column))} AS {column}" for column in table.columns],
         f"supplied AS {SUPPLIED}",
         f"load_id AS {LOAD_ID}",
         f"bigint(record_no) AS {RECORD_NO}",
+        f"if({takes_turns}, load_id, NULL) AS {TURN}",
     )
 
 

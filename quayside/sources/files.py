@@ -23,7 +23,7 @@ class StoragePath:
     @property
     def pattern(self) -> str:
         """The path as Spark's readers need it, since they take every path for a glob."""
-        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self._text)
+        return _without_wildcards(self._text)
 
     def absolute(self) -> str:
         """The path with its file system, as a catalog must record it."""
@@ -34,6 +34,10 @@ class StoragePath:
         escaped = self.absolute().replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
 
+    def sql_table(self) -> str:
+        """The Parquet files here, as SQL names them after ``FROM``."""
+        return f"parquet.`{_without_wildcards(self.absolute()).replace('`', '``')}`"
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -50,6 +54,11 @@ class StoragePath:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
+    def modified_at(self) -> int:
+        """When the file, or the folder's list of entries, last changed, in epoch milliseconds."""
+        system, path = self._resolve()
+        return system.getFileStatus(path).getModificationTime()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -93,3 +102,7 @@ class OwnFolder(StoragePath):
     def remove_on_exit(self) -> None:
         system, path = self._resolve()
         system.deleteOnExit(path)
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

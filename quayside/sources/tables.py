@@ -1,6 +1,7 @@
 """Parquet tables that are replaced whole or merged into by key, one complete version at a time.
 
-A version is a full copy of the ``rows``, a set of ``changes`` to it, or ``allchanges`` so far.
+A version is a full copy of the ``rows``, a set of ``changes`` to it, or ``allchanges`` so far. A
+merge writes only its changes, at any table size, and every reader applies them to the copy.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.frames import small_frame, union_all
-from quayside.operators.joins import lookup, without_keys
+from quayside.operators.joins import without_keys
 from quayside.sources.buckets import Bucketing
 from quayside.sources.files import StoragePath
 from quayside.sources.versions import VersionedFolder
@@ -23,8 +24,9 @@ DELETED = "_deleted"
 # This many sets of changes are combined into one, so that a read opens only a few.
 MAX_CHANGE_SETS = 16
 
-_SMALL_BYTES = 64 << 20
-_MAX_PENDING_SHARE = 0.05
+# Changes are folded in unasked once they pass both limits, so that cost too follows the loads.
+_MAX_PENDING_BYTES = 64 << 20
+_MAX_PENDING_SHARE = 0.25
 
 
 class MissingTableError(LookupError):
@@ -38,12 +40,18 @@ class TableState(NamedTuple):
     changes: tuple[StoragePath, ...] = ()
     buckets: int = 0
 
+    @property
+    def version(self) -> str:
+        """A text that differs whenever the table's content may."""
+        paths = filter(None, (self.rows, *self.changes))
+        return " ".join(f"{path.absolute()}@{path.modified_at()}" for path in paths)
+
 
 class StoredTable:
     """A table in the folder ``path``.
 
-    Until its first write it shows ``initial``, which makes a copy of a table free.
-    ``on_replace`` learns the folder and schema of every new full copy.
+    Until its first write it shows ``initial``, which makes a copy of a table free. ``on_change`` is
+    called after every write. A table with ``bucketing`` is merged by that key, which is never null.
     """
 
     def __init__(
@@ -51,7 +59,7 @@ class StoredTable:
         path: StoragePath,
         schema: StructType | None = None,
         initial: TableState = TableState(),
-        on_replace: Callable[[StoragePath, StructType], None] | None = None,
+        on_change: Callable[[StoredTable], object] | None = None,
         bucketing: Bucketing | None = None,
     ):
         self._spark = path.spark
@@ -59,7 +67,7 @@ class StoredTable:
         self._schema = schema
         self._changes_schema: StructType | None = None
         self._initial = initial
-        self._on_replace = on_replace
+        self._on_change = on_change
         self._bucketing = bucketing
 
     def state(self) -> TableState:
@@ -76,39 +84,56 @@ class StoredTable:
     def exists(self) -> bool:
         return self.state().rows is not None
 
-    def is_large(self) -> bool:
-        """Whether the table has reached the size from which it is bucketed."""
-        return self._next_buckets() > 0
-
     def location(self) -> StoragePath:
         """The Parquet folder of the last full copy. After ``compact`` it is the whole table."""
         return self._existing_state().rows
 
+    def schema(self) -> StructType:
+        return self._schema or _read_parquet(self.location(), None).schema
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or its rows that equal a row of ``matching`` in those columns.
+        """The table as it is now, or only the rows whose key is a row of ``matching``.
 
-        Rows are matched before changes are applied, so a small lookup never shuffles the table.
+        A bucketed copy is never shuffled, and only the buckets that hold such a key are read.
         """
+        state = self._existing_state()
 
         def narrowed(rows: DataFrame) -> DataFrame:
             if matching is None:
                 return rows
-            return lookup(rows, matching, matching.columns, "left_semi").select(rows.columns)
+            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
-        state = self._existing_state()
-        rows = narrowed(self._read_rows(state))
+        rows = narrowed(self._read_copy(state, matching))
         if not state.changes:
             return rows
         changes = self._read_changes(state)
-        latest = _surviving(_latest_per_key(changes, len(state.changes)))
-        return without_keys(rows, changes, _key_of(changes)).unionByName(narrowed(latest))
-
-    def cluster(self, *frames: DataFrame) -> list[DataFrame]:
-        """Partition frames like the table's next copy. For the table's own rows that is free."""
-        buckets = self._next_buckets()
-        if not buckets:
-            return list(frames)
-        return [rows.repartition(buckets, *self._bucketing.key) for rows in frames]
+        key = _key_of(changes)
+        changes = narrowed(changes)
+        if self._bucketing:
+            # A comparison under which null equals null could not use the buckets.
+            untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
+        else:
+            untouched = without_keys(rows, changes, key)
+        return untouched.unionByName(_surviving(_latest_per_key(changes, len(state.changes))))
+
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """``read`` as a query on the table's present files, for a view."""
+        state, listed = self._existing_state(), ", ".join(columns)
+        copy = f"SELECT {listed} FROM {state.rows.sql_table()}"
+        if not state.changes:
+            return copy
+        key = _key_of(self._read_changes(state))
+        sets = [
+            f"SELECT *, {number} AS _set_no FROM {path.sql_table()}"
+            for number, path in enumerate(state.changes)
+        ]
+        same_key = " AND ".join(f"stored.{column} <=> changes.{column}" for column in key)
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(sets)})
+            {copy} AS stored ANTI JOIN changes ON {same_key}
+            UNION ALL
+            SELECT {listed} FROM (SELECT *, {_last_set(key)} FROM changes)
+            WHERE _set_no = _last_set AND {DELETED} IS NOT TRUE"""
 
     def create(self) -> None:
         """Store an empty table with the declared schema, unless the table exists."""
@@ -118,49 +143,46 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return it as stored.
 
-        Rows made from ``cluster`` frames give one file per bucket.
+        The size that the table has had so far decides on its buckets.
         """
-        superseded = self.state()
-        path = self._write(rows, "rows", self._next_buckets())
+        superseded, buckets = self.state(), 0
+        if self._bucketing and superseded.rows:
+            size = sum(path.size() for path in (superseded.rows, *superseded.changes))
+            buckets = self._bucketing.count_for(size)
+        with self._folder.new_version(f"rows_{buckets}" if buckets else "rows") as path:
+            if buckets:
+                self._bucketing.write(rows, path, buckets)
+            else:
+                rows.write.mode("append").parquet(str(path))
         self._schema = rows.schema
-        if self._on_replace:
-            self._on_replace(path, rows.schema)
+        self._announce()
         self._tidy(path, superseded)
         return _read_parquet(path, rows.schema)
 
     def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Remove the keys that ``changes`` names, and insert its rows unless they are ``_deleted``.
-
-        Changes are kept beside the full copy, so that a small batch does not rewrite a large table.
-        """
+        """Remove the keys that ``changes`` names, and insert its rows that are not ``_deleted``."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
             self.replace(_surviving(changes))
             return
         # The key travels with the changes, so that a reader needs nothing but the folder.
-        changes = changes.withMetadata(DELETED, {"key": list(key)})
-        self._write(changes, "changes")
-        self._changes_schema = changes.schema
+        self._add_changes(changes.withMetadata(DELETED, {"key": list(key)}), "changes")
 
         state = self.state()
-        if self._is_worth_rewriting(state):
+        pending = sum(path.size() for path in state.changes)
+        if pending > _MAX_PENDING_BYTES and pending > _MAX_PENDING_SHARE * state.rows.size():
             self.compact()
         elif len(state.changes) >= MAX_CHANGE_SETS:
             combined = _latest_per_key(self._read_changes(state), len(state.changes))
-            self._tidy(self._write(combined, "allchanges"), state)
+            self._tidy(self._add_changes(combined, "allchanges"), state)
 
     def compact(self) -> None:
-        """Fold pending changes into a full copy, so that later reads are plain scans."""
-        if self.state().changes:
-            self.replace(*self.cluster(self.read()))
-
-    def _is_worth_rewriting(self, state: TableState) -> bool:
-        """Yes if changes have piled up, or if it is cheap and lets the catalog show them."""
-        table_bytes, pending_bytes = state.rows.size(), sum(path.size() for path in state.changes)
-        if self._on_replace and table_bytes < _SMALL_BYTES:
-            return True
-        return pending_bytes > max(_SMALL_BYTES, _MAX_PENDING_SHARE * table_bytes)
+        """Fold pending changes into a full copy, and give a large table its buckets."""
+        state = self._existing_state()
+        lacks_buckets = self._bucketing and not state.buckets
+        if state.changes or (lacks_buckets and self._bucketing.count_for(state.rows.size())):
+            self.replace(self.read())
 
     def _existing_state(self) -> TableState:
         state = self.state()
@@ -168,9 +190,9 @@ class StoredTable:
             raise MissingTableError(f"no table at {self._folder.path}")
         return state
 
-    def _read_rows(self, state: TableState) -> DataFrame:
+    def _read_copy(self, state: TableState, matching: DataFrame | None) -> DataFrame:
         if state.buckets and self._bucketing:
-            return self._bucketing.read(state.rows, self._schema, state.buckets)
+            return self._bucketing.read(state.rows, self.schema(), state.buckets, matching)
         return _read_parquet(state.rows, self._schema)
 
     def _read_changes(self, state: TableState) -> DataFrame:
@@ -180,17 +202,16 @@ class StoredTable:
             for number, path in enumerate(state.changes)
         )
 
-    def _next_buckets(self) -> int:
-        rows = self._bucketing and self.state().rows
-        return self._bucketing.count_for(rows.size()) if rows else 0
+    def _add_changes(self, changes: DataFrame, kind: str) -> StoragePath:
+        with self._folder.new_version(kind) as path:
+            changes.write.mode("append").parquet(str(path))
+        self._changes_schema = changes.schema
+        self._announce()
+        return path
 
-    def _write(self, rows: DataFrame, kind: str, buckets: int = 0) -> StoragePath:
-        with self._folder.new_version(f"{kind}_{buckets}" if buckets else kind) as folder:
-            if buckets:
-                self._bucketing.write(rows, folder, buckets)
-            else:
-                rows.write.mode("append").parquet(str(folder))
-        return folder
+    def _announce(self) -> None:
+        if self._on_change:
+            self._on_change(self)
 
     def _tidy(self, newest: StoragePath, superseded: TableState) -> None:
         """Drop this run's old versions, but not those that a query may still be reading."""
@@ -206,11 +227,14 @@ def _key_of(changes: DataFrame) -> list[str]:
     return changes.schema[DELETED].metadata["key"]
 
 
+def _last_set(key: Sequence[str]) -> str:
+    return f"max(_set_no) OVER (PARTITION BY {', '.join(key)}) AS _last_set"
+
+
 def _latest_per_key(changes: DataFrame, set_count: int) -> DataFrame:
     """Each key's rows in the last set that names it."""
     if set_count > 1:
-        last_set = f"max(_set_no) OVER (PARTITION BY {', '.join(_key_of(changes))})"
-        changes = changes.selectExpr("*", f"{last_set} AS _last_set").where("_set_no = _last_set")
+        changes = changes.selectExpr("*", _last_set(_key_of(changes))).where("_set_no = _last_set")
     return changes.drop("_set_no", "_last_set")
 
 

@@ -1,11 +1,13 @@
 """The warehouse: a folder of stored tables, arranged in layers.
 
-``raw`` holds the landed text, ``marts`` the published models, ``live`` what streams keep current
-and ``ops`` the records that jobs keep about themselves.
+``raw`` holds the landed text, ``marts`` the published models, ``live`` what streams keep current,
+``quarantine`` the rows that a build has set aside, and ``ops`` what jobs record about themselves.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -13,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.operators.upsert import LOAD_IDS, stored_schema
-from quayside.schema import SourceTable
+from quayside.schema import TABLES, SourceTable
 from quayside.sources.buckets import BUCKET_BYTES, Bucketing
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
 from quayside.sources.tables import StoredTable, TableState
 
+_BUILT_FROM = "_BUILT_FROM_"
+
 
 class Warehouse:
     """The tables below ``root``.
@@ -55,8 +59,14 @@ class Warehouse:
         prefix = f"sandbox_{uuid4().hex[:12]}_" if in_catalog else None
         return cls(spark, session_folder(spark), cls(spark, location), prefix)
 
-    def table(self, layer: str, name: str, schema: StructType | None = None) -> StoredTable:
-        return self._tables.get((layer, name)) or self._open(layer, name, schema=schema)
+    def table(
+        self, layer: str, name: str, schema: StructType | None = None, key: Sequence[str] = ()
+    ) -> StoredTable:
+        """A table of a layer. With a ``key`` that is never null, it is laid out for lookups."""
+        if known := self._tables.get((layer, name)):
+            return known
+        bucketing = Bucketing(tuple(key), self._bucket_bytes) if key else None
+        return self._open(layer, name, schema=schema, bucketing=bucketing)
 
     def mart(self, name: str) -> StoredTable:
         return self.table("marts", name)
@@ -82,6 +92,22 @@ class Warehouse:
         """A raw table's source columns and ``_landed_at``."""
         return self.raw(table).read().drop(LOAD_IDS)
 
+    def raw_version(self) -> str:
+        """A digest that changes with every write to a raw table."""
+        versions = "\n".join(self.raw(table).state().version for table in TABLES)
+        return hashlib.sha256(versions.encode()).hexdigest()
+
+    def mark_built(self, mart: str, raw_version: str) -> None:
+        """Record, beside a mart's files, from which version of the raw tables they were made."""
+        (self.mart(mart).location() / f"{_BUILT_FROM}{raw_version}").touch()
+
+    def is_current(self, mart: str) -> bool:
+        """Whether a mart is stored just as it was built, and no raw table has changed since."""
+        state = self.mart(mart).state()
+        if state.rows is None or state.changes:
+            return False
+        return (state.rows / f"{_BUILT_FROM}{self.raw_version()}").exists()
+
     def create_schema(self, layer: str) -> str:
         """Make sure that the catalog has a schema for ``layer``, and return its quoted name."""
         name = f"`{self.schema_prefix or ''}{layer}`"
@@ -89,21 +115,31 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
         return name
 
-    def register(self, layer: str, name: str, path: StoragePath, schema: StructType) -> str:
-        """Point a catalog table at ``path``, and return its full name."""
-        table = f"{self.create_schema(layer)}.{name}"
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path.sql_literal()}")
+    def register(self, layer: str, name: str, table: StoredTable) -> str:
+        """Let SQL see a table as it is now, and return its full name.
+
+        Until its first merge it is an external table. From then on it is a view over the copy and
+        the changes, which one statement replaces.
+        """
+        catalog, entry = self.spark.catalog, f"{self.create_schema(layer)}.{name}"
+        columns = StructType([field for field in table.schema() if field.name != LOAD_IDS])
+        kind = catalog.getTable(entry).tableType if catalog.tableExists(entry) else None
+        if kind == "VIEW" or table.state().changes:
+            query = table.as_sql(columns.names)
+            if kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {entry}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {entry} AS {query}")
+        elif kind:
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {table.location().sql_literal()}")
         else:
-            columns = StructType([field for field in schema if field.name != LOAD_IDS])
             self.spark.sql(
-                f"CREATE TABLE {table} ({columns.toNullable().toDDL()}) "
-                f"USING parquet LOCATION {path.sql_literal()}"
+                f"CREATE TABLE {entry} ({columns.toNullable().toDDL()}) "
+                f"USING parquet LOCATION {table.location().sql_literal()}"
             )
-        return table
+        return entry
 
     def _open(self, layer: str, name: str, **options) -> StoredTable:
         if self.schema_prefix is not None:
-            options["on_replace"] = partial(self.register, layer, name)
+            options["on_change"] = partial(self.register, layer, name)
         table = StoredTable(self.root / layer / name, **options)
         return self._tables.setdefault((layer, name), table)

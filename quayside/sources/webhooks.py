@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.functions.json_text import flat_object
 from quayside.operators.frames import with_costly_column
 from quayside.schema import EVENTS, LANDED_AT
-from quayside.sources.feed import Feed, names_and_texts, text_of
+from quayside.sources.feed import Feed, bind, names_and_texts, text_of
 from quayside.sources.files import StoragePath
 
 FEED_NAME = "webhook"
@@ -31,7 +34,10 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def judge_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The deliveries as loads of one record each, or of none for an empty object."""
+    """The deliveries as loads of one record each, or of none for an empty object.
+
+    Only a refused delivery keeps its ``payload``.
+    """
     allowed = ", ".join(map(repr, [*EVENTS.columns, LANDED_AT]))
     reason = f"""
         CASE WHEN names IS NULL OR load_id IS NULL THEN 'malformed'
@@ -39,7 +45,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
              WHEN size(names) > 0 AND {text_of("'event_id'")} IS NULL THEN 'null_key' END"""
     return (
         with_costly_column(deliveries, "members", flat_object("payload"))
-        .selectExpr("delivery_id AS load_id", "received_at", *names_and_texts("members"))
+        .selectExpr("delivery_id AS load_id", "received_at", "payload", *names_and_texts("members"))
         .selectExpr(
             "*",
             f"'{EVENTS.raw_name}' AS table_name",
@@ -47,6 +53,7 @@ def judge_deliveries(deliveries: DataFrame) -> DataFrame:
             "if(size(names) > 0, 1L, 0L) AS record_count",
             f"{reason} AS reason",
         )
+        .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
     )
 
 
@@ -55,7 +62,12 @@ def accepted_events(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL AND record_count > 0").selectExpr("*", "names AS supplied")
 
 
+def event_records(judged: DataFrame) -> DataFrame:
+    """The accepted events, in the form that the upsert takes."""
+    return bind(accepted_events(judged), EVENTS, takes_turns=True)
+
+
 def webhook_feed(deliveries: DataFrame, work: StoragePath) -> Feed:
     """Validate the deliveries, parsing each once and keeping the outcome in ``work``."""
     judged = judge_deliveries(deliveries.distinct())
-    return Feed.of(FEED_NAME, [EVENTS], judged, accepted_events, work)
+    return replace(Feed.of(FEED_NAME, [EVENTS], judged, accepted_events, work), takes_turns=True)

@@ -7,16 +7,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.operators.upsert import LOAD_IDS
+from quayside.operators.upsert import LOAD_IDS, collapse
 from quayside.period import LOAD_CLOCK
+from quayside.plans.landing import patched_rows
 from quayside.schema import EVENTS
 from quayside.session import concurrently
-from quayside.sources.feed import REFUSAL_KEY, bind, refusals
+from quayside.sources.feed import REFUSAL_KEY, refusals
 from quayside.sources.files import StoragePath
 from quayside.sources.warehouse import Warehouse
-from quayside.sources.webhooks import FEED_NAME, accepted_events, judge_deliveries
+from quayside.sources.webhooks import FEED_NAME, event_records, judge_deliveries
 from quayside.streaming.runner import WebhookStream
-from quayside.streaming.upserts import batch_images
 
 
 class EventLanding(WebhookStream):
@@ -35,8 +35,8 @@ class EventLanding(WebhookStream):
         judged = judge_deliveries(batch)
 
         def land() -> None:
-            records = bind(accepted_events(judged), EVENTS)
-            images = batch_images(self.events, EVENTS, records, self._clock(), work)
+            patches = collapse(event_records(judged), EVENTS)
+            images = patched_rows(self.events, EVENTS, patches, self._clock(), work)
             self.events.merge(images.select("after.*"), EVENTS.key)
 
         def log_refusals() -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -17,6 +18,8 @@ from quayside.sources.warehouse import Warehouse
 from quayside.sources.webhooks import DELIVERY_SCHEMA, judge_deliveries
 from quayside.streaming.runner import WebhookStream
 
+log = logging.getLogger(__name__)
+
 # An event that arrives more than this long after its day has missed the next daily run.
 LATE_AFTER_DAYS = 1
 STALE_AFTER_HOURS = 48
@@ -25,8 +28,9 @@ STALE_AFTER_HOURS = 48
 class HourlyTotals:
     """Aggregates per UTC hour in which each delivery counts once, however often it is logged.
 
-    Deliveries are appended to a ledger partitioned by day. Copies share their day, so a batch
-    recounts only the days that it touches, and its cost does not grow with the feed's history.
+    Deliveries are appended to a ledger partitioned by day. Copies share their hour, so a batch
+    recounts only the hours that it touches, and skips the day's other files by their statistics.
+    Inbox lines without a readable time belong to no hour. They stay in the ledger and are logged.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, aggregates: Sequence[Column]):
@@ -40,15 +44,21 @@ class HourlyTotals:
 
     def add(self, deliveries: DataFrame) -> None:
         observed = Observation()
-        entries = deliveries.dropna(subset="received_at").withColumn(
-            "day", F.unix_date(utc_date("received_at"))
-        )
-        entries.observe(observed, F.collect_set("day").alias("days")).write.parquet(
-            str(self._ledger), mode="append", partitionBy="day"
+        entries = deliveries.withColumns(
+            {
+                "hour": F.floor(F.unix_seconds("received_at") / 3600),
+                "day": F.unix_date(utc_date("received_at")),
+            }
+        ).observe(
+            observed, F.expr("collect_set(hour) AS hours"), F.expr("count_if(hour IS NULL) AS lost")
         )
-        if days := observed.get["days"]:
-            partitions = [(self._ledger / f"day={day}").pattern for day in days]
-            touched = self._ledger.spark.read.schema(deliveries.schema).parquet(*partitions)
+        entries.write.parquet(str(self._ledger), mode="append", partitionBy="day")
+        if undated := observed.get["lost"]:
+            log.warning("%d inbox lines have no readable received_at and count in no hour", undated)
+        if hours := list(observed.get["hours"]):
+            days = [(self._ledger / f"day={day}").pattern for day in {h // 24 for h in hours}]
+            ledger = self._ledger.spark.read.schema(entries.drop("day").schema).parquet(*days)
+            touched = ledger.where(f"hour IN ({', '.join(map(str, hours))})")
             self.table.merge(self._per_hour(touched.distinct()), ["hour_start"])
 
     def _per_hour(self, deliveries: DataFrame) -> DataFrame:

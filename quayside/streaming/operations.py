@@ -18,36 +18,39 @@ from quayside.analytics.flow import dated_movements
 from quayside.analytics.stock import latest_stock
 from quayside.models.lineage import Models
 from quayside.models.staging import stage
-from quayside.operators.frames import union_all
 from quayside.operators.upsert import stored_schema
 from quayside.period import LOAD_CLOCK
-from quayside.schema import EVENTS
+from quayside.schema import EVENTS, SNAPSHOTS
 from quayside.session import concurrently
-from quayside.sources.feed import bind
 from quayside.sources.files import StoragePath
 from quayside.sources.tables import DELETED
 from quayside.sources.warehouse import Warehouse
-from quayside.sources.webhooks import accepted_events, judge_deliveries
+from quayside.sources.webhooks import event_records, judge_deliveries
 from quayside.streaming.runner import WebhookStream
-from quayside.streaming.upserts import DerivingStream, PendingUpsert, weighted
+from quayside.streaming.upserts import DerivingStream, KeyedTotals, PendingUpsert, weighted
 
 
 class LiveView(ABC):
     """A table in the ``live`` layer that is derived from the streamed events."""
 
     name: str
+    key: Sequence[str] = ()
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("live", self.name)
+        self.table = warehouse.table("live", self.name, key=self.key)
+
+    def is_outdated(self) -> bool:
+        """Whether an input other than the events has changed since the last rebuild."""
+        return False
 
     @abstractmethod
     def rebuild(self, events: DataFrame) -> None:
         """Compute the table from all the staged events."""
 
     @abstractmethod
-    def follow(self, events: PendingUpsert) -> None:
-        """Update the table for one batch."""
+    def follow(self, difference: DataFrame, work: StoragePath) -> None:
+        """Update the table for the weighted events of one batch."""
 
 
 class DailyThroughput(LiveView):
@@ -58,8 +61,8 @@ class DailyThroughput(LiveView):
     def rebuild(self, events: DataFrame) -> None:
         self._store(self._terms(weighted(events)))
 
-    def follow(self, events: PendingUpsert) -> None:
-        self._store(self.table.read().union(self._terms(events.difference())))
+    def follow(self, difference: DataFrame, work: StoragePath) -> None:
+        self._store(self.table.read().union(self._terms(difference)))
 
     def _terms(self, events: DataFrame) -> DataFrame:
         return dated_movements(events).selectExpr(
@@ -79,35 +82,44 @@ class DailyThroughput(LiveView):
 class PutawayMatches(LiveView):
     """Received against put-away units per SKU and movement.
 
-    An earliest or latest date cannot be taken out again, so touched movements are recomputed.
+    An earliest or latest date cannot be taken out again, so touched movements are recomputed, from
+    totals per movement, type and day that are kept beside the table.
     """
 
     name = "putaway_matches"
-    _KEY = ["sku_id", "reference_id"]
+    key = ("sku_id", "reference_id")
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        details = ["event_type", "event_ts"]
+        self._days = KeyedTotals(warehouse, "putaway_scans", self.key, details, sums=["qty"])
 
     def rebuild(self, events: DataFrame) -> None:
-        self.table.replace(self._matches(self._scans(events)))
+        matches = self._matches(self._days.rebuild(self._scans(events)))
+        self.table.replace(matches.where("received_date IS NOT NULL"))
 
-    def follow(self, events: PendingUpsert) -> None:
-        touched = self._scans(events.difference()).select(self._KEY).distinct()
-        matches = self._matches(self._scans(events.rows_after(matching=touched)))
-        changes = union_all([matches, touched.withColumn(DELETED, F.lit(True))])
-        self.table.merge(changes, self._KEY)
+    def follow(self, difference: DataFrame, work: StoragePath) -> None:
+        days = self._days.after(self._scans(difference), work)
+        changes = self._matches(days).withColumn(DELETED, F.expr("received_date IS NULL"))
+        writes = partial(self._days.commit, days), partial(self.table.merge, changes, self.key)
+        concurrently(self.warehouse.spark, writes)
 
     def _scans(self, events: DataFrame) -> DataFrame:
         inbound = events.where("event_type IN ('received', 'putaway')")
-        return inbound.dropna(subset=[*self._KEY, "qty", "event_ts"])
+        return inbound.dropna(subset=["qty", "event_ts"])
+
+    def _matches(self, days: DataFrame) -> DataFrame:
+        def day_of(event_type: str) -> str:
+            return f"if(event_type = '{event_type}' AND row_count > 0, event_ts, NULL)"
 
-    def _matches(self, scans: DataFrame) -> DataFrame:
         return (
-            scans.groupBy(self._KEY)
+            days.groupBy(*self.key)
             .agg(
                 _units("received"),
                 _units("putaway"),
-                F.expr("min(event_ts) FILTER (WHERE event_type = 'received') AS received_date"),
-                F.expr("max(event_ts) FILTER (WHERE event_type = 'putaway') AS putaway_date"),
+                F.expr(f"min({day_of('received')}) AS received_date"),
+                F.expr(f"max({day_of('putaway')}) AS putaway_date"),
             )
-            .where("received_date IS NOT NULL")
             .selectExpr(
                 "*",
                 "greatest(0, received_qty - putaway_qty) AS waiting_qty",
@@ -117,18 +129,26 @@ class PutawayMatches(LiveView):
 
 
 class StockPositions(LiveView):
-    """Each SKU's latest count, as of the last rebuild, plus the movements dated after it."""
+    """Each SKU's latest count plus the movements dated after it. New counts have it rebuilt."""
 
     name = "stock_positions"
+    key = ("sku_id",)
     _COUNT = ["sku_id", "snapshot_date", "on_hand_qty"]
+    _counts_version = None
+
+    def is_outdated(self) -> bool:
+        return self._counts_version != self.warehouse.raw(SNAPSHOTS).state().version
 
     def rebuild(self, events: DataFrame) -> None:
+        version = self.warehouse.raw(SNAPSHOTS).state().version
         counts = latest_stock(Models(self.warehouse)["stg_inventory_snapshots"])
         unmoved = counts.selectExpr(*self._COUNT, "0L AS received_qty", "0L AS shipped_qty")
         self.table.replace(self._moved(unmoved, weighted(events), "left"))
+        self._counts_version = version
 
-    def follow(self, events: PendingUpsert) -> None:
-        self.table.merge(self._moved(self.table.read(), events.difference(), "inner"), ["sku_id"])
+    def follow(self, difference: DataFrame, work: StoragePath) -> None:
+        positions = self.table.read(matching=difference.select(*self.key).distinct())
+        self.table.merge(self._moved(positions, difference, "inner"), self.key)
 
     def _moved(self, positions: DataFrame, events: DataFrame, how: str) -> DataFrame:
         # Totals per day first, so that a hot SKU reaches the join as a few rows.
@@ -172,22 +192,31 @@ class LiveOperations(WebhookStream, DerivingStream):
         views: Sequence[type[LiveView]] = (DailyThroughput, PutawayMatches, StockPositions),
     ):
         super().__init__(warehouse)
-        self.events = warehouse.table("live", "webhook_events", stored_schema(EVENTS))
+        self.events = warehouse.table("live", "webhook_events", stored_schema(EVENTS), EVENTS.key)
         self._views = [view(warehouse) for view in views]
         self._clock = clock
         self.events.create()
         self.catch_up()
 
     def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        records = bind(accepted_events(judge_deliveries(batch)), EVENTS)
-        self.apply(PendingUpsert.prepare(self.events, EVENTS, records, self._clock(), work))
+        records = event_records(judge_deliveries(batch))
+        self.apply(work, PendingUpsert.prepare(self.events, EVENTS, records, self._clock(), work))
+
+    def catch_up(self) -> None:
+        super().catch_up()
+        if outdated := [view for view in self._views if view.is_outdated()]:
+            self._rebuild(outdated)
 
     def rebuild(self) -> None:
-        events = stage(self.events.read(), EVENTS)
-        concurrently(self.spark, [partial(view.rebuild, events) for view in self._views])
+        self._rebuild(self._views)
 
-    def follow(self, events: PendingUpsert) -> None:
-        concurrently(self.spark, [partial(view.follow, events) for view in self._views])
+    def follow(self, work: StoragePath, events: PendingUpsert) -> None:
+        difference = events.difference()
+        concurrently(self.spark, [partial(view.follow, difference, work) for view in self._views])
+
+    def _rebuild(self, views: Sequence[LiveView]) -> None:
+        events = stage(self.events.read(), EVENTS)
+        concurrently(self.spark, [partial(view.rebuild, events) for view in views])
 
 
 def _backfilled(spark: SparkSession, location: str, view: type[LiveView]) -> DataFrame:

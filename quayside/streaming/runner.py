@@ -8,6 +8,7 @@ idempotent, which turns Spark's at-least-once delivery into exactly-once results
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
@@ -21,6 +22,9 @@ from quayside.sources.webhooks import DELIVERY_SCHEMA, inbox_format
 # A backfill lets an archive arrive in this many waves, stopping and resuming between them.
 BACKFILL_WAVES = 3
 
+# How often a running job looks at its other inputs while no file arrives.
+IDLE_CHECK_SECONDS = 30
+
 
 class FolderStream(ABC):
     """A job that handles the files arriving below a folder, batch by batch."""
@@ -30,6 +34,7 @@ class FolderStream(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self._busy = Lock()
 
     @abstractmethod
     def read(self, reader: DataStreamReader, folder: StoragePath) -> DataFrame:
@@ -39,6 +44,9 @@ class FolderStream(ABC):
     def handle(self, batch: DataFrame, work: StoragePath) -> None:
         """Apply a batch, with a folder for intermediate results. A second call changes nothing."""
 
+    def catch_up(self) -> None:
+        """Follow inputs other than the folder. This is called between batches."""
+
     def run(
         self,
         folder: str | StoragePath,
@@ -64,12 +72,16 @@ class FolderStream(ABC):
             .start(checkpointLocation=str(saved_progress))
         )
         try:
-            query.awaitTermination()
+            has_ended = False
+            while not has_ended:
+                has_ended = query.awaitTermination(IDLE_CHECK_SECONDS)
+                with self._busy:
+                    self.catch_up()
         finally:
             query.stop()
 
     def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        with temporary_folder(self.spark) as work:
+        with self._busy, temporary_folder(self.spark) as work:
             self.handle(batch, work)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside.models import kpis
-from quayside.models.facts import shipment_fact
+from quayside.models.facts import with_timing
 from quayside.models.lineage import Models
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import create_raw_tables
@@ -21,11 +22,11 @@ from quayside.sources import csv_drop
 from quayside.sources.archive import FeedArchive
 from quayside.sources.feed import REFUSAL_KEY, refusals
 from quayside.sources.files import StoragePath
-from quayside.sources.scratch import session_folder
+from quayside.sources.scratch import materialize, session_folder
 from quayside.sources.tables import DELETED
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import BACKFILL_WAVES
-from quayside.streaming.upserts import DerivingStream, PendingUpsert, weighted
+from quayside.streaming.upserts import DerivingStream, KeyedTotals, PendingUpsert, weighted
 
 _TABLES = (ORDERS, SHIPMENTS)
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,14 +37,16 @@ class SupplierDelivery(DerivingStream):
 
     The stream only announces files. They are read as a batch, so that each is validated whole and
     a long one is split across tasks. The KPIs are stored with the totals behind them, to which a
-    batch adds its difference.
+    batch adds its difference. Shipments are also counted per order and day of receipt, so that a
+    changed order finds its own without a search.
     """
 
     name = "supplier_delivery"
 
     def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime]):
         super().__init__(warehouse)
-        self.kpis = warehouse.table("live", self.name)
+        self.kpis = warehouse.table("live", self.name, key=["supplier_id"])
+        self._receipts = KeyedTotals(warehouse, "order_receipts", ["po_id"], ["received_date"])
         self.refusals = warehouse.table("ops", f"{self.name}_refusals")
         self._clock = clock
         create_raw_tables(warehouse, _TABLES)
@@ -57,7 +60,7 @@ class SupplierDelivery(DerivingStream):
         files = csv_drop.identify_files([row.path for row in batch.collect()], _TABLES)
         if not files:
             return
-        feed = csv_drop.csv_feed(csv_drop.read_lines(self.spark, files), work)
+        feed = replace(csv_drop.csv_feed(csv_drop.read_lines(files, work), work), takes_turns=True)
         clock = self._clock()
 
         def prepare(table: SourceTable) -> PendingUpsert:
@@ -68,36 +71,47 @@ class SupplierDelivery(DerivingStream):
         orders, shipments, _ = concurrently(
             self.spark, [partial(prepare, ORDERS), partial(prepare, SHIPMENTS), log_refusals]
         )
-        self.apply(orders, shipments)
+        self.apply(work, orders, shipments)
 
     def rebuild(self) -> None:
-        totals = _supplier_totals(weighted(Models(self.warehouse)["fct_shipments"]))
+        models = Models(self.warehouse)
+        receipts = _counted(self._receipts.rebuild(models["stg_shipments"]))
+        totals = _supplier_totals(_weighted_fact(receipts, weighted(models["stg_purchase_orders"])))
         self.kpis.replace(_with_measures(totals))
 
-    def follow(self, orders: PendingUpsert, shipments: PendingUpsert) -> None:
+    def follow(self, work: StoragePath, orders: PendingUpsert, shipments: PendingUpsert) -> None:
         # Changed shipments meet the old orders, and then the new shipments meet the changed orders.
-        changed_orders, changed_shipments = orders.difference(), shipments.difference()
-        old_orders = orders.rows_before(matching=changed_shipments.select("po_id").distinct())
-        new_shipments = shipments.rows_after(matching=changed_orders.select("po_id"))
+        changed_orders = orders.difference()
+        changed_shipments = shipments.difference().select("po_id", "received_date", "weight")
+        old_orders = orders.rows_before(changed_shipments.select("po_id").distinct())
+        old_shipments = _counted(self._receipts.table.read(changed_orders.select("po_id")))
         difference = _weighted_fact(changed_shipments, weighted(old_orders)).union(
-            _weighted_fact(weighted(new_shipments), changed_orders)
+            _weighted_fact(old_shipments.unionByName(changed_shipments), changed_orders)
         )
-        stored = self.kpis.read().selectExpr("supplier_id", "struct(*) AS old")
-        totals = (
-            _supplier_totals(difference)
-            .join(stored, "supplier_id", "left")
-            .selectExpr(
-                "supplier_id",
-                *[f"{name} + coalesce(old.{name}, 0) AS {name}" for name in kpis.DELIVERY_TERMS],
-            )
+        added, receipts = concurrently(
+            self.spark,
+            [
+                partial(materialize, _supplier_totals(difference), work / "supplier_difference"),
+                partial(self._receipts.after, changed_shipments, work),
+            ],
         )
+        stored = self.kpis.read(added.select("supplier_id")).select(added.columns)
+        terms = {name: name for name in kpis.DELIVERY_TERMS}
+        totals = kpis.totals(["supplier_id"], (stored.union(added), terms))
         changes = _with_measures(totals).withColumn(DELETED, F.expr("shipment_count = 0"))
-        self.kpis.merge(changes, ["supplier_id"])
+        update_kpis = partial(self.kpis.merge, changes, ["supplier_id"])
+        concurrently(self.spark, [update_kpis, partial(self._receipts.commit, receipts)])
+
+
+def _counted(receipts: DataFrame) -> DataFrame:
+    return receipts.withColumnRenamed("row_count", "weight")
 
 
 def _weighted_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    order_weights = orders.withColumnRenamed("weight", "order_weight")
-    return shipment_fact(shipments, order_weights, "weight * order_weight AS weight")
+    timed = with_timing(shipments, orders.withColumnRenamed("weight", "order_weight"))
+    return timed.selectExpr(
+        "supplier_id", "lead_time_days", "is_on_time", "weight * order_weight AS weight"
+    )
 
 
 def _supplier_totals(fact: DataFrame) -> DataFrame:

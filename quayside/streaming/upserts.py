@@ -3,38 +3,25 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.models.staging import stage
-from quayside.operators.upsert import collapse, row_images
+from quayside.operators.upsert import collapse
+from quayside.plans.landing import patched_rows
 from quayside.schema import SourceTable
 from quayside.session import concurrently
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import StoredTable
+from quayside.sources.tables import DELETED, StoredTable
+from quayside.sources.warehouse import Warehouse
 from quayside.streaming.runner import FolderStream
 
 
-def batch_images(
-    target: StoredTable, table: SourceTable, records: DataFrame, clock: datetime, work: StoragePath
-) -> DataFrame:
-    """``row_images`` for a batch. Its range of keys lets Parquet skip the rest of the table."""
-    key, key_range = table.key[0], Observation()
-    patches = materialize(
-        collapse(records, table).observe(
-            key_range, F.min(key).alias("lowest"), F.max(key).alias("highest")
-        ),
-        work / f"{table.name}_patches",
-    )
-    in_range = F.col(key).between(key_range.get["lowest"], key_range.get["highest"])
-    stored = target.read(matching=patches.select(*table.key)).where(in_range)
-    return row_images(stored, patches, table, clock)
-
-
 @dataclass(frozen=True)
 class PendingUpsert:
     """The rows that a batch changes in a table, as they were and as they will be."""
@@ -52,7 +39,7 @@ class PendingUpsert:
         clock: datetime,
         work: StoragePath,
     ) -> PendingUpsert:
-        images = batch_images(target, table, records, clock, work)
+        images = patched_rows(target, table, collapse(records, table), clock, work)
         return cls(target, table, materialize(images, work / f"{table.name}_images"))
 
     def difference(self) -> DataFrame:
@@ -61,15 +48,9 @@ class PendingUpsert:
         new = stage(self.images.select("after.*"), self.table)
         return weighted(old, -1).union(weighted(new))
 
-    def rows_before(self, matching: DataFrame) -> DataFrame:
-        """The staged rows that now equal a row of ``matching`` in its text columns."""
-        return stage(self.target.read(matching), self.table)
-
-    def rows_after(self, matching: DataFrame) -> DataFrame:
-        """``rows_before`` without the rows that change, plus all those as they will be."""
-        changed = self.images.select("after.*")
-        untouched = self.target.read(matching).join(changed, list(self.table.key), "left_anti")
-        return stage(untouched.unionByName(changed), self.table)
+    def rows_before(self, keys: DataFrame) -> DataFrame:
+        """The staged rows that have these keys now."""
+        return stage(self.target.read(keys), self.table)
 
     def commit(self) -> None:
         self.target.merge(self.images.select("after.*"), self.table.key)
@@ -80,6 +61,48 @@ def weighted(rows: DataFrame, weight: int = 1) -> DataFrame:
     return rows.withColumn("weight", F.expr(f"{weight}L"))
 
 
+class KeyedTotals:
+    """Row counts and sums per key and detail, laid out so that a batch can look its keys up.
+
+    A stream keeps these where it would otherwise search a table by a column that is not its key.
+    Details take few values, such as days, so that even a hot key has few rows.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: Sequence[str],
+        details: Sequence[str],
+        sums: Sequence[str] = (),
+    ):
+        self.table = warehouse.table("live", name, key=key)
+        self._name, self._key, self._grain = name, list(key), [*key, *details]
+        self._terms = {"row_count": "weight"} | {name: f"weight * {name}" for name in sums}
+
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        """Total all the rows afresh, and return the totals as stored."""
+        self.table.replace(self._summed(self._as_terms(weighted(rows))))
+        self.table.compact()
+        return self.table.read()
+
+    def after(self, difference: DataFrame, work: StoragePath) -> DataFrame:
+        """All totals of the keys that a difference touches, once it is added. Some may be empty."""
+        terms = self._as_terms(difference)
+        stored = self.table.read(matching=terms.select(self._key).distinct())
+        return materialize(self._summed(stored.unionByName(terms)), work / self._name)
+
+    def commit(self, totals: DataFrame) -> None:
+        self.table.merge(totals.withColumn(DELETED, F.expr("row_count = 0")), self._key)
+
+    def _as_terms(self, rows: DataFrame) -> DataFrame:
+        terms = [f"{term} AS {name}" for name, term in self._terms.items()]
+        return rows.dropna(subset=self._key).selectExpr(*self._grain, *terms)
+
+    def _summed(self, terms: DataFrame) -> DataFrame:
+        return terms.groupBy(self._grain).agg(*[F.sum(name).alias(name) for name in self._terms])
+
+
 class DerivingStream(FolderStream):
     """A stream that keeps derived tables in step with the tables that it upserts into.
 
@@ -95,7 +118,7 @@ class DerivingStream(FolderStream):
         """Compute the derived tables from scratch."""
 
     @abstractmethod
-    def follow(self, *pending: PendingUpsert) -> None:
+    def follow(self, work: StoragePath, *pending: PendingUpsert) -> None:
         """Bring the derived tables to where they will be after these upserts."""
 
     def catch_up(self) -> None:
@@ -103,9 +126,9 @@ class DerivingStream(FolderStream):
             self.rebuild()
             self._is_in_step = True
 
-    def apply(self, *pending: PendingUpsert) -> None:
+    def apply(self, work: StoragePath, *pending: PendingUpsert) -> None:
         self.catch_up()
         self._is_in_step = False
-        self.follow(*pending)
+        self.follow(work, *pending)
         concurrently(self.spark, [upsert.commit for upsert in pending])
         self._is_in_step = True
