@@ -33,18 +33,33 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """Tables with realistic volumes and patterns."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_data() -> str:
+    """Ten times as much, which is enough to hold the models to their limits."""
+    return _given_tables("sf0.1")
+
+
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @pytest.fixture(scope="session")

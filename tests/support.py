@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from quayside.crosscheck import sql_for
 from quayside.schema import LANDED_AT, TABLES
@@ -43,6 +43,7 @@ def write_feeds(folder: Path, files=(), pages=(), deliveries=()) -> str:
         (file_id, line_no, name, LANDED, line)
         for file_id, name, content in files
         for line_no, line in enumerate(content, 1)
+        if line is not None
     ]
 
     def write(name: str, rows, **types: pa.DataType) -> None:
@@ -105,11 +106,17 @@ def plan_of(frame: DataFrame) -> str:
 
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> int:
     """Compare a result with what DuckDB makes of the same tables, and return its row count."""
+    return assert_equals_statement(result, sql_for(name), folder)
+
+
+def assert_equals_statement(result: DataFrame, statement: str, folder: str | Path) -> int:
+    """Compare names, types and rows with those of a DuckDB statement, and count the rows."""
     with duckdb.connect() as connection:
         for file in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
-        table = pa.table(connection.sql(sql_for(name)))
-    assert sorted(result.columns) == sorted(table.column_names)
+        table = pa.table(connection.sql(statement))
+    types = {field.name: field.dataType.simpleString() for field in from_arrow_schema(table.schema)}
+    assert dict(result.dtypes) == types
     actual, expected = rows_of(result), _sorted_rows(table.select(result.columns))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):

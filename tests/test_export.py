@@ -4,6 +4,7 @@ import csv
 import itertools
 from pathlib import Path
 
+from quayside.cli import main
 from quayside.period import LOAD_CLOCK
 from quayside.plans.export import current_export, export_tables
 from quayside.plans.landing import Sources, land
@@ -55,3 +56,21 @@ def test_an_export_in_several_parts_can_be_landed(spark, tmp_path):
     assert rows_of(copy.read_raw(SKUS), *SKUS.columns) == rows_of(
         source.read_raw(SKUS).fillna(""), *SKUS.columns
     )
+
+
+def test_a_restore_keeps_line_breaks_and_can_be_repeated(spark, tmp_path, configure):
+    texts = ["".join(parts) for parts in itertools.product('",\r\n\\ #é', repeat=3)]
+    texts += ["first\n\n# second\r\n" * 300]
+    skus = records("sku_id description abc_class", *[(text, text, text) for text in texts])
+    source = Warehouse(spark, write_raw_tables(tmp_path / "source", skus=skus))
+    source.raw(SKUS).replace(source.raw(SKUS).read().repartition(3))
+    export_tables(source, tmp_path / "out")
+
+    # Small splits make records run on from one task's share of a file into the next.
+    configure({"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.files.openCostInBytes": 0})
+    options = ["--warehouse", str(tmp_path / "copy"), "--schema-prefix", "restored_"]
+    for _ in range(2):
+        assert main(["restore", "--export", str(tmp_path / "out"), *options], spark) == 0
+        restored = rows_of(spark.table("restored_raw.raw_skus"), *SKUS.columns)
+        assert restored == sorted((text, text, "", "", "", "", text) for text in texts)
+    assert spark.table("restored_raw.raw_suppliers").isEmpty()

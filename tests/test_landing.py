@@ -16,14 +16,17 @@ from quayside.plans.landing import (
     require_complete,
 )
 from quayside.plans.landing_queries import archived_sources
+from quayside.plans.preview import csv_scan
 from quayside.schema import DOMAINS, EVENTS, ORDERS, SKUS, SNAPSHOTS, SUPPLIERS, TABLES
 from quayside.sources import csv_drop
+from quayside.sources.scratch import session_folder
 from quayside.sources.warehouse import Warehouse
 from tests.support import (
     LANDED,
     plan_of,
     records,
     rows_of,
+    write_feeds,
     write_files,
     write_inbox,
     write_raw_tables,
@@ -51,7 +54,7 @@ def test_only_supplied_columns_change_and_the_last_record_wins(spark, tmp_path):
         ("p4", None, "", LOAD_CLOCK),
     ]
     assert load.tally("csv") == (2, 0, 6)
-    assert (load.keys_written, load.keys_inserted, load.row_count) == (4, 2, 5)
+    assert (load.keys_written, load.keys_inserted) == (4, 2)
 
 
 def test_later_feeds_win_and_refused_loads_change_nothing(spark, tmp_path):
@@ -143,31 +146,44 @@ def reopen(spark, tmp_path):
     return open_warehouse
 
 
-def land_two_nights(reopen, folder, rewrite):
+def land_two_nights(reopen, folder):
     for night in (1, 2):
         lines = f"sku_id,snapshot_date,on_hand_qty\n{night},{night},5\nnew,{night},7"
         drop = write_files(folder / str(night), {"inventory_snapshots.csv": lines})
-        (load,) = land(reopen(), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS], rewrite)
+        (load,) = land(reopen(), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS])
         assert (load.keys_written, load.keys_inserted) == (2, 1)
-        assert (load.row_count, load.null_values) == (3000 + night, 2 * (3000 + night))
+        assert reopen().read_raw(SNAPSHOTS).count() == 3000 + night
     table = reopen().raw(SNAPSHOTS)
     assert table.read().selectExpr("sum(int(on_hand_qty))").first()[0] == 2998 + 2 * 5 + 2 * 7
     return table
 
 
-def test_a_small_load_does_not_rewrite_a_large_table(reopen, tmp_path):
+@pytest.mark.parametrize("is_bucketed", [False, True])
+def test_a_load_writes_only_the_rows_that_it_touches(spark, reopen, tmp_path, is_bucketed):
+    if is_bucketed:
+        reopen().raw(SNAPSHOTS).compact()
     before = reopen().raw(SNAPSHOTS).location()
-    state = land_two_nights(reopen, tmp_path, rewrite=False).state()
-    assert (str(state.rows), len(state.changes)) == (str(before), 2)
+    state = land_two_nights(reopen, tmp_path).state()
+    assert str(state.rows) == str(before)
+    assert [spark.read.parquet(path.pattern).count() for path in state.changes] == [2, 2]
 
 
-def test_a_large_table_is_bucketed_and_then_joined_without_a_shuffle(spark, reopen, tmp_path):
-    table = land_two_nights(reopen, tmp_path, rewrite=True)
+def test_a_bucketed_table_is_not_shuffled_and_a_lookup_reads_only_its_buckets(
+    spark, reopen, tmp_path, configure
+):
+    reopen().raw(SNAPSHOTS).compact()
+    table = land_two_nights(reopen, tmp_path)
     assert sum(name.endswith(".parquet") for name in table.location().names()) == 32
 
-    load = spark.range(9).selectExpr("string(id) AS sku_id", "string(id) AS snapshot_date")
-    stored, load = table.cluster(table.read(), load)
-    assert plan_of(stored.join(load, list(SNAPSHOTS.key), "full")).count("Exchange") == 1
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    keys = small_frame(spark, [("1", "1"), ("5", "5")], "sku_id string, snapshot_date string")
+    looked_up = table.read(matching=keys)
+    assert sorted(row.on_hand_qty for row in looked_up.collect()) == ["1", "5"]
+    for rows in (looked_up, table.read()):
+        steps_above_the_table, scan = plan_of(rows).split("FileScan")[:2]
+        assert "Bucketed: true" in scan and "Exchange" not in steps_above_the_table
+    scan = looked_up._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 2
 
 
 def test_lines_keep_their_numbers_when_files_are_split_across_tasks(spark, tmp_path, configure):
@@ -184,12 +200,38 @@ def test_lines_keep_their_numbers_when_files_are_split_across_tasks(spark, tmp_p
             "suppliers.csv/part-10": numbers(1001, 1011),
         },
     )
-    lines = csv_drop.read_lines(spark, csv_drop.list_drop(spark, drop)).where("line_no > 0")
+    lines = csv_drop.read_lines(csv_drop.list_drop(spark, drop), session_folder(spark))
     assert lines.rdd.getNumPartitions() > 10
-    numbered = rows_of(lines, "line_no", "line_text")
+    numbered = rows_of(lines.where("line_no > 0"), "line_no", "line_text")
     assert numbered == sorted((n, str(n)) for n in [*range(1, 3001), *range(1, 1011)])
 
 
+def test_no_line_is_lost_when_the_cluster_grows_during_a_load(
+    spark, tmp_path, configure, monkeypatch
+):
+    drop = write_files(tmp_path, {"skus.csv": "".join(f"{n}\n" for n in range(1, 20_001))})
+    configure({"spark.sql.files.openCostInBytes": 0, "spark.sql.leafNodeDefaultParallelism": 4})
+    cores, materialize = iter([7, 3]), csv_drop.materialize
+
+    def change_cores_after_each_job(*arguments):
+        stored = materialize(*arguments)
+        configure({"spark.sql.leafNodeDefaultParallelism": next(cores)})
+        return stored
+
+    monkeypatch.setattr(csv_drop, "materialize", change_cores_after_each_job)
+    lines = csv_drop.read_lines(csv_drop.list_drop(spark, drop), session_folder(spark))
+    assert "FileScan text" not in plan_of(lines)
+    numbered = rows_of(lines.where("line_no > 0"), "line_no", "line_text")
+    assert numbered == [(n, str(n)) for n in range(1, 20_001)]
+
+
+def test_lines_that_the_archive_has_lost_do_not_renumber_the_others(spark, tmp_path):
+    lines = ["# banner", None, "sku_id", "a", None, None, "b"]
+    fields = csv_scan(spark, write_feeds(tmp_path, files=[(1, "skus.csv", lines)]))
+    assert "csv_drop_lines" not in "".join(fields.inputFiles())
+    assert rows_of(fields, "line_no", "field_value") == [(4, "a"), (7, "b")]
+
+
 def test_drops_without_an_order_are_rejected(spark, tmp_path):
     drop = write_files(tmp_path, {"monday/skus.csv": "sku_id", "friday/skus.csv": "sku_id"})
     with pytest.raises(ValueError, match="came first"):

@@ -2,24 +2,27 @@
 
 import re
 from collections import Counter
+from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
 from quayside.models.lineage import MARTS, Models
+from quayside.period import Horizon
 from quayside.reports import all_queries
 from tests.support import plan_of
 
 
 @pytest.fixture
-def plan(spark, sample_data, configure):
+def plan(spark, unruly_data, configure):
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
     )
 
-    def plan_for(name: str) -> str:
+    def plan_for(name: str, **options) -> str:
         if name in MARTS:
-            return plan_of(Models.at(spark, sample_data)[name])
-        return plan_of(all_queries()[name](spark, sample_data))
+            return plan_of(Models.at(spark, unruly_data)[name])
+        return plan_of(all_queries()[name](spark, unruly_data, **options))
 
     return plan_for
 
@@ -62,3 +65,23 @@ def test_scans_read_only_the_columns_and_rows_that_a_query_needs(plan):
         "po_id:string,supplier_id:string,promised_date:string",
     }
     assert "EqualTo(reference_type,shipment)" in plan("receipt_event_reconciliation")
+
+
+@pytest.mark.parametrize(
+    ("name", "days"),
+    [
+        ("daily_receipts", ["received_date"]),
+        ("inventory_rollforward", ["received_date", "snapshot_date"]),
+        ("inbound_flow_events", ["received_date"]),
+        ("outbound_flow_events", ["snapshot_date"]),
+        ("flow_event_log", ["received_date", "snapshot_date"]),
+    ],
+)
+def test_the_horizon_reaches_every_scan(plan, name, days):
+    options = {"horizon": Horizon(date(2025, 3, 3), date(2025, 3, 10))}
+    if name == "flow_event_log":
+        unstored = SimpleNamespace(replace=lambda rows: rows)
+        options["into"] = SimpleNamespace(mart=lambda _: unstored)
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan(name, **options))
+    bounds = r"GreaterThanOrEqual\((\w+),2025-03-03\), LessThanOrEqual\(\1,2025-03-09\)"
+    assert sorted(re.search(bounds, pushed)[1] for pushed in scans) == days

@@ -68,12 +68,13 @@ def test_every_expectation_catches_a_broken_scorecard(spark):
 
 def test_uniqueness_counts_repeated_values_and_leaves_nulls_to_not_null(spark, warehouse):
     models = Models(warehouse)
-    ids = [(value,) for value in ["a", "a", "a", "b", "", "", None, None, None]]
-    models.use([("model", small_frame(spark, ids, "id string"))])
-    tests = [ColumnTest("model", "id", "not_null"), ColumnTest("model", "id", "unique")]
+    ids = zip("123456789", ["a", "a", "a", "b", "", "", None, None, None], strict=True)
+    models.use([("dim_sku", small_frame(spark, ids, "sku_id string, id string"))])
+    tests = [ColumnTest("dim_sku", "id", "not_null"), ColumnTest("dim_sku", "id", "unique")]
     report = column_test_report(models, tests)
     assert rows_of(report, "test_name", "failures") == [("not_null", 3), ("unique", 2)]
-    assert rows_of(repeated_values(models["model"], "id")) == [("", 2), ("a", 3)]
+    repeats = repeated_values(models, tests).drop("model_name", "column_name")
+    assert rows_of(repeats) == [("", 2, "5", "6"), ("a", 3, "1", "3")]
 
 
 @pytest.mark.parametrize(

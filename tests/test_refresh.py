@@ -1,17 +1,21 @@
 """The daily run and the command line. The broken files are made up for the tests."""
 
+import json
 import logging
+import os
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
 from quayside.cli import main
-from quayside.models.lineage import Models
+from quayside.models.lineage import MARTS, Models
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
 from quayside.plans.monthly_merge import MART, merge_monthly_mart
+from quayside.plans.nightly import land_night, run_history
 from quayside.plans.refresh import RunStopped, refresh
-from quayside.schema import ORDERS, SHIPMENTS, SKUS, SUPPLIERS
+from quayside.schema import ORDERS, SHIPMENTS, SKUS, SUPPLIERS, TABLES
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.support import rows_of, write_files, write_raw_tables
@@ -33,13 +37,16 @@ SOUND_FILES = {
 }
 
 
-@pytest.fixture
-def sound_drop(tmp_path):
-    files = {
-        f"1/{name}": "\n".join([header, *[record.format(n=n) for n in range(1000)]])
+def sound_files(night, count=1000):
+    return {
+        f"{night}/{name}": "\n".join([header, *[record.format(n=n) for n in range(count)]])
         for name, (header, record) in SOUND_FILES.items()
     }
-    return write_files(tmp_path / "drop", files)
+
+
+@pytest.fixture
+def sound_drop(tmp_path):
+    return write_files(tmp_path / "drop", sound_files(1))
 
 
 @pytest.fixture
@@ -59,10 +66,45 @@ def test_a_sound_drop_passes_and_a_corrupted_one_fails_at_its_gate(
     assert caplog.text.count("PASS") == 9 + 48 + 9 + 9 + 12 + 5
 
     caplog.clear()
-    write_files(tmp_path / "drop", {"2/shipment_lines.csv": "shipment_line_id,received_qty\n7"})
+    corrupted = {"2/shipment_lines.csv": "shipment_line_id,received_qty\n7"}
+    write_files(tmp_path / "drop", sound_files(2, count=10) | corrupted)
+    copies = sorted((tmp_path / "store" / "raw").glob("*/*-rows*"))
     assert command("refresh", "--drop", sound_drop, "--strict") == 1
     assert "refresh failed: null_rate raw_shipment_lines.received_qty" in caplog.text
     assert "mart_quality" not in caplog.text
+    assert sorted((tmp_path / "store" / "raw").glob("*/*-rows*")) == copies
+
+
+def test_a_run_without_new_files_fails_and_leaves_newer_values_alone(spark, tmp_path, sound_drop):
+    warehouse = Warehouse(spark, tmp_path / "store", schema_prefix="silent_")
+    assert not any(stage.failures for stage in refresh(warehouse, sound_drop, LOAD_CLOCK))
+    page = json.dumps([{"supplier_id": "7", "promised_lead_time_days": 12}])
+    catalog = write_files(tmp_path / "catalog", {"suppliers/1.json": page})
+    land(warehouse, Sources(catalog=catalog), LOAD_CLOCK, [SUPPLIERS])
+
+    stages = refresh(warehouse, sound_drop, LOAD_CLOCK + timedelta(days=3))
+    assert {stage.name: stage.failures for stage in stages if stage.failures} == {
+        "land": 9,
+        "freshness": 9,
+    }
+    supplier = warehouse.read_raw(SUPPLIERS).where("supplier_id = '7'")
+    assert rows_of(supplier, "promised_lead_time_days", "_landed_at") == [("12", LOAD_CLOCK)]
+
+
+def test_a_file_outside_the_numbered_folders_is_new_whenever_it_is_replaced(
+    spark, command, tmp_path
+):
+    warehouse = Warehouse(spark, write_raw_tables(tmp_path / "store"))
+    drop = write_files(tmp_path / "drop", {"skus.csv": "sku_id\na"})
+    land_night(warehouse, drop, LOAD_CLOCK)
+    assert command("nightly", "--drop", drop, "--clock", LOAD_CLOCK + timedelta(days=1)) == 1
+    write_files(tmp_path / "drop", {"skus.csv": "sku_id\nb"})
+    os.utime(tmp_path / "drop" / "skus.csv", (2e9, 2e9))
+    land_night(warehouse, drop, LOAD_CLOCK + timedelta(days=2))
+
+    runs = run_history(warehouse).read().where("table_name = 'raw_skus'")
+    nights = rows_of(runs, "run_date", "files_landed", "row_count", "passed")
+    assert [night[1:] for night in nights] == [(1, 1, True), (0, 1, False), (1, 2, True)]
 
 
 def test_a_strict_run_builds_nothing_after_a_missing_file(spark, tmp_path):
@@ -85,6 +127,29 @@ def test_a_stop_leaves_each_table_either_landed_or_untouched(spark, tmp_path, so
     assert [open_warehouse().read_raw(table).count() for table in (SUPPLIERS, ORDERS)] == [1003, 2]
 
 
+def test_a_retry_ends_with_the_tables_of_an_uninterrupted_run(spark, tmp_path, sound_drop):
+    def tables_after(name, landed_before_stop):
+        store = write_raw_tables(tmp_path / name, **EXAMPLE)
+        open_warehouse = partial(Warehouse, spark, store, schema_prefix=f"{name}_")
+
+        def stop(table):
+            if table not in landed_before_stop:
+                raise RunStopped
+
+        if landed_before_stop:
+            with pytest.raises(RunStopped):
+                refresh(open_warehouse(), sound_drop, LOAD_CLOCK, before_table=stop)
+        warehouse = open_warehouse()
+        refresh(warehouse, sound_drop, LOAD_CLOCK)
+        raw = [warehouse.read_raw(table) for table in TABLES]
+        return [rows_of(rows) for rows in raw + [warehouse.mart(mart).read() for mart in MARTS]]
+
+    uninterrupted = tables_after("unstopped", [])
+    assert len(uninterrupted) == 18 and all(uninterrupted)
+    assert tables_after("stopped_early", TABLES[:1]) == uninterrupted
+    assert tables_after("stopped_late", TABLES[:8]) == uninterrupted
+
+
 def test_commands_end_in_failure_on_refusals_missing_files_and_failed_tests(
     command, tmp_path, caplog
 ):

@@ -1,5 +1,7 @@
 """Streams across stops, crashes and replays. The broken payloads are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -7,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.cli import main
 from quayside.period import LOAD_CLOCK
-from quayside.schema import EVENTS
+from quayside.plans.build import publish_staging
+from quayside.plans.landing import Sources, land
+from quayside.schema import EVENTS, SNAPSHOTS
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.events import EventLanding
-from quayside.streaming.feed_monitor import FeedSessions
-from quayside.streaming.operations import LiveOperations
+from quayside.streaming.feed_monitor import FeedHealth, FeedSessions
+from quayside.streaming.operations import LiveOperations, StockPositions
 from quayside.streaming.upserts import PendingUpsert
 from tests.example import EXAMPLE
 from tests.support import LANDED, rows_of, write_files, write_inbox, write_raw_tables
@@ -39,6 +43,90 @@ def test_a_correction_that_overtakes_its_event_survives_restart_and_replay(spark
     assert rows_of(replayed.refusals.read(), "load_id", "reason") == [(6, "malformed")]
 
 
+def test_backlog_and_stream_agree_on_the_order_of_deliveries(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "store")
+
+    def land_backlog(name, deliveries):
+        inbox = write_inbox(tmp_path / name, deliveries)
+        land(warehouse, Sources(webhooks=inbox), LOAD_CLOCK, [EVENTS])
+
+    land_backlog("first", {20: {"event_id": "e", "qty": 20}})
+    inbox = write_inbox(tmp_path / "inbox", {15: {"event_id": "e", "qty": 15, "sku_id": "15"}})
+    EventLanding(warehouse, clock).run(inbox)
+    land_backlog("second", {10: {"event_id": "e", "sku_id": "10", "event_type": "10"}})
+    events = warehouse.read_raw(EVENTS)
+    assert rows_of(events, "qty", "sku_id", "event_type") == [("20", "15", "10")]
+
+
+@pytest.mark.parametrize("row_count", [10, 300_000], ids=["small", "over 64 MB"])
+def test_sql_sees_every_load_and_batch_at_any_table_size(spark, tmp_path, row_count):
+    prefix = f"sized_{row_count}_"
+    warehouse = Warehouse(spark, write_raw_tables(tmp_path / "store"), schema_prefix=prefix)
+    landing, live = EventLanding(warehouse, clock), LiveOperations(warehouse, clock, views=[])
+    filler = spark.range(row_count).selectExpr(
+        "sha2(string(id), 512) AS event_id", "sha2(string(-id), 512) AS reference_id"
+    )
+    for table in (landing.events, live.events):
+        table.replace(table.read().unionByName(filler, allowMissingColumns=True))
+        assert (table.location().size() > 64 << 20) == (row_count > 10)
+    publish_staging(warehouse)
+
+    def skus_in(*names):
+        frames = [warehouse.read_raw(EVENTS), *[spark.table(prefix + name) for name in names]]
+        return {tuple(rows_of(rows.where("event_id = 'e'"), "sku_id")) for rows in frames}
+
+    landed = f"raw.{EVENTS.raw_name}", f"staging.{EVENTS.view_name}"
+    drop = write_files(tmp_path / "drop", {EVENTS.file_name: "event_id,sku_id\ne,a"})
+    land(warehouse, Sources(drop=drop), LOAD_CLOCK, [EVENTS])
+    assert skus_in(*landed) == {(("a",),)}
+    for delivery_id, sku in enumerate("bc"):
+        inbox = write_inbox(tmp_path / "inbox", {delivery_id: {"event_id": "e", "sku_id": sku}})
+        landing.run(inbox)
+        live.run(inbox)
+        assert skus_in(*landed, "live.webhook_events") == {((sku,),)}
+    assert spark.table(prefix + landed[0]).count() == row_count + 1
+
+
+def test_a_running_job_picks_up_new_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quayside.streaming.runner.IDLE_CHECK_SECONDS", 0.2)
+    store = write_raw_tables(tmp_path / "store", **EXAMPLE)
+    job = LiveOperations(Warehouse(spark, store), clock, [StockPositions])
+    event = {"event_id": "e", "event_type": "received", "sku_id": "a", "qty": 5}
+    inbox = write_inbox(tmp_path / "inbox", {1: event | {"event_ts": "2025-01-05"}})
+    count = "sku_id,snapshot_date,on_hand_qty\na,2025-01-06,40"
+    drop = write_files(tmp_path / "drop", {SNAPSHOTS.file_name: count})
+
+    def wait_for_position(expected):
+        positions, deadline = job.warehouse.table("live", StockPositions.name), time.time() + 60
+        while ("a", expected) not in rows_of(positions.read(), "sku_id", "position_qty"):
+            assert time.time() < deadline
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(job.run, inbox, interval="1 second")
+        try:
+            wait_for_position(6 + 5)
+            land(Warehouse(spark, store), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS])
+            wait_for_position(40)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    running.result()
+
+
+def test_feed_health_counts_each_delivery_once_and_reports_undated_lines(spark, tmp_path, caplog):
+    job, inbox = FeedHealth(Warehouse(spark, tmp_path / "store")), tmp_path / "inbox"
+    punctual, late = ({"event_id": "e", "event_ts": day} for day in ("2025-06-29", "2025-06-28"))
+    job.run(write_inbox(inbox, {1: punctual, 2: late, 3: {}, 4: "ping"}))
+    write_inbox(inbox, {2: late, 5: late})
+    write_inbox(inbox, {6: {"qty": 1}}, LANDED + timedelta(hours=1))
+    job.run(write_files(inbox, {"torn.jsonl": '{"delivery_id": 7, "rece'}))
+    assert rows_of(job.hours.table.read()) == [
+        (LANDED, 5, 3, 1, 1, 2),
+        (LANDED + timedelta(hours=1), 1, 0, 0, 1, 0),
+    ]
+    assert "1 inbox lines have no readable received_at" in caplog.text
+
+
 def test_a_crash_between_views_and_events_counts_nothing_twice(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, write_raw_tables(tmp_path / "store", **EXAMPLE))
     job = LiveOperations(warehouse, clock)

@@ -49,6 +49,7 @@ def test_merges_read_the_same_before_and_after_compaction(spark, path):
     expected = [("a", 3), ("b", 3), ("c", 1), (None, 2)]
     assert len(table.state().changes) == 3
     assert rows_of(StoredTable(path).read()) == expected
+    assert rows_of(spark.sql(table.as_sql(["k", "v"]))) == expected
     table.compact()
     assert rows_of(spark.read.parquet(table.location().pattern)) == expected
     assert {v for _, v in rows_of(before)} == {1}
@@ -66,7 +67,8 @@ def test_many_small_merges_are_combined_without_rewriting_the_table(spark, path,
     assert str(reopened.location()).endswith("v000000001-rows")
     assert len(reopened.state().changes) == 2
     assert rows_of(reopened.read()) == [("kept", 0), ("moved", 5)]
-    assert rows_of(reopened.read(matching=frame(spark, ("", 0)).select("v"))) == [("kept", 0)]
+    wanted = frame(spark, ("gone", 0), ("moved", 0), ("unknown", 0)).select("k")
+    assert rows_of(reopened.read(matching=wanted)) == [("moved", 5)]
 
 
 def test_a_writer_removes_only_its_own_superseded_versions(spark, path):
