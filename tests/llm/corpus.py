@@ -23,7 +23,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\v\f\r "),
     (4, "one"),
-    (5, "Zébra 工房 \U0001f4e6 no break\x00nul"),
+    (5, "Zébra 工房 \U0001f4e6\u00a0no break\x00nul"),
     (6, LONG_TEXT),
     (7, "x" * 30_000),
     (8, "a row that is there twice"),

@@ -41,8 +41,8 @@ def test_restatements_are_caught_only_if_their_slots_are_consistent(spark):
     changed = QUESTION.format("Carla", "Dev", "twelve", 7.5, "miles")
     texts = {
         "copied": f"Homework 4: {ORIGINAL} Answer below.",
-        "shouted": ORIGINAL.upper().replace(" ", " \n"),
-        "whispered": ORIGINAL.lower().replace("morning", "mor​ning"),
+        "shouted": ORIGINAL.upper().replace(" ", "\u00a0\n"),
+        "whispered": ORIGINAL.lower().replace("morning", "mor\u200bning"),
         "restated": changed,
         "worksheet": changed + " " + QUESTION.format("Dev", "Carla", 1, 2, "m"),
         "one walker": QUESTION.format("Eve", "Eve", 8, 9, "m"),

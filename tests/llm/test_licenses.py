@@ -41,7 +41,8 @@ NOTICES = {
 
 def upheld_labels(spark, texts, rules=None):
     scanned = with_licenses(documents(spark, enumerate(texts)), rules)
-    return [row[1] for row in sorted(scanned.select("doc_id", upheld("detections")["label"]).collect())]
+    rows = scanned.select("doc_id", upheld("detections")["label"]).collect()
+    return [labels for _, labels in sorted(rows)]
 
 
 def test_notices_get_their_most_specific_label(spark):
@@ -86,9 +87,9 @@ def test_no_rule_can_match_without_one_of_its_keywords():
 def test_base_phrases_equal_a_plain_scan_of_the_words(spark, tmp_path):
     draw = random.Random(0)
     parts = [*NOTICES, "MIT", "license", "general public", "LICENSE", "é", "apache", "mité", "2"]
+    gaps = [" ", "_", "\n--", "\u00a0", ""]
     texts = [
-        "".join(draw.choice(parts) + draw.choice([" ", "_", "\n--", " ", ""]) for _ in range(n % 30))
-        for n in range(300)
+        "".join(draw.choice(parts) + draw.choice(gaps) for _ in range(n % 30)) for n in range(300)
     ]
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"]}
     phrases["gpl"] = ["general", "public", "license"]
@@ -115,7 +116,9 @@ def test_odd_rows_are_scanned_one_by_one_and_to_their_end(spark):
     docs = with_clashing_columns(documents(spark, rows))
     scanned = with_licenses(docs)
     assert scanned.columns == docs.columns and scanned.count() == len(rows)
-    found = scanned.selectExpr("doc_id", "size(detections) AS n", "array_max(detections.first_word) AS at")
+    found = scanned.selectExpr(
+        "doc_id", "size(detections) AS n", "array_max(detections.first_word) AS last"
+    )
     assert rows_of(found.where("n != 0")) == [(20, 1, 150_000), (21, 20_000, 39_998)]
     assert with_licenses(documents(spark, [])).isEmpty()
 

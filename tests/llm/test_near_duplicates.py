@@ -39,7 +39,7 @@ def brute_force(texts, threshold):
     links = [
         (a, b)
         for a, b in combinations(sets, 2)
-        if sets[a] & sets[b] and Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) > 0
     ]
     least = components(sets, links)
     return sorted((key, len(sets[key]), least[key], least[key] == key) for key in sets)
@@ -88,7 +88,8 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_exact_checks(spar
         return verify(requests, *others)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
-    found = find_near_duplicates(documents(spark, enumerate([*copies, " ".join(words)])), MinHash(0.85))
+    docs = documents(spark, enumerate([*copies, " ".join(words)]))
+    found = find_near_duplicates(docs, MinHash(0.85))
     assert rows_of(found.groupBy("component_id").count()) == [(0, 1501)]
     assert sum(checks) < 2 * 1500
 

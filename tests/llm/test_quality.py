@@ -26,13 +26,17 @@ def corpus():
     """Ids from 100 on with a text and its quality. Every fifth is junk."""
     draw = random.Random(0)
     makers = [junk, prose, prose, prose, prose]
-    return [(n, makers[n % 5](draw, draw.randint(20, 200)), int(n % 5 > 0)) for n in range(100, 700)]
+    return [
+        (n, makers[n % 5](draw, draw.randint(20, 200)), int(n % 5 > 0)) for n in range(100, 700)
+    ]
 
 
 def test_graded_preferences_give_strengths_in_their_order(spark):
     draw = random.Random(0)
     noise = [draw.random() for _ in range(400)]
-    texts = [" ".join("#" if draw.random() < share else "word" for _ in range(300)) for share in noise]
+    texts = [
+        " ".join("#" if draw.random() < share else "word" for _ in range(300)) for share in noise
+    ]
     pairs = []
     for _ in range(4000):
         one, other = draw.sample(range(300), 2)
@@ -61,16 +65,19 @@ def test_held_out_labels_and_metadata_do_not_move_a_score(spark, tmp_path_factor
     assert scores(tampered=True) == honest
     for key, held_out, score, predicted in honest:
         assert (held_out, predicted) == (is_held_out(key), score >= 0.3) and 0 <= score <= 1
-    hits = [row[3] == quality for row, (*_, quality) in zip(honest[1:], corpus, strict=True) if row[1]]
-    assert np.mean(hits) > 0.97
+    truths = zip(honest[1:], corpus, strict=True)
+    assert np.mean([row[3] == quality for row, (*_, quality) in truths if row[1]]) > 0.97
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_data):
-    judged = quality_scores(spark, sample_data).join(read_table(spark, sample_data, "labels"), "doc_id")
+    labels = read_table(spark, sample_data, "labels")
+    judged = quality_scores(spark, sample_data).join(labels, "doc_id")
     assert judged.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.96
 
 
-@pytest.mark.parametrize(("share", "below"), [(0, 0), (0.1, 1), (0.3, 1), (0.5, 7), (0.8, 8), (1, 10)])
+@pytest.mark.parametrize(
+    ("share", "below"), [(0, 0), (0.1, 1), (0.3, 1), (0.5, 7), (0.8, 8), (1, 10)]
+)
 def test_the_quantile_never_separates_equal_strengths(spark, share, below):
     strengths = [-3.0, *[0.0] * 6, 1.0, 2.0, 2.0]
     cut = strength_quantile(small_frame(spark, zip(strengths), "strength double"), share)
@@ -87,7 +94,8 @@ def test_a_chosen_share_of_the_whole_corpus_is_rejected(spark, corpus):
 
 def test_odd_rows_and_labels_are_survived_and_copies_fare_alike(spark, corpus):
     poor, good = corpus[0][1], corpus[1][1]
-    rows = [row[:2] for row in corpus] + ODD_ROWS + [(None, poor), (None, good), (50, poor), (50, good)]
+    rows = [row[:2] for row in corpus] + ODD_ROWS
+    rows += [(None, poor), (None, good), (50, poor), (50, good)]
     docs = with_clashing_columns(documents(spark, rows))
     odd_labels = [(None, 1), (8, 0), (8, 1), (9, None), (4, 7), (-5, 1), (101, 1)]
     labels = small_frame(spark, [(key, quality) for key, _, quality in corpus] + odd_labels, LABELS)

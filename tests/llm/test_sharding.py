@@ -1,5 +1,6 @@
 """Rendezvous sharding: shares, movement and slots."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -31,7 +32,8 @@ def test_shards_fill_in_proportion_to_their_weights(spark):
 
 
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
-    moved = {pair: n for pair, n in moves(spark, [1, 2, 3], [1, 2, 3, 2]).items() if len(set(pair)) > 1}
+    counts = moves(spark, [1, 2, 3], [1, 2, 3, 2])
+    moved = {(old, new): n for (old, new), n in counts.items() if old != new}
     assert {new for _, new in moved} == {3}
     assert sum(moved.values()) / KEYS == pytest.approx(2 / 8, abs=0.01)
 
@@ -80,7 +82,7 @@ def test_unusable_weights_are_refused(spark, weights):
 def test_the_placement_report_runs_without_python(spark, tmp_path):
     rows = [(0, None, "s"), (1, "é", "s"), *[(key, "same", "s") for key in range(2, 2000)]]
     report = shard_placement(spark, write_corpus(tmp_path, rows))
-    assert not any(word in plan_of(report) for word in ("Python", "Arrow", "RDD", "SinglePartition"))
+    assert not re.search("Python|Arrow|RDD|SinglePartition", plan_of(report))
     assert rows_of(report, "doc_id", "size", "text_crc32")[:2] == [(0, 16, 0), (1, 18, 235179326)]
-    assert {grown for shard, grown in rows_of(report, "shard", "grown_shard") if grown != shard} == {40}
+    assert set(rows_of(report.where("grown_shard != shard"), "grown_shard")) == {(40,)}
     assert_gapless(report)

@@ -50,7 +50,7 @@ def test_small_edits_move_few_bits_and_unrelated_texts_half_of_them(spark):
     texts = [prose(draw, 600) for _ in range(60)]
     found = fingerprints(spark, texts + [edited(draw, text, 2) for text in texts])
     assert np.mean([distance(found[n], found[n + 60]) for n in range(60)]) < 3
-    assert np.mean([distance(found[n], found[n + 1]) for n in range(59)]) == pytest.approx(32, abs=3)
+    assert 29 <= np.mean([distance(found[n], found[n + 1]) for n in range(59)]) <= 35
 
 
 @pytest.fixture(scope="module")

@@ -20,7 +20,8 @@ from quayside.operators.frames import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, write_corpus
 from tests.support import rows_of
 
-AWKWARD = [*" \n\t\r\v\x1c\x85  　aZ7.,'é工\U0001f4e6", "'s", "'ll", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\v\x1c\x85\u00a0\u2003\u3000aZ7.,'é工\U0001f4e6"]
+AWKWARD += ["'s", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -121,8 +122,8 @@ def test_text_keys_work_and_no_documents_give_an_empty_store(spark, tmp_path, to
 
 
 def test_checksums_come_from_the_files(spark, tmp_path, tokenizer_file):
-    rows, encode = [(7, "b  c\n", "s"), (-2, None, "s"), (3, "a", "s")], plain_encoder(tokenizer_file)
-    expected, start = [], 0
+    rows = [(7, "b  c\n", "s"), (-2, None, "s"), (3, "a", "s")]
+    encode, expected, start = plain_encoder(tokenizer_file), [], 0
     for key, text, _ in sorted(rows):
         ids = np.array([*encode(text), 0], "<u4")
         expected.append((key, start, len(ids), zlib.crc32(ids)))

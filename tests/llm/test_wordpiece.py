@@ -13,13 +13,14 @@ from tests.llm.corpus import ODD_ROWS, documents, junk, prose, with_clashing_col
 from tests.support import rows_of
 
 PIECES = st.builds(str.__add__, st.sampled_from(["", "##"]), st.text("abc", min_size=1, max_size=5))
+WORDS = st.lists(st.text("abc", max_size=14), max_size=20)
 
 
 def greedy_count(vocabulary, word):
     pieces = start = 0
     while start < len(word):
         mark = "##" if start else ""
-        ends = [end for end in range(start + 1, len(word) + 1) if mark + word[start:end] in vocabulary]
+        ends = [n for n in range(start + 1, len(word) + 1) if mark + word[start:n] in vocabulary]
         if not ends:
             return None
         pieces, start = pieces + 1, max(ends)
@@ -27,7 +28,7 @@ def greedy_count(vocabulary, word):
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.sets(PIECES, max_size=30), st.lists(st.text("abc", max_size=14), max_size=20), st.booleans())
+@given(st.sets(PIECES, max_size=30), WORDS, st.booleans())
 def test_the_automaton_counts_like_the_greedy_loop(vocabulary, words, has_all_letters):
     vocabulary |= {"a", "b", "c", "##a", "##b", "##c"} if has_all_letters else set()
     automaton = PieceAutomaton(vocabulary)
@@ -46,7 +47,7 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path, tokenizer
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
     draw = random.Random(0)
     texts = [make(draw, 80) for make in (prose, junk) for _ in range(30)]
-    texts += ["«Don't» pay $3.50 — 工房\U0001fae8x", ""]
+    texts += ["«Don't» pay $3.50\u00a0— 工房\U0001fae8x", ""]
 
     expected = [
         (key, len(set(encoded.word_ids)), len(encoded.ids), encoded.ids.count(0))
@@ -58,7 +59,8 @@ def test_counts_equal_those_of_a_word_piece_tokenizer(spark, tmp_path, tokenizer
 
 
 def test_odd_rows_are_counted_one_by_one(spark, tmp_path):
-    (tmp_path / "vocab.txt").write_text("x\n##x\n##xxx\none\nw\n" + "\n".join(f"##{n}" for n in range(10)))
+    pieces = ["x", "##x", "##xxx", "one", "w", *[f"##{digit}" for digit in range(10)]]
+    (tmp_path / "vocab.txt").write_text("\n".join(pieces))
     vocabulary = read_vocabulary(str(tmp_path / "vocab.txt"))
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     counted = with_token_counts(docs, vocabulary)
