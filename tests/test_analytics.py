@@ -35,7 +35,9 @@ def test_backlog_shrinks_with_dated_positive_receipts_and_turns_overdue(ask):
         purchase_orders=records(
             ORDER, ("p", "s", june(26), june(27), "closed"), ("q", "s", june(29), None, "open")
         ),
-        purchase_order_lines=records(LINE, ("1", "p", "a", 10), ("2", "p", "a", 3), ("3", "q", "a", 1)),
+        purchase_order_lines=records(
+            LINE, ("1", "p", "a", 10), ("2", "p", "a", 3), ("3", "q", "a", 1)
+        ),
         shipment_lines=records(
             LOT,
             ("part", "1", "a", 4, june(27)),
@@ -185,7 +187,9 @@ def test_an_arrival_defers_a_stockout_only_if_it_comes_in_time(ask):
 def test_a_stockout_is_charged_once_per_supplier_strictly_between_promise_and_receipt(ask):
     charges = ask(
         stockouts.stockouts_from_late_orders,
-        purchase_orders=records(ORDER, ("p", "s", None, june(1), None), ("q", "t", None, june(4), None)),
+        purchase_orders=records(
+            ORDER, ("p", "s", None, june(1), None), ("q", "t", None, june(4), None)
+        ),
         purchase_order_lines=records(LINE, (1, "p", "a", 1), (2, "p", "a", 1), (3, "q", "a", 1)),
         shipment_lines=records(LOT, ("x", 1, "a", 1, june(4)), ("y", 2, "a", 1, june(3))),
         inventory_snapshots=records(SNAPSHOT, *[("a", june(n), 0, n, True) for n in range(1, 7)]),
@@ -354,7 +358,9 @@ def test_a_data_set_is_plausible_only_if_over_half_its_shipments_are_punctual(
         ),
         shipment_lines=records("shipment_line_id po_line_id shipped_qty", ("x", "l", 4)),
         quality_inspections=records("inspection_id defect_qty", ("i", 1), ("j", 0)),
-        inventory_snapshots=records(SNAPSHOT, ("a", june(0), 0, 2, True), ("a", june(1), 0, 3, None)),
+        inventory_snapshots=records(
+            SNAPSHOT, ("a", june(0), 0, 2, True), ("a", june(1), 0, 3, None)
+        ),
         material_flow_events=records(
             "event_id event_type", *enumerate(["received", "putaway", "picked", "shipped"])
         ),
