@@ -122,7 +122,8 @@ class MinHash:
             alive, matches = alive[matches >= least], matches[matches >= least]
         return alive
 
-    def is_similar(self, shared: int, union: int) -> bool:
+    def is_similar(self, shared: int | Column, union: int | Column) -> bool | Column:
+        """Whether these sizes reach the threshold, decided in whole numbers."""
         numerator, denominator = self._exact_threshold
         return shared * denominator >= union * numerator
 

@@ -6,7 +6,8 @@ Only components are wanted, so a candidate pair needs no check once it is connec
 1. Each node is checked against one *leader*, the most central node of its buckets. That settles
    a group of near copies in linear time, however large it is.
 2. In buckets that this leaves divided, the nodes outside the largest party are checked against all
-   members of other parties, tile by tile. So no candidate link is given up.
+   members of other parties, tile by tile. So no candidate link is given up. A crowded bucket, as a
+   shared passage makes one, first loses the nodes with too much text of their own to match any.
 
 In both passes signatures are compared first, and only survivors have their full sets compared. For
 that, the followers of a leader lie in *blocks* of bounded size, and a text travels once to each
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -44,6 +45,8 @@ from quayside.sources.scratch import temporary_folder
 
 # A node fills one place in its block, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 1024
+# From this many probes on, counting a bucket's shingles costs less than comparing its members.
+_CROWDED_PROBES = 32
 _REQUESTS = "block long, node long, partners array<long>"
 
 
@@ -132,14 +135,22 @@ def _links(
     candidates = _with_blocks(led, tile_side)
 
     wanted = store(candidates.select("rank.identity", "node", "block"), work)
-    fetched = join_on_identity(texts, wanted, "doc_id", "text", "inner")
+    fetched = join_on_identity(texts, wanted, "doc_id", "text", "inner").dropDuplicates(["node"])
     full = store(fetched.select("block", "node", readable_text("text").alias("text")), work)
 
     followers = store(_verify(_leader_requests(candidates, minhash), full, minhash), work)
     parties = candidates.join(followers.toDF("party", "node"), "node", "left").selectExpr(
-        "node", "block", "signature", "coalesce(party, node) AS party"
+        "node", "block", "signature", "n_shingles", "coalesce(party, node) AS party"
     )
-    requests = _cross_party_requests(members, store(parties, work), minhash, tile_side)
+    parties = store(parties, work)
+    members = members.join(parties.select("node", "party", "n_shingles"), "node")
+    divided = store(_in_divided_buckets(members), work)
+    crowded = divided.where(F.col("n_probes") >= _CROWDED_PROBES)
+    if not crowded.isEmpty():
+        hopeless = _hopeless(crowded, full, minhash)
+        hopeful = store(divided.join(hopeless, ["bucket", "node"], "left_anti"), work)
+        divided = _in_divided_buckets(hopeful)
+    requests = _cross_party_requests(divided, parties, minhash, tile_side)
     return followers.union(store(_verify(store(requests, work), full, minhash), work))
 
 
@@ -190,23 +201,57 @@ def _leader_requests(candidates: DataFrame, minhash: MinHash) -> DataFrame:
     return requests.withColumnRenamed("leader", "node")
 
 
-def _cross_party_requests(
-    members: DataFrame, parties: DataFrame, minhash: MinHash, tile_side: int
-) -> DataFrame:
-    """Per node and block, the node's surviving candidates there that are of another party."""
+def _in_divided_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several parties. Those outside the largest party are probes."""
     divided = (
-        members.join(parties.select("node", "party"), "node")
-        .groupBy("bucket", "party")
+        members.groupBy("bucket", "party")
         .count()
         .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "party"))["party"].alias("largest"),
+            F.sum("count").alias("n_members"),
             (F.sum("count") - F.max("count")).alias("n_probes"),
         )
         .where("n_probes > 0")
     )
-    rows = lookup(members, divided, "bucket", "inner").join(parties, "node")
-    rows = rows.withColumn("is_probe", F.col("party") != F.col("largest")).drop("largest")
+    rows = lookup(members.drop("n_members", "n_probes"), divided, "bucket", "inner")
+    return rows.withColumn("is_probe", F.col("party") != F.col("largest")).drop("largest")
+
+
+def _hopeless(members: DataFrame, full: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``bucket`` and ``node`` for which it is certain that no other member is similar.
+
+    A shingle that no other of these nodes has is in no intersection. If all the remaining ones
+    would not be enough against the bucket's smallest set, they are not enough against any.
+    """
+
+    def owners(batches: Batches) -> Batches:
+        for part, sets in _with_sets(batches, minhash):
+            nodes = np.repeat(part["node"].to_numpy(), sets.sizes)
+            shingles, first, count = np.unique(sets.values, return_index=True, return_counts=True)
+            columns = {"shingle": shingles.view(np.int64), "node": nodes[first], "holders": count}
+            yield pa.record_batch(columns)
+
+    texts = full.join(members.select("node").distinct(), "node", "left_semi")
+    private = (
+        map_batches(texts, owners, "shingle long, node long, holders long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    most_shared, least_union = F.expr("n_shingles - n_private"), F.expr("smallest + n_private")
+    sized = lookup(members.join(private, "node"), smallest, "bucket")
+    return sized.where(~minhash.is_similar(most_shared, least_union)).select("bucket", "node")
+
+
+def _cross_party_requests(
+    divided: DataFrame, parties: DataFrame, minhash: MinHash, tile_side: int
+) -> DataFrame:
+    """Per node and block, the node's surviving candidates there that are of another party."""
+    rows = divided.drop("n_shingles").join(parties.select("node", "block", "signature"), "node")
     found = map_batches(deal_into_tiles(rows, tile_side), partial(_prune_tiles, minhash), _REQUESTS)
     partners = F.flatten(F.collect_list("partners"))
     return found.groupBy("block", "node").agg(partners.alias("partners"))
@@ -241,28 +286,26 @@ def _verify(requests: DataFrame, full: DataFrame, minhash: MinHash) -> DataFrame
         .sortWithinPartitions("block", F.col("partners").isNotNull())
     )
 
-    def with_sets(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            for part in (batch[rows] for rows in text_slices(batch["text"])):
-                sets, _ = shingle_sets(part["text"].cast(pa.string()), minhash.shingle_words)
-                partners = part["partners"].to_numpy(zero_copy_only=False)
-                blocks, nodes = part["block"].to_pylist(), part["node"].to_pylist()
-                yield from zip(blocks, nodes, partners, sets.lists(), strict=True)
+    def one_by_one(batches: Batches) -> Iterator[tuple]:
+        for part, sets in _with_sets(batches, minhash):
+            partners = part["partners"].to_numpy(zero_copy_only=False)
+            blocks, nodes = part["block"].to_pylist(), part["node"].to_pylist()
+            yield from zip(blocks, nodes, partners, sets.lists(), strict=True)
 
     def verify_blocks(batches: Batches) -> Batches:
-        links = []
-        for _, block in groupby(with_sets(batches), itemgetter(0)):
-            for link in _spanning_links(block, minhash):
-                links.append(link)
-                if len(links) == 10_000:
-                    yield pa.record_batch(list(zip(*links, strict=True)), ["node", "partner"])
-                    links = []
-        if links:
-            yield pa.record_batch(list(zip(*links, strict=True)), ["node", "partner"])
+        blocks = groupby(one_by_one(batches), itemgetter(0))
+        links = (link for _, block in blocks for link in _spanning_links(block, minhash))
+        while some := list(islice(links, 10_000)):
+            yield pa.record_batch(list(zip(*some, strict=True)), ["node", "partner"])
 
     return map_batches(rows, verify_blocks, "node long, partner long")
 
 
+def _with_sets(batches: Batches, minhash: MinHash) -> Iterator[tuple[pa.RecordBatch, PerText]]:
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        yield part, shingle_sets(part["text"].cast(pa.string()), minhash.shingle_words)[0]
+
+
 def _spanning_links(rows: Iterable[tuple], minhash: MinHash) -> Iterator[tuple[int, int]]:
     """Hold a block's residents, which come first, and let its visitors pass by."""
     residents, block = {}, None

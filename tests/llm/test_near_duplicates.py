@@ -70,28 +70,33 @@ def test_components_equal_brute_force(spark, tmp_path, texts):
     assert [row[2] for row in found[-3:]] == [1000, 1000, 1002]
 
 
-def test_tiny_tiles_and_blocks_lose_no_link(spark, texts, many_small_tasks):
+def test_tiny_tiles_and_blocks_lose_no_link(spark, texts, many_small_tasks, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_CROWDED_PROBES", 3)
     found = find_near_duplicates(documents(spark, texts.items()), MinHash(0.8), tile_side=7)
     assert rows_of(found) == brute_force(texts, Fraction(4, 5))
 
 
-def test_a_large_group_of_near_copies_takes_a_linear_number_of_exact_checks(spark, monkeypatch):
+def test_large_groups_and_shared_passages_take_a_linear_number_of_checks(spark, monkeypatch):
     draw, checks, verify = random.Random(1), [], near_duplicates._verify
-    words = prose(draw, 200).split()
-    copies = []
-    for number in range(1500):
-        places = draw.sample(range(200), 3)
-        copies.append(" ".join(f"e{number}" if n in places else w for n, w in enumerate(words)))
+    words, passage = prose(draw, 200).split(), prose(draw, 200)
+
+    def copy(number, edits):
+        places = draw.sample(range(5, 195, 5), edits)
+        return " ".join(f"e{number}" if n in places else word for n, word in enumerate(words))
+
+    # The copies are like the original but not like each other. The rest narrowly match nothing.
+    texts = [copy(number, edits=3) for number in range(1000)] + [" ".join(words)]
+    texts += [copy(number, edits=4) for number in range(1000, 1500)]
+    texts += [f"{passage} {prose(draw, 20)}" for _ in range(500)]
 
     def counting(requests, *others):
         checks.append(requests.selectExpr("sum(size(partners))").first()[0] or 0)
         return verify(requests, *others)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
-    docs = documents(spark, enumerate([*copies, " ".join(words)]))
-    found = find_near_duplicates(docs, MinHash(0.85))
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 1501)]
-    assert sum(checks) < 2 * 1500
+    found = find_near_duplicates(documents(spark, enumerate(texts)), MinHash(0.85))
+    assert [key for (key,) in rows_of(found, "component_id")] == [0] * 1001 + [*range(1001, 2001)]
+    assert sum(checks) < 10 * len(texts)
 
 
 def signatures_of_pairs(minhash, shared, count):
