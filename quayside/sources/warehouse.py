@@ -47,6 +47,7 @@ class Warehouse:
         self.schema_prefix = schema_prefix
         self._bucket_bytes = bucket_bytes
         self._tables: dict[tuple[str, str], StoredTable] = {}
+        self._registered_versions: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -122,20 +123,24 @@ class Warehouse:
         the changes, which one statement replaces.
         """
         catalog, entry = self.spark.catalog, f"{self.create_schema(layer)}.{name}"
+        state = table.state()
+        if self._registered_versions.get(entry) == state.version:
+            return entry
         columns = StructType([field for field in table.schema() if field.name != LOAD_IDS])
         kind = catalog.getTable(entry).tableType if catalog.tableExists(entry) else None
-        if kind == "VIEW" or table.state().changes:
+        if kind == "VIEW" or state.changes:
             query = table.as_sql(columns.names)
             if kind == "EXTERNAL":
                 self.spark.sql(f"DROP TABLE {entry}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {entry} AS {query}")
         elif kind:
-            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {table.location().sql_literal()}")
+            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {state.rows.sql_literal()}")
         else:
             self.spark.sql(
                 f"CREATE TABLE {entry} ({columns.toNullable().toDDL()}) "
-                f"USING parquet LOCATION {table.location().sql_literal()}"
+                f"USING parquet LOCATION {state.rows.sql_literal()}"
             )
+        self._registered_versions[entry] = state.version
         return entry
 
     def _open(self, layer: str, name: str, **options) -> StoredTable:
