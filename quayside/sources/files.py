@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import re
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 class StoragePath:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A path made from a ``parent`` shares its file system, which spares calls into the JVM.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, parent: StoragePath | None = None):
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._parent = parent
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self._text}/{name}")
+        return StoragePath(self.spark, f"{self._text}/{name}", parent=self)
 
     @property
     def pattern(self) -> str:
@@ -27,8 +32,7 @@ class StoragePath:
 
     def absolute(self) -> str:
         """The path with its file system, as a catalog must record it."""
-        system, path = self._resolve()
-        return system.makeQualified(path).toString()
+        return self._system.makeQualified(self._path).toString()
 
     def sql_literal(self) -> str:
         escaped = self.absolute().replace("\\", "\\\\").replace("'", "\\'")
@@ -39,69 +43,66 @@ class StoragePath:
         return f"parquet.`{_without_wildcards(self.absolute()).replace('`', '``')}`"
 
     def exists(self) -> bool:
-        system, path = self._resolve()
-        return system.exists(path)
+        return self._system.exists(self._path)
 
     def names(self) -> list[str]:
         """The names inside this folder, sorted. A missing folder has none."""
-        system, path = self._resolve()
-        if not system.exists(path):
+        if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def size(self) -> int:
         """Total bytes at and below this path."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength()
+        return self._system.getContentSummary(self._path).getLength()
 
     def modified_at(self) -> int:
         """When the file, or the folder's list of entries, last changed, in epoch milliseconds."""
-        system, path = self._resolve()
-        return system.getFileStatus(path).getModificationTime()
+        return self._system.getFileStatus(self._path).getModificationTime()
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
-        system.mkdirs(path)
+        self._system.mkdirs(self._path)
 
     def touch(self) -> None:
         self.write_bytes(b"")
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file. One that exists is an error."""
-        system, path = self._resolve()
-        stream = system.create(path, False)
+        stream = self._system.create(self._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
 
     def move_to(self, target: StoragePath) -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _system(self):
+        if self._parent:
+            return self._parent._system
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 class OwnFolder(StoragePath):
     """A folder that this run created. Only such a folder can be removed."""
 
     def __init__(self, parent: StoragePath, name: str):
-        super().__init__(parent.spark, str(parent / name))
+        super().__init__(parent.spark, str(parent / name), parent)
         if self.exists():
             raise FileExistsError(str(self))
         self.make_folder()
 
     def remove(self, name: str = "") -> None:
         """Remove the folder, or only the file ``name`` that was written into it."""
-        system, path = (self / name)._resolve()
-        system.delete(path, True)
+        self._system.delete((self / name)._path, True)
 
     def remove_on_exit(self) -> None:
-        system, path = self._resolve()
-        system.deleteOnExit(path)
+        self._system.deleteOnExit(self._path)
 
 
 def _without_wildcards(path: str) -> str:
