@@ -59,9 +59,11 @@ class Encoder:
         text = utf8_bytes(texts)
         cuts = _CUTS[text.values[:-1].astype(np.uint16) << 8 | text.values[1:]]
         is_start = np.zeros(len(text.values) + 1, bool)
-        is_start[: len(cuts)] = cuts & 1
-        is_start[1 : len(cuts) + 1] |= cuts > 1
         is_start[text.bounds] = True
+        # How a text ends does not depend on the text that happens to follow it.
+        cuts[is_start[1:-1]] = 0
+        is_start[: len(cuts)] |= cuts & 1 > 0
+        is_start[1:-1] |= cuts > 1
         starts = np.flatnonzero(is_start).astype(np.int32)
         buffers = pa.py_buffer(starts), pa.py_buffer(text.values)
         pieces = pa.StringArray.from_buffers(len(starts) - 1, *buffers).dictionary_encode()
