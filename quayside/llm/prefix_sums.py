@@ -1,7 +1,8 @@
 """Prefix sums in hash-random order, over groups of any size and with built-in functions only.
 
 Random keys are uniform, so their leading bits cut a group into ranges of equal size without a
-sample. Each range is sorted and summed by itself, and continues from the ranges before it.
+sample. Each range is sorted and summed by itself, and continues from the ranges before it. Only a
+very frequent key can overfill a range, which is then cut into parts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quayside.llm.frames import store, unused_name
 
+# A range of up to this many rows is never worth cutting.
+_SMALL_RANGE = 1000
+
 
 class RandomOrder:
     """The rows of each group in the order of a seeded hash of the columns ``identified_by``.
@@ -24,9 +28,11 @@ class RandomOrder:
     def __init__(
         self, rows: DataFrame, group: str, identified_by: Sequence[str], amount: Column, seed: int
     ):
-        names = [unused_name(rows, name) for name in ("_group", "_range", "_key", "_amount")]
-        self._group, self._range, self._key, self._amount = names
-        self._carry = unused_name(rows, "_carry")
+        names = ("_group", "_range", "_part", "_key", "_amount", "_carry")
+        self._working = [unused_name(rows, name) for name in names]
+        self._group, self._range, self._part, self._key, self._amount, self._carry = self._working
+        self._share = [self._group, self._range, self._part]
+
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key = F.xxhash64(F.lit(seed), *identified_by)
         self._rows = rows.withColumns(
@@ -34,12 +40,16 @@ class RandomOrder:
                 # As a struct, a null group joins to itself.
                 self._group: F.struct(F.col(group).alias("value")),
                 self._range: F.shiftright(key, 64 - (2 * partitions).bit_length()),
+                self._part: F.lit(0),
                 self._key: key,
                 self._amount: amount.cast("long"),
             }
         )
-        ranges = self._rows.groupBy(self._group, self._range)
-        self._subtotals = store(ranges.agg(F.sum(self._amount).alias("subtotal")))
+        self._subtotals = self._subtotals_of(self._rows)
+        row_count, fullest = self._subtotals.agg(F.sum("n_rows"), F.max("n_rows")).first()
+        fair_share = max((row_count or 0) / partitions, _SMALL_RANGE)
+        if row_count and fullest > fair_share:
+            self._cut_ranges(F.col("n_rows") > fair_share)
 
     def totals(self) -> DataFrame:
         """Each ``group`` with the ``total`` of its amounts."""
@@ -48,18 +58,36 @@ class RandomOrder:
 
     def with_sum_before(self, name: str) -> DataFrame:
         """The rows, with the sum of the amounts that precede each in its group as ``name``."""
-        ranges = Window.partitionBy(self._group).orderBy(self._range)
-        carry = F.sum("subtotal").over(ranges) - F.col("subtotal")
-        carries = self._subtotals.select(self._group, self._range, carry.alias(self._carry))
-        own_range = (
-            Window.partitionBy(self._group, self._range)
+        shares = Window.partitionBy(self._group).orderBy(self._range, self._part)
+        carry = F.sum("subtotal").over(shares) - F.col("subtotal")
+        carries = self._subtotals.select(*self._share, carry.alias(self._carry))
+        own_share = (
+            Window.partitionBy(self._share)
             .orderBy(self._key, self._amount)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        before = F.col(self._carry) + F.sum(self._amount).over(own_range) - F.col(self._amount)
-        return (
-            # A merge join shares its one shuffle of the rows with the window.
-            self._rows.join(carries.hint("merge"), [self._group, self._range])
-            .withColumn(name, before)
-            .drop(self._group, self._range, self._key, self._amount, self._carry)
+        before = F.col(self._carry) + F.sum(self._amount).over(own_share) - F.col(self._amount)
+        # A merge join shares its one shuffle of the rows with the window.
+        carried = self._rows.join(carries.hint("merge"), self._share)
+        return carried.withColumn(name, before).drop(*self._working)
+
+    def _subtotals_of(self, rows: DataFrame) -> DataFrame:
+        figures = F.sum(self._amount).alias("subtotal"), F.count("*").alias("n_rows")
+        return store(rows.groupBy(self._share).agg(*figures))
+
+    def _cut_ranges(self, is_overfull: Column) -> None:
+        """Sort these ranges into parts, telling equal rows apart by the task that read them.
+
+        The parts come from a sample, so they are stored for every reader to see the same ones.
+        """
+        whole = [self._group, self._range]
+        # Each holds more than a partition's share of the rows, so there are fewer than partitions.
+        overfull = F.broadcast(self._subtotals.where(is_overfull).select(whole))
+        parts = store(
+            self._rows.withColumn(self._part, F.spark_partition_id())
+            .join(overfull, whole, "left_semi")
+            .repartitionByRange(self._group, self._key, self._amount, self._part)
+            .withColumn(self._part, F.spark_partition_id())
         )
+        self._rows = self._rows.join(overfull, whole, "left_anti").union(parts)
+        self._subtotals = self._subtotals.where(~is_overfull).union(self._subtotals_of(parts))

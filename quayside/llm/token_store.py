@@ -64,9 +64,9 @@ def write_token_store(
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library on the submitting machine.
     There is a shard per shuffle partition. A null or empty text is the end id alone. Every row is
-    written, ties in the order of their texts, but a repeated key finds only its first row, and
-    rows with a null key, which come last, cannot be looked up. Other columns are not read. No
-    documents give an empty store.
+    written, ties by the start and then a hash of their texts. But a repeated key finds only its
+    first row, and rows with a null key, which come last, cannot be looked up. Other columns are not
+    read. No documents give an empty store.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -74,10 +74,13 @@ def write_token_store(
     uri = new_output_folder(spark, location)
 
     rows = docs.select(F.col(key_col).alias("key"), readable_text(text_col).alias("text"))
-    key = F.col("key").asc_nulls_last()
-    # The start of the text lets the rows of a frequent key spread over several shards.
-    opening = F.left("text", F.lit(32))
-    ordered = rows.repartitionByRange(key, opening).sortWithinPartitions(key, "text")
+    order = F.col("key").asc_nulls_last(), F.left("text", F.lit(32)), F.xxhash64("text")
+    ordered = (
+        # The task that read them lets even equal rows spread over several shards.
+        rows.withColumn("reader", F.spark_partition_id())
+        .repartitionByRange(*order, "reader")
+        .sortWithinPartitions(*order)
+    )
     write = partial(_write_shard, uri, spark.sparkContext.broadcast(definition), id_type, end_id)
     map_batches(ordered, write, f"key {_key_type(rows)}, {_PLACE}").write.parquet(f"{uri}/keys")
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,16 @@ def test_the_order_is_random_but_follows_only_the_seed(spark, configure):
     assert chosen(docs.repartition(7), seed=1) == first != chosen(docs, seed=2)
 
 
+def test_a_row_that_makes_up_most_of_a_source_keeps_the_offsets_exact(spark, many_small_tasks):
+    docs = spark.range(0, 4000, 1, 8).selectExpr(
+        "if(id % 4 = 0, id, 7) AS doc_id", "'s' AS source", "doc_id % 5 + 1 AS size"
+    )
+    plan = rows_of(plan_mix(docs, weights_of(spark, ("s", 1.0)), 6001), "offset", "size", "taken")
+    offsets, sizes, taken = zip(*plan, strict=True)
+    assert list(offsets) == list(accumulate(sizes[:-1], initial=0)) and len(plan) == 4000
+    assert sum(taken) == 6001
+
+
 def test_unweighted_sources_give_nothing_and_no_source_more_than_its_epochs(spark):
     docs = [(1, "a", 5), (1, "a", 5), (None, None, 4), (2, "a", None), (3, "a", -7), (4, "b", 9)]
     weights = weights_of(spark, ("a", 1.0), (None, 0.5), (None, 0.5), ("absent", 9.0), ("b", None))

@@ -55,12 +55,15 @@ def test_places_depend_neither_on_partitioning_nor_on_other_records(spark, confi
     assert shards == [row[:2] for row in expected[:100]]
 
 
-def test_a_hot_key_is_numbered_by_many_tasks(spark, many_small_tasks):
-    records = spark.range(6000).selectExpr("id", "if(id % 3 = 0, id, -1) AS host")
-    placed = assign_shards(records, [1] * 4, "host", tie_cols=["id"])
+@pytest.mark.parametrize("tie_cols", [["n"], []])
+def test_a_hot_key_is_numbered_by_many_tasks(spark, many_small_tasks, configure, tie_cols):
+    configure({"spark.sql.shuffle.partitions": 16})
+    records = spark.range(0, 6000, 1, 16).selectExpr("id AS n", "if(id % 3 = 0, id, NULL) AS host")
+    placed = assign_shards(with_clashing_columns(records), [1] * 4, "host", tie_cols)
+    assert rows_of(placed, "n", "host") == rows_of(records)
     assert_gapless(placed)
     tasks = placed.select("slot", F.spark_partition_id().alias("task")).collect()
-    assert max(Counter(row.task for row in tasks).values()) < 0.45 * 6000
+    assert max(Counter(row.task for row in tasks).values()) < 0.3 * 6000
 
 
 def test_odd_rows_each_get_a_slot(spark):

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -42,6 +42,7 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(tokenizer_dir, name
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=20).map("".join) | st.text()))
+    @example(["a\n\n", "", "b  ", "c"])
     def agrees(texts):
         encoded = encoder.encode(pa.array(["skipped", *texts], pa.string())[1:])
         assert [ids.tolist() for ids in encoded.lists()] == list(map(encode, texts))
@@ -111,6 +112,13 @@ def test_odd_rows_are_all_written_and_a_key_finds_its_first_row(spark, tmp_path,
         write_token_store(docs, str(tmp_path), tokenizer_file, end)
 
 
+def test_a_repeated_row_spreads_over_the_shards(spark, tmp_path, tokenizer_file, many_small_tasks):
+    docs = documents(spark, [(1, "hello")] * 1000).repartition(10)
+    store = write_token_store(docs, str(tmp_path), tokenizer_file, 0)
+    assert sum(store.shard_sizes) == 2000 and max(store.shard_sizes) <= 800
+    assert store.get(1).tolist() == [31373, 0]
+
+
 def test_text_keys_work_and_no_documents_give_an_empty_store(spark, tmp_path, tokenizer_file):
     docs = small_frame(spark, [("é/1", "hello")], "url string, body string")
     store = write_token_store(docs, str(tmp_path / "one"), tokenizer_file, 0, "url", "body")
