@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources.files import StoragePath
@@ -13,13 +15,32 @@ from quayside.sources.scratch import materialize, session_folder
 # Rows of a few fixed-width columns take under 100 MB as a hash table up to this count.
 BROADCAST_ROWS = 1_000_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet files that outlive any executor.
 
     They are kept below ``folder``, or else until the application ends.
     """
-    return materialize(rows, (folder or session_folder(rows.sparkSession)) / uuid4().hex)
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, (folder or session_folder(rows.sparkSession)) / uuid4().hex)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when it ends, unless the session has chosen otherwise.
+
+    By default they wait for a garbage collection, so those of all steps would pile up.
+    """
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_RELEASE_SHUFFLES)
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
