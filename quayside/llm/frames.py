@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -15,7 +15,12 @@ from quayside.sources.scratch import materialize, session_folder
 # Rows of a few fixed-width columns take under 100 MB as a hash table up to this count.
 BROADCAST_ROWS = 1_000_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    # By default shuffle files wait for a garbage collection, so those of all steps would pile up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held outside the heap, and then several times over in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
@@ -23,24 +28,21 @@ def store(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
 
     They are kept below ``folder``, or else until the application ends.
     """
-    with _releasing_shuffles(rows.sparkSession):
+    with _unless_chosen(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, (folder or session_folder(rows.sparkSession)) / uuid4().hex)
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a job's shuffle files when it ends, unless the session has chosen otherwise.
-
-    By default they wait for a garbage collection, so those of all steps would pile up.
-    """
-    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_RELEASE_SHUFFLES, True)
+def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of the settings for which the session has no value of its own."""
+    open_names = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_names:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_RELEASE_SHUFFLES)
+        for name in open_names:
+            spark.conf.unset(name)
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
@@ -54,7 +55,7 @@ def readable_text(text: Column | str) -> Column:
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts that hold about ``slice_bytes`` each."""
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes, dtype=np.int64) // slice_bytes
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // slice_bytes
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
@@ -77,6 +78,7 @@ def with_text_fields(
     @F.arrow_udf(schema)
     def measure_texts(texts: pa.Array) -> pa.Array:
         parts = [measure(texts[rows].cast(pa.string())) for rows in text_slices(texts, slice_bytes)]
+        _release_memory()
         return pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
 
     result = unused_name(docs, "_measured")
@@ -87,4 +89,16 @@ def with_text_fields(
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    # The work keeps its name, which is what a plan shows.
+    @wraps(getattr(work, "func", work))
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(work_and_tidy, schema)
+
+
+def _release_memory() -> None:
+    """Hand back what Arrow has freed, which an idle worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
