@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from quayside.llm.components import link_roots
 from quayside.llm.frames import identity, join_on_identity, store
 from quayside.llm.minhash import MinHash
 from quayside.llm.tasks import Batches, map_batches, readable_text, text_slices, with_text_fields
@@ -38,7 +39,6 @@ from quayside.llm.tiles import (
     whole_tiles,
 )
 from quayside.llm.words import PerText, bounds_of, shingle_sets
-from quayside.operators.graph import component_roots
 from quayside.operators.joins import lookup
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import temporary_folder
@@ -105,7 +105,7 @@ def _components(
             F.min("rank").alias("rank"), F.first("signature").alias("signature")
         )
         nodes = store(nodes.withColumn("node", F.col("rank.row")), work)
-        roots = component_roots(_links(nodes, texts, minhash, tile_side, work))
+        roots = link_roots(_links(nodes, texts, minhash, tile_side, work))
 
         rooted = nodes.join(roots, "node", "left").selectExpr(
             "digest", "rank", "coalesce(root, node) AS root"
@@ -132,9 +132,9 @@ def _links(
     bands = F.posexplode(minhash.buckets("signature")).alias("band", "bucket")
     members = store(in_shared_buckets(nodes.select("node", bands)), work)
     led = store(nodes.join(_leaders(members), "node").drop("digest"), work)
-    candidates = _with_blocks(led, tile_side)
+    candidates = store(_with_blocks(led, tile_side), work)
 
-    wanted = store(candidates.select("rank.identity", "node", "block"), work)
+    wanted = candidates.select("rank.identity", "node", "block")
     fetched = join_on_identity(texts, wanted, "doc_id", "text", "inner").dropDuplicates(["node"])
     full = store(fetched.select("block", "node", readable_text("text").alias("text")), work)
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.components import link_roots
 from quayside.llm.frames import store
 from quayside.llm.tasks import Batches, map_batches, with_text_fields
 from quayside.llm.tiles import (
@@ -25,7 +26,6 @@ from quayside.llm.tiles import (
     whole_tiles,
 )
 from quayside.llm.words import shingle_sets
-from quayside.operators.graph import component_roots
 from quayside.operators.joins import lookup
 
 BITS = 64
@@ -140,7 +140,7 @@ def fingerprint_classes(
     nodes = (
         groups.withColumnRenamed("fingerprint", "node")
         .join(nearby, "node", "left")
-        .join(component_roots(pairs), "node", "left")
+        .join(link_roots(pairs), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     classes = nodes.groupBy("root").agg(F.min("first_id").alias("class_id"))
