@@ -36,13 +36,18 @@ def link_roots(stored_links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> D
     return component_roots(map_batches(shares, contract, "node long, root long"))
 
 
+def merged(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, once the two rows of ``ends`` are linked pair by pair."""
+    roots, ends = roots.copy(), roots[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    roots = merged(np.arange(len(nodes)), ends.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})

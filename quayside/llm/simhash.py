@@ -7,6 +7,7 @@ Crawling" (2007).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.components import link_roots
+from quayside.llm.components import link_roots, merged
 from quayside.llm.frames import store
 from quayside.llm.tasks import Batches, map_batches, with_text_fields
 from quayside.llm.tiles import (
@@ -94,27 +95,17 @@ def close_fingerprints(
     20 tables with keys of about 32 bits, which suits some billions of documents.
     """
     masks = table_masks(radius, key_blocks)
-    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks.tolist()]
-    nodes = docs.select(F.col(fingerprint_col).alias("node")).dropna().distinct()
-    entries = nodes.select("node", F.posexplode(F.array(*keys)).alias("table", "bucket"))
-    all_probe = "true AS is_probe", "n_members AS n_probes"
-    members = in_shared_buckets(entries).selectExpr("*", *all_probe)
 
-    def compare(batches: Batches) -> Batches:
+    def list_pairs(batches: Batches) -> Batches:
         for rows in whole_tiles(batches):
-            node, table = rows["node"].to_numpy(), rows["table"].to_numpy()
-            for left, right in tile_pairs(rows):
-                differences = node[left] ^ node[right]
-                distance = np.bitwise_count(differences.view(np.uint64)).astype(np.int32)
-                close = np.flatnonzero(distance <= radius)
-                # A pair that meets in several tables is reported by the first of them.
-                first_table = (differences[close, None] & masks == 0).argmax(axis=1)
-                close = close[first_table == table[left[close]]]
-                found = node[left[close]], node[right[close]], distance[close]
-                yield pa.record_batch(list(found), ["one", "other", "distance"])
+            node = rows["node"].to_numpy()
+            for left, right, distance in _close_rows(rows, masks, radius):
+                pairs = {"one": node[left], "other": node[right], "distance": distance}
+                yield pa.record_batch(pairs)
 
-    tiles = deal_into_tiles(members, tile_side)
-    return map_batches(tiles, compare, "one long, other long, distance int")
+    nodes = docs.select(F.col(fingerprint_col).alias("node")).dropna().distinct()
+    tiles = _table_tiles(nodes, masks, tile_side)
+    return map_batches(tiles, list_pairs, "one long, other long, distance int")
 
 
 def fingerprint_classes(
@@ -123,27 +114,62 @@ def fingerprint_classes(
     key_blocks: int = 3,
     id_col: str = "doc_id",
     fingerprint_col: str = "fingerprint",
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Per distinct ``fingerprint``: its documents' ``class_id`` and ``n_links``.
 
     ``n_links`` counts the other rows within the radius, and ``class_id`` is the least id that such
     links lead to. Repeated rows count each, null ids name no class, and rows without a fingerprint
-    are ignored, as are other columns. ``docs`` are read once.
+    are ignored, as are other columns. ``docs`` are read once, and no pair becomes a row.
     """
-    groups = docs.groupBy(F.col(fingerprint_col).alias("fingerprint"))
-    groups = groups.agg(F.count("*").alias("n_docs"), F.min(id_col).alias("first_id"))
-    groups = store(groups.where("fingerprint IS NOT NULL"))
-    pairs = store(close_fingerprints(groups, radius, key_blocks).drop("distance"))
+    masks = table_masks(radius, key_blocks)
 
-    ends = pairs.selectExpr("stack(2, one, other, other, one) AS (node, fingerprint)")
-    nearby = lookup(ends, groups, "fingerprint").groupBy("node").agg(F.sum("n_docs").alias("near"))
+    def sum_up(batches: Batches) -> Batches:
+        for rows in whole_tiles(batches):
+            node, n_docs = rows["node"].to_numpy(), rows["n_docs"].to_numpy()
+            roots, near = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+            for left, right, _ in _close_rows(rows, masks, radius):
+                ends = np.stack([left, right])
+                np.add.at(near, ends, n_docs[ends[::-1]])
+                roots = merged(roots, ends)
+            summary = pa.record_batch({"node": node, "root": node[roots], "near": near})
+            yield summary.filter(near > 0)
+
+    groups = docs.groupBy(F.col(fingerprint_col).alias("node"))
+    groups = groups.agg(F.count("*").alias("n_docs"), F.min(id_col).alias("first_id"))
+    groups = store(groups.where("node IS NOT NULL"))
+    tiles = _table_tiles(groups.drop("first_id"), masks, tile_side)
+    found = store(map_batches(tiles, sum_up, "node long, root long, near long"))
     nodes = (
-        groups.withColumnRenamed("fingerprint", "node")
-        .join(nearby, "node", "left")
-        .join(link_roots(pairs), "node", "left")
+        groups.join(found.groupBy("node").agg(F.sum("near").alias("near")), "node", "left")
+        .join(link_roots(found.drop("near")), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
     classes = nodes.groupBy("root").agg(F.min("first_id").alias("class_id"))
     return lookup(nodes, classes, "root").selectExpr(
         "node AS fingerprint", "class_id", "n_docs - 1 + coalesce(near, 0) AS n_links"
     )
+
+
+def _table_tiles(nodes: DataFrame, masks: np.ndarray, tile_side: int) -> DataFrame:
+    """Enter each distinct fingerprint, a ``node``, in every table, and deal out the shared keys."""
+    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks.tolist()]
+    # The rows are few bytes and multiply next, so their size says little about the work.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = nodes.repartition(tasks, "node").select(
+        "*", F.posexplode(F.array(*keys)).alias("table", "bucket")
+    )
+    all_probe = "true AS is_probe", "n_members AS n_probes"
+    return deal_into_tiles(in_shared_buckets(entries).selectExpr("*", *all_probe), tile_side)
+
+
+def _close_rows(rows: pa.RecordBatch, masks: np.ndarray, radius: int) -> Iterator[tuple]:
+    """The row numbers and distances of close pairs, each from the first table in which it meets."""
+    node, table = rows["node"].to_numpy(), rows["table"].to_numpy()
+    for left, right in tile_pairs(rows):
+        differences = node[left] ^ node[right]
+        distance = np.bitwise_count(differences.view(np.uint64)).astype(np.int32)
+        close = np.flatnonzero(distance <= radius)
+        first_table = (differences[close, None] & masks == 0).argmax(axis=1)
+        close = close[first_table == table[left[close]]]
+        yield left[close], right[close], distance[close]

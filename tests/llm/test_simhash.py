@@ -74,7 +74,8 @@ def test_the_tables_find_each_close_pair_once(
     assert rows_of(found) == [pair for pair in pairs if pair[2] <= radius]
 
 
-def test_classes_and_link_counts_equal_brute_force(spark, clustered):
+@pytest.mark.parametrize("side", [9, 1024])
+def test_classes_and_link_counts_equal_brute_force(spark, clustered, many_small_tasks, side):
     keys = range(len(clustered))
     links = [(a, b) for a, b in combinations(keys, 2) if distance(clustered[a], clustered[b]) <= 3]
     least = components(keys, links)
@@ -82,7 +83,8 @@ def test_classes_and_link_counts_equal_brute_force(spark, clustered):
 
     odd = [(None, 2**62), (None, 2**62), (-1, None)]
     docs = small_frame(spark, [*enumerate(clustered), *odd], PRINTED).selectExpr("*", "1 AS node")
-    assert set(rows_of(fingerprint_classes(docs))) == expected | {(2**62, None, 1)}
+    found = rows_of(fingerprint_classes(docs, tile_side=side))
+    assert len(found) == len(set(found)) and set(found) == expected | {(2**62, None, 1)}
 
 
 def test_the_default_tables_are_twenty_with_keys_of_about_half_the_bits():
