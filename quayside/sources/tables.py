@@ -124,7 +124,7 @@ class StoredTable:
             return copy
         key = _key_of(self._read_changes(state))
         sets = [
-            f"SELECT *, {number} AS _set_no FROM {path.sql_table()}"
+            f"SELECT {listed}, {DELETED}, {number} AS _set_no FROM {path.sql_table()}"
             for number, path in enumerate(state.changes)
         ]
         same_key = " AND ".join(f"stored.{column} <=> changes.{column}" for column in key)

@@ -12,10 +12,10 @@ from tests.unruly import write_unruly_data
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that tries tasks twice, in a time zone on which no result may depend."""
     session = create_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

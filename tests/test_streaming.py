@@ -12,13 +12,22 @@ from quayside.period import LOAD_CLOCK
 from quayside.plans.build import publish_staging
 from quayside.plans.landing import Sources, land
 from quayside.schema import EVENTS, SNAPSHOTS
+from quayside.sources.archive import FeedArchive
+from quayside.sources.files import StoragePath
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.events import EventLanding
 from quayside.streaming.feed_monitor import FeedHealth, FeedSessions
-from quayside.streaming.operations import LiveOperations, StockPositions
+from quayside.streaming.operations import LiveOperations, PutawayMatches, StockPositions
 from quayside.streaming.upserts import PendingUpsert
 from tests.example import EXAMPLE
-from tests.support import LANDED, rows_of, write_files, write_inbox, write_raw_tables
+from tests.support import (
+    LANDED,
+    assert_matches_sql,
+    rows_of,
+    write_files,
+    write_inbox,
+    write_raw_tables,
+)
 
 
 def clock():
@@ -87,6 +96,19 @@ def test_sql_sees_every_load_and_batch_at_any_table_size(spark, tmp_path, row_co
     assert spark.table(prefix + landed[0]).count() == row_count + 1
 
 
+def test_live_tables_stay_right_once_they_are_large_enough_for_buckets(
+    spark, tmp_path, unruly_data
+):
+    inbox = StoragePath(spark, tmp_path / "inbox.parquet")
+    for _ in FeedArchive(spark, unruly_data).replay_deliveries(inbox, waves=2):
+        warehouse = Warehouse(spark, tmp_path / "store", bucket_bytes=100)
+        LiveOperations(warehouse, clock, [PutawayMatches]).run(inbox)
+    matches = warehouse.table("live", PutawayMatches.name)
+    for table in (matches, warehouse.table("live", "putaway_scans")):
+        assert table.state().buckets and table.state().changes
+    assert assert_matches_sql(matches.read(), "stream_putaway_matching", unruly_data)
+
+
 def test_a_running_job_picks_up_new_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("quayside.streaming.runner.IDLE_CHECK_SECONDS", 0.2)
     store = write_raw_tables(tmp_path / "store", **EXAMPLE)
