@@ -132,7 +132,7 @@ def _links(
     bands = F.posexplode(minhash.buckets("signature")).alias("band", "bucket")
     members = store(in_shared_buckets(nodes.select("node", bands)), work)
     led = store(nodes.join(_leaders(members), "node").drop("digest"), work)
-    candidates = store(_with_blocks(led, tile_side), work)
+    candidates = store(_with_blocks(led, places=tile_side / 2), work)
 
     wanted = candidates.select("rank.identity", "node", "block")
     fetched = join_on_identity(texts, wanted, "doc_id", "text", "inner").dropDuplicates(["node"])
@@ -176,7 +176,7 @@ def _leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_blocks(led: DataFrame, places: int) -> DataFrame:
+def _with_blocks(led: DataFrame, places: float) -> DataFrame:
     needed = F.sum(F.col("n_shingles") + _SHINGLES_PER_PLACE) / _SHINGLES_PER_PLACE
     counts = led.groupBy("leader").agg(F.ceil(needed / places).alias("n_blocks"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "n_blocks"))

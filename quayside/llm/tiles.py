@@ -18,7 +18,7 @@ from quayside.llm.tasks import Batches
 from quayside.llm.words import bounds_of, ranges
 from quayside.operators.joins import lookup
 
-TILE_SIDE = 1024
+TILE_SIDE = 256
 _PAIRS_AT_ONCE = 1 << 15
 
 
