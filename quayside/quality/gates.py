@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,15 +83,53 @@ SCORECARD_EXPECTATIONS = {
 }
 
 
+class RawProfiles:
+    """One row per raw table: ``row_count``, ``newest_landed_at`` and each ``<column>_nulls``.
+
+    Spark computes only those that a report uses.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+
+    def __getitem__(self, table: SourceTable) -> DataFrame:
+        return self._warehouse.read_raw(table).selectExpr(
+            f"'{table.raw_name}' AS table_name",
+            "count(*) AS row_count",
+            f"max({LANDED_AT}) AS newest_landed_at",
+            *[f"count(*) - count({column}) AS {column}_nulls" for column in table.columns],
+        )
+
+
+class _DailyProfiles(RawProfiles):
+    """What the daily gates need, from one scan of each table for all three of them."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._measuring, self._measured = Lock(), None
+
+    def __getitem__(self, table: SourceTable) -> DataFrame:
+        with self._measuring:
+            if self._measured is None:
+                rows = union_all(map(self._needed, schema.TABLES))
+                self._measured = rows.sparkSession.createDataFrame(rows.toArrow())
+        return self._measured.where(f"table_name = '{table.raw_name}'")
+
+    def _needed(self, table: SourceTable) -> DataFrame:
+        nulls = [f"{check.column}_nulls" for check in NULL_RATE_CHECKS if check.table is table]
+        profile = super().__getitem__(table)
+        return profile.selectExpr("table_name", "row_count", "newest_landed_at", *nulls)
+
+
 def freshness_report(
-    warehouse: Warehouse, clock: datetime, checks: Sequence[FreshnessCheck] = FRESHNESS_CHECKS
+    profiles: RawProfiles, clock: datetime, checks: Sequence[FreshnessCheck] = FRESHNESS_CHECKS
 ) -> DataFrame:
     """The age of each table's newest row. An empty table fails."""
     newest = union_all(
-        warehouse.read_raw(check.table).selectExpr(
+        profiles[check.table].selectExpr(
             f"{number} AS check_no",
-            f"'{check.table.raw_name}' AS table_name",
-            f"max({LANDED_AT}) AS newest_landed_at",
+            "table_name",
+            "newest_landed_at",
             f"double({check.max_age_hours}) AS max_age_hours",
         )
         for number, check in enumerate(checks, 1)
@@ -103,37 +142,37 @@ def freshness_report(
 
 
 def row_count_report(
-    warehouse: Warehouse, checks: Sequence[RowCountCheck] = ROW_COUNT_CHECKS
+    profiles: RawProfiles, checks: Sequence[RowCountCheck] = ROW_COUNT_CHECKS
 ) -> DataFrame:
     """Each table's row count against its floor."""
     return union_all(
-        warehouse.read_raw(check.table).selectExpr(
+        profiles[check.table].selectExpr(
             f"{number} AS check_no",
-            f"'{check.table.raw_name}' AS table_name",
-            "count(*) AS row_count",
+            "table_name",
+            "row_count",
             f"{check.min_rows}L AS min_rows",
-            f"count(*) >= {check.min_rows} AS passed",
+            f"row_count >= {check.min_rows} AS passed",
         )
         for number, check in enumerate(checks, 1)
     )
 
 
 def null_rate_report(
-    warehouse: Warehouse, checks: Sequence[NullRateCheck] = NULL_RATE_CHECKS
+    profiles: RawProfiles, checks: Sequence[NullRateCheck] = NULL_RATE_CHECKS
 ) -> DataFrame:
     """Each column's share of nulls, from one scan per table. An empty table fails."""
     measures: dict[SourceTable, list[str]] = {}
     for number, check in enumerate(checks, 1):
         measures.setdefault(check.table, []).append(
             f"""struct({number} AS check_no,
-                       '{check.table.raw_name}' AS table_name,
+                       table_name,
                        '{check.column}' AS column_name,
-                       count(*) AS row_count,
-                       count(*) - count({check.column}) AS null_count,
+                       row_count,
+                       {check.column}_nulls AS null_count,
                        double({check.max_null_rate}) AS max_null_rate)"""
         )
     counts = union_all(
-        warehouse.read_raw(table).selectExpr(f"array({', '.join(structs)}) AS checks")
+        profiles[table].selectExpr(f"array({', '.join(structs)}) AS checks")
         for table, structs in measures.items()
     )
     return (
@@ -186,10 +225,11 @@ def daily_gates(
         marts = [warehouse.mart(name).read() for name in _SCORECARD_INPUTS]
         return scorecard_results(scorecard_report(*marts))
 
+    profiles = _DailyProfiles(warehouse)
     return {
-        "freshness": lambda: freshness_results(freshness_report(warehouse, clock)),
-        "row_count": lambda: row_count_results(row_count_report(warehouse)),
-        "null_rate": lambda: null_rate_results(null_rate_report(warehouse)),
+        "freshness": lambda: freshness_results(freshness_report(profiles, clock)),
+        "row_count": lambda: row_count_results(row_count_report(profiles)),
+        "null_rate": lambda: null_rate_results(null_rate_report(profiles)),
         "mart_quality": mart_quality,
     }
 
@@ -198,7 +238,7 @@ def gate_freshness(
     spark: SparkSession, location: str, clock: datetime = CHECK_CLOCK, enforced: bool = False
 ) -> DataFrame:
     """The gate that catches a source that silently stopped delivering."""
-    report = freshness_report(Warehouse(spark, location), clock)
+    report = freshness_report(_profiles_at(spark, location), clock)
     if enforced:
         enforce(freshness_results(report))
     return report
@@ -206,7 +246,7 @@ def gate_freshness(
 
 def gate_row_counts(spark: SparkSession, location: str, enforced: bool = False) -> DataFrame:
     """The gate that catches an empty or truncated load."""
-    report = row_count_report(Warehouse(spark, location))
+    report = row_count_report(_profiles_at(spark, location))
     if enforced:
         enforce(row_count_results(report))
     return report
@@ -214,7 +254,7 @@ def gate_row_counts(spark: SparkSession, location: str, enforced: bool = False)
 
 def gate_null_rates(spark: SparkSession, location: str, enforced: bool = False) -> DataFrame:
     """The gate that allows no nulls in business-critical columns."""
-    report = null_rate_report(Warehouse(spark, location))
+    report = null_rate_report(_profiles_at(spark, location))
     if enforced:
         enforce(null_rate_results(report))
     return report
@@ -242,6 +282,10 @@ def dq_source_freshness(
         .when(age <= error_after_hours, "warn")
         .otherwise("error")
     )
-    return freshness_report(Warehouse(spark, location), clock).select(
+    return freshness_report(_profiles_at(spark, location), clock).select(
         "table_name", "newest_landed_at", "age_hours", status.alias("status")
     )
+
+
+def _profiles_at(spark: SparkSession, location: str) -> RawProfiles:
+    return RawProfiles(Warehouse(spark, location))

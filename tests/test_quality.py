@@ -21,6 +21,11 @@ def warehouse(spark, tmp_path_factory):
     return Warehouse(spark, write_raw_tables(tmp_path_factory.mktemp("few"), suppliers=suppliers))
 
 
+@pytest.fixture
+def profiles(warehouse):
+    return gates.RawProfiles(warehouse)
+
+
 def assert_only_first_passes(results, message):
     assert [result.passed for result in results] == [True] + [False] * (len(results) - 1)
     enforce(results[:1])
@@ -28,22 +33,22 @@ def assert_only_first_passes(results, message):
         enforce(results)
 
 
-def test_row_count_passes_on_its_floor(warehouse):
+def test_row_count_passes_on_its_floor(profiles):
     checks = [gates.RowCountCheck(*check) for check in [(SUPPLIERS, 4), (SUPPLIERS, 5), (SKUS, 1)]]
-    results = gates.row_count_results(gates.row_count_report(warehouse, checks))
+    results = gates.row_count_results(gates.row_count_report(profiles, checks))
     assert_only_first_passes(results, "^row_count raw_suppliers: 4 rows, 5 required")
 
 
-def test_freshness_passes_on_its_limit_and_fails_an_empty_table(warehouse):
+def test_freshness_passes_on_its_limit_and_fails_an_empty_table(profiles):
     limits = [(SUPPLIERS, 48), (SUPPLIERS, 47.999), (SKUS, 48)]
     checks = [gates.FreshnessCheck(*limit) for limit in limits]
-    report = gates.freshness_report(warehouse, LANDED + timedelta(hours=48), checks)
+    report = gates.freshness_report(profiles, LANDED + timedelta(hours=48), checks)
     assert_only_first_passes(gates.freshness_results(report), "^freshness raw_suppliers")
 
 
-def test_null_rate_counts_true_nulls_only_and_fails_an_empty_table(warehouse):
+def test_null_rate_counts_true_nulls_only_and_fails_an_empty_table(profiles):
     limits = [(SUPPLIERS, "country", 0.25), (SUPPLIERS, "country", 0), (SKUS, "sku_id", 1)]
-    report = gates.null_rate_report(warehouse, [gates.NullRateCheck(*limit) for limit in limits])
+    report = gates.null_rate_report(profiles, [gates.NullRateCheck(*limit) for limit in limits])
     assert_only_first_passes(gates.null_rate_results(report), "^null_rate raw_suppliers.country")
 
 
