@@ -29,6 +29,7 @@ FEATURES = (
     "plain_words",
     "shouted_words",
     "words_without_letters",
+    "words_repeated_at_once",
     "distinct_words",
     "most_frequent_word",
     "distinct_word_triples",
@@ -37,7 +38,7 @@ FEATURES = (
 
 
 def text_features(texts: pa.StringArray) -> np.ndarray:
-    """A row of ``FEATURES`` per text. Most are shares of its bytes or words; no text has zeros."""
+    """A row of ``FEATURES`` per text. Most are shares of its bytes or words, or 0 without any."""
     return np.column_stack([*_byte_shares(texts), *_word_measures(Words.of(texts))])
 
 
@@ -59,6 +60,10 @@ def _word_measures(words: Words) -> list[np.ndarray]:
     per_word = [lengths, lengths <= 3, lengths >= 15, *(np.asarray(test) for test in tests)]
     measures, n_words = [np.log1p(codes.sizes)], np.maximum(codes.sizes, 1)
     measures += [codes.sum(values[codes.values]) / n_words for values in per_word]
+    is_echo = np.zeros(len(codes.values) + 1, bool)
+    is_echo[1:-1] = codes.values[1:] == codes.values[:-1]
+    is_echo[codes.bounds] = False
+    measures.append(codes.sum(is_echo) / n_words)
     for terms in (codes, shingles(words.hashes(), 3)):
         distinct, counts = terms.distinct()
         total = np.maximum(terms.sizes, 1)
