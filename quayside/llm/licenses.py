@@ -85,8 +85,8 @@ def with_licenses(
     priority, then length, then the order of the rules. One is suppressed if a settled one contains
     it, or overlaps it and is of the same family. They are listed in the order of the text.
 
-    A null or empty text has no words and no detections. Every row is treated by itself, and other
-    columns pass through.
+    A null or empty text has no words and no detections. Rows stay as they are, be they repeated,
+    without an id or none at all, and other columns pass through.
     """
     rules = standard_rules() if rules is None else tuple(rules)
     if not rules:

@@ -203,9 +203,9 @@ def classify_quality(
     the share that the labels lead one to expect is poor. ``score`` is the logistic function of the
     strength, shifted so that the cut gets ``pass_mark``.
 
-    There is a row for every row, whatever its id, and equal texts fare alike. A null text counts as
-    empty. Without labels of both kinds all documents tie and, by default, pass. Other columns are
-    not read.
+    There is a row for every row, whatever its id, so no documents give none. Texts of any length
+    are judged whole, equal ones fare alike, and null counts as empty. Without labels of both kinds
+    all documents tie and, by default, pass. Other columns are not read.
     """
     rows = _classify(docs, labels, reject_share, pass_mark, max_pairs, id_col, text_col)
     return rows.select("doc_id", "strength", "score", "accepted")

@@ -46,7 +46,8 @@ def token_store_checksums(
     """Write all documents to a token store, and read each back through its index.
 
     Per document: the ``start`` of its ids among all, ``n_tokens`` with the end id 0, ``ids_crc32``
-    over them as little-endian 32-bit integers, and its ``shard`` and ``offset``.
+    over them as little-endian 32-bit integers, and its ``shard`` and ``offset``. A document
+    without an id is written, but has no key to be read back by.
     """
     written = write_token_store(
         read_table(spark, location, "documents"),

@@ -44,8 +44,8 @@ def assign_shards(
 
     Slots are counted by many tasks, however large a shard or frequent a key is. Records with the
     same key, null included, share a shard and get a slot each; name ``tie_cols`` that tell them
-    apart to have the same slots in every run. Other columns pass through, except that namesakes of
-    the two new ones are replaced. No records give no rows.
+    apart to have the same slots in every run. Other columns, texts included, pass through unread,
+    except that namesakes of the two new ones are replaced. No records give no rows.
     """
     placed = records.withColumn("shard", rendezvous_shard(F.col(key_col), weights, seed))
     order = RandomOrder(placed, "shard", [key_col, *tie_cols], F.lit(1), seed)

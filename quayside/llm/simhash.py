@@ -42,7 +42,8 @@ def with_simhash(
     Terms are runs of ``term_words`` words, with A to Z in lower case; a shorter text is one term.
     Each term's hash votes on every bit, with a weight of 1 plus the binary logarithm of its count,
     rounded down. A tied vote gives 0, so a text that is null or has no words has the fingerprint 0.
-    Every row is treated by itself, and other columns pass through.
+    Rows stay as they are, be they repeated, without an id or none at all, and other columns pass
+    through.
     """
     return with_text_fields(docs, text_col, partial(_fingerprints, term_words), f"`{name}` long")
 

@@ -96,7 +96,8 @@ def with_token_counts(
 
     Words end at white space, and each punctuation mark is one. Case is kept. A word that the
     vocabulary cannot spell is one token and counts as unknown; no word is too long to be spelled.
-    A null or empty text has zeros. Every row is treated by itself, and other columns pass through.
+    A null or empty text has zeros. Rows stay as they are, be they repeated, without an id or none
+    at all, and other columns pass through.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(frozenset(vocabulary))
 
