@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the session's
 checkpoint folder and read again, so the loss of an executor never repeats an earlier stage.
+
+Every stage reads whole texts of any length, passes extra columns through, accepts null and repeated
+ids, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -66,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the ``documents`` table. Extra columns pass through, and no rows give none."""
+    """Apply all stages to the ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
