@@ -4,12 +4,16 @@ Items and documents become templates, whose windows are joined by hash. Matching
 the same distance form an *alignment*. It is a restatement of the item only if its slots are filled
 consistently: each value of the item is always replaced by the same one, and no two names become
 one. Windows that match word for word count in any case.
+
+A text with numbers or names of several words takes part twice: as it stands, and with each of them
+joined into one slot. So ``Ann`` can become ``Mary Lee`` without breaking the alignment.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +91,7 @@ def _leaks(
     with temporary_folder(spark) as work:
         items = _identified(benchmark, "item_id", "text").distinct()
         cut_items = partial(_item_windows, rule)
-        windows = _map_windows(items, cut_items, ", kinds array<int>, n_tokens long").distinct()
+        windows = _map_windows(items, cut_items, "kinds array<int>, n_tokens long").distinct()
         windows = store(windows, work).withColumnsRenamed(
             {"identity": "item", "position": "item_position", "values": "item_values"}
         )
@@ -95,7 +99,8 @@ def _leaks(
         widths = [width for (width,) in windows.select(F.size("kinds")).distinct().collect()]
         bloom = spark.sparkContext.broadcast(_bloom_filter(windows))
         sift = partial(_likely_windows, widths, bloom)
-        likely = _map_windows(_identified(docs, id_col, text_col), sift)
+        place = "first_token long, last_token long, is_joined boolean"
+        likely = _map_windows(_identified(docs, id_col, text_col), sift, place)
         return store(_judge(likely.join(windows, "key"), rule))
 
 
@@ -103,39 +108,46 @@ def _identified(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select(identity(id_col, text_col), readable_text(text_col).alias("text"))
 
 
-def _map_windows(texts: DataFrame, work, more_columns: str = "") -> DataFrame:
+def _map_windows(texts: DataFrame, work, more_columns: str) -> DataFrame:
     identity_type = texts.schema["identity"].dataType.simpleString()
-    columns = f"identity {identity_type}, position long, key long, values array<long>{more_columns}"
-    return map_batches(texts, work, columns)
+    columns = f"identity {identity_type}, position long, key long, values array<long>"
+    return map_batches(texts, work, f"{columns}, {more_columns}")
 
 
 def _window_rows(
     rows: pa.RecordBatch, templates: Templates, keys: np.ndarray, starts: np.ndarray, width: int
-) -> dict[str, object]:
+) -> pa.RecordBatch:
     texts, starts, positions = templates.windows(starts, width)
     offsets = np.arange(len(starts) + 1, dtype=np.int32) * width
     values, kinds = templates.values.view(np.int64), templates.kinds
-    return {
+    text_starts = templates.offsets[templates.bounds[texts]]
+    columns = {
         "identity": rows["identity"].take(texts),
         "position": starts - templates.bounds[texts],
         "key": keys[starts].view(np.int64),
         "values": pa.ListArray.from_arrays(offsets, values[positions].ravel()),
         "kinds": pa.ListArray.from_arrays(offsets, kinds[positions].ravel().astype(np.int32)),
         "n_tokens": np.diff(templates.bounds)[texts],
+        "first_token": templates.offsets[starts] - text_starts,
+        "last_token": templates.offsets[starts + width] - text_starts - 1,
     }
+    return pa.record_batch(columns)
 
 
 def _item_windows(rule: LeakRule, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         cased = Templates.of(rows["text"].cast(pa.string()))
-        sizes = np.diff(cased.bounds)
-        # A copy in capitals or in small letters shows no names, so items are also listed without.
-        for templates in (cased, cased.without_names()):
-            for width in range(rule.least_tokens, rule.window + 1):
-                chosen = np.minimum(sizes, rule.window) == width
-                starts = ranges(templates.bounds[:-1][chosen], sizes[chosen] - width + 1)
-                keys = templates.window_keys(width)
-                yield pa.record_batch(_window_rows(rows, templates, keys, starts, width))
+        # A copy in one case shows no names, and one in title case shows nothing else.
+        forms = cased, cased.without_names(), cased.without_slots()
+        cuts = list(product(forms, range(rule.least_tokens, rule.window + 1)))
+        # What joining shrinks to less than a window says too little about the item.
+        cuts += [(form.joined(), rule.window) for form in forms]
+        for templates, width in cuts:
+            sizes = np.diff(templates.bounds)
+            chosen = np.minimum(sizes, rule.window) == width
+            starts = ranges(templates.bounds[:-1][chosen], sizes[chosen] - width + 1)
+            windows = _window_rows(rows, templates, templates.window_keys(width), starts, width)
+            yield windows.drop_columns(["first_token", "last_token"])
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -150,26 +162,31 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 def _likely_windows(widths: list[int], bloom: Broadcast, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        templates = Templates.of(rows["text"].cast(pa.string()))
-        for width in widths:
+        plain = Templates.of(rows["text"].cast(pa.string()))
+        for templates, width in product((plain, plain.joined()), widths):
             keys = templates.window_keys(width).view(np.int64)
             words = bloom.value[keys & (len(bloom.value) - 1)]
             starts = np.flatnonzero(words)
             for shift in _FILTER_SHIFTS:
                 starts = starts[words[starts] >> (keys[starts] >> shift & 63) & 1 == 1]
-            found = pa.record_batch(_window_rows(rows, templates, keys, starts, width))
-            yield found.drop_columns(["kinds", "n_tokens"])
+            found = _window_rows(rows, templates, keys, starts, width)
+            is_joined = pa.repeat(templates is not plain, len(found))
+            yield found.drop_columns(["kinds", "n_tokens"]).append_column("is_joined", is_joined)
 
 
 def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Check each alignment's slots, then add up what the sound ones cover of each item.
 
+    Plain and joined templates are judged apart. The best pairing counts, and on a tie the plain.
     No list here is longer than an item, however long the document or frequent the window.
     """
     slots = f"filter(arrays_zip(kinds, item_values, values), token -> token.kinds != {LITERAL})"
-    window = "struct(item_position AS start, size(kinds) AS width, values = item_values AS is_copy)"
+    window = """struct(item_position AS start, size(kinds) AS width,
+        values = item_values AS is_copy, first_token, last_token)"""
     shift = (F.col("position") - F.col("item_position")).alias("shift")
-    alignments = matches.groupBy("identity", "item", "n_tokens", shift).agg(
+    # An item's joined template is told from its plain one by having fewer tokens.
+    pairing = "identity", "is_joined", "item", "n_tokens"
+    alignments = matches.groupBy(*pairing, shift).agg(
         F.collect_set(F.expr(window)).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.expr(slots)))).alias("slots"),
     )
@@ -181,22 +198,29 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
     )
     covered = (
         alignments.withColumn("is_consistent", conflicts <= rule.most_conflicts)
-        .select("identity", "item", "n_tokens", "shift", "is_consistent", F.inline("windows"))
+        .select(*pairing, "is_consistent", F.inline("windows"))
         .where("is_consistent OR is_copy")
         .withColumn("token", F.expr("explode(sequence(start, start + width - 1))"))
-        .groupBy("identity", "item", "n_tokens")
+        .groupBy(*pairing)
         .agg(
             F.size(F.collect_set("token")).alias("n_found"),
             F.size(F.collect_set(F.expr("if(is_copy, token, NULL)"))).alias("n_copied"),
-            F.min(F.expr("token + shift")).alias("first_token"),
-            F.max(F.expr("token + shift")).alias("last_token"),
+            F.min("first_token").alias("first_token"),
+            F.max("last_token").alias("last_token"),
         )
     )
-    return covered.where(f"n_found >= least(n_tokens, {rule.least_covered})").selectExpr(
+    finding = """struct(n_found / n_tokens AS coverage, n_copied = n_found AS is_copy,
+        NOT is_joined AS is_plain, n_tokens, first_token, last_token)"""
+    best = (
+        covered.where(f"n_found >= least(n_tokens, {rule.least_covered})")
+        .groupBy("identity", "item")
+        .agg(F.max(F.expr(finding)).alias("best"))
+    )
+    return best.selectExpr(
         "identity",
         "item.doc_id AS item_id",
-        "n_found / n_tokens AS coverage",
-        "n_copied < n_found AS reparameterised",
-        "first_token",
-        "last_token",
+        "best.coverage",
+        "NOT best.is_copy AS reparameterised",
+        "best.first_token",
+        "best.last_token",
     )

@@ -1,7 +1,9 @@
 """Texts as templates, in which numbers, names and units are typed slots.
 
 ``Ann walks 3 km`` and ``Bob walks twelve miles`` are both ``<name> walks <number> <unit>``. Case,
-spacing, punctuation and compatibility forms of characters play no part in a token's value.
+spacing, punctuation, compatibility forms of characters and the gender of a pronoun play no part in
+a token's value. A value of several words, like ``Ann Lee`` or ``twenty-five``, is a slot per word
+in the plain template, and one slot in the *joined* one.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ import regex
 from xxhash import xxh3_64_intdigest
 
 from quayside.llm.memo import WordMemo
-from quayside.llm.words import Words, bounds_of, scramble, window_hashes
+from quayside.llm.words import Words, bounds_of, ranges, scramble, window_hashes
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
-_UNIT_AFTER_NUMBER = 4
-_FLAG_BITS = 3
+_UNIT_AFTER_NUMBER, _MAY_GO_ON = 4, 8
+_FLAG_BITS = 4
 
 # English number words.
 NUMBER_WORDS = frozenset(
@@ -40,9 +42,20 @@ UNIT_WORDS = frozenset(
     joule calorie kcal watt kw kwh volt amp ampere ohm newton pascal hz mol
     bit byte kb mb gb tb""".split()
 )
+# Words that have a capital only because they open a sentence, so that no name starts with them.
+OPENING_WORDS = frozenset(
+    """a an the each every this that if when while then after before since because and but so also
+    how what which who why where is are was were do does did has have had can could will would
+    in on at for from to with by of today yesterday tomorrow now later next finally suppose
+    given let""".split()
+)
+# Forms of address, after whose full stop the name goes on.
+TITLES = frozenset("mr mrs ms dr prof".split())
+# Pronouns that change with the person who is named, and the form that stands for them.
+PRONOUNS = {"she": "he", "him": "his", "her": "his", "hers": "his", "herself": "himself"}
 # Scripts without spaces have a token per character.
 _TOKEN = regex.compile(
-    r"(?P<number>\d+(?:[.,]\d+)*)|(?P<sign>[\p{Sc}%°])"
+    r"(?P<number>\d+(?:[.,]\d+)*(?:(?i:st|nd|rd|th)\b)?)|(?P<sign>[\p{Sc}%°])"
     r"|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
     r"|[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]]+",
     regex.VERSION1,
@@ -53,11 +66,17 @@ _PLACEHOLDERS = scramble(np.arange(4, dtype=np.uint64))
 
 @dataclass(frozen=True)
 class Templates:
-    """The tokens of a slice of texts: the hash of each one's value, and its kind."""
+    """The tokens of a slice of texts: the hash of each one's value, and its kind.
+
+    ``may_go_on`` marks the numbers and names that no punctuation closes. ``offsets`` counts the
+    plain tokens before each token, and then all of them.
+    """
 
     values: np.ndarray
     kinds: np.ndarray
     bounds: np.ndarray
+    may_go_on: np.ndarray
+    offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.StringArray) -> Templates:
@@ -68,12 +87,38 @@ class Templates:
         follows_number = np.concatenate([[False], kinds == NUMBER])
         follows_number[tokens.bounds] = False
         kinds[follows_number[:-1] & (flags & _UNIT_AFTER_NUMBER > 0)] = UNIT
-        return cls(tokens.values >> _FLAG_BITS, kinds, tokens.bounds.astype(np.int64))
+        values, bounds = tokens.values >> _FLAG_BITS, tokens.bounds.astype(np.int64)
+        return cls(values, kinds, bounds, flags & _MAY_GO_ON > 0, np.arange(len(values) + 1))
 
     def without_names(self) -> Templates:
         """The templates that these texts would have if they were written in one case."""
         return replace(self, kinds=np.where(self.kinds == NAME, LITERAL, self.kinds))
 
+    def without_slots(self) -> Templates:
+        """Every token as itself, which is how a text with a capital on each word is hashed."""
+        return replace(self, kinds=np.full_like(self.kinds, LITERAL))
+
+    def joined(self) -> Templates:
+        """One slot for each number or name of several words. Texts without any become empty."""
+        is_open = self.may_go_on & (self.kinds != LITERAL)
+        continues = np.zeros(len(self.kinds) + 1, bool)
+        continues[1:-1] = is_open[:-1] & (self.kinds[1:] == self.kinds[:-1])
+        continues[self.bounds] = False
+        has_any = np.diff(np.searchsorted(np.flatnonzero(continues), self.bounds)) > 0
+        sizes = np.diff(self.bounds) * has_any
+        tokens = ranges(self.bounds[:-1], sizes)
+        starts = np.flatnonzero(~continues[tokens])
+        offsets = np.append(starts, len(tokens))
+        # Odd factors keep the order of a value's words, and leave a single word as it is.
+        factors = 2 * ranges(np.zeros_like(starts), np.diff(offsets)).astype(np.uint64) + 1
+        return Templates(
+            values=np.add.reduceat(self.values[tokens] * factors, starts),
+            kinds=self.kinds[tokens[starts]],
+            bounds=np.searchsorted(starts, bounds_of(sizes)),
+            may_go_on=np.zeros(len(starts), bool),
+            offsets=offsets,
+        )
+
     def window_keys(self, width: int) -> np.ndarray:
         """A hash for the ``width`` tokens from each position on, even where they span two texts.
 
@@ -105,13 +150,15 @@ def _tokens(chunk: str) -> list[int]:
     if chunk.isascii():
         word = chunk.rstrip(".,")
         if word.isalpha():
-            return [_token(word, None)]
+            return [_token(word, None, is_closed=word != chunk)]
     else:
         chunk = unicodedata.normalize("NFKC", _INVISIBLE.sub("", chunk))
-    return [_token(match[0], match.lastgroup) for match in _TOKEN.finditer(chunk)]
+    matches = list(_TOKEN.finditer(chunk))
+    closed = matches[-1] if matches and matches[-1].end() < len(chunk) else None
+    return [_token(match[0], match.lastgroup, is_closed=match is closed) for match in matches]
 
 
-def _token(text: str, group: str | None) -> int:
+def _token(text: str, group: str | None, is_closed: bool) -> int:
     value = text.casefold()
     if group == "number" or value in NUMBER_WORDS:
         flags = NUMBER
@@ -122,4 +169,7 @@ def _token(text: str, group: str | None) -> int:
         flags = NAME if text[0].isupper() and not text.isupper() else LITERAL
         if value in UNIT_WORDS or value.removesuffix("s") in UNIT_WORDS:
             flags |= _UNIT_AFTER_NUMBER
-    return xxh3_64_intdigest(value.encode()) >> _FLAG_BITS << _FLAG_BITS | flags
+    if flags & UNIT in (NUMBER, NAME) and value not in OPENING_WORDS:
+        flags |= _MAY_GO_ON if value in TITLES or not is_closed else 0
+    digest = xxh3_64_intdigest(PRONOUNS.get(value, value).encode())
+    return digest >> _FLAG_BITS << _FLAG_BITS | flags

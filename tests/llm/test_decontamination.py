@@ -65,6 +65,50 @@ def test_restatements_are_caught_only_if_their_slots_are_consistent(spark):
     assert [names[key] for (key,) in rows_of(lenient, "doc_id")] == names[:-1]
 
 
+def test_values_of_several_words_are_joined_up_to_punctuation_and_within_a_text():
+    texts = ["If Dr. Ann Lee, Bob pay twenty-five, 3/4", "", "9 for Ann", "Lee Ann", "Ann Lee"]
+    joined = Templates.of(pa.array(texts)).joined()
+    assert "".join(".#NU"[kind] for kind in joined.kinds) == "NNN.##" + "N" + "N"
+    assert joined.bounds.tolist() == [0, 6, 6, 6, 7, 8]
+    assert joined.offsets.tolist() == [0, 1, 4, 5, 6, 8, 10, 12, 14]
+    assert joined.values[-1] != joined.values[-2]
+
+
+def test_values_may_change_in_length_and_pronouns_with_the_names(spark):
+    question = (
+        "{0} buys {1} apples on the {2} day and {3} gives {4} of them to {5} friend {6}. "
+        "How many apples does {0} have left?"
+    ).format
+    short = question("John", 5, "3rd", "he", 2, "his", "Bob")
+    long = question("Mrs. Mary Lee", "twenty-five", "21st", "she", "3/5", "her", "Al Roy")
+    texts = {
+        "short": short,
+        "long": f"Ask Tom Fox: {long}",
+        "pronouns": question("Mary", 9, "5th", "she", 4, "her", "Al"),
+        "title case": short.title(),
+        "someone else": question("Tom Fox", 7, "1st", "he", 1, "his", "Al").replace("Fox", "Ko", 1),
+    }
+    names, items = list(texts), benchmark(spark, (1, short), (2, long))
+    leaks = rows_of(find_leaks(documents(spark, enumerate(texts.values())), items))
+    assert [(names[key], *rest) for key, *rest in leaks] == [
+        ("short", 1, 1.0, False, 0, 24),
+        ("short", 2, 1.0, True, 0, 24),
+        ("long", 1, 1.0, True, 3, 34),
+        ("long", 2, 1.0, False, 3, 34),
+        ("pronouns", 1, 1.0, True, 0, 24),
+        ("pronouns", 2, 1.0, True, 0, 24),
+        ("title case", 1, 1.0, False, 0, 24),
+        # Two buyers fit neither item as a whole. Only the stretch between them is a partial copy.
+        ("someone else", 2, 18 / 32, True, 3, 19),
+    ]
+
+
+def test_an_item_that_is_little_more_than_names_does_not_match_other_names(spark):
+    items = benchmark(spark, (1, "Ada Byron King and Charles Henry Babbage in 1833"))
+    texts = ["Paris and Rome in 1999", "Ada Byron King and Charles Henry Babbage in 1833"]
+    assert rows_of(find_leaks(documents(spark, enumerate(texts)), items), "doc_id") == [(1,)]
+
+
 def test_short_items_must_be_whole_and_rows_of_numbers_must_be_equal(spark):
     row = " ".join(map(str, range(20)))
     items = benchmark(spark, (1, "who wrote the long poem"), (2, "yes or no"), (3, row))
