@@ -14,6 +14,7 @@ from quayside.sources.scratch import materialize, session_folder
 
 # Rows of a few fixed-width columns take under 100 MB as a hash table up to this count.
 BROADCAST_ROWS = 1_000_000
+PORTION_COPIES = 1024
 
 _WHILE_STORING = {
     # By default shuffle files wait for a garbage collection, so those of all steps would pile up.
@@ -50,6 +51,24 @@ def broadcast_if_few(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def in_portions(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Partition rows ``by`` these columns, cutting each one's ``copies`` into bounded portions.
+
+    Many tasks can then ``copy_rows``, where one would have made all the copies of a frequent row.
+    """
+    portion = F.expr(f"explode(sequence(0L, (copies - 1) div {PORTION_COPIES}))")
+    share = F.expr(f"least(copies - portion * {PORTION_COPIES}, {PORTION_COPIES})")
+    portions = rows.withColumn("portion", portion).withColumn("copies", share)
+    # The rows multiply next, so Spark must not merge these partitions by their size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return portions.repartition(tasks, *by, "portion").drop("portion")
+
+
+def copy_rows(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` says, without that column."""
+    return rows.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

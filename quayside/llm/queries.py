@@ -46,8 +46,8 @@ def token_store_checksums(
     """Write all documents to a token store, and read each back through its index.
 
     Per document: the ``start`` of its ids among all, ``n_tokens`` with the end id 0, ``ids_crc32``
-    over them as little-endian 32-bit integers, and its ``shard`` and ``offset``. A document
-    without an id is written, but has no key to be read back by.
+    over them as little-endian 32-bit integers, and its ``shard`` and ``offset``. Rows with a
+    repeated or null id come back too, each with its own ids.
     """
     written = write_token_store(
         read_table(spark, location, "documents"),
@@ -63,7 +63,7 @@ def token_store_checksums(
             crcs = pa.array([zlib.crc32(ids.astype("<u4")) for ids in lists], pa.int64())
             yield batch.drop_columns("ids").append_column("ids_crc32", crcs)
 
-    located = tokens.locate(tokens.keys(spark))
+    located = tokens.locate_all(spark)
     schema = "key long, shard int, offset long, n_tokens long, start long, ids_crc32 long"
     read_back = map_batches(located, lambda rows: checksums(tokens.read_located(rows)), schema)
     return read_back.selectExpr(

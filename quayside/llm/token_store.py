@@ -25,11 +25,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import perfect_hash
 from quayside.llm.encoding import Encoder, shared_encoder
+from quayside.llm.frames import copy_rows, in_portions
 from quayside.llm.perfect_hash import PILOT
 from quayside.llm.task_files import create_file, new_output_folder, open_file
 from quayside.llm.tasks import (
@@ -41,6 +42,7 @@ from quayside.llm.tasks import (
     text_slices,
 )
 from quayside.llm.words import bounds_of, utf8_bytes
+from quayside.operators.joins import lookup
 from quayside.sources.files import StoragePath
 
 KEYS_PER_PART = 500_000
@@ -65,8 +67,8 @@ def write_token_store(
     ``tokenizer_file`` is a definition for the ``tokenizers`` library on the submitting machine.
     There is a shard per shuffle partition. A null or empty text is the end id alone. Every row is
     written, ties by the start and then a hash of their texts. But a repeated key finds only its
-    first row, and rows with a null key, which come last, cannot be looked up. Other columns are not
-    read. No documents give an empty store.
+    first row, and rows with a null key, which come last, cannot be looked up; ``locate_all`` gives
+    those too. Other columns are not read. No documents give an empty store.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -143,20 +145,25 @@ class TokenStore:
     def locate(self, keys: DataFrame, key_col: str = "key") -> DataFrame:
         """Per row whose key the index knows: ``key``, ``shard``, ``offset`` and ``n_tokens``.
 
-        The rows come in the order of the files, ready to be read.
+        The rows come in the order of the files, ready to be read. A key that is asked for very
+        often is looked up once, and its rows are spread over many tasks.
         """
-        ship_library(keys.sparkSession)
-        rows = keys.select(F.col(key_col).alias("key"))
+        found = self._look_up(keys.select(F.col(key_col).alias("key")))
+        return copy_rows(in_portions(found, *_stretch()).sortWithinPartitions("shard", "offset"))
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _probe_index_part(self, batches)
+    def locate_all(self, spark: SparkSession) -> DataFrame:
+        """As ``locate``, for each stored row once.
 
-        # Counting first keeps a key that is asked for very often out of the shuffle.
-        asked = _with_hashes(rows.groupBy("key").count(), len(self.part_sizes)).groupBy("part")
-        found = asked.applyInArrow(probe, f"key {_key_type(rows)}, count long, {_PLACE}")
-        stretch = F.shiftright("offset", _STRETCH_BITS)
-        in_order = found.repartition("shard", stretch).sortWithinPartitions("shard", "offset")
-        return in_order.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+        The index finds every key's first row. The list of keys supplies the further rows of a
+        repeated key, and the rows without one.
+        """
+        places, place = _stored_places(spark, self.uri), F.struct("shard", "offset")
+        firsts = places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        repeated = lookup(places, firsts.where("n > 1"), "key", "inner")
+        further = repeated.where(place != F.col("first")).select(places.columns)
+        indexed = self._look_up(places.select("key")).drop("copies")
+        located = indexed.union(further).union(places.where("key IS NULL"))
+        return located.repartition(*_stretch()).sortWithinPartitions("shard", "offset")
 
     def fetch(self, keys: DataFrame, key_col: str = "key") -> DataFrame:
         """As ``locate``, with the ``ids`` and their ``start`` among all ids of the store."""
@@ -179,11 +186,26 @@ class TokenStore:
                 start = pa.array(shard_starts[number] + offset[rows])
                 yield batch.take(rows).append_column("start", start).append_column("ids", lists)
 
+    def _look_up(self, keys: DataFrame) -> DataFrame:
+        """Per distinct ``key`` that the index knows: its ``copies`` in ``keys``, and its place."""
+        ship_library(keys.sparkSession)
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _probe_index_part(self, batches)
+
+        asked = keys.groupBy("key").agg(F.count("*").alias("copies"))
+        parts = _with_hashes(asked, len(self.part_sizes)).groupBy("part")
+        return parts.applyInArrow(probe, f"key {_key_type(keys)}, copies long, {_PLACE}")
+
     def _read_ids(self, shard: pa.NativeFile, offset: int, count: int) -> np.ndarray:
         id_type = np.dtype(self.id_type)
         return _read(shard, id_type, offset * id_type.itemsize, count)
 
 
+def _stretch() -> tuple[Column, Column]:
+    return F.col("shard"), F.shiftright("offset", _STRETCH_BITS)
+
+
 def _write_shard(
     uri: str, definition: Broadcast, id_type: str, end_id: int, batches: Batches
 ) -> Batches:
@@ -230,7 +252,7 @@ def _probe_index_part(store: TokenStore, batches: Batches) -> Batches:
         hashes = _hashes_of(batch["hashes"])
         found = slots[_slot_numbers(hashes, pilots, n_keys)]
         columns = {name: found[name].copy() for name in ("shard", "offset", "n_tokens")}
-        located = pa.record_batch({"key": batch["key"], "count": batch["count"], **columns})
+        located = pa.record_batch({"key": batch["key"], "copies": batch["copies"], **columns})
         yield located.filter(found["fingerprint"] == hashes["fingerprint"])
 
 

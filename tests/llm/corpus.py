@@ -71,6 +71,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("theirs") for name in [*CLASHING, "odd. name"]})
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    return [count for _, count in tasks.groupBy("task").count().collect()]
+
+
 def write_table(folder: Path, name: str, rows, **types: pa.DataType) -> str:
     records = [dict(zip(types, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, pa.schema(types)), folder / f"{name}.parquet")

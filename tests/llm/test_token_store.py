@@ -17,7 +17,14 @@ from quayside.llm.memo import WordMemo
 from quayside.llm.queries import token_store_checksums
 from quayside.llm.token_store import TokenStore, write_token_store
 from quayside.operators.frames import small_frame
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    prose,
+    rows_per_task,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import rows_of
 
 AWKWARD = [*" \n\t\r\v\x1c\x85\u00a0\u2003\u3000aZ7.,'é工\U0001f4e6"]
@@ -119,6 +126,12 @@ def test_a_repeated_row_spreads_over_the_shards(spark, tmp_path, tokenizer_file,
     assert store.get(1).tolist() == [31373, 0]
 
 
+def test_a_key_that_is_asked_for_very_often_is_read_by_many_tasks(spark, tmp_path, tokenizer_file):
+    store = write_token_store(documents(spark, [(1, "hello")]), str(tmp_path), tokenizer_file, 0)
+    per_task = rows_per_task(store.locate(spark.range(50_001).selectExpr("1L AS key")))
+    assert sum(per_task) == 50_001 and max(per_task) < 25_000
+
+
 def test_text_keys_work_and_no_documents_give_an_empty_store(spark, tmp_path, tokenizer_file):
     docs = small_frame(spark, [("é/1", "hello")], "url string, body string")
     store = write_token_store(docs, str(tmp_path / "one"), tokenizer_file, 0, "url", "body")
@@ -130,11 +143,12 @@ def test_text_keys_work_and_no_documents_give_an_empty_store(spark, tmp_path, to
 
 
 def test_checksums_come_from_the_files(spark, tmp_path, tokenizer_file):
-    rows = [(7, "b  c\n", "s"), (-2, None, "s"), (3, "a", "s")]
+    rows = [(-2, None, "s"), (3, "a", "s"), (3, "a", "s"), (3, "another", "s"), (7, "b  c\n", "s")]
+    rows += [(None, None, "s"), (None, "without an id", "s")]
     encode, expected, start = plain_encoder(tokenizer_file), [], 0
-    for key, text, _ in sorted(rows):
+    for key, text, _ in rows:
         ids = np.array([*encode(text), 0], "<u4")
         expected.append((key, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    result = token_store_checksums(spark, write_corpus(tmp_path, rows))
+    result = token_store_checksums(spark, write_corpus(tmp_path, rows[::-1]))
     assert rows_of(result, "doc_id", "start", "n_tokens", "ids_crc32") == expected
