@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import store
+from quayside.llm.frames import PORTION_COPIES, copy_rows, in_portions, store
 from quayside.llm.task_files import open_file
 from quayside.llm.tasks import SLICE_BYTES, Batches, map_batches
 from quayside.llm.warc_format import MalformedError, http_payload, parse_records, whole_number
@@ -120,8 +120,12 @@ def _reassemble(segments: DataFrame) -> DataFrame:
         WHEN aggregate(parts, 0L, (n, part) -> n + length(part.block)) != total_length
             THEN 'length_mismatch'
         ELSE 'ok' END AS status"""
-    copies = groups.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return copies.selectExpr(*(f"first.{n}" for n in _DESCRIPTION), status, "parts.block AS blocks")
+    description = (f"first.{name}" for name in _DESCRIPTION)
+    records = groups.selectExpr(*description, status, "parts.block AS blocks", "copies")
+    # Only a record that is stored very often is shuffled again, so that many tasks decode it.
+    is_frequent = F.col("copies") > PORTION_COPIES
+    frequent = in_portions(records.where(is_frequent), "record_id")
+    return copy_rows(records.where(~is_frequent).union(frequent))
 
 
 def _scan(rows_of, columns: list[tuple[str, str]], batches: Batches) -> Batches:
