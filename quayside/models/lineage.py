@@ -60,6 +60,15 @@ BUILD_BRANCHES = (
 )
 MARTS = tuple(name for name in _DEFINITIONS if not name.startswith("int_"))
 
+# The date in whose order each fact's files are written. A filter on it then skips most Parquet
+# pages, which takes no shuffle and no folder for each of the dates that dirty data can hold.
+FACT_DATES = {
+    "fct_purchase_order_lines": "order_date",
+    "fct_shipments": "received_date",
+    "fct_quality_inspections": "inspection_date",
+    "fct_inventory_daily": "snapshot_date",
+}
+
 
 class Models:
     """The models of a warehouse by name, as lazy plans over its raw tables.
@@ -101,7 +110,10 @@ class Models:
 
     def publish(self, name: str) -> DataFrame:
         """Rebuild a mart, replace its stored table and return that."""
-        self._frames[name] = self.warehouse.mart(name).replace(self._define(name))
+        rows = self._define(name)
+        if name in FACT_DATES:
+            rows = rows.sortWithinPartitions(FACT_DATES[name])
+        self._frames[name] = self.warehouse.mart(name).replace(rows)
         return self._frames[name]
 
     def _define(self, name: str) -> DataFrame:

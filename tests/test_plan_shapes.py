@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from quayside.models.lineage import MARTS, Models
+from quayside.models.lineage import FACT_DATES, MARTS, Models
 from quayside.period import Horizon
 from quayside.reports import all_queries
 from tests.support import plan_of
@@ -85,3 +85,13 @@ def test_the_horizon_reaches_every_scan(plan, name, days):
     scans = re.findall(r"PushedFilters: \[(.*?)\]", plan(name, **options))
     bounds = r"GreaterThanOrEqual\((\w+),2025-03-03\), LessThanOrEqual\(\1,2025-03-09\)"
     assert sorted(re.search(bounds, pushed)[1] for pushed in scans) == days
+
+
+@pytest.mark.parametrize(("fact", "day"), FACT_DATES.items())
+def test_a_week_of_a_stored_fact_is_read_without_the_rest(spark, configure, sample_data, fact, day):
+    configure({"parquet.page.row.count.limit": 20, "parquet.page.size.row.check.min": 20})
+    stored = Models.in_sandbox(spark, sample_data).publish(fact)
+    week = stored.where(f"{day} BETWEEN DATE '2025-03-03' AND DATE '2025-03-09'")
+    found = len(week.collect())
+    scan = week._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < found <= scan.metrics().apply("numOutputRows").value() < stored.count() / 4
