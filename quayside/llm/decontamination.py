@@ -134,14 +134,17 @@ def _window_rows(
     return pa.record_batch(columns)
 
 
+def _joined_forms(plain: Templates) -> tuple[Templates, ...]:
+    """The forms with names and numbers joined, and that in which capitals join nothing."""
+    return *plain.joined().forms(), plain.without_names().joined()
+
+
 def _item_windows(rule: LeakRule, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         cased = Templates.of(rows["text"].cast(pa.string()))
-        # A copy in one case shows no names, and one in title case shows nothing else.
-        forms = cased, cased.without_names(), cased.without_slots()
-        cuts = list(product(forms, range(rule.least_tokens, rule.window + 1)))
+        cuts = list(product(cased.forms(), range(rule.least_tokens, rule.window + 1)))
         # What joining shrinks to less than a window says too little about the item.
-        cuts += [(form.joined(), rule.window) for form in forms]
+        cuts += [(form, rule.window) for form in _joined_forms(cased)]
         for templates, width in cuts:
             sizes = np.diff(templates.bounds)
             chosen = np.minimum(sizes, rule.window) == width
@@ -163,14 +166,15 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 def _likely_windows(widths: list[int], bloom: Broadcast, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         plain = Templates.of(rows["text"].cast(pa.string()))
-        for templates, width in product((plain, plain.joined()), widths):
+        forms = [*product(plain.forms(), [False]), *product(_joined_forms(plain), [True])]
+        for (templates, joined), width in product(forms, widths):
             keys = templates.window_keys(width).view(np.int64)
             words = bloom.value[keys & (len(bloom.value) - 1)]
             starts = np.flatnonzero(words)
             for shift in _FILTER_SHIFTS:
                 starts = starts[words[starts] >> (keys[starts] >> shift & 63) & 1 == 1]
             found = _window_rows(rows, templates, keys, starts, width)
-            is_joined = pa.repeat(templates is not plain, len(found))
+            is_joined = pa.repeat(joined, len(found))
             yield found.drop_columns(["kinds", "n_tokens"]).append_column("is_joined", is_joined)
 
 

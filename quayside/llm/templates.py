@@ -98,6 +98,10 @@ class Templates:
         """Every token as itself, which is how a text with a capital on each word is hashed."""
         return replace(self, kinds=np.full_like(self.kinds, LITERAL))
 
+    def forms(self) -> tuple[Templates, Templates, Templates]:
+        """As written, without names and without slots. In the last two, capitals play no part."""
+        return self, self.without_names(), self.without_slots()
+
     def joined(self) -> Templates:
         """One slot for each number or name of several words. Texts without any become empty."""
         is_open = self.may_go_on & (self.kinds != LITERAL)

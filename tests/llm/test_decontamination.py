@@ -98,8 +98,10 @@ def test_values_may_change_in_length_and_pronouns_with_the_names(spark):
         ("pronouns", 1, 1.0, True, 0, 24),
         ("pronouns", 2, 1.0, True, 0, 24),
         ("title case", 1, 1.0, False, 0, 24),
+        # Title case hides the names, but "buys" to "friend" is restated with other numbers.
+        ("title case", 2, 16 / 25, True, 1, 16),
         # Two buyers fit neither item as a whole. Only the stretch between them is a partial copy.
-        ("someone else", 2, 18 / 32, True, 3, 19),
+        ("someone else", 2, 17 / 30, True, 2, 18),
     ]
 
 
@@ -144,6 +146,26 @@ def test_partial_copies_equal_a_plain_search(spark, tmp_path, monkeypatch, filte
     assert 30 < len(expected) < 130
 
 
+def test_a_document_may_have_capitals_where_the_item_has_none(spark):
+    river = "name the river that runs through the old town and say into which sea it finally flows"
+    items = ["who wrote the long poem", river, "convert 5 km into the nearest whole number of feet"]
+    texts = [
+        "Who wrote the long poem?",
+        "Quiz: who wrote the Long Poem?",
+        "Name the river that runs through the Old Town and say into which Sea it finally flows.",
+        "Convert 12 miles into the nearest whole number of feet.",
+        "Who wrote the Short Poem?",
+    ]
+    docs, items = documents(spark, enumerate(texts)), benchmark(spark, *enumerate(items))
+    assert rows_of(find_leaks(docs, items)) == [
+        (0, 0, 1.0, False, 0, 4),
+        (1, 0, 1.0, False, 1, 5),
+        (2, 1, 1.0, False, 0, 16),
+        (3, 2, 1.0, True, 0, 9),
+    ]
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(4,)]
+
+
 def test_only_leaking_rows_go_whatever_their_ids(spark):
     half = len(ORIGINAL) // 3
     leaking = [(None, ORIGINAL), (9, ORIGINAL), (9, ORIGINAL), (20, f"{LONG_TEXT} {ORIGINAL}")]
