@@ -5,12 +5,18 @@ the same distance form an *alignment*. It is a restatement of the item only if i
 consistently: each value of the item is always replaced by the same one, and no two names become
 one. Windows that match word for word count in any case.
 
-A text with numbers or names of several words takes part twice: as it stands, and with each of them
-joined into one slot. So ``Ann`` can become ``Mary Lee`` without breaking the alignment.
+A *dense* window is mostly slots, like a row of a table, and would match far too much. With other
+values it only extends an alignment that an ordinary window has anchored. An item without ordinary
+windows must be restated whole, and have as many fixed words in all as such a window.
+
+A text with numbers or names of several words takes part as it stands, and with each of them
+joined into one slot. So ``Ann`` can become ``Mary Lee`` without breaking the alignment. Each such
+*layout* is compared as written and in the *forms* in which capitals play no part.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -18,19 +24,26 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import identity, join_on_identity, store
 from quayside.llm.tasks import Batches, map_batches, readable_text, text_slices
 from quayside.llm.templates import LITERAL, NAME, Templates
-from quayside.llm.words import ranges
 from quayside.sources.scratch import temporary_folder
 
 # The Bloom filter has a 64-bit word per benchmark window, but no more words than this: 64 MB.
 _MOST_FILTER_WORDS = 1 << 23
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
+# A window's role. Anchors are looked for anywhere, extensions only where an alignment expects them.
+# A seed is the dense window by which an item without ordinary ones is looked for. The keys of
+# extensions are inverted, so that the filter tells them from seeds.
+_ANCHOR, _SEED, _EXTENSION = range(3)
+
+# A role, the keys of all windows, and the starts of those that have the role.
+_Chosen = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -99,9 +112,9 @@ def _leaks(
         widths = [width for (width,) in windows.select(F.size("kinds")).distinct().collect()]
         bloom = spark.sparkContext.broadcast(_bloom_filter(windows))
         sift = partial(_likely_windows, widths, bloom)
-        place = "first_token long, last_token long, is_joined boolean"
-        likely = _map_windows(_identified(docs, id_col, text_col), sift, place)
-        return store(_judge(likely.join(windows, "key"), rule))
+        place = "first_token long, last_token long, layout long, form long"
+        likely = store(_map_windows(_identified(docs, id_col, text_col), sift, place), work)
+        return store(_judge(_matches(likely, windows), rule))
 
 
 def _identified(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -110,12 +123,17 @@ def _identified(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _map_windows(texts: DataFrame, work, more_columns: str) -> DataFrame:
     identity_type = texts.schema["identity"].dataType.simpleString()
-    columns = f"identity {identity_type}, position long, key long, values array<long>"
+    columns = f"identity {identity_type}, position long, key long, role long, values array<long>"
     return map_batches(texts, work, f"{columns}, {more_columns}")
 
 
 def _window_rows(
-    rows: pa.RecordBatch, templates: Templates, keys: np.ndarray, starts: np.ndarray, width: int
+    rows: pa.RecordBatch,
+    templates: Templates,
+    width: int,
+    role: int,
+    keys: np.ndarray,
+    starts: np.ndarray,
 ) -> pa.RecordBatch:
     texts, starts, positions = templates.windows(starts, width)
     offsets = np.arange(len(starts) + 1, dtype=np.int32) * width
@@ -125,6 +143,7 @@ def _window_rows(
         "identity": rows["identity"].take(texts),
         "position": starts - templates.bounds[texts],
         "key": keys[starts].view(np.int64),
+        "role": np.full(len(starts), role, np.int64),
         "values": pa.ListArray.from_arrays(offsets, values[positions].ravel()),
         "kinds": pa.ListArray.from_arrays(offsets, kinds[positions].ravel().astype(np.int32)),
         "n_tokens": np.diff(templates.bounds)[texts],
@@ -134,23 +153,41 @@ def _window_rows(
     return pa.record_batch(columns)
 
 
-def _joined_forms(plain: Templates) -> tuple[Templates, ...]:
-    """The forms with names and numbers joined, and that in which capitals join nothing."""
-    return *plain.joined().forms(), plain.without_names().joined()
+def _layouts(rows: pa.RecordBatch) -> tuple[Templates, ...]:
+    """The plain templates, the joined ones, and those in which capitals join nothing."""
+    plain = Templates.of(rows["text"].cast(pa.string()))
+    return plain, plain.joined(), plain.without_names().joined()
 
 
 def _item_windows(rule: LeakRule, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        cased = Templates.of(rows["text"].cast(pa.string()))
-        cuts = list(product(cased.forms(), range(rule.least_tokens, rule.window + 1)))
+        plain, *joined = _layouts(rows)
+        cuts = list(product(plain.forms(), range(rule.least_tokens, rule.window + 1)))
         # What joining shrinks to less than a window says too little about the item.
-        cuts += [(form, rule.window) for form in _joined_forms(cased)]
+        cuts += [(form, rule.window) for layout in joined for form in layout.forms()]
         for templates, width in cuts:
-            sizes = np.diff(templates.bounds)
-            chosen = np.minimum(sizes, rule.window) == width
-            starts = ranges(templates.bounds[:-1][chosen], sizes[chosen] - width + 1)
-            windows = _window_rows(rows, templates, templates.window_keys(width), starts, width)
-            yield windows.drop_columns(["first_token", "last_token"])
+            texts = np.flatnonzero(np.minimum(np.diff(templates.bounds), rule.window) == width)
+            for chosen in _item_roles(templates, texts, width):
+                windows = _window_rows(rows, templates, width, *chosen)
+                yield windows.drop_columns(["first_token", "last_token"])
+
+
+def _item_roles(templates: Templates, texts: np.ndarray, width: int) -> Iterator[_Chosen]:
+    keys, starts = templates.window_keys(width), templates.window_starts(texts, width)
+    fixed = templates.fixed_words(starts, width)
+    is_dense = fixed < _least_fixed(width)
+    yield _ANCHOR, keys, starts[~is_dense]
+    yield _EXTENSION, ~keys, starts[is_dense]
+
+    owners = templates.texts_at(starts)
+    wordiest = np.lexsort((-fixed, owners))[np.searchsorted(owners, texts)]
+    in_all = templates.fixed_words(templates.bounds[texts], np.diff(templates.bounds)[texts])
+    yield _SEED, keys, starts[wordiest[is_dense[wordiest] & (in_all >= _least_fixed(width))]]
+
+
+def _least_fixed(width: int) -> int:
+    """A window with fewer fixed words than this is dense."""
+    return (width - 1) // 2
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -165,45 +202,99 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 def _likely_windows(widths: list[int], bloom: Broadcast, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        plain = Templates.of(rows["text"].cast(pa.string()))
-        forms = [*product(plain.forms(), [False]), *product(_joined_forms(plain), [True])]
-        for (templates, joined), width in product(forms, widths):
-            keys = templates.window_keys(width).view(np.int64)
-            words = bloom.value[keys & (len(bloom.value) - 1)]
-            starts = np.flatnonzero(words)
-            for shift in _FILTER_SHIFTS:
-                starts = starts[words[starts] >> (keys[starts] >> shift & 63) & 1 == 1]
-            found = _window_rows(rows, templates, keys, starts, width)
-            is_joined = pa.repeat(joined, len(found))
-            yield found.drop_columns(["kinds", "n_tokens"]).append_column("is_joined", is_joined)
+        for layout, forms in enumerate(map(Templates.forms, _layouts(rows))):
+            for width in widths:
+                for form, chosen in _probe(forms, width, bloom.value):
+                    found = _window_rows(rows, forms[form], width, *chosen)
+                    yield (
+                        found.drop_columns(["kinds", "n_tokens"])
+                        .append_column("layout", pa.repeat(layout, len(found)))
+                        .append_column("form", pa.repeat(form, len(found)))
+                    )
+
+
+def _probe(
+    forms: tuple[Templates, ...], width: int, bloom: np.ndarray
+) -> Iterator[tuple[int, _Chosen]]:
+    """The windows that pass the filter, with the number of the form in which they do."""
+    earlier = None
+    for form, templates in enumerate(forms):
+        keys = templates.window_keys(width)
+        starts = _passing(bloom, keys)
+        texts = templates.texts_at(starts)
+        nearby = templates.window_starts(np.unique(texts), width)
+        dense = nearby[_passing(bloom, ~keys[nearby])]
+        if earlier is not None:
+            # A window that the form before has found is needed again only to anchor extensions.
+            is_new = keys[starts] != earlier[starts]
+            starts = starts[is_new | np.isin(texts, templates.texts_at(dense))]
+        if len(starts):
+            yield form, (_ANCHOR, keys, starts)
+        if len(dense):
+            yield form, (_EXTENSION, ~keys, dense)
+        earlier = keys
+
+
+def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The indexes of the keys that the filter may hold."""
+    keys = keys.view(np.int64)
+    words = bloom[keys & (len(bloom) - 1)]
+    passing = np.flatnonzero(words)
+    for shift in _FILTER_SHIFTS:
+        passing = passing[words[passing] >> (keys[passing] >> shift & 63) & 1 == 1]
+    return passing
+
+
+def _matches(likely: DataFrame, windows: DataFrame) -> DataFrame:
+    """Pairs of a document's window and an item's. All that grow from a seed have its role.
+
+    Extensions are joined by place as well as by key, so two tables never meet cell by cell. They
+    must be in their anchor's form, so a few equal cells do not vouch for the rest of a row.
+    """
+    extends = F.col("role") == _EXTENSION
+    found = likely.where(~extends).drop("role").join(windows.where(~extends), "key")
+    document, item = ["identity", "layout", "form"], ["item", "n_tokens"]
+    role = f"if(role = {_SEED}, role, {_EXTENSION}) AS role"
+    extensions = (
+        found.selectExpr(*document, *item, role, "position - item_position AS shift")
+        .distinct()
+        .join(windows.where(extends).drop("role"), item)
+        .withColumn("position", F.col("item_position") + F.col("shift"))
+        .join(likely.where(extends).drop("role"), [*document, "position", "key"])
+    )
+    return found.where(F.col("role") == _ANCHOR).unionByName(extensions.drop("shift"))
 
 
 def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """Check each alignment's slots, then add up what the sound ones cover of each item.
 
     Plain and joined templates are judged apart. The best pairing counts, and on a tie the plain.
+    Extensions that fail the check add nothing, and leave what the anchors cover by themselves.
     No list here is longer than an item, however long the document or frequent the window.
     """
     slots = f"filter(arrays_zip(kinds, item_values, values), token -> token.kinds != {LITERAL})"
-    window = """struct(item_position AS start, size(kinds) AS width,
+    anchor_slots = f"if(role = {_ANCHOR}, {slots}, NULL)"
+    window = """struct(item_position AS start, size(kinds) AS width, role,
         values = item_values AS is_copy, first_token, last_token)"""
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     # An item's joined template is told from its plain one by having fewer tokens.
-    pairing = "identity", "is_joined", "item", "n_tokens"
+    pairing = "identity", "layout", "item", "n_tokens"
     alignments = matches.groupBy(*pairing, shift).agg(
         F.collect_set(F.expr(window)).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.expr(slots)))).alias("slots"),
+        F.array_distinct(F.flatten(F.collect_set(F.expr(anchor_slots)))).alias("anchor_slots"),
     )
-    names = f"filter(slots, slot -> slot.kinds = {NAME})"
-    conflicts = F.expr(
-        f"""size(array_distinct(transform(slots, slot -> struct(slot.item_values, slot.values))))
-        - size(array_distinct(slots.item_values))
-        + size({names}) - size(array_distinct({names}.values))"""
-    )
+    checks = {
+        "anchors_agree": _conflicts("anchor_slots") <= rule.most_conflicts,
+        "all_agree": _conflicts("slots") <= rule.most_conflicts,
+        "is_whole": F.expr("size(array_distinct(windows.start)) > n_tokens - windows[0].width"),
+    }
+    is_sound = f"""CASE role WHEN {_ANCHOR} THEN anchors_agree WHEN {_EXTENSION} THEN all_agree
+        ELSE all_agree AND is_whole END"""
     covered = (
-        alignments.withColumn("is_consistent", conflicts <= rule.most_conflicts)
-        .select(*pairing, "is_consistent", F.inline("windows"))
-        .where("is_consistent OR is_copy")
+        alignments.withColumns(checks)
+        .select(*pairing, *checks, F.inline("windows"))
+        .where(f"is_copy OR {is_sound}")
         .withColumn("token", F.expr("explode(sequence(start, start + width - 1))"))
         .groupBy(*pairing)
         .agg(
@@ -214,7 +305,7 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
         )
     )
     finding = """struct(n_found / n_tokens AS coverage, n_copied = n_found AS is_copy,
-        NOT is_joined AS is_plain, n_tokens, first_token, last_token)"""
+        layout = 0 AS is_plain, n_tokens, first_token, last_token)"""
     best = (
         covered.where(f"n_found >= least(n_tokens, {rule.least_covered})")
         .groupBy("identity", "item")
@@ -228,3 +319,13 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
         "best.first_token",
         "best.last_token",
     )
+
+
+def _conflicts(slots: str) -> Column:
+    """How often a value of the item gets a further replacement, or two names get the same."""
+    names = f"filter({slots}, slot -> slot.kinds = {NAME})"
+    return F.expr(
+        f"""size(array_distinct(transform({slots}, slot -> struct(slot.item_values, slot.values))))
+        - size(array_distinct({slots}.item_values))
+        + size({names}) - size(array_distinct({names}.values))"""
+    )

@@ -49,6 +49,8 @@ OPENING_WORDS = frozenset(
     in on at for from to with by of today yesterday tomorrow now later next finally suppose
     given let""".split()
 )
+# Those of them that people are also called, which therefore remain slots.
+_ALSO_NAMES = frozenset("an can do so will".split())
 # Forms of address, after whose full stop the name goes on.
 TITLES = frozenset("mr mrs ms dr prof".split())
 # Pronouns that change with the person who is named, and the form that stands for them.
@@ -95,7 +97,7 @@ class Templates:
         return replace(self, kinds=np.where(self.kinds == NAME, LITERAL, self.kinds))
 
     def without_slots(self) -> Templates:
-        """Every token as itself, which is how a text with a capital on each word is hashed."""
+        """Every token as itself, so that windows match word for word, whatever their capitals."""
         return replace(self, kinds=np.full_like(self.kinds, LITERAL))
 
     def forms(self) -> tuple[Templates, Templates, Templates]:
@@ -124,22 +126,25 @@ class Templates:
         )
 
     def window_keys(self, width: int) -> np.ndarray:
-        """A hash for the ``width`` tokens from each position on, even where they span two texts.
-
-        A window that is mostly slots, like a row of a table, would match far too much. It is
-        hashed by its values, and so only matches the very same tokens.
-        """
+        """A hash for the ``width`` tokens from each position on, even where they span two texts."""
         is_slot = self.kinds != LITERAL
-        keys = window_hashes(np.where(is_slot, _PLACEHOLDERS[self.kinds], self.values), width)
-        slots_before = bounds_of(is_slot)
-        vague = np.flatnonzero(2 * (slots_before[width:] - slots_before[:-width]) > width + 2)
-        spelled_out = self.values[vague[:, None] + np.arange(width)].ravel()
-        keys[vague] = window_hashes(spelled_out, width)[::width]
-        return keys
+        return window_hashes(np.where(is_slot, _PLACEHOLDERS[self.kinds], self.values), width)
+
+    def fixed_words(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
+        """How many of the ``width`` tokens from each of ``starts`` on are no slots."""
+        before = bounds_of(self.kinds == LITERAL)
+        return before[starts + width] - before[starts]
+
+    def texts_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.bounds, positions, side="right") - 1
+
+    def window_starts(self, texts: np.ndarray, width: int) -> np.ndarray:
+        """Where all windows of these texts start."""
+        return ranges(self.bounds[texts], np.maximum(np.diff(self.bounds)[texts] - width + 1, 0))
 
     def windows(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of these windows, those inside one text: their texts, starts and token positions."""
-        texts = np.searchsorted(self.bounds, starts, side="right") - 1
+        texts = self.texts_at(starts)
         inside = starts + width <= self.bounds[texts + 1]
         return texts[inside], starts[inside], starts[inside, None] + np.arange(width)
 
@@ -170,7 +175,8 @@ def _token(text: str, group: str | None, is_closed: bool) -> int:
         flags = UNIT
     else:
         # A capital and then a small letter make a name, also at the start of a sentence.
-        flags = NAME if text[0].isupper() and not text.isupper() else LITERAL
+        can_be_name = value not in OPENING_WORDS or value in _ALSO_NAMES
+        flags = NAME if can_be_name and text[0].isupper() and not text.isupper() else LITERAL
         if value in UNIT_WORDS or value.removesuffix("s") in UNIT_WORDS:
             flags |= _UNIT_AFTER_NUMBER
     if flags & UNIT in (NUMBER, NAME) and value not in OPENING_WORDS:

@@ -68,7 +68,7 @@ def test_restatements_are_caught_only_if_their_slots_are_consistent(spark):
 def test_values_of_several_words_are_joined_up_to_punctuation_and_within_a_text():
     texts = ["If Dr. Ann Lee, Bob pay twenty-five, 3/4", "", "9 for Ann", "Lee Ann", "Ann Lee"]
     joined = Templates.of(pa.array(texts)).joined()
-    assert "".join(".#NU"[kind] for kind in joined.kinds) == "NNN.##" + "N" + "N"
+    assert "".join(".#NU"[kind] for kind in joined.kinds) == ".NN.##" + "N" + "N"
     assert joined.bounds.tolist() == [0, 6, 6, 6, 7, 8]
     assert joined.offsets.tolist() == [0, 1, 4, 5, 6, 8, 10, 12, 14]
     assert joined.values[-1] != joined.values[-2]
@@ -120,6 +120,47 @@ def test_short_items_must_be_whole_and_rows_of_numbers_must_be_equal(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (3, 3)]
 
 
+def test_dense_windows_extend_an_anchored_alignment_if_their_slots_are_consistent(spark):
+    speed = "{} runs {} in {} minutes. What is {} average speed?".format
+    laps = "{}, {}, {} ran {} km, {} km. Who was the fastest?".format
+    mean = "{} are the scores of a class, so what is the mean of them all?".format
+    items = [speed("Ann", "5 km", 20, "her"), laps("Ann", "Bob", "Cy", 1, 2)]
+    items.append(mean("1, 1, 2, 3, 4, 5, 6, 7, 8, 9"))
+    texts = {
+        "restated": speed("Bob", "3 miles", 40, "his"),
+        "longer values": "Quiz 1: " + speed("Mary Lee", "twenty-five miles", 40, "her"),
+        "name like an opener": speed("Will", "3 miles", 40, "his"),
+        "no anchor": "Bob runs 3 miles in 40 minutes. Nobody is impressed by that.",
+        "three runners": laps("Di", "Ed", "Flo", 7, 8),
+        "two runners": laps("Di", "Ed", "Di", 7, 8),
+        "other scores": mean("11, 11, 12, 13, 14, 15, 16, 17, 18, 19"),
+        "drifting score": mean("10, 11, 12, 13, 14, 15, 16, 17, 18, 19"),
+        "scores elsewhere": "11, 11, 12, 13, 14, 15, 16, 17, 18, 19 and " + mean("these"),
+    }
+    names, docs = list(texts), documents(spark, enumerate(texts.values()))
+    leaks = rows_of(find_leaks(docs, benchmark(spark, *enumerate(items))))
+    assert [(names[key], *rest) for key, *rest in leaks] == [
+        ("restated", 0, 1.0, True, 0, 11),
+        ("longer values", 0, 1.0, True, 2, 15),
+        ("name like an opener", 0, 1.0, True, 0, 11),
+        ("three runners", 1, 1.0, True, 0, 11),
+        ("other scores", 2, 1.0, True, 0, 23),
+        ("drifting score", 2, 19 / 24, True, 5, 23),
+        ("scores elsewhere", 2, 14 / 24, False, 12, 25),
+    ]
+
+
+def test_an_item_of_dense_windows_only_must_be_restated_whole_and_have_some_words(spark):
+    loads = "{} has {} kg, {} has {} kg, {} has {} kg, {} has {} kg".format
+    row = ", ".join(map(str, range(20)))
+    items = benchmark(spark, (None, loads("Ann", 1, "Bob", 2, "Cy", 3, "Di", 4)), (1, row))
+    restated = loads("Ed", 5, "Flo", 6, "Gus", 7, "Hal", 8)
+    other_row = ", ".join(map(str, [*range(10), *range(50, 60)]))
+    clean = [restated.removesuffix("8 kg"), restated.replace("Hal", "Ed"), other_row]
+    kept = drop_contaminated(documents(spark, [(None, restated), *enumerate(clean)]), items)
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("filter_words", [1 << 23, 2], ids=["sparse filter", "full filter"])
 def test_partial_copies_equal_a_plain_search(spark, tmp_path, monkeypatch, filter_words):
     monkeypatch.setattr("quayside.llm.decontamination._MOST_FILTER_WORDS", filter_words)
