@@ -6,25 +6,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from quayside.period import HORIZON, Horizon
 from quayside.plans.build import publish_marts
 from quayside.plans.export import export_tables, restore_tables
-from quayside.plans.landing import LandingError, Sources, land, require_complete
+from quayside.plans.incremental import update_marts
+from quayside.plans.landing import LandingError, Sources, fold_raw_tables, land, require_complete
 from quayside.plans.monthly_merge import merge_monthly_mart
 from quayside.plans.nightly import land_night
 from quayside.plans.preview import preflight
 from quayside.plans.quarantine import build_from_sound_rows
 from quayside.plans.refresh import refresh, require_passed
+from quayside.plans.upkeep import expire_versions, fold_everything
 from quayside.quality.gates import daily_gates
 from quayside.quality.model_tests import run_model_tests
 from quayside.quality.results import CheckResult, DataQualityError, enforce, log_results, results_of
 from quayside.reports import all_queries
 from quayside.schema import DOMAINS, TABLES
-from quayside.session import concurrently, create_session
+from quayside.session import create_session
 from quayside.sources.tables import MissingTableError
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.events import EventLanding
@@ -50,22 +52,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _land(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Upsert a CSV drop, catalog pages and webhook deliveries into the raw tables."""
-    sources = Sources(args.drop, args.catalog, args.webhooks)
-    loads = land(warehouse, sources, _now(args), DOMAINS.get(args.domain, TABLES))
+    loads = land(warehouse, _sources(args), _now(args), DOMAINS.get(args.domain, TABLES))
+    for load in loads if args.count_new else ():
+        log.info("%s: %d new keys", load.table.raw_name, load.keys_inserted)
     require_complete(loads, expect_files=args.domain is not None)
 
 
 def _nightly(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Land the drop's new files, and fail if a source was silent or refused or has gone stale."""
-    report = land_night(warehouse, args.drop, _now(args))
+    report = land_night(warehouse, args.drop, _now(args), args.multiline)
     message = "{table_name}: {files_landed} landed, {files_refused} refused, fresh: {is_fresh}"
     _log_and_enforce(results_of(report, message, order="table_name"))
 
 
 def _preflight(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Report what a load would refuse, change and break, without touching the warehouse."""
-    sources = Sources(args.drop, args.catalog, args.webhooks)
-    summary = preflight(warehouse, sources, Warehouse(warehouse.spark, args.reports), _now(args))
+    reports, tables = Warehouse(warehouse.spark, args.reports), DOMAINS.get(args.domain, TABLES)
+    summary = preflight(warehouse, _sources(args), reports, _now(args), tables)
     message = (
         "{table_name}: {loads_refused} loads refused, {files_failing_audit} files with bad keys, "
         "orphans {orphans_before} -> {orphans_after}, "
@@ -91,15 +94,31 @@ def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
         _log_and_enforce(run_gate())
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fold the landed changes into the raw tables, and bucket the large ones by key."""
-    tables = [warehouse.raw(table) for table in DOMAINS.get(args.domain, TABLES)]
-    concurrently(warehouse.spark, [table.compact for table in tables if table.exists()])
+def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild and test only the marts whose raw tables were written to since they were built."""
+    update = update_marts(warehouse, args.strict)
+    log.info("rebuilt: %s", ", ".join(update.rebuilt) or "nothing")
+    enforce(update.checks)
+
+
+def _fold(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store the raw and live tables with their pending patches applied."""
+    if args.domain:
+        fold_raw_tables(warehouse, DOMAINS[args.domain])
+    else:
+        fold_everything(warehouse)
+
+
+def _expire(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Retire the versions that were superseded long enough ago, and print their folders."""
+    for folder in expire_versions(warehouse, _now(args) - timedelta(days=args.days)):
+        print(folder)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """The daily run: land the drop's new files, build, test, and apply the four quality gates."""
-    require_passed(refresh(warehouse, args.drop, _now(args), args.strict))
+    """The daily run: land the drop's new files, fold, build, test, and apply the four gates."""
+    options = {"fold": not args.no_fold, "multiline": args.multiline}
+    require_passed(refresh(warehouse, args.drop, _now(args), args.strict, **options))
 
 
 def _restate(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -162,6 +181,10 @@ def _log_and_enforce(checks: Sequence[CheckResult]) -> None:
     enforce(checks)
 
 
+def _sources(args: argparse.Namespace) -> Sources:
+    return Sources(args.drop, args.catalog, args.webhooks, args.multiline)
+
+
 def _now(args: argparse.Namespace) -> datetime:
     return args.clock or datetime.now(UTC)
 
@@ -183,35 +206,44 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--clock", type=_timestamp, help="the run's time in UTC; default: now")
         return sub
 
-    def feed_command(name: str, run) -> argparse.ArgumentParser:
+    def drop_command(name: str, run, required: bool = True) -> argparse.ArgumentParser:
         sub = command(name, run)
-        sub.add_argument("--drop", help="a folder of CSV files")
+        sub.add_argument("--drop", required=required, help="a folder of CSV files")
+        sub.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+        return sub
+
+    def feed_command(name: str, run) -> argparse.ArgumentParser:
+        sub = drop_command(name, run, required=False)
         sub.add_argument("--catalog", help="a folder of JSON pages, or a .jsonl or .parquet log")
         sub.add_argument("--webhooks", help="an inbox of JSON lines, or a .parquet log")
         return sub
 
     sub = feed_command("land", _land)
     sub.add_argument("--domain", choices=DOMAINS, help="land only these tables; expect all files")
+    sub.add_argument("--count-new", action="store_true", help="read stored keys to count new ones")
 
     sub = feed_command("preflight", _preflight)
+    sub.add_argument("--domain", choices=DOMAINS, help="try only these tables")
     sub.add_argument("--reports", required=True, help="the folder that keeps the full reports")
 
-    sub = command("nightly", _nightly)
-    sub.add_argument("--drop", required=True, help="a folder of CSV files")
+    drop_command("nightly", _nightly)
 
-    sub = command("build", _build)
-    sub.add_argument("--strict", action="store_true", help="stop at an unreadable value")
+    for sub in (command("build", _build), command("update", _update)):
+        sub.add_argument("--strict", action="store_true", help="stop at an unreadable value")
 
     command("quarantine", _quarantine)
 
     command("check", _check)
 
-    sub = command("compact", _compact)
-    sub.add_argument("--domain", choices=DOMAINS, help="compact only these tables")
+    sub = command("fold", _fold)
+    sub.add_argument("--domain", choices=DOMAINS, help="fold only these raw tables")
+
+    sub = command("expire", _expire)
+    sub.add_argument("--days", type=float, default=7, help="longer than any query runs; default: 7")
 
-    sub = command("refresh", _refresh)
-    sub.add_argument("--drop", required=True, help="a folder of CSV files")
+    sub = drop_command("refresh", _refresh)
     sub.add_argument("--strict", action="store_true", help="run no stage after a failed one")
+    sub.add_argument("--no-fold", action="store_true", help="leave the landed patches pending")
 
     command("restate", _restate)
 

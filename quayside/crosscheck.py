@@ -29,6 +29,11 @@ def sql_for(name: str) -> str:
     return _with_sources(name, _statements())
 
 
+def with_sources(select: str) -> str:
+    """The same for a SELECT that has no file of its own."""
+    return _with_sources("selected", _statements() | {"selected": select.strip()})
+
+
 def _with_sources(name: str, statements: dict[str, str]) -> str:
     needed: dict[str, str] = {}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.models import dimensions, facts, kpis
 from quayside.models.staging import stage
 from quayside.period import Horizon
-from quayside.schema import TABLES
+from quayside.schema import TABLES, SourceTable
 from quayside.sources.warehouse import Warehouse
 
 STAGING_VIEWS = {table.view_name: table for table in TABLES}
@@ -69,12 +69,25 @@ FACT_DATES = {
     "fct_inventory_daily": "snapshot_date",
 }
 
+_BUILT_FROM = "_BUILT_FROM_"
+
+
+def upstream(name: str) -> set[str]:
+    """A model and all those that it is made from."""
+    inputs = _DEFINITIONS[name][1:] if name in _DEFINITIONS else ()
+    return {name}.union(*map(upstream, inputs))
+
+
+def source_tables(name: str) -> list[SourceTable]:
+    """The raw tables on which a model depends."""
+    return [table for table in TABLES if table.view_name in upstream(name)]
+
 
 class Models:
     """The models of a warehouse by name, as lazy plans over its raw tables.
 
     A mart is read from its stored table instead, by itself and by the models made from it, once it
-    has been published here, or if the last build made it from the raw tables as they still are.
+    has been published here, or if a build made it from its raw tables as they still are.
     """
 
     def __init__(self, warehouse: Warehouse, strict: bool = False):
@@ -93,7 +106,7 @@ class Models:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            is_stored = name in MARTS and self.warehouse.is_current(name)
+            is_stored = name in MARTS and self.is_current(name)
             frame = self.warehouse.mart(name).read() if is_stored else self._define(name)
             self._frames[name] = frame
         return self._frames[name]
@@ -116,6 +129,20 @@ class Models:
         self._frames[name] = self.warehouse.mart(name).replace(rows)
         return self._frames[name]
 
+    def source_version(self, mart: str) -> str:
+        return self.warehouse.raw_version(source_tables(mart))
+
+    def mark_built(self, mart: str, source_version: str) -> None:
+        """Record, beside a mart's files, from which version of its raw tables they were made."""
+        (self.warehouse.mart(mart).location() / f"{_BUILT_FROM}{source_version}").touch()
+
+    def is_current(self, mart: str) -> bool:
+        """Whether a mart is stored as it was built, and none of its raw tables has changed."""
+        stored = self.warehouse.mart(mart)
+        if not stored.exists():
+            return False
+        return (stored.location() / f"{_BUILT_FROM}{self.source_version(mart)}").exists()
+
     def _define(self, name: str) -> DataFrame:
         if table := STAGING_VIEWS.get(name):
             return stage(self.warehouse.raw(table).read(), table, self._strict)

@@ -3,8 +3,8 @@
 A *record* has a table's source columns and three more: ``_supplied``, the names of the columns that
 it sets, even to null; ``_load_id``, the file, page or delivery that it came in; and ``_record_no``,
 its place there. Applying records one at a time is the same as taking, per key and column, the last
-value supplied. That is an aggregate, so repeats of a hot key shrink before the shuffle, and the
-join with the table is one to one.
+value supplied. That is an aggregate, so a load collapses into one *patch* per key without a look at
+the table, patches of many loads combine in the same way, and the join with the table is one to one.
 
 Webhook deliveries and streamed files may come out of turn or twice. Their records also have a
 ``_turn``, which the table remembers per column, so that an earlier load cannot undo a later one
@@ -13,72 +13,140 @@ whichever job lands them. A record without a turn always applies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
-from quayside.schema import LANDED_AT, SourceTable
+from quayside.schema import LANDED_AT, Kind, SourceTable
 
 SUPPLIED = "_supplied"
 LOAD_ID = "_load_id"
 RECORD_NO = "_record_no"
 TURN = "_turn"
 
+# Counts up with each set of patches that a table is given.
+PATCH_NO = "_patch_no"
+
 # The latest turn that has set each value column of a stored row, and then the row as a whole.
 LOAD_IDS = "_load_ids"
 
 
-def stored_schema(table: SourceTable) -> StructType:
-    """The columns of a table that is upserted into."""
-    return table.raw_schema.add(LOAD_IDS, ArrayType(LongType()))
+class UpsertRule(NamedTuple):
+    """How patches apply to a table.
+
+    ``sql`` gives a statement over ``{stored}`` and ``{patches}``, for one set of patches or for
+    several numbered ones. It serves DataFrames and catalog views alike, and joins on the plain key,
+    so rows that are bucketed by it stay where they are. Columns map to their types. ``dated_by`` is
+    a key column that holds a date, if there is one.
+    """
+
+    key: tuple[str, ...]
+    columns: Mapping[str, str]
+    patch_columns: Mapping[str, str]
+    sql: Callable[[bool], str]
+    dated_by: str | None = None
+
+    def apply(self, stored: DataFrame, patches: DataFrame, several: bool = False) -> DataFrame:
+        """The rows once they are patched."""
+        return stored.sparkSession.sql(self.sql(several), stored=stored, patches=patches)
+
+
+def by_row(columns: Mapping[str, str], key: Sequence[str], keep: str = "true") -> UpsertRule:
+    """Patches are whole rows that replace all rows of their key, and stay if they meet ``keep``."""
+    listed, on = ", ".join(columns), ", ".join(key)
+    is_last = f"{PATCH_NO} = max({PATCH_NO}) OVER (PARTITION BY {on})"
+
+    def sql(several: bool) -> str:
+        return f"""
+            SELECT {listed} FROM {{stored}} ANTI JOIN {{patches}} USING ({on})
+            UNION ALL
+            SELECT {listed}
+            FROM (SELECT *, {is_last if several else "true"} AS _last FROM {{patches}})
+            WHERE _last AND {keep}"""
+
+    return UpsertRule(tuple(key), columns, columns, sql)
+
+
+def by_column(table: SourceTable) -> UpsertRule:
+    """Patches come from ``collapse``, and change only the columns that they supply."""
+    columns = dict.fromkeys(table.columns, "string")
+    columns |= {LANDED_AT: "timestamp", LOAD_IDS: "array<bigint>"}
+    patch_columns = dict.fromkeys(table.key, "string") | {TURN: "bigint", LANDED_AT: "timestamp"}
+    for column in table.value_columns:
+        patch_columns[f"_new_{column}"] = f"struct<{TURN}: bigint, value: string>"
+    day = next((column for column in table.key if table.kinds[column] is Kind.DATE), None)
+    return UpsertRule(table.key, columns, patch_columns, partial(_patched_columns, table), day)
+
+
+def _patched_columns(table: SourceTable, several: bool) -> str:
+    on, others = ", ".join(table.key), [*table.value_columns, LANDED_AT, LOAD_IDS]
+    values, turns = {column: column for column in table.columns}, []
+    for place, column in enumerate(table.value_columns):
+        new, stored_turn = f"_new_{column}", f"get({LOAD_IDS}, {place})"
+        loses, old = f"{new} IS NULL OR {new}.{TURN} < {stored_turn}", column
+        if several:
+            loses += f" OR {new}.{PATCH_NO} < _plain_{column}.{PATCH_NO}"
+            old = f"if(_plain_{column} IS NULL, {column}, _plain_{column}.value)"
+        values[column] = f"if({loses}, {old}, {new}.value) AS {column}"
+        turns.append(f"greatest({new}.{TURN}, {stored_turn})")
+    turns.append(f"greatest({TURN}, array_max({LOAD_IDS}))")
+    one_set = f"SELECT * EXCEPT ({LANDED_AT}), {LANDED_AT} AS _patched_at FROM {{patches}}"
+    # Unlike one full join, these two let a filter on the key reach the scans.
+    return f"""
+        WITH patch AS ({_combined_sets(table) if several else one_set})
+        SELECT {", ".join(values.values())},
+            coalesce(_patched_at, {LANDED_AT}) AS {LANDED_AT},
+            if({TURN} IS NULL, {LOAD_IDS}, array({", ".join(turns)})) AS {LOAD_IDS}
+        FROM (
+            SELECT * FROM (SELECT {on}, {", ".join(others)} FROM {{stored}})
+            LEFT JOIN patch USING ({on})
+            UNION ALL
+            SELECT {on}, {"NULL, " * len(others)}* EXCEPT ({on})
+            FROM patch ANTI JOIN {{stored}} USING ({on})
+        )"""
+
+
+def _combined_sets(table: SourceTable) -> str:
+    """Only two patches can decide a column: that of the latest turn, and the last without one."""
+    on, contenders = ", ".join(table.key), []
+    for column in table.value_columns:
+        new = f"_new_{column}"
+        last = f"max(struct({new}.{TURN}, {PATCH_NO}, {new}.value))"
+        contenders += [
+            f"{last} FILTER (WHERE {new}.{TURN} IS NOT NULL) AS {new}",
+            f"{last} FILTER (WHERE {new}.{TURN} IS NULL AND {new} IS NOT NULL) AS _plain_{column}",
+        ]
+    return f"""
+        SELECT {on}, max({TURN}) AS {TURN}, max_by({LANDED_AT}, {PATCH_NO}) AS _patched_at,
+            {", ".join(contenders)}
+        FROM {{patches}}
+        GROUP BY {on}"""
 
 
 def collapse(
-    records: DataFrame, table: SourceTable, order: Sequence[str] = (LOAD_ID, RECORD_NO)
+    records: DataFrame,
+    table: SourceTable,
+    clock: datetime | None = None,
+    order: Sequence[str] = (LOAD_ID, RECORD_NO),
 ) -> DataFrame:
-    """One *patch* per key.
+    """One patch per key, which stamps its row with ``clock`` even if no value changes.
 
-    Its ``_new_<column>`` holds the place, turn and ``value`` of the last record that supplies the
-    column. It is null if no record does, which differs from a supplied null.
+    Its ``_new_<column>`` holds the turn and ``value`` of the last record that supplies the column.
+    It is null if no record does, which differs from a supplied null.
     """
-    position = ", ".join([*order, TURN])
     latest = [
         F.expr(
-            f"max(struct({position}, {column} AS value)) "
-            f"FILTER (WHERE array_contains({SUPPLIED}, '{column}')) AS _new_{column}"
-        )
+            f"max(struct({', '.join(order)}, struct({TURN}, {column} AS value) AS cell)) "
+            f"FILTER (WHERE array_contains({SUPPLIED}, '{column}'))"
+        )["cell"].alias(f"_new_{column}")
         for column in table.value_columns
     ]
-    return records.groupBy(*table.key).agg(F.max(TURN).alias(TURN), *latest)
-
-
-def row_images(
-    stored: DataFrame, patches: DataFrame, table: SourceTable, clock: datetime
-) -> DataFrame:
-    """The patched rows only, as structs ``before`` (null for a new key) and ``after``.
-
-    ``stored`` needs to hold only the rows of the patched keys. Every patched row is stamped with
-    ``clock``, even if no value changed.
-    """
-    after = {column: column for column in table.columns}
-    load_ids = []
-    for place, column in enumerate(table.value_columns):
-        new_turn, old_turn = f"_new_{column}.{TURN}", f"get(before.{LOAD_IDS}, {place})"
-        stays = f"_new_{column} IS NULL OR {new_turn} < {old_turn}"
-        after[column] = f"if({stays}, before.{column}, _new_{column}.value) AS {column}"
-        load_ids.append(f"greatest({new_turn}, {old_turn})")
-    load_ids.append(f"greatest({TURN}, array_max(before.{LOAD_IDS}))")
-    return _with_before(stored, patches, table).select(
-        "before",
-        F.struct(
-            *map(F.expr, after.values()),
-            F.lit(clock).alias(LANDED_AT),
-            F.expr(f"array({', '.join(load_ids)}) AS {LOAD_IDS}"),
-        ).alias("after"),
-    )
+    stamp = F.lit(clock).cast("timestamp").alias(LANDED_AT)
+    return records.groupBy(*table.key).agg(F.max(TURN).alias(TURN), stamp, *latest)
 
 
 def cell_changes(stored: DataFrame, patches: DataFrame, table: SourceTable) -> DataFrame:
@@ -89,8 +157,9 @@ def cell_changes(stored: DataFrame, patches: DataFrame, table: SourceTable) -> D
         for column in table.value_columns
     )
     inserted = _cell("*", "insert", "string(NULL)", "string(NULL)")
-    return _with_before(stored, patches, table).selectExpr(
-        *table.key, f"inline(if(before IS NULL, array({inserted}), array_compact(array({cells}))))"
+    key = list(table.key)
+    return patches.join(stored.selectExpr(*key, "struct(*) AS before"), key, "left").selectExpr(
+        *key, f"inline(if(before IS NULL, array({inserted}), array_compact(array({cells}))))"
     )
 
 
@@ -99,8 +168,3 @@ def _cell(column: str, change_type: str, old_value: str, new_value: str) -> str:
         f"struct('{column}' AS column_name, '{change_type}' AS change_type, "
         f"{old_value} AS old_value, {new_value} AS new_value)"
     )
-
-
-def _with_before(stored: DataFrame, patches: DataFrame, table: SourceTable) -> DataFrame:
-    key = list(table.key)
-    return patches.join(stored.selectExpr(*key, "struct(*) AS before"), key, "left")

@@ -1,7 +1,7 @@
 """Landing: upserting the feeds into the raw tables.
 
 Feeds apply in the order CSV drop, catalog, webhooks, and a later one wins in the columns that it
-supplies. All of a table's records are merged first, and only the rows that they touch are written.
+supplies. All of a table's records collapse into patches, which are appended without reading it.
 Landing the same feeds again gives the same tables, which makes a rerun after a stop safe.
 """
 
@@ -11,7 +11,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,17 +22,29 @@ from quayside.operators.frames import union_all
 from quayside.schema import TABLES, SourceTable
 from quayside.session import concurrently
 from quayside.sources import catalog, csv_drop, webhooks
-from quayside.sources.feed import REFUSAL_KEY, Feed, Tally, refusals
+from quayside.sources.feed import Feed, Tally, refusals
 from quayside.sources.files import StoragePath
 from quayside.sources.frame_feed import frame_feed
-from quayside.sources.scratch import materialize, temporary_folder
-from quayside.sources.tables import StoredTable
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.keyed import KeyedTable
+from quayside.sources.scratch import temporary_folder
+from quayside.sources.warehouse import Keyed, Warehouse
 
 log = logging.getLogger(__name__)
 
 TableHook = Callable[[SourceTable], None]
 
+REFUSALS = Keyed(
+    "ops",
+    "landing_refusals",
+    upsert.by_row(
+        {"feed": "string", "load_id": "bigint", "table_name": "string", "reason": "string"},
+        key=("feed", "load_id", "table_name"),
+    ),
+)
+
+# About what a row takes as Parquet. It sizes the buckets of a first load, which has no files yet.
+_ROW_BYTES = 16
+
 
 class LandingError(Exception):
     """Loads were refused or expected files were missing. Everything else has landed."""
@@ -57,7 +69,12 @@ class TableLoad:
     table: SourceTable
     tallies: Mapping[str, Tally]
     keys_written: int = 0
-    keys_inserted: int = 0
+    find_new_keys: Callable[[], DataFrame] | None = None
+
+    @cached_property
+    def keys_inserted(self) -> int:
+        """Counted on request, against the keys that the table had before the load."""
+        return self.find_new_keys().count() if self.find_new_keys else self.keys_written
 
     def tally(self, feed_name: str) -> Tally:
         return self.tallies.get(feed_name, Tally())
@@ -79,9 +96,14 @@ def create_raw_tables(warehouse: Warehouse, tables: Sequence[SourceTable] = TABL
     concurrently(warehouse.spark, [warehouse.raw(table).create for table in tables])
 
 
-def refusal_log(warehouse: Warehouse) -> StoredTable:
+def fold_raw_tables(warehouse: Warehouse, tables: Sequence[SourceTable] = TABLES) -> None:
+    """Store the raw tables with their pending patches applied, so that reads are plain scans."""
+    concurrently(warehouse.spark, [warehouse.raw(table).fold for table in tables])
+
+
+def refusal_log(warehouse: Warehouse) -> KeyedTable:
     """Every load that a landing has refused, with the reason."""
-    return warehouse.table("ops", "landing_refusals")
+    return warehouse.keyed(REFUSALS)
 
 
 def land(
@@ -144,14 +166,14 @@ def land_feeds(
         if before_table:
             before_table(table)
         load = _land_table(warehouse, table, feeds, clock)
-        log.info("%s: %d keys, %d new", table.raw_name, load.keys_written, load.keys_inserted)
+        log.info("%s: %d keys written", table.raw_name, load.keys_written)
         for message in load.refusal_messages():
             log.warning(message)
         return load
 
     def log_refusals() -> None:
         refused = union_all(refusals(feed.name, feed.loads) for feed in feeds)
-        refusal_log(warehouse).merge(refused, REFUSAL_KEY)
+        refusal_log(warehouse).upsert(refused)
 
     jobs = [partial(land_table, table) for table in tables]
     return concurrently(warehouse.spark, [*jobs, log_refusals])[:-1]
@@ -166,37 +188,32 @@ def require_complete(loads: Sequence[TableLoad], expect_files: bool = False) ->
         raise LandingError("; ".join(problems))
 
 
-def merged_patches(feeds: Sequence[Feed], table: SourceTable) -> DataFrame:
+def merged_patches(
+    feeds: Sequence[Feed], table: SourceTable, clock: datetime | None = None
+) -> DataFrame:
     """One patch per key from all the feeds that serve a table."""
     records = union_all(
         feed.records(table).withColumn("_feed_no", F.lit(number))
         for number, feed in enumerate(feeds)
         if table in feed.tallies
     )
-    return upsert.collapse(records, table, order=("_feed_no", upsert.LOAD_ID, upsert.RECORD_NO))
-
-
-def patched_rows(
-    target: StoredTable, table: SourceTable, patches: DataFrame, clock: datetime, work: StoragePath
-) -> DataFrame:
-    """``row_images`` for these patches, from a lookup of just their keys in ``target``."""
-    patches = materialize(patches, work / f"{table.name}_patches")
-    return upsert.row_images(target.read(patches.select(*table.key)), patches, table, clock)
+    return upsert.collapse(records, table, clock, ("_feed_no", upsert.LOAD_ID, upsert.RECORD_NO))
 
 
 def _land_table(
     warehouse: Warehouse, table: SourceTable, feeds: Sequence[Feed], clock: datetime
 ) -> TableLoad:
     tallies = {feed.name: feed.tallies[table] for feed in feeds if table in feed.tallies}
-    if not any(tally.records for tally in tallies.values()):
+    records = sum(tally.records for tally in tallies.values())
+    if not records:
         return TableLoad(table, tallies)
 
-    stored, figures = warehouse.raw(table), Observation()
-    with temporary_folder(warehouse.spark) as work:
-        images = patched_rows(stored, table, merged_patches(feeds, table), clock, work).observe(
-            figures,
-            F.expr("count(*) AS keys_written"),
-            F.expr("count(*) - count(before) AS keys_inserted"),
-        )
-        stored.merge(images.select("after.*"), table.key)
-    return TableLoad(table, tallies, **figures.get)
+    stored, patches = warehouse.raw(table), merged_patches(feeds, table, clock)
+    before = stored.state()
+    if not before.label:
+        # A first load is stored in buckets at once, and not as patches that a fold writes again.
+        rows = stored.rule.apply(stored.read().limit(0), patches)
+        return TableLoad(table, tallies, stored.replace(rows, records * _ROW_BYTES).count())
+    written = Observation()
+    keys = stored.upsert(patches.observe(written, F.count("*").alias("keys")))
+    return TableLoad(table, tallies, written.get["keys"], partial(stored.absent_keys, keys, before))

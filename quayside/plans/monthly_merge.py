@@ -7,15 +7,14 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.models.lineage import Models
+from quayside.operators.joins import without_keys
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
 from quayside.schema import DOMAINS, SKUS
 from quayside.session import concurrently
 from quayside.sources.archive import FeedArchive
-from quayside.sources.tables import DELETED
 from quayside.sources.warehouse import Warehouse
 
 MART = "kpi_supplier_monthly"
@@ -49,9 +48,8 @@ def merge_monthly_mart(warehouse: Warehouse) -> DataFrame:
     changes = warehouse.table("ops", f"{MART}_changes").replace(
         row_changes(mart.read(), Models(warehouse)[MART], _KEY)
     )
-    is_deleted = F.col("change_type") == "delete"
-    mart.merge(changes.withColumn(DELETED, is_deleted).drop("change_type"), _KEY)
-    mart.compact()
+    written = changes.where("change_type != 'delete'").drop("change_type")
+    mart.replace(without_keys(mart.read(), changes, _KEY).unionByName(written))
     return changes
 
 

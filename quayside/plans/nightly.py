@@ -19,6 +19,7 @@ from quayside.period import NIGHTLY_CLOCKS
 from quayside.plans.landing import TableHook, TableLoad, land_feeds
 from quayside.plans.landing_queries import raw_table_figures
 from quayside.quality.gates import FRESHNESS_CHECKS
+from quayside.schema import TABLES
 from quayside.sources import csv_drop
 from quayside.sources.archive import FeedArchive
 from quayside.sources.csv_drop import DropFile
@@ -49,18 +50,33 @@ def run_history(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("ops", "landing_runs")
 
 
+def find_new_files(warehouse: Warehouse, drop: str) -> dict[tuple[int, str, int], DropFile]:
+    """The files that no completed run took, by their keys.
+
+    A numbered folder from which a file of every table was taken can bring nothing more, and is
+    never opened again. One that lacks a file stays open, since that file may still come.
+    """
+    spark, record = warehouse.spark, taken_files(warehouse)
+    if not record.exists():
+        return {_key_of(spark, file): file for file in csv_drop.list_drop(spark, drop)}
+    taken = record.read()
+    closed = taken.where("file_id != 0").groupBy("file_id").count().where(f"count = {len(TABLES)}")
+    files = {_key_of(spark, file): file for file in csv_drop.list_drop(spark, drop, closed=closed)}
+    new = small_frame(spark, files, _FILE_SCHEMA).join(taken, _FILE_KEY, "left_anti")
+    return {key: files[key] for key in map(tuple, new.collect())}
+
+
 def land_new_files(
-    warehouse: Warehouse, drop: str, clock: datetime, before_table: TableHook | None = None
+    warehouse: Warehouse,
+    drop: str,
+    clock: datetime,
+    before_table: TableHook | None = None,
+    multiline: bool = False,
 ) -> NewFiles:
     """Land the files that no completed run took. They stay new until ``mark_taken``."""
-    spark = warehouse.spark
-    files = {_key_of(spark, file): file for file in csv_drop.list_drop(spark, drop)}
-    if taken_files(warehouse).exists():
-        listed = small_frame(spark, files, _FILE_SCHEMA)
-        new = listed.join(taken_files(warehouse).read(), _FILE_KEY, "left_anti")
-        files = {key: files[key] for key in map(tuple, new.collect())}
-    with temporary_folder(spark) as work:
-        feed = csv_drop.csv_feed(csv_drop.read_lines(list(files.values()), work), work)
+    files = find_new_files(warehouse, drop)
+    with temporary_folder(warehouse.spark) as work:
+        feed = csv_drop.csv_feed(csv_drop.read_lines(list(files.values()), work, multiline), work)
         loads = land_feeds(warehouse, [feed], clock, before_table=before_table)
         outcomes = feed.loads.select("load_id", "table_name", "reason").collect()
     return NewFiles(list(files), sorted(outcomes, key=lambda outcome: outcome[:2]), loads)
@@ -68,7 +84,7 @@ def land_new_files(
 
 def mark_taken(warehouse: Warehouse, new_files: NewFiles, clock: datetime) -> None:
     """Complete a run, so that later ones leave its files alone."""
-    keys = small_frame(warehouse.spark, new_files.keys, _FILE_SCHEMA).coalesce(1)
+    keys = small_frame(warehouse.spark, new_files.keys, _FILE_SCHEMA)
     taken_files(warehouse).merge(keys.withColumn("run_clock", F.lit(clock)), _FILE_KEY)
 
 
@@ -78,13 +94,15 @@ def _key_of(spark: SparkSession, file: DropFile) -> tuple[int, str, int]:
     return file.file_id, file.table.raw_name, revision
 
 
-def land_night(warehouse: Warehouse, drop: str, clock: datetime) -> DataFrame:
+def land_night(
+    warehouse: Warehouse, drop: str, clock: datetime, multiline: bool = False
+) -> DataFrame:
     """One run without a build: land the new files, and report on each table in the run history.
 
     A table passes if it is fresh, had a file landed and had none refused. A run in which a table
     fails is still complete, and undoes nothing.
     """
-    new_files = land_new_files(warehouse, drop, clock)
+    new_files = land_new_files(warehouse, drop, clock, multiline=multiline)
     limits = {check.table: float(check.max_age_hours) for check in FRESHNESS_CHECKS}
     brought = small_frame(
         warehouse.spark,

@@ -16,7 +16,7 @@ from quayside.operators.counts import row_counts
 from quayside.operators.frames import small_frame
 from quayside.period import LOAD_CLOCK
 from quayside.plans.build import publish_marts
-from quayside.plans.landing import TableHook, land
+from quayside.plans.landing import TableHook, fold_raw_tables, land
 from quayside.plans.landing_queries import archived_sources
 from quayside.plans.nightly import NewFiles, land_new_files, mark_taken
 from quayside.quality.gates import daily_gates
@@ -49,14 +49,21 @@ def refresh(
     clock: datetime,
     strict: bool = False,
     before_table: TableHook | None = None,
+    fold: bool = True,
+    multiline: bool = False,
 ) -> list[Stage]:
-    """The daily run: land the drop's new files, rebuild and test the marts, then apply four gates.
+    """The daily run: land the new files, fold, rebuild and test the marts, then apply four gates.
+
+    The fold stores the raw tables with the day's patches applied, streamed ones included, so that
+    the build, its tests and later reports all read plain scans. ``fold=False`` leaves it for later.
 
     Every check is logged. If ``strict``, no stage runs after a failed one. A failed check undoes
     nothing and still completes the run. A run that stopped midway is simply started again, and
     takes the same files.
     """
-    new_files, stages = land_new_files(warehouse, drop, clock, before_table), []
+    new_files, stages = land_new_files(warehouse, drop, clock, before_table, multiline), []
+    if fold:
+        fold_raw_tables(warehouse)
     for stage in _run_stages(warehouse, new_files, clock, strict):
         log_results(stage.checks)
         stages.append(stage)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -214,28 +216,42 @@ def out_of_range(models: Models, ranges: Sequence[ValueRange] = VALUE_RANGES) ->
     ).where("value IS NOT NULL")
 
 
-def run_model_tests(models: Models) -> list[Outcome]:
-    """Run every declared test. The value ranges count as one test of the scorecard."""
-    orphans = missing_parents(models).groupBy("model_name", "column_name").sum("row_count")
-    column_rows, orphan_rows, range_failures = concurrently(
-        models.warehouse.spark,
-        [column_test_report(models).collect, orphans.collect, out_of_range(models).count],
-    )
-    failures = {tuple(row[:3]): row.failures for row in column_rows}
-    orphan_counts = {(model, column): count for model, column, count in orphan_rows}
+def run_model_tests(models: Models, involving: Collection[str] | None = None) -> list[Outcome]:
+    """Run every declared test, or those ``involving`` any of these models.
+
+    The value ranges count as one test of the scorecard.
+    """
+
+    def is_due(*tested: str) -> bool:
+        return involving is None or any(model in involving for model in tested)
+
+    columns = [test for test in COLUMN_TESTS if is_due(test.model)]
+    relationships = [test for test in RELATIONSHIPS if is_due(test.model, test.parent)]
+    ranges = VALUE_RANGES if is_due(*[test.model for test in VALUE_RANGES]) else ()
+    kinds = (_test_columns, columns), (_test_relationships, relationships), (_test_ranges, ranges)
+    jobs = [partial(run, models, tests) for run, tests in kinds if tests]
+    return list(chain.from_iterable(concurrently(models.warehouse.spark, jobs)))
+
+
+def _test_columns(models: Models, tests: Sequence[ColumnTest]) -> list[Outcome]:
+    failures = {tuple(row[:3]): row.failures for row in column_test_report(models, tests).collect()}
+    return [Outcome(test.model, f"{test.test}({test.column})", failures[test]) for test in tests]
+
+
+def _test_relationships(models: Models, tests: Sequence[Relationship]) -> list[Outcome]:
+    orphans = missing_parents(models, tests).groupBy("model_name", "column_name").sum("row_count")
+    counts = {(model, column): count for model, column, count in orphans.collect()}
     return [
-        *[
-            Outcome(test.model, f"{test.test}({test.column})", failures[test])
-            for test in COLUMN_TESTS
-        ],
-        *[
-            Outcome(model, f"relationship({column})", orphan_counts.get((model, column), 0))
-            for model, column, _ in RELATIONSHIPS
-        ],
-        Outcome("kpi_supplier_scorecard", "kpi_value_ranges", range_failures),
+        Outcome(model, f"relationship({column})", counts.get((model, column), 0))
+        for model, column, _ in tests
     ]
 
 
+def _test_ranges(models: Models, tests: Sequence[ValueRange]) -> list[Outcome]:
+    failures = out_of_range(models, tests).count()
+    return [Outcome("kpi_supplier_scorecard", "kpi_value_ranges", failures)]
+
+
 def dq_not_null_unique(spark: SparkSession, location: str) -> DataFrame:
     """The not-null and uniqueness tests of the staging views and marts."""
     return column_test_report(Models.at(spark, location))

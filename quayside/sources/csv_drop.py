@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.csv_text import split_fields
@@ -35,7 +35,8 @@ FILE = ["file_id", "table_name", "first_line"]
 
 # The end of a path: the drop's number, the table, and a part. Spark's own way of naming
 # partition folders, ``file_id=7/file_name=skus.csv``, is understood too.
-_PATH = r"(?:/(?:file_id=)?(-?\d[\d-]*))?/(?:file_name=)?(\w+)\.csv(/[^/]+)?$"
+_NUMBER = r"(?:file_id=)?(-?\d[\d-]*)"
+_PATH = rf"(?:/{_NUMBER})?/(?:file_name=)?(\w+)\.csv(/[^/]+)?$"
 _DATE_DASHES = r"(?<=\d)-"
 
 # The same table as SQL that is cheap enough to run on every line.
@@ -54,13 +55,29 @@ class DropFile(NamedTuple):
 
 
 def list_drop(
-    spark: SparkSession, folder: str, tables: Sequence[SourceTable] = TABLES
+    spark: SparkSession,
+    folder: str,
+    tables: Sequence[SourceTable] = TABLES,
+    closed: DataFrame | None = None,
 ) -> list[DropFile]:
-    """The files of ``tables`` in a drop folder. Other files are ignored."""
-    everything = spark.read.text(StoragePath(spark, folder).pattern, recursiveFileLookup=True)
+    """The files of ``tables`` in a drop folder. Other files are ignored.
+
+    The numbered subfolders whose ``file_id`` is among the ``closed`` ones are not even opened.
+    """
+    places = [root := StoragePath(spark, folder)]
+    if closed is not None:
+        names = small_frame(spark, [(name,) for name in root.names()], "name string")
+        numbered = names.withColumn("file_id", _file_id("name", f"^{_NUMBER}$"))
+        still_open = numbered.join(closed, "file_id", "left_anti").where("name NOT RLIKE '^[._]'")
+        places = [root / row.name for row in still_open.collect()]
+    everything = spark.read.text([place.pattern for place in places], recursiveFileLookup=True)
     return identify_files(map(unquote, everything.inputFiles()), tables)
 
 
+def _file_id(column: str, pattern: str) -> Column:
+    return F.regexp_replace(F.regexp_extract(column, pattern, 1), _DATE_DASHES, "").try_cast("long")
+
+
 def identify_files(paths: Iterable[str], tables: Sequence[SourceTable]) -> list[DropFile]:
     """The files of ``tables`` that these paths are, or are parts of."""
     by_name = {table.name: table for table in tables}
@@ -115,7 +132,6 @@ def read_lines(files: Sequence[DropFile], work: StoragePath, multiline: bool = F
 
 def _numbered_splits(stored: DataFrame, work: StoragePath) -> DataFrame:
     """Per input split, its file and what to add to its consecutive row ids to number its lines."""
-    file_id = F.regexp_replace(F.regexp_extract("path", _PATH, 1), _DATE_DASHES, "")
     in_order = F.length("path"), "path", "split_start"
     so_far = Window.partitionBy("file_id", "table_name").orderBy(*in_order)
     part_start = "min(last_line - line_count + 1) OVER (PARTITION BY file_id, table_name, path)"
@@ -123,7 +139,7 @@ def _numbered_splits(stored: DataFrame, work: StoragePath) -> DataFrame:
     splits = (
         stored.groupBy("table_name", "path", "split_start")
         .agg(F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id"))
-        .withColumn("file_id", F.coalesce(file_id.try_cast("bigint"), F.lit(0)))
+        .withColumn("file_id", F.coalesce(_file_id("path", _PATH), F.lit(0)))
         .withColumn("last_line", F.sum("line_count").over(so_far))
         .selectExpr(
             "*",

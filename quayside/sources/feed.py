@@ -19,8 +19,6 @@ from quayside.schema import TABLES, SourceTable
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
 
-REFUSAL_KEY = ("feed", "load_id", "table_name")
-
 
 def text_of(name: str) -> str:
     """SQL for a record's text in a column. It is null if the record lacks the column."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,12 @@ class StoragePath:
     def __str__(self) -> str:
         return self._text
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, StoragePath) and self._text == other._text
+
+    def __hash__(self) -> int:
+        return hash(self._text)
+
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self._text}/{name}", parent=self)
 
@@ -38,10 +46,6 @@ class StoragePath:
         escaped = self.absolute().replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"
 
-    def sql_table(self) -> str:
-        """The Parquet files here, as SQL names them after ``FROM``."""
-        return f"parquet.`{_without_wildcards(self.absolute()).replace('`', '``')}`"
-
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -49,7 +53,12 @@ class StoragePath:
         """The names inside this folder, sorted. A missing folder has none."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        # One text for the whole listing, since each call into the JVM takes time.
+        jvm, entries = self.spark._jvm, self._system.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].toString().rpartition("/")[0] if listing else ""
+        return sorted(f",{listing}".split(f",{parent}/")[1:])
 
     def size(self) -> int:
         """Total bytes at and below this path."""
@@ -105,5 +114,15 @@ class OwnFolder(StoragePath):
         self._system.deleteOnExit(self._path)
 
 
+def sql_scan(folders: Sequence[StoragePath]) -> str:
+    """SQL for the Parquet files in these folders, with one scan for all that lie side by side."""
+    scans = []
+    for parent, siblings in groupby(folders, lambda folder: folder._parent):
+        names = ",".join(str(folder).rpartition("/")[2] for folder in siblings)
+        pattern = f"{_without_wildcards(parent.absolute())}/{{{names}}}".replace("`", "``")
+        scans.append(f"SELECT * FROM parquet.`{pattern}`")
+    return f"({' UNION ALL '.join(scans)})"
+
+
 def _without_wildcards(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -1,242 +1,63 @@
-"""Parquet tables that are replaced whole or merged into by key, one complete version at a time.
-
-A version is a full copy of the ``rows``, a set of ``changes`` to it, or ``allchanges`` so far. A
-merge writes only its changes, at any table size, and every reader applies them to the copy.
-"""
+"""Parquet tables that are replaced whole, one complete version at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quayside.operators.frames import small_frame, union_all
 from quayside.operators.joins import without_keys
-from quayside.sources.buckets import Bucketing
 from quayside.sources.files import StoragePath
 from quayside.sources.versions import VersionedFolder
 
-DELETED = "_deleted"
-
-# This many sets of changes are combined into one, so that a read opens only a few.
-MAX_CHANGE_SETS = 16
-
-# Changes are folded in unasked once they pass both limits, so that cost too follows the loads.
-_MAX_PENDING_BYTES = 64 << 20
-_MAX_PENDING_SHARE = 0.25
+# The option that says whether brackets and the like in a table's location are wildcards.
+AS_GLOB = "__globPaths__"
 
 
 class MissingTableError(LookupError):
     """A table was read before anything was written to it."""
 
 
-class TableState(NamedTuple):
-    """Where a table's last full copy lies, and the sets of changes merged since, oldest first."""
-
-    rows: StoragePath | None = None
-    changes: tuple[StoragePath, ...] = ()
-    buckets: int = 0
-
-    @property
-    def version(self) -> str:
-        """A text that differs whenever the table's content may."""
-        paths = filter(None, (self.rows, *self.changes))
-        return " ".join(f"{path.absolute()}@{path.modified_at()}" for path in paths)
-
-
 class StoredTable:
-    """A table in the folder ``path``.
-
-    Until its first write it shows ``initial``, which makes a copy of a table free. ``on_change`` is
-    called after every write. A table with ``bucketing`` is merged by that key, which is never null.
-    """
+    """A table in the folder ``path``. With a ``catalog_name``, SQL sees each of its versions."""
 
-    def __init__(
-        self,
-        path: StoragePath,
-        schema: StructType | None = None,
-        initial: TableState = TableState(),
-        on_change: Callable[[StoredTable], object] | None = None,
-        bucketing: Bucketing | None = None,
-    ):
+    def __init__(self, path: StoragePath, catalog_name: Callable[[], str] | None = None):
         self._spark = path.spark
         self._folder = VersionedFolder(path)
-        self._schema = schema
-        self._changes_schema: StructType | None = None
-        self._initial = initial
-        self._on_change = on_change
-        self._bucketing = bucketing
-
-    def state(self) -> TableState:
-        changes, has_all_changes = (), False
-        for version in self._folder.versions():
-            kind, _, buckets = version.kind.partition("_")
-            if kind == "rows" and version.is_published():
-                return TableState(version.path, changes, int(buckets or 0))
-            if not has_all_changes and version.is_published():
-                changes, has_all_changes = (version.path, *changes), kind == "allchanges"
-        earlier = () if has_all_changes else self._initial.changes
-        return self._initial._replace(changes=earlier + changes)
+        self._catalog_name = catalog_name
+        self._schema = None
 
     def exists(self) -> bool:
-        return self.state().rows is not None
+        return any(self._folder.published())
 
     def location(self) -> StoragePath:
-        """The Parquet folder of the last full copy. After ``compact`` it is the whole table."""
-        return self._existing_state().rows
-
-    def schema(self) -> StructType:
-        return self._schema or _read_parquet(self.location(), None).schema
+        """The Parquet folder that holds the table now."""
+        newest = next(self._folder.published(), None)
+        if not newest or newest.kind != "rows":
+            raise MissingTableError(f"no plain table at {self._folder.path}")
+        return newest.path
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or only the rows whose key is a row of ``matching``.
-
-        A bucketed copy is never shuffled, and only the buckets that hold such a key are read.
-        """
-        state = self._existing_state()
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-
-        rows = narrowed(self._read_copy(state, matching))
-        if not state.changes:
-            return rows
-        changes = self._read_changes(state)
-        key = _key_of(changes)
-        changes = narrowed(changes)
-        if self._bucketing:
-            # A comparison under which null equals null could not use the buckets.
-            untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
-        else:
-            untouched = without_keys(rows, changes, key)
-        return untouched.unionByName(_surviving(_latest_per_key(changes, len(state.changes))))
-
-    def as_sql(self, columns: Sequence[str]) -> str:
-        """``read`` as a query on the table's present files, for a view."""
-        state, listed = self._existing_state(), ", ".join(columns)
-        copy = f"SELECT {listed} FROM {state.rows.sql_table()}"
-        if not state.changes:
-            return copy
-        key = _key_of(self._read_changes(state))
-        sets = [
-            f"SELECT {listed}, {DELETED}, {number} AS _set_no FROM {path.sql_table()}"
-            for number, path in enumerate(state.changes)
-        ]
-        same_key = " AND ".join(f"stored.{column} <=> changes.{column}" for column in key)
-        return f"""
-            WITH changes AS ({" UNION ALL ".join(sets)})
-            {copy} AS stored ANTI JOIN changes ON {same_key}
-            UNION ALL
-            SELECT {listed} FROM (SELECT *, {_last_set(key)} FROM changes)
-            WHERE _set_no = _last_set AND {DELETED} IS NOT TRUE"""
-
-    def create(self) -> None:
-        """Store an empty table with the declared schema, unless the table exists."""
-        if not self.exists():
-            self.replace(small_frame(self._spark, [], self._schema))
+    def read(self) -> DataFrame:
+        return self._spark.read.load(self.location().pattern, "parquet", self._schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's content and return it as stored.
-
-        The size that the table has had so far decides on its buckets.
-        """
-        superseded, buckets = self.state(), 0
-        if self._bucketing and superseded.rows:
-            size = sum(path.size() for path in (superseded.rows, *superseded.changes))
-            buckets = self._bucketing.count_for(size)
-        with self._folder.new_version(f"rows_{buckets}" if buckets else "rows") as path:
-            if buckets:
-                self._bucketing.write(rows, path, buckets)
-            else:
-                rows.write.mode("append").parquet(str(path))
+        """Make ``rows`` the table's content and return it as stored."""
+        with self._folder.new_version("rows") as path:
+            rows.write.mode("append").parquet(str(path))
         self._schema = rows.schema
-        self._announce()
-        self._tidy(path, superseded)
-        return _read_parquet(path, rows.schema)
-
-    def merge(self, changes: DataFrame, key: Sequence[str]) -> None:
-        """Remove the keys that ``changes`` names, and insert its rows that are not ``_deleted``."""
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if not self.exists():
-            self.replace(_surviving(changes))
-            return
-        # The key travels with the changes, so that a reader needs nothing but the folder.
-        self._add_changes(changes.withMetadata(DELETED, {"key": list(key)}), "changes")
-
-        state = self.state()
-        pending = sum(path.size() for path in state.changes)
-        if pending > _MAX_PENDING_BYTES and pending > _MAX_PENDING_SHARE * state.rows.size():
-            self.compact()
-        elif len(state.changes) >= MAX_CHANGE_SETS:
-            combined = _latest_per_key(self._read_changes(state), len(state.changes))
-            self._tidy(self._add_changes(combined, "allchanges"), state)
-
-    def compact(self) -> None:
-        """Fold pending changes into a full copy, and give a large table its buckets."""
-        state = self._existing_state()
-        lacks_buckets = self._bucketing and not state.buckets
-        if state.changes or (lacks_buckets and self._bucketing.count_for(state.rows.size())):
-            self.replace(self.read())
-
-    def _existing_state(self) -> TableState:
-        state = self.state()
-        if state.rows is None:
-            raise MissingTableError(f"no table at {self._folder.path}")
-        return state
-
-    def _read_copy(self, state: TableState, matching: DataFrame | None) -> DataFrame:
-        if state.buckets and self._bucketing:
-            return self._bucketing.read(state.rows, self.schema(), state.buckets, matching)
-        return _read_parquet(state.rows, self._schema)
-
-    def _read_changes(self, state: TableState) -> DataFrame:
-        self._changes_schema = self._changes_schema or _read_parquet(state.changes[-1], None).schema
-        return union_all(
-            _read_parquet(path, self._changes_schema).selectExpr("*", f"{number} AS _set_no")
-            for number, path in enumerate(state.changes)
-        )
-
-    def _add_changes(self, changes: DataFrame, kind: str) -> StoragePath:
-        with self._folder.new_version(kind) as path:
-            changes.write.mode("append").parquet(str(path))
-        self._changes_schema = changes.schema
-        self._announce()
-        return path
-
-    def _announce(self) -> None:
-        if self._on_change:
-            self._on_change(self)
-
-    def _tidy(self, newest: StoragePath, superseded: TableState) -> None:
-        """Drop this run's old versions, but not those that a query may still be reading."""
-        self._folder.remove_own_except([newest, superseded.rows, *superseded.changes])
-
-
-def _read_parquet(path: StoragePath, schema: StructType | None) -> DataFrame:
-    reader = path.spark.read.schema(schema) if schema else path.spark.read
-    return reader.parquet(path.pattern)
-
-
-def _key_of(changes: DataFrame) -> list[str]:
-    return changes.schema[DELETED].metadata["key"]
-
-
-def _last_set(key: Sequence[str]) -> str:
-    return f"max(_set_no) OVER (PARTITION BY {', '.join(key)}) AS _last_set"
-
-
-def _latest_per_key(changes: DataFrame, set_count: int) -> DataFrame:
-    """Each key's rows in the last set that names it."""
-    if set_count > 1:
-        changes = changes.selectExpr("*", _last_set(_key_of(changes))).where("_set_no = _last_set")
-    return changes.drop("_set_no", "_last_set")
-
-
-def _surviving(changes: DataFrame) -> DataFrame:
-    return changes.where(f"{DELETED} IS NOT TRUE").drop(DELETED)
+        if self._catalog_name:
+            name, location = self._catalog_name(), f"LOCATION {path.sql_literal()}"
+            if self._spark.catalog.tableExists(name):
+                self._spark.sql(f"ALTER TABLE {name} SET {location}")
+            else:
+                columns, options = rows.schema.toNullable().toDDL(), f"OPTIONS ({AS_GLOB} false)"
+                self._spark.sql(
+                    f"CREATE TABLE {name} ({columns}) USING parquet {options} {location}"
+                )
+        return self._spark.read.load(path.pattern, "parquet", self._schema)
+
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Rewrite a small table with ``rows`` in place of those that have their keys."""
+        if self.exists():
+            rows = without_keys(self.read(), rows, key).unionByName(rows)
+        return self.replace(rows.hint("rebalance"))

@@ -1,14 +1,14 @@
-"""Replacing a folder's content so that a stopped job never leaves it half written.
+"""Changing a folder's content so that a stopped job never leaves it half written.
 
 Spark cannot overwrite a folder atomically, nor one that it is reading. Every write therefore goes
-to a new numbered folder, and an empty marker file publishes it once it is complete. Readers take
-the newest published folder. There is one writer at a time.
+to a new numbered folder, and an empty marker file publishes it once it is complete. Nothing is ever
+removed, so a query keeps the version that it started with. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -23,34 +23,37 @@ class Version(NamedTuple):
     kind: str
     path: StoragePath
 
-    def is_published(self) -> bool:
-        return (self.path / _MARKER).exists()
+    def published_at(self) -> float:
+        """In epoch seconds."""
+        return (self.path / _MARKER).modified_at() / 1000
 
 
 class VersionedFolder:
-    """A folder whose content is replaced by publishing a newer version of it."""
+    """A folder whose content is changed by publishing a newer version."""
 
     def __init__(self, path: StoragePath):
         self.path = path
-        self._written: list[OwnFolder] = []
+        self._published: set[str] = set()
 
     def versions(self) -> list[Version]:
         """All versions, newest first, including those that a stopped job left unpublished."""
         matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.path.names())))
         return [Version(int(match[1]), match[2], self.path / match[0]) for match in matches]
 
+    def published(self) -> Iterator[Version]:
+        """The complete versions, newest first."""
+        for version in self.versions():
+            if str(version.path) in self._published or (version.path / _MARKER).exists():
+                self._published.add(str(version.path))
+                yield version
+
+    def next_number(self) -> int:
+        return max((version.number for version in self.versions()), default=0) + 1
+
     @contextmanager
-    def new_version(self, kind: str) -> Iterator[OwnFolder]:
+    def new_version(self, kind: str, number: int | None = None) -> Iterator[OwnFolder]:
         """An empty folder to write into. It is published if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
+        number = self.next_number() if number is None else number
         folder = OwnFolder(self.path, f"v{number:09d}-{kind}")
         yield folder
         (folder / _MARKER).touch()
-        self._written.append(folder)
-
-    def remove_own_except(self, kept: Iterable[StoragePath]) -> None:
-        """Remove the other versions that this very object wrote. Those of earlier runs stay."""
-        names = set(map(str, kept))
-        for folder in [folder for folder in self._written if str(folder) not in names]:
-            folder.remove()
-            self._written.remove(folder)

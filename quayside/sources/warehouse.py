@@ -7,21 +7,27 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from quayside.operators.upsert import LOAD_IDS, stored_schema
-from quayside.schema import TABLES, SourceTable
-from quayside.sources.buckets import BUCKET_BYTES, Bucketing
+from quayside.operators.upsert import LOAD_IDS, UpsertRule, by_column
+from quayside.schema import SourceTable
 from quayside.sources.files import StoragePath
+from quayside.sources.keyed import BUCKET_BYTES, KeyedTable, TableState
 from quayside.sources.scratch import session_folder
-from quayside.sources.tables import StoredTable, TableState
+from quayside.sources.tables import StoredTable
 
-_BUILT_FROM = "_BUILT_FROM_"
+
+class Keyed(NamedTuple):
+    """The declaration of a table that is upserted into."""
+
+    layer: str
+    name: str
+    rule: UpsertRule
 
 
 class Warehouse:
@@ -29,8 +35,8 @@ class Warehouse:
 
     A raw table that was never written here is read from ``origin``, or else from a plain extract
     ``<root>/<raw name>.parquet``. With a ``schema_prefix``, even an empty one, every table is also
-    kept in the session's catalog, in the schema ``<prefix><layer>``. Large raw tables are kept in
-    buckets of about ``bucket_bytes``.
+    kept in the session's catalog, in the schema ``<prefix><layer>``. Tables that are upserted into
+    are kept in buckets of about ``bucket_bytes``.
     """
 
     def __init__(
@@ -45,9 +51,10 @@ class Warehouse:
         self.root = StoragePath(spark, root)
         self.origin = origin
         self.schema_prefix = schema_prefix
+        self.schema = cache(self._create_schema)
         self._bucket_bytes = bucket_bytes
         self._tables: dict[tuple[str, str], StoredTable] = {}
-        self._registered_versions: dict[str, str] = {}
+        self._keyed: dict[tuple[str, str], KeyedTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -60,91 +67,46 @@ class Warehouse:
         prefix = f"sandbox_{uuid4().hex[:12]}_" if in_catalog else None
         return cls(spark, session_folder(spark), cls(spark, location), prefix)
 
-    def table(
-        self, layer: str, name: str, schema: StructType | None = None, key: Sequence[str] = ()
-    ) -> StoredTable:
-        """A table of a layer. With a ``key`` that is never null, it is laid out for lookups."""
-        if known := self._tables.get((layer, name)):
-            return known
-        bucketing = Bucketing(tuple(key), self._bucket_bytes) if key else None
-        return self._open(layer, name, schema=schema, bucketing=bucketing)
+    def table(self, layer: str, name: str) -> StoredTable:
+        table = StoredTable(self.root / layer / name, self._catalog_name(layer, name))
+        return self._tables.setdefault((layer, name), table)
 
     def mart(self, name: str) -> StoredTable:
         return self.table("marts", name)
 
-    def raw(self, table: SourceTable) -> StoredTable:
+    def keyed(self, declared: Keyed, initial: TableState = TableState()) -> KeyedTable:
+        layer, name, rule = declared
+        names = self._catalog_name(layer, name), partial(self.schema, "copies")
+        table = KeyedTable(self.root / layer / name, rule, initial, *names, self._bucket_bytes)
+        return self._keyed.setdefault((layer, name), table)
+
+    def raw(self, table: SourceTable) -> KeyedTable:
         """A raw table as stored, with the bookkeeping column that streams use."""
-        if known := self._tables.get(("raw", table.raw_name)):
+        if known := self._keyed.get(("raw", table.raw_name)):
             return known
+        initial, extract = TableState(), self.root / f"{table.raw_name}.parquet"
         if self.origin:
             initial = self.origin.raw(table).state()
-        else:
-            extract = self.root / f"{table.raw_name}.parquet"
-            initial = TableState(extract if extract.exists() else None)
-        return self._open(
-            "raw",
-            table.raw_name,
-            schema=stored_schema(table),
-            initial=initial,
-            bucketing=Bucketing(table.key, self._bucket_bytes),
-        )
+        elif extract.exists():
+            initial = TableState(extract, label=f"extract{extract.modified_at()}")
+        return self.keyed(Keyed("raw", table.raw_name, by_column(table)), initial)
 
     def read_raw(self, table: SourceTable) -> DataFrame:
         """A raw table's source columns and ``_landed_at``."""
         return self.raw(table).read().drop(LOAD_IDS)
 
-    def raw_version(self) -> str:
-        """A digest that changes with every write to a raw table."""
-        versions = "\n".join(self.raw(table).state().version for table in TABLES)
+    def raw_version(self, tables: Sequence[SourceTable]) -> str:
+        """A digest that changes with every write to one of these raw tables."""
+        versions = "\n".join(self.raw(table).version() for table in tables)
         return hashlib.sha256(versions.encode()).hexdigest()
 
-    def mark_built(self, mart: str, raw_version: str) -> None:
-        """Record, beside a mart's files, from which version of the raw tables they were made."""
-        (self.mart(mart).location() / f"{_BUILT_FROM}{raw_version}").touch()
-
-    def is_current(self, mart: str) -> bool:
-        """Whether a mart is stored just as it was built, and no raw table has changed since."""
-        state = self.mart(mart).state()
-        if state.rows is None or state.changes:
-            return False
-        return (state.rows / f"{_BUILT_FROM}{self.raw_version()}").exists()
-
-    def create_schema(self, layer: str) -> str:
+    def _create_schema(self, layer: str) -> str:
         """Make sure that the catalog has a schema for ``layer``, and return its quoted name."""
-        name = f"`{self.schema_prefix or ''}{layer}`"
-        location = (self.root / layer).sql_literal()
+        if self.schema_prefix is None:
+            return "default"
+        name, location = f"`{self.schema_prefix}{layer}`", (self.root / layer).sql_literal()
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
         return name
 
-    def register(self, layer: str, name: str, table: StoredTable) -> str:
-        """Let SQL see a table as it is now, and return its full name.
-
-        Until its first merge it is an external table. From then on it is a view over the copy and
-        the changes, which one statement replaces.
-        """
-        catalog, entry = self.spark.catalog, f"{self.create_schema(layer)}.{name}"
-        state = table.state()
-        if self._registered_versions.get(entry) == state.version:
-            return entry
-        columns = StructType([field for field in table.schema() if field.name != LOAD_IDS])
-        kind = catalog.getTable(entry).tableType if catalog.tableExists(entry) else None
-        if kind == "VIEW" or state.changes:
-            query = table.as_sql(columns.names)
-            if kind == "EXTERNAL":
-                self.spark.sql(f"DROP TABLE {entry}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {entry} AS {query}")
-        elif kind:
-            self.spark.sql(f"ALTER TABLE {entry} SET LOCATION {state.rows.sql_literal()}")
-        else:
-            self.spark.sql(
-                f"CREATE TABLE {entry} ({columns.toNullable().toDDL()}) "
-                f"USING parquet LOCATION {state.rows.sql_literal()}"
-            )
-        self._registered_versions[entry] = state.version
-        return entry
-
-    def _open(self, layer: str, name: str, **options) -> StoredTable:
-        if self.schema_prefix is not None:
-            options["on_change"] = partial(self.register, layer, name)
-        table = StoredTable(self.root / layer / name, **options)
-        return self._tables.setdefault((layer, name), table)
+    def _catalog_name(self, layer: str, name: str) -> Callable[[], str] | None:
+        return None if self.schema_prefix is None else lambda: f"{self.schema(layer)}.{name}"

@@ -4,45 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.upsert import LOAD_IDS, collapse
 from quayside.period import LOAD_CLOCK
-from quayside.plans.landing import patched_rows
+from quayside.plans.landing import REFUSALS
 from quayside.schema import EVENTS
 from quayside.session import concurrently
-from quayside.sources.feed import REFUSAL_KEY, refusals
-from quayside.sources.files import StoragePath
+from quayside.sources.feed import refusals
 from quayside.sources.warehouse import Warehouse
 from quayside.sources.webhooks import FEED_NAME, event_records, judge_deliveries
-from quayside.streaming.runner import WebhookStream
+from quayside.streaming.runner import Batch, WebhookStream
+
+REFUSED_DELIVERIES = REFUSALS._replace(name="event_landing_refusals")
 
 
 class EventLanding(WebhookStream):
-    """Upserts each batch into the raw event table. Refusals are logged and stop nothing."""
+    """Appends each batch's patches to the raw event table. Refusals are logged and stop nothing.
+
+    A batch reads no stored event, so its cost does not grow with the table. Its patches go into one
+    folder under its label, where a retry finds them and writes nothing.
+    """
 
     name = "event_landing"
 
     def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime]):
         super().__init__(warehouse)
         self.events = warehouse.raw(EVENTS)
-        self.refusals = warehouse.table("ops", f"{self.name}_refusals")
+        self.refusals = warehouse.keyed(REFUSED_DELIVERIES)
         self._clock = clock
         self.events.create()
 
-    def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        judged = judge_deliveries(batch)
-
-        def land() -> None:
-            patches = collapse(event_records(judged), EVENTS)
-            images = patched_rows(self.events, EVENTS, patches, self._clock(), work)
-            self.events.merge(images.select("after.*"), EVENTS.key)
-
-        def log_refusals() -> None:
-            self.refusals.merge(refusals(FEED_NAME, judged).distinct(), REFUSAL_KEY)
-
-        concurrently(self.spark, [land, log_refusals])
+    def handle(self, batch: Batch) -> None:
+        judged = judge_deliveries(batch.rows)
+        patches = collapse(event_records(judged), EVENTS, self._clock())
+        refused = refusals(FEED_NAME, judged).distinct()
+        land = partial(self.events.upsert, patches, batch.label)
+        concurrently(self.spark, [land, partial(self.refusals.upsert, refused, batch.label)])
 
 
 def stream_land_events(

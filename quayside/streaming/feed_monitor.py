@@ -13,10 +13,9 @@ from quayside.functions.dates import hours_between, utc_date, utc_hour
 from quayside.operators.frames import small_frame
 from quayside.schema import Kind
 from quayside.sources.feed import text_of
-from quayside.sources.files import StoragePath
 from quayside.sources.warehouse import Warehouse
 from quayside.sources.webhooks import DELIVERY_SCHEMA, judge_deliveries
-from quayside.streaming.runner import WebhookStream
+from quayside.streaming.runner import Batch, WebhookStream
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +80,8 @@ class FeedHealth(WebhookStream):
         self.hours = HourlyTotals(warehouse, self.name, [*counts, late])
         self.hours.start(delivery_outcomes(small_frame(self.spark, [], DELIVERY_SCHEMA)))
 
-    def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        self.hours.add(delivery_outcomes(batch))
+    def handle(self, batch: Batch) -> None:
+        self.hours.add(delivery_outcomes(batch.rows))
 
 
 class FeedSessions(WebhookStream):
@@ -102,8 +101,8 @@ class FeedSessions(WebhookStream):
         if not self.sessions.exists():
             self._store_sessions()
 
-    def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        self.hours.add(batch.select("delivery_id", "received_at"))
+    def handle(self, batch: Batch) -> None:
+        self.hours.add(batch.rows.select("delivery_id", "received_at"))
         self._store_sessions()
 
     def _store_sessions(self) -> None:

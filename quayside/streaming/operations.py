@@ -16,29 +16,60 @@ from pyspark.sql import functions as F
 
 from quayside.analytics.flow import dated_movements
 from quayside.analytics.stock import latest_stock
-from quayside.models.lineage import Models
 from quayside.models.staging import stage
-from quayside.operators.upsert import stored_schema
+from quayside.operators.upsert import by_column, by_row
 from quayside.period import LOAD_CLOCK
 from quayside.schema import EVENTS, SNAPSHOTS
 from quayside.session import concurrently
 from quayside.sources.files import StoragePath
-from quayside.sources.tables import DELETED
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.keyed import KeyedTable
+from quayside.sources.tables import StoredTable
+from quayside.sources.warehouse import Keyed, Warehouse
 from quayside.sources.webhooks import event_records, judge_deliveries
-from quayside.streaming.runner import WebhookStream
-from quayside.streaming.upserts import DerivingStream, KeyedTotals, PendingUpsert, weighted
+from quayside.streaming.runner import Batch, WebhookStream
+from quayside.streaming.upserts import (
+    DerivingStream,
+    KeyedTotals,
+    PendingUpsert,
+    totals_table,
+    weighted,
+)
+
+_MOVEMENT = ("sku_id", "reference_id")
+_MATCH_COLUMNS = {
+    "sku_id": "string",
+    "reference_id": "string",
+    "received_qty": "bigint",
+    "putaway_qty": "bigint",
+    "received_date": "date",
+    "putaway_date": "date",
+    "waiting_qty": "bigint",
+    "dock_days": "int",
+}
+_POSITION_COLUMNS = {
+    "sku_id": "string",
+    "snapshot_date": "date",
+    "on_hand_qty": "int",
+    "received_qty": "bigint",
+    "shipped_qty": "bigint",
+    "position_qty": "bigint",
+    "out_of_stock": "boolean",
+}
+
+STREAMED_EVENTS = Keyed("live", "webhook_events", by_column(EVENTS))
+SCANS = totals_table(
+    "putaway_scans", _MOVEMENT, {"event_type": "string", "event_ts": "date"}, sums=["qty"]
+)
+MATCHES = Keyed(
+    "live", "putaway_matches", by_row(_MATCH_COLUMNS, _MOVEMENT, keep="received_date IS NOT NULL")
+)
+POSITIONS = Keyed("live", "stock_positions", by_row(_POSITION_COLUMNS, ["sku_id"]))
 
 
 class LiveView(ABC):
     """A table in the ``live`` layer that is derived from the streamed events."""
 
-    name: str
-    key: Sequence[str] = ()
-
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
-        self.table = warehouse.table("live", self.name, key=self.key)
+    table: StoredTable | KeyedTable
 
     def is_outdated(self) -> bool:
         """Whether an input other than the events has changed since the last rebuild."""
@@ -56,7 +87,8 @@ class LiveView(ABC):
 class DailyThroughput(LiveView):
     """Events and units per day and type. With four rows a day, it is simply rewritten."""
 
-    name = "daily_throughput"
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.table("live", "daily_throughput")
 
     def rebuild(self, events: DataFrame) -> None:
         self._store(self._terms(weighted(events)))
@@ -86,13 +118,9 @@ class PutawayMatches(LiveView):
     totals per movement, type and day that are kept beside the table.
     """
 
-    name = "putaway_matches"
-    key = ("sku_id", "reference_id")
-
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        details = ["event_type", "event_ts"]
-        self._days = KeyedTotals(warehouse, "putaway_scans", self.key, details, sums=["qty"])
+        self.table = warehouse.keyed(MATCHES)
+        self._days = KeyedTotals(warehouse, SCANS)
 
     def rebuild(self, events: DataFrame) -> None:
         matches = self._matches(self._days.rebuild(self._scans(events)))
@@ -100,9 +128,8 @@ class PutawayMatches(LiveView):
 
     def follow(self, difference: DataFrame, work: StoragePath) -> None:
         days = self._days.after(self._scans(difference), work)
-        changes = self._matches(days).withColumn(DELETED, F.expr("received_date IS NULL"))
-        writes = partial(self._days.commit, days), partial(self.table.merge, changes, self.key)
-        concurrently(self.warehouse.spark, writes)
+        writes = partial(self._days.commit, days), partial(self.table.upsert, self._matches(days))
+        concurrently(work.spark, writes)
 
     def _scans(self, events: DataFrame) -> DataFrame:
         inbound = events.where("event_type IN ('received', 'putaway')")
@@ -113,7 +140,7 @@ class PutawayMatches(LiveView):
             return f"if(event_type = '{event_type}' AND row_count > 0, event_ts, NULL)"
 
         return (
-            days.groupBy(*self.key)
+            days.groupBy(*_MOVEMENT)
             .agg(
                 _units("received"),
                 _units("putaway"),
@@ -131,24 +158,26 @@ class PutawayMatches(LiveView):
 class StockPositions(LiveView):
     """Each SKU's latest count plus the movements dated after it. New counts have it rebuilt."""
 
-    name = "stock_positions"
-    key = ("sku_id",)
     _COUNT = ["sku_id", "snapshot_date", "on_hand_qty"]
-    _counts_version = None
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.keyed(POSITIONS)
+        self._snapshots = warehouse.raw(SNAPSHOTS)
+        self._counts_version = None
 
     def is_outdated(self) -> bool:
-        return self._counts_version != self.warehouse.raw(SNAPSHOTS).state().version
+        return self._counts_version != self._snapshots.version()
 
     def rebuild(self, events: DataFrame) -> None:
-        version = self.warehouse.raw(SNAPSHOTS).state().version
-        counts = latest_stock(Models(self.warehouse)["stg_inventory_snapshots"])
+        version = self._snapshots.version()
+        counts = latest_stock(stage(self._snapshots.read(), SNAPSHOTS))
         unmoved = counts.selectExpr(*self._COUNT, "0L AS received_qty", "0L AS shipped_qty")
         self.table.replace(self._moved(unmoved, weighted(events), "left"))
         self._counts_version = version
 
     def follow(self, difference: DataFrame, work: StoragePath) -> None:
-        positions = self.table.read(matching=difference.select(*self.key).distinct())
-        self.table.merge(self._moved(positions, difference, "inner"), self.key)
+        positions = self.table.read(matching=difference.select("sku_id").distinct())
+        self.table.upsert(self._moved(positions, difference, "inner"))
 
     def _moved(self, positions: DataFrame, events: DataFrame, how: str) -> DataFrame:
         # Totals per day first, so that a hot SKU reaches the join as a few rows.
@@ -192,14 +221,14 @@ class LiveOperations(WebhookStream, DerivingStream):
         views: Sequence[type[LiveView]] = (DailyThroughput, PutawayMatches, StockPositions),
     ):
         super().__init__(warehouse)
-        self.events = warehouse.table("live", "webhook_events", stored_schema(EVENTS), EVENTS.key)
+        self.events = warehouse.keyed(STREAMED_EVENTS)
         self._views = [view(warehouse) for view in views]
         self._clock = clock
         self.events.create()
         self.catch_up()
 
-    def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        records = event_records(judge_deliveries(batch))
+    def handle(self, batch: Batch) -> None:
+        records, work = event_records(judge_deliveries(batch.rows)), batch.work
         self.apply(work, PendingUpsert.prepare(self.events, EVENTS, records, self._clock(), work))
 
     def catch_up(self) -> None:
@@ -211,7 +240,7 @@ class LiveOperations(WebhookStream, DerivingStream):
         self._rebuild(self._views)
 
     def follow(self, work: StoragePath, events: PendingUpsert) -> None:
-        difference = events.difference()
+        difference = events.difference
         concurrently(self.spark, [partial(view.follow, difference, work) for view in self._views])
 
     def _rebuild(self, views: Sequence[LiveView]) -> None:
@@ -222,7 +251,7 @@ class LiveOperations(WebhookStream, DerivingStream):
 def _backfilled(spark: SparkSession, location: str, view: type[LiveView]) -> DataFrame:
     warehouse = Warehouse.sandbox(spark, location)
     LiveOperations(warehouse, lambda: LOAD_CLOCK, [view]).backfill(location)
-    return warehouse.table("live", view.name).read()
+    return view(warehouse).table.read()
 
 
 def stream_daily_throughput(spark: SparkSession, location: str) -> DataFrame:

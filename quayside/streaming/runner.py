@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
@@ -26,6 +27,14 @@ BACKFILL_WAVES = 3
 IDLE_CHECK_SECONDS = 30
 
 
+class Batch(NamedTuple):
+    """Rows that have arrived, a label that only their retry shares, and a folder to work in."""
+
+    rows: DataFrame
+    label: str
+    work: StoragePath
+
+
 class FolderStream(ABC):
     """A job that handles the files arriving below a folder, batch by batch."""
 
@@ -35,14 +44,15 @@ class FolderStream(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self._busy = Lock()
+        self._query_id = ""
 
     @abstractmethod
     def read(self, reader: DataStreamReader, folder: StoragePath) -> DataFrame:
         """The stream of what arrives in ``folder``."""
 
     @abstractmethod
-    def handle(self, batch: DataFrame, work: StoragePath) -> None:
-        """Apply a batch, with a folder for intermediate results. A second call changes nothing."""
+    def handle(self, batch: Batch) -> None:
+        """Apply a batch. A second call changes nothing."""
 
     def catch_up(self) -> None:
         """Follow inputs other than the folder. This is called between batches."""
@@ -65,12 +75,11 @@ class FolderStream(ABC):
         )
         saved_progress = self.warehouse.root / "progress" / self.name / progress
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        query = (
-            self.read(reader, folder)
-            .writeStream.foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start(checkpointLocation=str(saved_progress))
-        )
+        writer = self.read(reader, folder).writeStream.foreachBatch(self._on_batch)
+        with self._busy:
+            query = writer.trigger(**trigger).start(checkpointLocation=str(saved_progress))
+            # The id is saved with the progress, so batch numbers that start anew are told apart.
+            self._query_id = query.id.replace("-", "")
         try:
             has_ended = False
             while not has_ended:
@@ -80,9 +89,9 @@ class FolderStream(ABC):
         finally:
             query.stop()
 
-    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         with self._busy, temporary_folder(self.spark) as work:
-            self.handle(batch, work)
+            self.handle(Batch(rows, f"{self._query_id}batch{batch_id}", work))
 
 
 class WebhookStream(FolderStream):

@@ -8,28 +8,45 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayside.models import kpis
 from quayside.models.facts import with_timing
 from quayside.models.lineage import Models
+from quayside.operators.upsert import by_row
 from quayside.period import LOAD_CLOCK
-from quayside.plans.landing import create_raw_tables
+from quayside.plans.landing import REFUSALS, create_raw_tables
 from quayside.schema import ORDERS, SHIPMENTS, SourceTable
 from quayside.session import concurrently
 from quayside.sources import csv_drop
 from quayside.sources.archive import FeedArchive
-from quayside.sources.feed import REFUSAL_KEY, refusals
+from quayside.sources.feed import refusals
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize, session_folder
-from quayside.sources.tables import DELETED
-from quayside.sources.warehouse import Warehouse
-from quayside.streaming.runner import BACKFILL_WAVES
-from quayside.streaming.upserts import DerivingStream, KeyedTotals, PendingUpsert, weighted
+from quayside.sources.warehouse import Keyed, Warehouse
+from quayside.streaming.runner import BACKFILL_WAVES, Batch
+from quayside.streaming.upserts import (
+    DerivingStream,
+    KeyedTotals,
+    PendingUpsert,
+    totals_table,
+    weighted,
+)
 
 _TABLES = (ORDERS, SHIPMENTS)
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_KPI_COLUMNS = {
+    "supplier_id": "string",
+    **dict.fromkeys(kpis.DELIVERY_TERMS, "bigint"),
+    "otd_rate": "double",
+    "avg_lead_time_days": "double",
+}
+
+DELIVERY_KPIS = Keyed(
+    "live", "supplier_delivery", by_row(_KPI_COLUMNS, ["supplier_id"], keep="shipment_count > 0")
+)
+RECEIPTS = totals_table("order_receipts", ["po_id"], {"received_date": "date"})
+REFUSED_FILES = REFUSALS._replace(name="supplier_delivery_refusals")
 
 
 class SupplierDelivery(DerivingStream):
@@ -45,9 +62,9 @@ class SupplierDelivery(DerivingStream):
 
     def __init__(self, warehouse: Warehouse, clock: Callable[[], datetime]):
         super().__init__(warehouse)
-        self.kpis = warehouse.table("live", self.name, key=["supplier_id"])
-        self._receipts = KeyedTotals(warehouse, "order_receipts", ["po_id"], ["received_date"])
-        self.refusals = warehouse.table("ops", f"{self.name}_refusals")
+        self.kpis = warehouse.keyed(DELIVERY_KPIS)
+        self._receipts = KeyedTotals(warehouse, RECEIPTS)
+        self.refusals = warehouse.keyed(REFUSED_FILES)
         self._clock = clock
         create_raw_tables(warehouse, _TABLES)
         self.catch_up()
@@ -55,19 +72,19 @@ class SupplierDelivery(DerivingStream):
     def read(self, reader: DataStreamReader, folder: StoragePath) -> DataFrame:
         return reader.load(folder.pattern, "binaryFile", _FILE_LISTING_SCHEMA).select("path")
 
-    def handle(self, batch: DataFrame, work: StoragePath) -> None:
+    def handle(self, batch: Batch) -> None:
         # A batch has at most ``max_files`` paths.
-        files = csv_drop.identify_files([row.path for row in batch.collect()], _TABLES)
+        files = csv_drop.identify_files([row.path for row in batch.rows.collect()], _TABLES)
         if not files:
             return
+        work, clock = batch.work, self._clock()
         feed = replace(csv_drop.csv_feed(csv_drop.read_lines(files, work), work), takes_turns=True)
-        clock = self._clock()
 
         def prepare(table: SourceTable) -> PendingUpsert:
             target = self.warehouse.raw(table)
             return PendingUpsert.prepare(target, table, feed.records(table), clock, work)
 
-        log_refusals = partial(self.refusals.merge, refusals(feed.name, feed.loads), REFUSAL_KEY)
+        log_refusals = partial(self.refusals.upsert, refusals(feed.name, feed.loads))
         orders, shipments, _ = concurrently(
             self.spark, [partial(prepare, ORDERS), partial(prepare, SHIPMENTS), log_refusals]
         )
@@ -81,8 +98,8 @@ class SupplierDelivery(DerivingStream):
 
     def follow(self, work: StoragePath, orders: PendingUpsert, shipments: PendingUpsert) -> None:
         # Changed shipments meet the old orders, and then the new shipments meet the changed orders.
-        changed_orders = orders.difference()
-        changed_shipments = shipments.difference().select("po_id", "received_date", "weight")
+        changed_orders = orders.difference
+        changed_shipments = shipments.difference.select("po_id", "received_date", "weight")
         old_orders = orders.rows_before(changed_shipments.select("po_id").distinct())
         old_shipments = _counted(self._receipts.table.read(changed_orders.select("po_id")))
         difference = _weighted_fact(changed_shipments, weighted(old_orders)).union(
@@ -98,8 +115,7 @@ class SupplierDelivery(DerivingStream):
         stored = self.kpis.read(added.select("supplier_id")).select(added.columns)
         terms = {name: name for name in kpis.DELIVERY_TERMS}
         totals = kpis.totals(["supplier_id"], (stored.union(added), terms))
-        changes = _with_measures(totals).withColumn(DELETED, F.expr("shipment_count = 0"))
-        update_kpis = partial(self.kpis.merge, changes, ["supplier_id"])
+        update_kpis = partial(self.kpis.upsert, _with_measures(totals))
         concurrently(self.spark, [update_kpis, partial(self._receipts.commit, receipts)])
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,49 +11,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.models.staging import stage
-from quayside.operators.upsert import collapse
-from quayside.plans.landing import patched_rows
+from quayside.operators.upsert import by_row, collapse
 from quayside.schema import SourceTable
 from quayside.session import concurrently
 from quayside.sources.files import StoragePath
+from quayside.sources.keyed import KeyedTable
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import DELETED, StoredTable
-from quayside.sources.warehouse import Warehouse
+from quayside.sources.warehouse import Keyed, Warehouse
 from quayside.streaming.runner import FolderStream
 
 
 @dataclass(frozen=True)
 class PendingUpsert:
-    """The rows that a batch changes in a table, as they were and as they will be."""
+    """A batch's patches for a table, and the ``difference`` that they make.
 
-    target: StoredTable
+    That is the changed rows, staged: as they were with ``weight`` -1, and as they will be with 1.
+    """
+
+    target: KeyedTable
     table: SourceTable
-    images: DataFrame
+    patches: DataFrame
+    difference: DataFrame
 
     @classmethod
     def prepare(
         cls,
-        target: StoredTable,
+        target: KeyedTable,
         table: SourceTable,
         records: DataFrame,
         clock: datetime,
         work: StoragePath,
     ) -> PendingUpsert:
-        images = patched_rows(target, table, collapse(records, table), clock, work)
-        return cls(target, table, materialize(images, work / f"{table.name}_images"))
-
-    def difference(self) -> DataFrame:
-        """The changed rows, staged: as they were with ``weight`` -1, and as they will be with 1."""
-        old = stage(self.images.where("before IS NOT NULL").select("before.*"), self.table)
-        new = stage(self.images.select("after.*"), self.table)
-        return weighted(old, -1).union(weighted(new))
+        work = work / table.name
+        patches = materialize(collapse(records, table, clock), work / "patches")
+        before = materialize(target.read(patches.select(*table.key)), work / "before")
+        after = target.rule.apply(before, patches)
+        difference = weighted(stage(before, table), -1).union(weighted(stage(after, table)))
+        return cls(target, table, patches, materialize(difference, work / "difference"))
 
     def rows_before(self, keys: DataFrame) -> DataFrame:
         """The staged rows that have these keys now."""
         return stage(self.target.read(keys), self.table)
 
     def commit(self) -> None:
-        self.target.merge(self.images.select("after.*"), self.table.key)
+        self.target.upsert(self.patches)
 
 
 def weighted(rows: DataFrame, weight: int = 1) -> DataFrame:
@@ -61,30 +62,33 @@ def weighted(rows: DataFrame, weight: int = 1) -> DataFrame:
     return rows.withColumn("weight", F.expr(f"{weight}L"))
 
 
+def totals_table(
+    name: str, key: Sequence[str], details: Mapping[str, str], sums: Sequence[str] = ()
+) -> Keyed:
+    """Declare a live table of a ``row_count`` and ``sums`` per key and typed details."""
+    grain = dict.fromkeys(key, "string") | details
+    columns = grain | dict.fromkeys(["row_count", *sums], "bigint")
+    return Keyed("live", name, by_row(columns, key, keep="row_count > 0"))
+
+
 class KeyedTotals:
-    """Row counts and sums per key and detail, laid out so that a batch can look its keys up.
+    """Keeps a ``totals_table`` current.
 
     A stream keeps these where it would otherwise search a table by a column that is not its key.
     Details take few values, such as days, so that even a hot key has few rows.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        key: Sequence[str],
-        details: Sequence[str],
-        sums: Sequence[str] = (),
-    ):
-        self.table = warehouse.table("live", name, key=key)
-        self._name, self._key, self._grain = name, list(key), [*key, *details]
+    def __init__(self, warehouse: Warehouse, declared: Keyed):
+        self.table = warehouse.keyed(declared)
+        self._name, self._key = declared.name, list(declared.rule.key)
+        columns = list(declared.rule.columns)
+        self._grain = columns[: columns.index("row_count")]
+        sums = columns[len(self._grain) + 1 :]
         self._terms = {"row_count": "weight"} | {name: f"weight * {name}" for name in sums}
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Total all the rows afresh, and return the totals as stored."""
-        self.table.replace(self._summed(self._as_terms(weighted(rows))))
-        self.table.compact()
-        return self.table.read()
+        return self.table.replace(self._summed(self._as_terms(weighted(rows))))
 
     def after(self, difference: DataFrame, work: StoragePath) -> DataFrame:
         """All totals of the keys that a difference touches, once it is added. Some may be empty."""
@@ -93,7 +97,7 @@ class KeyedTotals:
         return materialize(self._summed(stored.unionByName(terms)), work / self._name)
 
     def commit(self, totals: DataFrame) -> None:
-        self.table.merge(totals.withColumn(DELETED, F.expr("row_count = 0")), self._key)
+        self.table.upsert(totals)
 
     def _as_terms(self, rows: DataFrame) -> DataFrame:
         terms = [f"{term} AS {name}" for name, term in self._terms.items()]

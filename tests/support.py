@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from uuid import uuid4
@@ -104,6 +106,30 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_scans(frame: DataFrame) -> list[str]:
+    """The lines of the plan for those file scans whose rows go through an exchange."""
+    scans, above = [], []
+    for line in plan_of(frame).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [step for step in above if step[0] < depth]
+        if "FileScan" in line and any("Exchange" in text for _, text in above):
+            scans.append(line)
+        above.append((depth, line))
+    return scans
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with junk for a while, so that a job fails if it so much as opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str | Path) -> int:
     """Compare a result with what DuckDB makes of the same tables, and return its row count."""
     return assert_equals_statement(result, sql_for(name), folder)

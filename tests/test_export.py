@@ -21,7 +21,7 @@ def test_every_value_survives_and_every_file_is_labelled(spark, tmp_path, config
     earlier = export_tables(warehouse, tmp_path / "out")
 
     # Small splits give several files, and a first task without rows.
-    warehouse.raw(SKUS).replace(warehouse.raw(SKUS).read().repartition(3))
+    warehouse.raw(SKUS).replace(warehouse.raw(SKUS).read(), expected_bytes=3 << 20)
     configure({"spark.sql.files.maxPartitionBytes": 1000})
     export = export_tables(warehouse, tmp_path / "out")
     assert str(current_export(spark, tmp_path / "out")) == str(export) != str(earlier)
@@ -47,7 +47,7 @@ def test_every_value_survives_and_every_file_is_labelled(spark, tmp_path, config
 def test_an_export_in_several_parts_can_be_landed(spark, tmp_path):
     skus = records("sku_id description", *[(f"#{n}", f' "{n}", bolt') for n in range(50)])
     source = Warehouse(spark, write_raw_tables(tmp_path / "source", skus=skus))
-    source.raw(SKUS).replace(source.raw(SKUS).read().repartition(3))
+    source.raw(SKUS).replace(source.raw(SKUS).read(), expected_bytes=3 << 20)
     export = export_tables(source, tmp_path / "out")
 
     copy = Warehouse(spark, tmp_path / "copy")
@@ -63,7 +63,7 @@ def test_a_restore_keeps_line_breaks_and_can_be_repeated(spark, tmp_path, config
     texts += ["first\n\n# second\r\n" * 300]
     skus = records("sku_id description abc_class", *[(text, text, text) for text in texts])
     source = Warehouse(spark, write_raw_tables(tmp_path / "source", skus=skus))
-    source.raw(SKUS).replace(source.raw(SKUS).read().repartition(3))
+    source.raw(SKUS).replace(source.raw(SKUS).read(), expected_bytes=3 << 20)
     export_tables(source, tmp_path / "out")
 
     # Small splits make records run on from one task's share of a file into the next.

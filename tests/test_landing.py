@@ -1,15 +1,23 @@
 """Landing from real files. The broken files and payloads are made up for the tests."""
 
 import json
-from datetime import timedelta
+import re
+from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
+from quayside.cli import main
 from quayside.operators.frames import small_frame
 from quayside.period import LOAD_CLOCK
+from quayside.plans.build import publish_staging
 from quayside.plans.landing import (
     LandingError,
     Sources,
+    create_raw_tables,
     land,
     land_frame,
     refusal_log,
@@ -26,6 +34,8 @@ from tests.support import (
     plan_of,
     records,
     rows_of,
+    shuffled_scans,
+    unreadable,
     write_feeds,
     write_files,
     write_inbox,
@@ -133,57 +143,102 @@ def test_landing_again_changes_nothing_but_the_landing_time(spark, unruly_data):
     assert twice == [(*row, next_day if at == LOAD_CLOCK else at) for *row, at in once]
 
 
-@pytest.fixture
-def reopen(spark, tmp_path):
-    """Opens a warehouse with buckets so small that its snapshots count as a large table."""
-    known = records("sku_id snapshot_date on_hand_qty", *[(n % 70, n, 1) for n in range(3000)])
-    store = write_raw_tables(tmp_path / "store", inventory_snapshots=known)
+def land_snapshots(warehouse, folder, *lines):
+    text = "\n".join(["sku_id,snapshot_date,on_hand_qty", *lines])
+    drop = write_files(folder / uuid4().hex, {"1/inventory_snapshots.csv": text})
+    (load,) = land(warehouse, Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS])
+    return load
 
-    def open_warehouse():
-        size = Warehouse(spark, store).raw(SNAPSHOTS).location().size()
-        return Warehouse(spark, store, bucket_bytes=size // 20)
 
+@pytest.fixture
+def reopen(spark, tmp_path):
+    """Opens a warehouse with small buckets, after a first load of snapshots of three months."""
+    options = {"schema_prefix": f"{tmp_path.name}_", "bucket_bytes": 100_000}
+    open_warehouse = partial(Warehouse, spark, tmp_path / "store", **options)
+    days = [date(2025, 1, 1) + timedelta(days) for days in range(90)] + ["soon", "2025-13-01"]
+    lines = [f"{sku},{day},1" for sku in range(250) for day in days]
+    load = land_snapshots(open_warehouse(), tmp_path, *lines, lines[0])
+    assert (load.keys_written, load.keys_inserted) == (23_000, 23_000)
     return open_warehouse
 
 
 def land_two_nights(reopen, folder):
     for night in (1, 2):
-        lines = f"sku_id,snapshot_date,on_hand_qty\n{night},{night},5\nnew,{night},7"
-        drop = write_files(folder / str(night), {"inventory_snapshots.csv": lines})
-        (load,) = land(reopen(), Sources(drop=drop), LOAD_CLOCK, [SNAPSHOTS])
+        load = land_snapshots(reopen(), folder, f"{night},2025-01-01,5", f"new,2025-04-0{night},7")
         assert (load.keys_written, load.keys_inserted) == (2, 1)
-        assert reopen().read_raw(SNAPSHOTS).count() == 3000 + night
+        assert reopen().read_raw(SNAPSHOTS).count() == 23_000 + night
     table = reopen().raw(SNAPSHOTS)
-    assert table.read().selectExpr("sum(int(on_hand_qty))").first()[0] == 2998 + 2 * 5 + 2 * 7
+    assert table.read().selectExpr("sum(int(on_hand_qty))").first()[0] == 22_998 + 2 * 5 + 2 * 7
     return table
 
 
-@pytest.mark.parametrize("is_bucketed", [False, True])
-def test_a_load_writes_only_the_rows_that_it_touches(spark, reopen, tmp_path, is_bucketed):
-    if is_bucketed:
-        reopen().raw(SNAPSHOTS).compact()
-    before = reopen().raw(SNAPSHOTS).location()
-    state = land_two_nights(reopen, tmp_path).state()
-    assert str(state.rows) == str(before)
-    assert [spark.read.parquet(path.pattern).count() for path in state.changes] == [2, 2]
-
-
-def test_a_bucketed_table_is_not_shuffled_and_a_lookup_reads_only_its_buckets(
-    spark, reopen, tmp_path, configure
+def test_a_first_load_is_stored_once_in_buckets_and_later_ones_write_only_their_rows(
+    spark, reopen, tmp_path
 ):
-    reopen().raw(SNAPSHOTS).compact()
-    table = land_two_nights(reopen, tmp_path)
-    assert sum(name.endswith(".parquet") for name in table.location().names()) == 32
-
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
-    keys = small_frame(spark, [("1", "1"), ("5", "5")], "sku_id string, snapshot_date string")
-    looked_up = table.read(matching=keys)
-    assert sorted(row.on_hand_qty for row in looked_up.collect()) == ["1", "5"]
-    for rows in (looked_up, table.read()):
-        steps_above_the_table, scan = plan_of(rows).split("FileScan")[:2]
-        assert "Bucketed: true" in scan and "Exchange" not in steps_above_the_table
-    scan = looked_up._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 2
+    first = reopen().raw(SNAPSHOTS).state()
+    assert (first.buckets, first.patches) == (4, ())
+    state = land_two_nights(reopen, tmp_path).state()
+    assert state.copy == first.copy
+    assert [spark.read.parquet(path.pattern).count() for path in state.patches] == [2, 2]
+    files = (tmp_path / "store" / "raw").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 23_004
+
+
+def test_neither_frames_nor_views_shuffle_the_stored_copy(spark, reopen, tmp_path, configure):
+    table, warehouse = land_two_nights(reopen, tmp_path), reopen()
+    create_raw_tables(warehouse)
+    staged = spark.table(publish_staging(warehouse)[SNAPSHOTS])
+    raw = spark.table(f"{warehouse.schema_prefix}raw.{SNAPSHOTS.raw_name}")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.sql.maxMetadataStringLength": 999})
+    keys = [("1", "2025-01-01"), ("5", "soon")]
+    looked_up = table.read(small_frame(spark, keys, "sku_id string, snapshot_date string"))
+    for rows in (table.read(), looked_up, raw, staged):
+        assert "Bucketed: true" in plan_of(rows) and shuffled_scans(rows)
+        assert all("-patch_" in scan for scan in shuffled_scans(rows))
+    assert rows_of(looked_up, "on_hand_qty") == [("1",), ("5",)]
+    assert staged.count() == 250 * 90 + 2
+
+    one_row = raw.where("sku_id = '1' AND snapshot_date = '2025-01-01'")
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(one_row))
+    assert len(scans) == 4 and all("EqualTo(sku_id,1)" in pushed for pushed in scans)
+    assert rows_of(one_row, "on_hand_qty") == [("5",)]
+
+
+def test_new_keys_are_counted_from_the_key_columns_of_their_own_months(reopen, tmp_path):
+    copy = Path(str(reopen().raw(SNAPSHOTS).state().copy))
+    months = sorted(folder.name for folder in copy.glob("_month=*"))
+    assert months == [f"_month={month}" for month in ("2025-01", "2025-02", "2025-03", "other")]
+
+    with unreadable(copy.rglob("*.parquet")):
+        load = land_snapshots(reopen(), tmp_path, *[f"{sku},2025-02-14,9" for sku in range(1000)])
+    with unreadable(file for file in copy.rglob("*.parquet") if file.parent.name != months[1]):
+        assert (load.keys_written, load.keys_inserted) == (1000, 750)
+    columns = re.findall(r"ReadSchema: struct<(.*)>", plan_of(load.find_new_keys()))
+    assert set(",".join(columns).split(",")) == {"sku_id:string", "snapshot_date:string"}
+    assert land_snapshots(reopen(), tmp_path, "999,2025-02-14,8", "0,later,8").keys_inserted == 1
+
+
+def test_quoted_line_breaks_are_previewed_and_landed_on_request(spark, tmp_path, caplog):
+    known = records("sku_id description category", ("a", "old", "kept"), ("b", "same", None))
+    store = write_raw_tables(tmp_path / "store", skus=known)
+    lines = '# banner\nsku_id,description\r\na,"two\r\n\n# ""lines"""\r\nb,same\r\n"c\n",\r\n'
+    drop = write_files(tmp_path / "drop", {"skus.csv": lines})
+    options = "--warehouse", store, "--schema-prefix", "broken_", "--drop", drop, "--multiline"
+
+    assert main(["preflight", "--reports", str(tmp_path / "reports"), *options], spark) == 1
+    foreseen = Warehouse(spark, tmp_path / "reports").table("preflight", "written_keys").read()
+    changes = [("a", "update"), ("b", "unchanged"), ("c\n", "insert")]
+    assert rows_of(foreseen, "row_key", "change_type") == changes
+    for new_keys in (1, 0):
+        assert main(["land", "--count-new", *options], spark) == 0
+        assert f"raw_skus: {new_keys} new keys" in caplog.text
+        assert rows_of(spark.table("broken_raw.raw_skus"), "sku_id", "description", "category") == [
+            ("a", 'two\r\n\n# "lines"', "kept"),
+            ("b", "same", None),
+            ("c\n", "", None),
+        ]
 
 
 def test_lines_keep_their_numbers_when_files_are_split_across_tasks(spark, tmp_path, configure):

@@ -13,12 +13,12 @@ from quayside.models.lineage import MARTS, Models
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
 from quayside.plans.monthly_merge import MART, merge_monthly_mart
-from quayside.plans.nightly import land_night, run_history
+from quayside.plans.nightly import NewFiles, find_new_files, land_night, mark_taken, run_history
 from quayside.plans.refresh import RunStopped, refresh
 from quayside.schema import ORDERS, SHIPMENTS, SKUS, SUPPLIERS, TABLES
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
-from tests.support import rows_of, write_files, write_raw_tables
+from tests.support import plan_of, rows_of, write_files, write_raw_tables
 
 # File name: its header, and a record for the number n. Together they pass every gate.
 SOUND_FILES = {
@@ -69,7 +69,7 @@ def test_a_sound_drop_passes_and_a_corrupted_one_fails_at_its_gate(
     corrupted = {"2/shipment_lines.csv": "shipment_line_id,received_qty\n7"}
     write_files(tmp_path / "drop", sound_files(2, count=10) | corrupted)
     copies = sorted((tmp_path / "store" / "raw").glob("*/*-rows*"))
-    assert command("refresh", "--drop", sound_drop, "--strict") == 1
+    assert command("refresh", "--drop", sound_drop, "--strict", "--no-fold") == 1
     assert "refresh failed: null_rate raw_shipment_lines.received_qty" in caplog.text
     assert "mart_quality" not in caplog.text
     assert sorted((tmp_path / "store" / "raw").glob("*/*-rows*")) == copies
@@ -89,6 +89,28 @@ def test_a_run_without_new_files_fails_and_leaves_newer_values_alone(spark, tmp_
     }
     supplier = warehouse.read_raw(SUPPLIERS).where("supplier_id = '7'")
     assert rows_of(supplier, "promised_lead_time_days", "_landed_at") == [("12", LOAD_CLOCK)]
+    assert "Join" not in plan_of(supplier), "the run has folded the page into the table"
+
+
+def test_complete_drops_are_never_opened_again_but_a_late_file_is_found(spark, tmp_path):
+    warehouse, drop = Warehouse(spark, tmp_path / "store"), tmp_path / "drop"
+    late = "2025-07-02/skus.csv"
+    for night in ("2025-07-01", "2025-07-02"):
+        write_files(drop, {name: "" for name in sound_files(night) if name != late})
+
+    def take():
+        files = find_new_files(warehouse, str(drop))
+        mark_taken(warehouse, NewFiles(list(files), [], []), LOAD_CLOCK)
+        return sorted(file.path.rpartition("drop/")[2] for file in files.values())
+
+    assert len(take()) == 17
+    # A listing that entered the complete drop, or a hidden folder, would be refused as ambiguous.
+    traps = ["2025-07-01/x/skus.csv", "2025-07-01/y/skus.csv", "_x/skus.csv", ".y/skus.csv"]
+    write_files(drop, dict.fromkeys([late, *traps], ""))
+    assert take() == [late]
+    assert take() == []
+    write_files(drop, {"2025-07-03/skus.csv": ""})
+    assert take() == ["2025-07-03/skus.csv"]
 
 
 def test_a_file_outside_the_numbered_folders_is_new_whenever_it_is_replaced(

@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,19 +12,31 @@ from quayside.cli import main
 from quayside.period import LOAD_CLOCK
 from quayside.plans.build import publish_staging
 from quayside.plans.landing import Sources, land
+from quayside.plans.upkeep import fold_everything
 from quayside.schema import EVENTS, SNAPSHOTS
 from quayside.sources.archive import FeedArchive
 from quayside.sources.files import StoragePath
 from quayside.sources.warehouse import Warehouse
 from quayside.streaming.events import EventLanding
 from quayside.streaming.feed_monitor import FeedHealth, FeedSessions
-from quayside.streaming.operations import LiveOperations, PutawayMatches, StockPositions
+from quayside.streaming.operations import (
+    MATCHES,
+    POSITIONS,
+    SCANS,
+    DailyThroughput,
+    LiveOperations,
+    PutawayMatches,
+    StockPositions,
+)
 from quayside.streaming.upserts import PendingUpsert
 from tests.example import EXAMPLE
 from tests.support import (
     LANDED,
     assert_matches_sql,
+    plan_of,
+    records,
     rows_of,
+    unreadable,
     write_files,
     write_inbox,
     write_raw_tables,
@@ -45,7 +58,7 @@ def test_a_correction_that_overtakes_its_event_survives_restart_and_replay(spark
     assert rows_of(resumed.events.read(), "event_id", "qty", "sku_id") == [("e", None, "a")]
 
     state = resumed.events.state()
-    assert len(run({}).events.state().changes) == len(state.changes)
+    assert run({}).events.state() == state
 
     replayed = run({}, progress="again", max_files=1)
     assert rows_of(replayed.warehouse.read_raw(EVENTS), "qty", "sku_id") == [(None, "a")]
@@ -67,6 +80,61 @@ def test_backlog_and_stream_agree_on_the_order_of_deliveries(spark, tmp_path):
     assert rows_of(events, "qty", "sku_id", "event_type") == [("20", "15", "10")]
 
 
+def test_neither_a_batch_nor_a_backlog_reads_a_stored_event(spark, tmp_path, monkeypatch):
+    known = records("event_id sku_id qty", ("e", "a", 1), ("f", "b", 1))
+    warehouse = Warehouse(spark, write_raw_tables(tmp_path / "store", material_flow_events=known))
+    job, plans = EventLanding(warehouse, clock), []
+    upsert = job.events.upsert
+
+    def record_plan(patches, *label):
+        plans.append(plan_of(patches))
+        return upsert(patches, *label)
+
+    monkeypatch.setattr(job.events, "upsert", record_plan)
+    backlog = write_inbox(tmp_path / "backlog", {20: {"event_id": "e", "qty": 20}})
+    with unreadable((tmp_path / "store").rglob("*.parquet")):
+        land(warehouse, Sources(webhooks=backlog), LOAD_CLOCK, [EVENTS])
+    with unreadable((tmp_path / "store").rglob("*.parquet")):
+        deliveries = {15: {"event_id": "e", "qty": 15}, 16: {"event_id": "f", "qty": 16}}
+        job.run(write_inbox(tmp_path / "inbox", deliveries))
+    assert len(plans) == 2 and not any("Join" in plan or "/store/" in plan for plan in plans)
+    assert rows_of(warehouse.read_raw(EVENTS), "sku_id", "qty") == [("a", "20"), ("b", "16")]
+
+
+def test_fifty_batches_write_each_event_once_and_a_replay_changes_no_row(spark, tmp_path):
+    job = EventLanding(Warehouse(spark, tmp_path / "store"), clock)
+    for first in range(0, 500, 10):
+        deliveries = {n: {"event_id": f"e{n % 400}", "qty": n} for n in range(first, first + 10)}
+        inbox = write_inbox(tmp_path / "inbox", deliveries)
+    job.run(inbox, max_files=1)
+
+    files = (tmp_path / "store" / "raw").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 500
+    assert len(job.events.state().patches) == 50
+    once = rows_of(job.warehouse.read_raw(EVENTS))
+    assert sorted(int(row[3]) for row in once) == list(range(100, 500))
+    job.run(inbox, progress="again")
+    assert len(job.events.state().patches) == 51
+    assert rows_of(job.warehouse.read_raw(EVENTS)) == once
+
+
+def test_the_retry_of_a_batch_keeps_the_patches_that_it_had_written(spark, tmp_path, monkeypatch):
+    job = EventLanding(Warehouse(spark, tmp_path / "store"), clock)
+    inbox = write_inbox(tmp_path / "inbox", {1: {"event_id": "e"}, 2: "ping"})
+
+    def lose_executor(*_):
+        raise OSError("lost")
+
+    monkeypatch.setattr(job.refusals, "upsert", lose_executor)
+    with pytest.raises(StreamingQueryException):
+        job.run(inbox)
+    written = job.events.state()
+    retry = EventLanding(Warehouse(spark, tmp_path / "store"), clock)
+    retry.run(inbox)
+    assert retry.events.state() == written and len(written.patches) == 1
+    assert rows_of(retry.refusals.read(), "load_id") == [(2,)]
+
+
 @pytest.mark.parametrize("row_count", [10, 300_000], ids=["small", "over 64 MB"])
 def test_sql_sees_every_load_and_batch_at_any_table_size(spark, tmp_path, row_count):
     prefix = f"sized_{row_count}_"
@@ -77,7 +145,7 @@ def test_sql_sees_every_load_and_batch_at_any_table_size(spark, tmp_path, row_co
     )
     for table in (landing.events, live.events):
         table.replace(table.read().unionByName(filler, allowMissingColumns=True))
-        assert (table.location().size() > 64 << 20) == (row_count > 10)
+        assert (table.state().copy.size() > 64 << 20) == (row_count > 10)
     publish_staging(warehouse)
 
     def skus_in(*names):
@@ -96,17 +164,20 @@ def test_sql_sees_every_load_and_batch_at_any_table_size(spark, tmp_path, row_co
     assert spark.table(prefix + landed[0]).count() == row_count + 1
 
 
-def test_live_tables_stay_right_once_they_are_large_enough_for_buckets(
-    spark, tmp_path, unruly_data
-):
+def test_live_tables_stay_right_across_restarts_and_folds(spark, tmp_path, unruly_data):
     inbox = StoragePath(spark, tmp_path / "inbox.parquet")
     for _ in FeedArchive(spark, unruly_data).replay_deliveries(inbox, waves=2):
-        warehouse = Warehouse(spark, tmp_path / "store", bucket_bytes=100)
-        LiveOperations(warehouse, clock, [PutawayMatches]).run(inbox)
-    matches = warehouse.table("live", PutawayMatches.name)
-    for table in (matches, warehouse.table("live", "putaway_scans")):
-        assert table.state().buckets and table.state().changes
-    assert assert_matches_sql(matches.read(), "stream_putaway_matching", unruly_data)
+        warehouse = Warehouse(spark, tmp_path / "store", bucket_bytes=1000)
+        job = LiveOperations(warehouse, clock, [PutawayMatches])
+        job.run(inbox)
+        for table in map(warehouse.keyed, (MATCHES, SCANS)):
+            assert table.state().buckets and table.state().patches
+        pending = rows_of(warehouse.keyed(MATCHES).read())
+        fold_everything(warehouse)
+        assert job.events.state().buckets and not job.events.state().patches
+    matches = warehouse.keyed(MATCHES).read()
+    assert rows_of(matches) == pending
+    assert assert_matches_sql(matches, "stream_putaway_matching", unruly_data)
 
 
 def test_a_running_job_picks_up_new_snapshots(spark, tmp_path, monkeypatch):
@@ -119,7 +190,7 @@ def test_a_running_job_picks_up_new_snapshots(spark, tmp_path, monkeypatch):
     drop = write_files(tmp_path / "drop", {SNAPSHOTS.file_name: count})
 
     def wait_for_position(expected):
-        positions, deadline = job.warehouse.table("live", StockPositions.name), time.time() + 60
+        positions, deadline = job.warehouse.keyed(POSITIONS), time.time() + 60
         while ("a", expected) not in rows_of(positions.read(), "sku_id", "position_qty"):
             assert time.time() < deadline
 
@@ -165,12 +236,12 @@ def test_a_crash_between_views_and_events_counts_nothing_twice(spark, tmp_path,
         job.run(inbox)
     job.run(inbox)
 
-    def live(name, *columns):
-        return rows_of(Warehouse(spark, warehouse.root).table("live", name).read(), *columns)
+    def live(view, *columns):
+        return rows_of(view(Warehouse(spark, warehouse.root)).table.read(), *columns)
 
-    assert live("daily_throughput") == [(date(2025, 2, 2), "received", 1, 5)]
-    assert live("putaway_matches", "sku_id", "waiting_qty") == [("b", 5)]
-    assert live("stock_positions", "sku_id", "position_qty") == [("a", 6), ("b", 5)]
+    assert live(DailyThroughput) == [(date(2025, 2, 2), "received", 1, 5)]
+    assert live(PutawayMatches, "sku_id", "waiting_qty") == [("b", 5)]
+    assert live(StockPositions, "sku_id", "position_qty") == [("a", 6), ("b", 5)]
 
 
 def test_a_delivery_logged_out_of_turn_joins_two_sessions(spark, tmp_path):

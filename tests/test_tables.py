@@ -38,45 +38,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, path):
     assert rows_of(StoredTable(path).read()) == [("a", 2)]
 
 
-def test_merges_read_the_same_before_and_after_compaction(spark, path):
+def test_a_merge_replaces_rows_by_key_and_disturbs_no_reader(spark, path):
     table = StoredTable(path)
-    table.replace(frame(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
-    before = table.read()
-    table.merge(frame(spark, ("a", 2), ("d", 2), (None, 2)), ["k"])
-    table.merge(frame(spark, ("b", 0), ("d", 0)).selectExpr("*", "true AS _deleted"), ["k"])
-    table.merge(frame(spark, ("a", 3), ("b", 3)), ["k"])
-
-    expected = [("a", 3), ("b", 3), ("c", 1), (None, 2)]
-    assert len(table.state().changes) == 3
-    assert rows_of(StoredTable(path).read()) == expected
-    assert rows_of(spark.sql(table.as_sql(["k", "v"]))) == expected
-    table.compact()
-    assert rows_of(spark.read.parquet(table.location().pattern)) == expected
-    assert {v for _, v in rows_of(before)} == {1}
-
-
-def test_many_small_merges_are_combined_without_rewriting_the_table(spark, path, monkeypatch):
-    monkeypatch.setattr("quayside.sources.tables.MAX_CHANGE_SETS", 3)
-    table = StoredTable(path)
-    table.replace(frame(spark, ("gone", 0), ("kept", 0), ("moved", 0)))
-    table.merge(frame(spark, ("gone", 0)).selectExpr("*", "true AS _deleted"), ["k"])
-    for value in range(1, 6):
-        table.merge(frame(spark, ("moved", value)), ["k"])
-
-    reopened = StoredTable(path)
-    assert str(reopened.location()).endswith("v000000001-rows")
-    assert len(reopened.state().changes) == 2
-    assert rows_of(reopened.read()) == [("kept", 0), ("moved", 5)]
-    wanted = frame(spark, ("gone", 0), ("moved", 0), ("unknown", 0)).select("k")
-    assert rows_of(reopened.read(matching=wanted)) == [("moved", 5)]
-
-
-def test_a_writer_removes_only_its_own_superseded_versions(spark, path):
-    StoredTable(path).replace(frame(spark, ("earlier run", 0)))
-    table = StoredTable(path)
-    for value in range(4):
-        table.replace(frame(spark, ("a", value)))
-    assert path.names() == ["v000000001-rows", "v000000004-rows", "v000000005-rows"]
+    held = table.merge(frame(spark, ("a", 1), ("b", 1), (None, 1)), ["k"])
+    for value in (2, 3, 4):
+        table.merge(frame(spark, ("a", value), ("c", value), (None, value)), ["k"])
+    assert rows_of(StoredTable(path).read()) == [("a", 4), ("b", 1), ("c", 4), (None, 4)]
+    assert rows_of(held) == [("a", 1), ("b", 1), (None, 1)]
+    assert path.names() == [f"v00000000{number}-rows" for number in (1, 2, 3, 4)]
+
+
+def test_a_listing_keeps_odd_names_apart(path):
+    assert path.names() == []
+    path.make_folder()
+    assert path.names() == []
+    names = [",", "a b", "a,b}", "{%20"]
+    for name in names:
+        (path / name).make_folder()
+    assert path.names() == names
 
 
 def test_an_existing_folder_cannot_be_taken_over(spark, tmp_path):
