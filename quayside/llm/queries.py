@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.decontamination import find_leaks
+from quayside.llm.divergence import source_divergence
 from quayside.llm.frames import store
+from quayside.llm.jaccard_join import Similarity, jaccard_classes
 from quayside.llm.licenses import upheld, with_licenses
 from quayside.llm.minhash import MinHash
 from quayside.llm.mixing import plan_mix, word_count
@@ -172,6 +174,17 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     return find_leaks(docs, benchmark)
 
 
+def trigram_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Per document: its class under exact links of 90% similarity in three-word shingles."""
+    docs = read_table(spark, location, "documents")
+    return jaccard_classes(docs, Similarity(threshold=0.9, shingle_words=3))
+
+
+def source_divergences(spark: SparkSession, location: str) -> DataFrame:
+    """Per language and source: its distance from every other source, and its 200 marked terms."""
+    return source_divergence(read_table(spark, location, "documents"))
+
+
 def _listed(labels: str) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 

@@ -1,6 +1,6 @@
 """Plain DuckDB statements of the results that SQL can state, to check them with a second engine."""
 
-NEAR_DUPLICATE_COMPONENTS = r"""
+_SHINGLE_COMPONENTS = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -10,8 +10,8 @@ WITH RECURSIVE split AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[start:start + 4], ' ')
-        FOR start IN generate_series(1, greatest(len(words) - 4, 1))
+        array_to_string(words[start:start + {words} - 1], ' ')
+        FOR start IN generate_series(1, greatest(len(words) - {words} + 1, 1))
     ]) AS shingle
     FROM split
     WHERE len(words) > 0
@@ -30,18 +30,70 @@ links AS (
     )
     JOIN sizes a ON a.doc_id = one
     JOIN sizes b ON b.doc_id = other
-    WHERE 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+    WHERE 100 * shared >= {percent} * (a.n_shingles + b.n_shingles - shared)
 ),
 reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+SELECT doc_id, n_shingles, min(other) AS component_id
 FROM reached JOIN sizes USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
 
+NEAR_DUPLICATE_COMPONENTS = f"""
+SELECT *, doc_id = component_id AS kept FROM ({_SHINGLE_COMPONENTS.format(words=5, percent=85)})
+"""
+
+TRIGRAM_CLASSES = _SHINGLE_COMPONENTS.format(words=3, percent=90)
+
+SOURCE_DIVERGENCES = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+occurrences AS (
+    SELECT doc, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+kept AS (SELECT lang, term FROM occurrences GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, count(doc) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN occurrences USING (lang, source, term)
+    GROUP BY ALL
+),
+lang_shares AS (
+    SELECT lang, term,
+        1 + 1000000000 * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM counts
+    GROUP BY lang, term
+),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+),
+distances AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, 0 AS value
+    FROM sources a JOIN sources b USING (lang)
+    WHERE a.source != b.source
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // b.p
+    FROM shares a JOIN shares b USING (lang, term)
+    WHERE a.source != b.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM shares JOIN lang_shares USING (lang, term)
+    WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM (SELECT lang, source, part, item, sum(value)::BIGINT AS value FROM distances GROUP BY ALL)
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 marked AS (
