@@ -1,5 +1,6 @@
 """The marts against values worked out by hand. Corrupted values are made up for the tests."""
 
+import re
 from datetime import date
 
 import pytest
@@ -77,18 +78,18 @@ def test_marts_and_views_can_be_queried_with_sql(spark, models):
     assert best.first().supplier_id == "s1"
 
 
-def test_reports_read_the_stored_marts_until_a_raw_table_changes(spark, tmp_path):
+def test_reports_read_each_stored_mart_until_one_of_its_raw_tables_changes(spark, tmp_path):
     store = write_raw_tables(tmp_path / "store", **EXAMPLE)
     publish_marts(Warehouse(spark, store, schema_prefix="reused_"))
 
     def scorecard():
         (rows,) = read_models(spark, store, "kpi_supplier_scorecard")
-        return rows.count(), {"/marts/" in file for file in rows.inputFiles()}
+        return rows.count(), set(re.findall(r"/marts/(\w+)", " ".join(rows.inputFiles())))
 
-    assert scorecard() == (3, {True})
+    assert scorecard() == (3, {"kpi_supplier_scorecard"})
     (tmp_path / "suppliers.csv").write_text("supplier_id\ns4\n")
     land(Warehouse(spark, store), Sources(drop=str(tmp_path)), LOAD_CLOCK)
-    assert scorecard() == (4, {False})
+    assert scorecard() == (4, {"fct_shipments", "fct_quality_inspections"})
 
 
 def test_a_strict_view_follows_later_landings_and_fails_on_bad_ones(spark, example, tmp_path):
