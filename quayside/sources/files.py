@@ -42,6 +42,10 @@ class StoragePath:
         """The path with its file system, as a catalog must record it."""
         return self._system.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """Where an existing path really lies, beyond any mount table."""
+        return self._system.resolvePath(self._path).toString()
+
     def sql_literal(self) -> str:
         escaped = self.absolute().replace("\\", "\\\\").replace("'", "\\'")
         return f"'{escaped}'"

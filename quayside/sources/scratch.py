@@ -35,7 +35,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def session_folder(spark: SparkSession) -> StoragePath:
+def session_folder(spark: SparkSession) -> OwnFolder:
     """A new folder that lasts until the application ends, as results may be read lazily from it."""
     folder = _new_folder(spark)
     folder.remove_on_exit()
