@@ -1,10 +1,12 @@
 """Files in formats that Spark has no writer for, read and written by the tasks themselves.
 
-Locations are URIs of a file system that Arrow supports, such as a shared mount, HDFS or S3.
+A location is named as for Spark, and must lead to a file system that Arrow supports too, such as a
+shared mount, HDFS or S3.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -23,7 +25,18 @@ def new_output_folder(spark: SparkSession, location: str) -> str:
     if folder.names():
         raise FileExistsError(f"{location} is not empty")
     folder.make_folder()
-    return folder.absolute()
+    return task_uri(folder)
+
+
+def task_uri(folder: StoragePath) -> str:
+    """The URI at which tasks find a folder. It is tried here, so that no job starts in vain."""
+    uri = folder.resolved()
+    try:
+        system, path = _resolve(uri)
+        system.get_file_info(path)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"tasks cannot open {folder}, as Arrow cannot reach {uri}") from error
+    return uri
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -49,4 +62,9 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    return FileSystem.from_uri(_for_arrow(uri))
+
+
+def _for_arrow(uri: str) -> str:
+    """Hadoop names a store by its client, and Arrow by the store itself."""
+    return quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@")

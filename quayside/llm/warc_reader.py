@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import PORTION_COPIES, copy_rows, in_portions, store
-from quayside.llm.task_files import open_file
+from quayside.llm.task_files import open_file, task_uri
 from quayside.llm.tasks import SLICE_BYTES, Batches, map_batches
 from quayside.llm.warc_format import MalformedError, http_payload, parse_records, whole_number
 from quayside.llm.warc_writer import MANIFEST, PAGE_ID_HEADER
@@ -93,7 +93,7 @@ def _archive_files(spark: SparkSession, location: str) -> DataFrame:
     folder = StoragePath(spark, location)
     if (folder / MANIFEST).exists():
         listed = spark.read.parquet((folder / MANIFEST).pattern + "/*.parquet")
-        files = listed.select(F.concat(F.lit(f"{folder.absolute()}/"), "file").alias("path"))
+        files = listed.select(F.concat(F.lit(f"{task_uri(folder)}/"), "file").alias("path"))
     else:
         options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
         files = spark.read.load(folder.pattern, "binaryFile", **options).select("path")
