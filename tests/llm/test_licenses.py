@@ -49,6 +49,25 @@ def test_notices_get_their_most_specific_label(spark):
     assert dict(zip(NOTICES, upheld_labels(spark, NOTICES), strict=True)) == NOTICES
 
 
+def test_the_keyword_filter_loses_no_match_of_any_rule(spark):
+    draw, rules = random.Random(0), standard_rules()
+    phrases = [*NOTICES, *[re.sub(r"\W+", " ", rule.pattern) for rule in rules]]
+    phrases += [keyword for rule in rules for keyword in rule.keywords]
+    phrases += ["license", "licensed under the", "version 2.0", "SPDX-License-Identifier:"] * 40
+    texts = [" ".join(draw.choices(phrases, k=60)) for _ in range(60)]
+    expected = []
+    for key, text in enumerate(texts):
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+        spaced = b" %b " % b" ".join(words)
+        for rule in rules:
+            matches = re.finditer(f" (?:{rule.expression})(?= )".encode(), spaced)
+            expected += [(key, spaced.count(b" ", 0, one.start()), rule.label) for one in matches]
+    scanned = with_licenses(documents(spark, enumerate(texts)))
+    found = scanned.selectExpr("doc_id", "inline(detections)")
+    assert rows_of(found, "doc_id", "first_word", "label") == sorted(expected)
+    assert len({label for *_, label in expected}) > 80
+
+
 def test_priority_length_and_order_settle_collisions(spark):
     rules = parse_rules(
         """

@@ -1,10 +1,12 @@
 """Rendezvous sharding: shares, movement and slots."""
 
+import math
 import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from quayside.llm.queries import shard_placement
 from quayside.llm.sharding import assign_shards, rendezvous_shard
@@ -26,6 +28,23 @@ def assert_gapless(placed):
     assert all(own == list(range(len(own))) for own in slots.values())
 
 
+def test_the_winning_shard_equals_that_of_plain_python(spark):
+    def hashed(*fields):
+        digest = 42
+        for field in fields:
+            digest = xxh64_intdigest(field, digest)
+        return digest
+
+    def winner(key):
+        own = hashed((7).to_bytes(4, "little"), str(key).encode()).to_bytes(8, "little")
+        draws = [(hashed(own, n.to_bytes(4, "little")) // 4096 + 0.5) / 2**52 for n in range(5)]
+        return max(range(5), key=lambda shard: weights[shard] / -math.log(draws[shard]))
+
+    weights = [1, 0, 2.5, 4, 1]
+    placed = assign_shards(spark.range(-100, 3000), weights, key_col="id", seed=7)
+    assert rows_of(placed, "id", "shard") == [(key, winner(key)) for key in range(-100, 3000)]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     shares = {old: n / KEYS for (old, _), n in moves(spark, [1, 0, 2, 5], [1]).items()}
     assert shares == pytest.approx({0: 1 / 8, 2: 2 / 8, 3: 5 / 8}, abs=0.01)
