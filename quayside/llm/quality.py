@@ -7,6 +7,7 @@ linear curves, one per text feature, so it is fitted by logistic loss on feature
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from quayside.llm.quality_features import FEATURES, text_features
 from quayside.llm.tasks import with_text_fields
 from quayside.operators.frames import small_frame
 
+log = logging.getLogger(__name__)
+
 MAX_PAIRS = 20_000
 _KNOT_QUANTILES = (0.0, 0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 # Strengths lie on this grid and their curves level off, so a corpus has few distinct ones.
@@ -58,13 +61,18 @@ def fit_ranker(
 ) -> QualityRanker:
     """Learn strengths from rows that name a ``winner`` and a ``loser`` by their ids.
 
-    At most ``max_pairs`` pairs, chosen by hash, are fitted, and only their documents' features
-    reach the submitting machine. ``penalty`` weighs the squared coefficients. Pairs with a null or
-    unknown id are skipped, and repeated pairs count each. Of texts that share an id, the one with
-    the greatest features is used. Without any pair, all strengths are 0.
+    Pairs with a null or unknown id are skipped, and repeated pairs count each. Of the rest, at most
+    ``max_pairs``, chosen by hash, are fitted, and only their documents' features reach the
+    submitting machine. ``penalty`` weighs the squared coefficients. Of texts that share an id, the
+    one with the greatest features is used. Without any pair, all strengths are 0, which is logged.
     """
-    by_hash = F.xxhash64("winner", "loser"), "winner", "loser"
-    pairs = preferences.select("winner", "loser").dropna().sort(*by_hash).limit(max_pairs).toArrow()
+    pairs = preferences.select("winner", "loser")
+    for side in pairs.columns:
+        pairs = pairs.join(docs.select(F.col(id_col).alias(side)), side, "left_semi")
+    pairs = pairs.sort(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs).toArrow()
+    if not len(pairs):
+        log.warning("no preference is between two of these documents, so all of them rank alike")
+        return QualityRanker([np.zeros(1)] * len(FEATURES), [np.zeros(1)] * len(FEATURES))
     ids = pa.chunked_array(pairs["winner"].chunks + pairs["loser"].chunks, pairs["winner"].type)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"id": ids.unique()})))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -78,9 +86,7 @@ def fit_ranker(
 
     row_of = {key: row for row, key in enumerate(found["id"].to_pylist())}
     named = zip(pairs["winner"].to_pylist(), pairs["loser"].to_pylist(), strict=True)
-    rows = [(row_of[won], row_of[lost]) for won, lost in named if won in row_of and lost in row_of]
-    if not rows:
-        return QualityRanker([np.zeros(1)] * len(FEATURES), [np.zeros(1)] * len(FEATURES))
+    rows = [(row_of[won], row_of[lost]) for won, lost in named]
     features = np.stack(found["features"].to_numpy())
     return _fit_curves(features, *np.array(rows).T, penalty)
 
@@ -198,10 +204,10 @@ def classify_quality(
 ) -> DataFrame:
     """Rank all documents and reject the weakest: ``doc_id``, ``strength``, ``score``, ``accepted``.
 
-    ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1; other values, nulls and contradictions
-    are ignored. ``reject_share`` is the quantile of the whole corpus at which to cut, by default
-    the share that the labels lead one to expect is poor. ``score`` is the logistic function of the
-    strength, shifted so that the cut gets ``pass_mark``.
+    ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1; other values, nulls, contradictions and
+    the labels of other documents are ignored. ``reject_share`` is the quantile of the whole corpus
+    at which to cut, by default the share that the labels lead one to expect is poor. ``score`` is
+    the logistic function of the strength, shifted so that the cut gets ``pass_mark``.
 
     There is a row for every row, whatever its id, so no documents give none. Texts of any length
     are judged whole, equal ones fare alike, and null counts as empty. Without labels of both kinds
@@ -234,6 +240,8 @@ def _classify(
     id_col: str,
     text_col: str,
 ) -> DataFrame:
+    own_ids = docs.select(F.col(id_col).alias("doc_id"))
+    labels = store(labels.select("doc_id", "quality").join(own_ids, "doc_id", "left_semi"))
     preferences = preferences_from_labels(labels, max_pairs)
     ranker = fit_ranker(docs, preferences, max_pairs, id_col=id_col, text_col=text_col)
     texts = docs.select(identity(id_col, text_col), F.col(text_col).alias("text"))

@@ -2,8 +2,10 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quayside.llm.quality import (
@@ -13,6 +15,7 @@ from quayside.llm.quality import (
     preferences_from_labels,
     strength_quantile,
 )
+from quayside.llm.quality_features import text_features
 from quayside.llm.queries import quality_scores, read_table
 from quayside.operators.frames import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, junk, prose, with_clashing_columns, write_corpus
@@ -51,6 +54,41 @@ def test_graded_preferences_give_strengths_in_their_order(spark):
     assert np.polyfit(noise[300:], unseen, 1)[0] == pytest.approx(-6, abs=1)
 
 
+def test_strengths_equal_those_of_plain_gradient_descent(spark, corpus):
+    draw, texts = random.Random(1), [text for _, text, _ in corpus[:80]]
+    pairs = [(one, one - 1) for one in range(1, 80)]
+    pairs += [sorted(draw.sample(range(80), 2), key=lambda n: -(n % 5)) for _ in range(300)]
+    docs = documents(spark, enumerate(texts))
+    ranker = fit_ranker(docs, small_frame(spark, pairs, "winner long, loser long"), penalty=2.0)
+
+    ramps = []
+    for values in text_features(pa.array(texts)).T:
+        knots = np.unique(np.quantile(values, [0, 0.1, 0.3, 0.5, 0.7, 0.9, 1]))
+        ramps += [np.interp(values, ends, [0, 1]) for ends in pairwise(knots)]
+    inputs, weights = np.transpose(ramps), np.zeros(len(ramps))
+    margins = np.array([inputs[won] - inputs[lost] for won, lost in pairs])
+    step = 1 / (np.linalg.norm(margins, 2) ** 2 / 4 + 2)
+    for _ in range(10_000):
+        weights += step * (margins.T @ (1 / (1 + np.exp(margins @ weights))) - 2 * weights)
+    strengths = [value for _, value in rows_of(ranker.with_strength(docs), "doc_id", "strength")]
+    assert strengths == pytest.approx(inputs @ weights, abs=0.003)
+
+
+def test_labels_and_preferences_of_other_documents_change_nothing(spark, corpus):
+    docs = documents(spark, [row[:2] for row in corpus])
+    labels = small_frame(spark, [(key, quality) for key, _, quality in corpus], LABELS)
+    foreign = spark.range(1000, 501_000)
+    alone = rows_of(classify_quality(docs, labels))
+    shared_labels = labels.union(foreign.selectExpr("id", "int(id % 2)"))
+    assert rows_of(classify_quality(docs, shared_labels)) == alone
+    assert sum(not accepted for *_, accepted in alone) == 120
+
+    own = preferences_from_labels(labels, max_pairs=200)
+    shared_pairs = own.union(foreign.selectExpr("id", "id % 700"))
+    one, other = (np.hstack(fit_ranker(docs, pairs, 200).heights) for pairs in (own, shared_pairs))
+    assert one.any() and (one == other).all()
+
+
 def test_held_out_labels_and_metadata_do_not_move_a_score(spark, tmp_path_factory, corpus):
     def is_held_out(key):
         return zlib.crc32(str(key).encode()) % 5 == 0
@@ -105,8 +143,9 @@ def test_odd_rows_and_labels_are_survived_and_copies_fare_alike(spark, corpus):
     assert (texts.count(good), texts.count(poor)) == (3, 0)
 
 
-def test_without_both_kinds_of_label_everything_passes(spark):
+def test_without_both_kinds_of_label_everything_passes_with_a_warning(spark, caplog):
     labels = small_frame(spark, [(4, 1)], LABELS)
     verdicts = classify_quality(documents(spark, ODD_ROWS), labels)
     assert rows_of(verdicts, "strength", "accepted") == [(0.0, True)] * len(ODD_ROWS)
+    assert "all of them rank alike" in caplog.text
     assert classify_quality(documents(spark, []), labels.limit(0)).isEmpty()
