@@ -5,13 +5,15 @@ the same distance form an *alignment*. It is a restatement of the item only if i
 consistently: each value of the item is always replaced by the same one, and no two names become
 one. Windows that match word for word count in any case.
 
-A *dense* window is mostly slots, like a row of a table, and would match far too much. With other
-values it only extends an alignment that an ordinary window has anchored. An item without ordinary
-windows must be restated whole, and have as many fixed words in all as such a window.
+Two kinds of window would match far too much: a *dense* one, which is mostly slots, like a row of a
+table, and a *shared* one, which items of different templates have, like an instruction. They only
+extend an alignment that another window has anchored. A template without other windows is looked for
+by its rarest, and must be found whole. So a passage of many items and documents never pairs them.
 
 A text with numbers or names of several words takes part as it stands, and with each of them
 joined into one slot. So ``Ann`` can become ``Mary Lee`` without breaking the alignment. Each such
-*layout* is compared as written and in the *forms* in which capitals play no part.
+*layout* is compared as written and in the *forms* in which capitals play no part. A document has
+one form more, in which a word that no item has near a name may be a name without its capital.
 """
 
 from __future__ import annotations
@@ -19,17 +21,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import identity, join_on_identity, store
 from quayside.llm.tasks import Batches, map_batches, readable_text, text_slices
 from quayside.llm.templates import LITERAL, NAME, Templates
+from quayside.operators.joins import lookup
 from quayside.sources.scratch import temporary_folder
 
 # The Bloom filter has a 64-bit word per benchmark window, but no more words than this: 64 MB.
@@ -37,10 +39,15 @@ _MOST_FILTER_WORDS = 1 << 23
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
 # A window's role. Anchors are looked for anywhere, extensions only where an alignment expects them.
-# A seed is the dense window by which an item without ordinary ones is looked for. The keys of
-# extensions are inverted, so that the filter tells them from seeds.
+# A seed is the window by which a template without anchors is looked for. The keys of extensions are
+# inverted, so that the filter tells them from seeds.
 _ANCHOR, _SEED, _EXTENSION = range(3)
 
+# A window knows the digest of its own ``template``, that of its item's most general one as
+# ``family``, and that of the plain one with its repeated values as ``twins``.
+_OF_ITEM = """kinds array<int>, n_tokens long, item_tokens long, family long, twins long,
+    template long"""
+
 # A role, the keys of all windows, and the starts of those that have the role.
 _Chosen = tuple[int, np.ndarray, np.ndarray]
 
@@ -49,9 +56,10 @@ _Chosen = tuple[int, np.ndarray, np.ndarray]
 class LeakRule:
     """When a document holds an item.
 
-    Matching windows of ``window`` tokens must cover ``least_covered`` tokens of the item, or all
-    of a shorter one. An item under ``window`` tokens is one window, and one under ``least_tokens``
-    is too short to tell from chance. An alignment may have ``most_conflicts`` among its slots.
+    Matching windows of ``window`` tokens must cover the whole item, or ``least_covered`` tokens of
+    it without the help of shared windows. An item under ``window`` tokens is one window. Under
+    ``least_tokens``, other values make another question, so such an item is found word for word.
+    An alignment may have ``most_conflicts`` among its slots.
     """
 
     window: int = 8
@@ -74,8 +82,11 @@ def find_leaks(
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     The columns are ``doc_id``, ``item_id``, ``coverage`` (the share of the item's tokens found),
-    ``reparameterised`` (whether some were found only with other values in their slots), and
-    ``first_token`` and ``last_token``, between which they stand in the document.
+    ``reparameterised`` (whether some were found only with other values in their slots),
+    ``first_token`` and ``last_token``, between which they stand in the document, and
+    ``item_tokens``. Every item that has a token is searched. Items that differ only in their values
+    are *twins*: a copy of each is reported under its own id, and a restatement under the least.
+    Other values are not accepted in a template of slots and at most two small words.
 
     Whole texts are searched. Null and empty texts match nothing. A null id is an id like any other,
     and rows that agree in id and text are reported once, on either side. Other columns are not
@@ -91,9 +102,14 @@ def drop_contaminated(
     rule: LeakRule = LeakRule(),
     id_col: str = "doc_id",
     text_col: str = "text",
+    least_item_tokens: int = 4,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaking = _leaks(docs, benchmark, rule, id_col, text_col).select("identity").distinct()
+    """The rows in which ``find_leaks`` finds nothing, with all their columns.
+
+    An item under ``least_item_tokens``, like "yes or no", is everyday language and drops no row.
+    """
+    leaks = _leaks(docs, benchmark, rule, id_col, text_col)
+    leaking = leaks.where(F.col("item_tokens") >= least_item_tokens).select("identity").distinct()
     return join_on_identity(docs, leaking, id_col, text_col, "left_anti")
 
 
@@ -103,9 +119,8 @@ def _leaks(
     spark = docs.sparkSession
     with temporary_folder(spark) as work:
         items = _identified(benchmark, "item_id", "text").distinct()
-        cut_items = partial(_item_windows, rule)
-        windows = _map_windows(items, cut_items, "kinds array<int>, n_tokens long").distinct()
-        windows = store(windows, work).withColumnsRenamed(
+        windows = store(_map_windows(items, partial(_item_windows, rule), _OF_ITEM), work)
+        windows = store(_with_roles(windows), work).withColumnsRenamed(
             {"identity": "item", "position": "item_position", "values": "item_values"}
         )
         # Nearly all windows of the corpus fail the filter, and so never become rows.
@@ -160,29 +175,65 @@ def _layouts(rows: pa.RecordBatch) -> tuple[Templates, ...]:
 
 
 def _item_windows(rule: LeakRule, batches: Batches) -> Batches:
+    """The windows of every form of the items. For now, only the dense ones are extensions."""
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        plain, *joined = _layouts(rows)
-        cuts = list(product(plain.forms(), range(rule.least_tokens, rule.window + 1)))
-        # What joining shrinks to less than a window says too little about the item.
-        cuts += [(form, rule.window) for layout in joined for form in layout.forms()]
-        for templates, width in cuts:
-            texts = np.flatnonzero(np.minimum(np.diff(templates.bounds), rule.window) == width)
-            for chosen in _item_roles(templates, texts, width):
-                windows = _window_rows(rows, templates, width, *chosen)
-                yield windows.drop_columns(["first_token", "last_token"])
-
-
-def _item_roles(templates: Templates, texts: np.ndarray, width: int) -> Iterator[_Chosen]:
-    keys, starts = templates.window_keys(width), templates.window_starts(texts, width)
-    fixed = templates.fixed_words(starts, width)
-    is_dense = fixed < _least_fixed(width)
-    yield _ANCHOR, keys, starts[~is_dense]
-    yield _EXTENSION, ~keys, starts[is_dense]
-
-    owners = templates.texts_at(starts)
-    wordiest = np.lexsort((-fixed, owners))[np.searchsorted(owners, texts)]
-    in_all = templates.fixed_words(templates.bounds[texts], np.diff(templates.bounds)[texts])
-    yield _SEED, keys, starts[wordiest[is_dense[wordiest] & (in_all >= _least_fixed(width))]]
+        plain, joined, _ = layouts = _layouts(rows)
+        of_item = {
+            "item_tokens": np.diff(plain.bounds),
+            "family": np.where(np.diff(joined.bounds), joined.digests(), plain.digests()),
+            "twins": plain.digests(with_repeats=True),
+        }
+        for templates in (form for layout in layouts for form in layout.forms()):
+            of_item["template"], sizes = templates.digests(), np.diff(templates.bounds)
+            fixed = templates.fixed_words(templates.bounds[:-1], sizes)
+            says_enough = (fixed >= _least_fixed(rule.window)) | (templates.content_words() > 0)
+            is_literal = fixed == of_item["item_tokens"]
+            is_searched = is_literal | (says_enough & (sizes >= rule.least_tokens))
+            widths = np.minimum(sizes, rule.window) * is_searched
+            for width in set(widths.tolist()) - {0}:
+                keys = templates.window_keys(width)
+                starts = templates.window_starts(np.flatnonzero(widths == width), width)
+                is_dense = templates.fixed_words(starts, width) < _least_fixed(width)
+                for role, chosen in ((_ANCHOR, starts[~is_dense]), (_EXTENSION, starts[is_dense])):
+                    windows = _window_rows(rows, templates, width, role, keys, chosen)
+                    for name, values in of_item.items():
+                        windows = windows.append_column(name, values[templates.texts_at(chosen)])
+                    yield windows.drop_columns(["first_token", "last_token"])
+
+
+def _with_roles(windows: DataFrame) -> DataFrame:
+    """Give each window its final ``role``, and say whether it ``is_own``, that is, not shared.
+
+    The first of some twins answers for their templates. The others keep their literal windows, and
+    own just those that no other item has.
+    """
+    firsts = windows.groupBy("twins").agg(F.min("identity").alias("first_twin"))
+    holders = (
+        windows.select("key", "identity", "family")
+        .distinct()
+        .groupBy("key")
+        .agg(F.count("*").alias("n_items"), F.expr("min(family) = max(family) AS in_one_family"))
+    )
+    in_template = Window.partitionBy("identity", "template")
+    rarity = F.expr("struct(n_fixed = 0, n_items, -n_fixed, position)")
+    judged = (
+        lookup(lookup(windows, firsts, "twins"), holders, "key")
+        .withColumn("n_fixed", F.expr(f"size(filter(kinds, kind -> kind = {LITERAL}))"))
+        .where("identity = first_twin OR n_tokens = item_tokens")
+        .withColumn("is_literal", F.every(F.col("n_fixed") == F.size("kinds")).over(in_template))
+        .where("identity = first_twin OR is_literal")
+        .withColumn("is_own", F.expr("n_items = 1 OR in_one_family AND identity = first_twin"))
+        .withColumn("anchors", F.expr(f"is_own AND role = {_ANCHOR}"))
+        .withColumn("is_anchored", F.max("anchors").over(in_template))
+        .withColumn("seeds", ~F.col("is_anchored") & (rarity == F.min(rarity).over(in_template)))
+    )
+    roles = f"array_compact(array(if(anchors, {_ANCHOR}, {_EXTENSION}), if(seeds, {_SEED}, NULL)))"
+    kept = "identity", "position", "values", "kinds", "n_tokens", "item_tokens", "is_own"
+    return (
+        judged.selectExpr(*kept, "key", f"explode({roles}) AS role")
+        .withColumn("key", F.expr(f"if(role = {_EXTENSION}, ~key, key)"))
+        .distinct()
+    )
 
 
 def _least_fixed(width: int) -> int:
@@ -191,10 +242,16 @@ def _least_fixed(width: int) -> int:
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
-    """Four bits of one word for each key. A fuller filter passes more windows on to the join."""
+    """Four bits of one word for each key, and for each fixed word of a window that has a name.
+
+    A fuller filter passes more windows on to the join.
+    """
+    is_beside_name = f"kinds[place] = {LITERAL} AND array_contains(kinds, {NAME})"
+    fixed = f"filter(item_values, (value, place) -> {is_beside_name})"
+    keys = windows.selectExpr(f"explode(array_append({fixed}, key)) AS key")
     size = min(1 << max(windows.count(), 1 << 15).bit_length(), _MOST_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {by}) & 63))" for by in _FILTER_SHIFTS)
-    words = windows.groupBy(F.col("key").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
+    words = keys.groupBy(F.col("key").bitwiseAND(size - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
     bloom = np.zeros(size, np.int64)
     bloom[words[0].to_numpy()] = words[1].to_numpy()
     return bloom
@@ -202,7 +259,9 @@ def _bloom_filter(windows: DataFrame) -> np.ndarray:
 
 def _likely_windows(widths: list[int], bloom: Broadcast, batches: Batches) -> Batches:
     for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        for layout, forms in enumerate(map(Templates.forms, _layouts(rows))):
+        *with_names, nameless = _layouts(rows)
+        layouts = [_with_guessed_form(templates, bloom.value) for templates in with_names]
+        for layout, forms in enumerate([*layouts, nameless.forms()[1:]]):
             for width in widths:
                 for form, chosen in _probe(forms, width, bloom.value):
                     found = _window_rows(rows, forms[form], width, *chosen)
@@ -213,6 +272,13 @@ def _likely_windows(widths: list[int], bloom: Broadcast, batches: Batches) -> Ba
                     )
 
 
+def _with_guessed_form(templates: Templates, bloom: np.ndarray) -> tuple[Templates, ...]:
+    is_unknown = np.ones(len(templates.values), bool)
+    is_unknown[_passing(bloom, templates.values)] = False
+    as_written, *others = templates.forms()
+    return as_written, templates.with_names(is_unknown), *others
+
+
 def _probe(
     forms: tuple[Templates, ...], width: int, bloom: np.ndarray
 ) -> Iterator[tuple[int, _Chosen]]:
@@ -220,21 +286,28 @@ def _probe(
     earlier = None
     for form, templates in enumerate(forms):
         keys = templates.window_keys(width)
-        starts = _passing(bloom, keys)
+        is_guessed = (templates.kinds == NAME) & (forms[0].kinds != NAME)
+        starts = _with_few(is_guessed, _passing(bloom, keys), width)
         texts = templates.texts_at(starts)
         nearby = templates.window_starts(np.unique(texts), width)
-        dense = nearby[_passing(bloom, ~keys[nearby])]
+        extensions = _with_few(is_guessed, nearby[_passing(bloom, ~keys[nearby])], width)
         if earlier is not None:
             # A window that the form before has found is needed again only to anchor extensions.
             is_new = keys[starts] != earlier[starts]
-            starts = starts[is_new | np.isin(texts, templates.texts_at(dense))]
+            starts = starts[is_new | np.isin(texts, templates.texts_at(extensions))]
         if len(starts):
             yield form, (_ANCHOR, keys, starts)
-        if len(dense):
-            yield form, (_EXTENSION, ~keys, dense)
+        if len(extensions):
+            yield form, (_EXTENSION, ~keys, extensions)
         earlier = keys
 
 
+def _with_few(is_guessed: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Nearly any word may be guessed to be a name, so eight tokens may hold two, and six one."""
+    guesses = is_guessed[starts[:, None] + np.arange(width)].sum(axis=1)
+    return starts[guesses <= max(width // 2 - 2, 0)]
+
+
 def _passing(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The indexes of the keys that the filter may hold."""
     keys = keys.view(np.int64)
@@ -253,7 +326,7 @@ def _matches(likely: DataFrame, windows: DataFrame) -> DataFrame:
     """
     extends = F.col("role") == _EXTENSION
     found = likely.where(~extends).drop("role").join(windows.where(~extends), "key")
-    document, item = ["identity", "layout", "form"], ["item", "n_tokens"]
+    document, item = ["identity", "layout", "form"], ["item", "n_tokens", "item_tokens"]
     role = f"if(role = {_SEED}, role, {_EXTENSION}) AS role"
     extensions = (
         found.selectExpr(*document, *item, role, "position - item_position AS shift")
@@ -274,11 +347,11 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
     """
     slots = f"filter(arrays_zip(kinds, item_values, values), token -> token.kinds != {LITERAL})"
     anchor_slots = f"if(role = {_ANCHOR}, {slots}, NULL)"
-    window = """struct(item_position AS start, size(kinds) AS width, role,
+    window = """struct(item_position AS start, size(kinds) AS width, role, is_own,
         values = item_values AS is_copy, first_token, last_token)"""
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     # An item's joined template is told from its plain one by having fewer tokens.
-    pairing = "identity", "layout", "item", "n_tokens"
+    pairing = "identity", "layout", "item", "n_tokens", "item_tokens"
     alignments = matches.groupBy(*pairing, shift).agg(
         F.collect_set(F.expr(window)).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.expr(slots)))).alias("slots"),
@@ -300,6 +373,7 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
         .agg(
             F.size(F.collect_set("token")).alias("n_found"),
             F.size(F.collect_set(F.expr("if(is_copy, token, NULL)"))).alias("n_copied"),
+            F.size(F.collect_set(F.expr("if(is_own, token, NULL)"))).alias("n_own"),
             F.min("first_token").alias("first_token"),
             F.max("last_token").alias("last_token"),
         )
@@ -307,8 +381,8 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
     finding = """struct(n_found / n_tokens AS coverage, n_copied = n_found AS is_copy,
         layout = 0 AS is_plain, n_tokens, first_token, last_token)"""
     best = (
-        covered.where(f"n_found >= least(n_tokens, {rule.least_covered})")
-        .groupBy("identity", "item")
+        covered.where(f"n_found = n_tokens OR n_own >= {rule.least_covered}")
+        .groupBy("identity", "item", "item_tokens")
         .agg(F.max(F.expr(finding)).alias("best"))
     )
     return best.selectExpr(
@@ -318,6 +392,7 @@ def _judge(matches: DataFrame, rule: LeakRule) -> DataFrame:
         "NOT best.is_copy AS reparameterised",
         "best.first_token",
         "best.last_token",
+        "item_tokens",
     )
 
 

@@ -1,9 +1,10 @@
 """Texts as templates, in which numbers, names and units are typed slots.
 
 ``Ann walks 3 km`` and ``Bob walks twelve miles`` are both ``<name> walks <number> <unit>``. Case,
-spacing, punctuation, compatibility forms of characters and the gender of a pronoun play no part in
-a token's value. A value of several words, like ``Ann Lee`` or ``twenty-five``, is a slot per word
-in the plain template, and one slot in the *joined* one.
+spacing, punctuation, compatibility forms of characters, the gender of a pronoun and the plural of a
+unit play no part in a token's value. A unit always follows its number, so ``$5`` is laid out like
+``3 dollars``. A value of several words, like ``Ann Lee`` or ``twenty-five``, is a slot per word in
+the plain template, and one slot in the *joined* one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import unicodedata
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ import regex
 from xxhash import xxh3_64_intdigest
 
 from quayside.llm.memo import WordMemo
-from quayside.llm.words import Words, bounds_of, ranges, scramble, window_hashes
+from quayside.llm.words import PerText, Words, bounds_of, ranges, scramble, window_hashes
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 _UNIT_AFTER_NUMBER, _MAY_GO_ON = 4, 8
@@ -33,7 +35,7 @@ NUMBER_WORDS = frozenset(
 # Words that are units where they follow a number, with or without a plural s.
 UNIT_WORDS = frozenset(
     """mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre
-    inch inches ft foot feet yd yard mi mile acre hectare
+    inch ft foot yd yard mi mile acre hectare
     mg g kg milligram gram kilogram oz ounce lb pound ton tonne
     ml l milliliter millilitre liter litre cup pint quart gallon
     ms sec second min minute h hr hour day week month year decade
@@ -42,6 +44,7 @@ UNIT_WORDS = frozenset(
     joule calorie kcal watt kw kwh volt amp ampere ohm newton pascal hz mol
     bit byte kb mb gb tb""".split()
 )
+_ODD_PLURALS = {"inches": "inch", "feet": "foot"}
 # Words that have a capital only because they open a sentence, so that no name starts with them.
 OPENING_WORDS = frozenset(
     """a an the each every this that if when while then after before since because and but so also
@@ -57,7 +60,8 @@ TITLES = frozenset("mr mrs ms dr prof".split())
 PRONOUNS = {"she": "he", "him": "his", "her": "his", "hers": "his", "herself": "himself"}
 # Scripts without spaces have a token per character.
 _TOKEN = regex.compile(
-    r"(?P<number>\d+(?:[.,]\d+)*(?:(?i:st|nd|rd|th)\b)?)|(?P<sign>[\p{Sc}%°])"
+    r"(?P<number>\d+(?:[.,]\d+)*(?:(?i:st|nd|rd|th)\b)?)|(?P<prefix>\p{Sc}(?=\d))"
+    r"|(?P<sign>[\p{Sc}%°])"
     r"|[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
     r"|[[\p{L}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]]+",
     regex.VERSION1,
@@ -83,7 +87,7 @@ class Templates:
     @classmethod
     def of(cls, texts: pa.StringArray) -> Templates:
         chunks = Words.of(texts)
-        tokens = chunks.codes.expand(_chunk_tokens()(chunks.vocabulary))
+        tokens = _units_last(chunks.codes.expand(_chunk_tokens()(chunks.vocabulary)))
         flags = tokens.values.astype(np.uint8)
         kinds = flags & UNIT
         follows_number = np.concatenate([[False], kinds == NUMBER])
@@ -96,6 +100,10 @@ class Templates:
         """The templates that these texts would have if they were written in one case."""
         return replace(self, kinds=np.where(self.kinds == NAME, LITERAL, self.kinds))
 
+    def with_names(self, is_name: np.ndarray) -> Templates:
+        """The templates in which these tokens are names too, unless they are slots already."""
+        return replace(self, kinds=np.where(is_name & (self.kinds == LITERAL), NAME, self.kinds))
+
     def without_slots(self) -> Templates:
         """Every token as itself, so that windows match word for word, whatever their capitals."""
         return replace(self, kinds=np.full_like(self.kinds, LITERAL))
@@ -130,6 +138,22 @@ class Templates:
         is_slot = self.kinds != LITERAL
         return window_hashes(np.where(is_slot, _PLACEHOLDERS[self.kinds], self.values), width)
 
+    def digests(self, with_repeats: bool = False) -> np.ndarray:
+        """A hash of each text's template and, ``with_repeats``, of which slots are equal."""
+        digests = []
+        for start, stop in pairwise(self.bounds):
+            values, kinds = self.values[start:stop], self.kinds[start:stop]
+            _, firsts, which = np.unique(values, return_index=True, return_inverse=True)
+            slots = _PLACEHOLDERS[kinds] + firsts[which].astype(np.uint64) * with_repeats
+            digests.append(xxh3_64_intdigest(np.where(kinds == LITERAL, values, slots)))
+        return np.array(digests, np.uint64).view(np.int64)
+
+    def content_words(self) -> np.ndarray:
+        """Per text, its fixed words other than the small ones that any sentence may open with."""
+        small = [_token(word, None, True) >> _FLAG_BITS for word in OPENING_WORDS]
+        is_content = (self.kinds == LITERAL) & ~np.isin(self.values, np.array(small, np.uint64))
+        return np.diff(bounds_of(is_content)[self.bounds])
+
     def fixed_words(self, starts: np.ndarray, width: int | np.ndarray) -> np.ndarray:
         """How many of the ``width`` tokens from each of ``starts`` on are no slots."""
         before = bounds_of(self.kinds == LITERAL)
@@ -149,6 +173,18 @@ class Templates:
         return texts[inside], starts[inside], starts[inside, None] + np.arange(width)
 
 
+def _units_last(tokens: PerText) -> PerText:
+    """Move each currency sign that opens a number to the end of that number."""
+    moving = np.flatnonzero(tokens.values & (UNIT | _MAY_GO_ON) == UNIT | _MAY_GO_ON)
+    values = tokens.values.copy() if len(moving) else tokens.values
+    while len(moving):
+        sign, number = values[moving] & ~np.uint64(_MAY_GO_ON), values[moving + 1]
+        values[moving], values[moving + 1] = number, sign
+        moving = moving[(number & _MAY_GO_ON > 0) & ~np.isin(moving + 2, tokens.bounds)] + 1
+        moving = moving[tokens.values[moving + 1] & UNIT == NUMBER]
+    return PerText(values, tokens.bounds)
+
+
 @cache
 def _chunk_tokens() -> WordMemo:
     """The tokens of what stands between ASCII spaces, with their flags in the lowest bits."""
@@ -171,14 +207,15 @@ def _token(text: str, group: str | None, is_closed: bool) -> int:
     value = text.casefold()
     if group == "number" or value in NUMBER_WORDS:
         flags = NUMBER
-    elif group == "sign":
-        flags = UNIT
+    elif group in ("prefix", "sign"):
+        flags = UNIT | _MAY_GO_ON if group == "prefix" else UNIT
     else:
         # A capital and then a small letter make a name, also at the start of a sentence.
         can_be_name = value not in OPENING_WORDS or value in _ALSO_NAMES
         flags = NAME if can_be_name and text[0].isupper() and not text.isupper() else LITERAL
-        if value in UNIT_WORDS or value.removesuffix("s") in UNIT_WORDS:
-            flags |= _UNIT_AFTER_NUMBER
+        unit = value if value in UNIT_WORDS else _ODD_PLURALS.get(value, value.removesuffix("s"))
+        if unit in UNIT_WORDS:
+            value, flags = unit, flags | _UNIT_AFTER_NUMBER
     if flags & UNIT in (NUMBER, NAME) and value not in OPENING_WORDS:
         flags |= _MAY_GO_ON if value in TITLES or not is_closed else 0
     digest = xxh3_64_intdigest(PRONOUNS.get(value, value).encode())

@@ -1,10 +1,12 @@
 """Template matching of benchmark items. The questions and people are made up for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
 
+from quayside.llm import decontamination
 from quayside.llm.decontamination import LeakRule, drop_contaminated, find_leaks
 from quayside.llm.queries import benchmark_leaks
 from quayside.llm.templates import Templates
@@ -31,10 +33,17 @@ def benchmark(spark, *rows):
     return small_frame(spark, rows, "item_id long, text string")
 
 
+def placed(leaks):
+    return rows_of(leaks.drop("item_tokens"))
+
+
 def test_numbers_names_and_units_become_typed_slots():
     texts = ["Zoé paid $1,250.50 for twelve Miles, 7kg and 5", "miles of ROPE; I ran"]
     templates = Templates.of(pa.array(texts))
-    assert "".join(".#NU"[kind] for kind in templates.kinds) == "N.U#.#U#U.#" + "....."
+    assert "".join(".#NU"[kind] for kind in templates.kinds) == "N.#U.#U#U.#" + "....."
+    prices = Templates.of(pa.array(["$5 $6 or €2 million, 3 or £1", "7 feet 1 foot"]))
+    assert "".join(".#NU"[kind] for kind in prices.kinds) == "#U#U.##U#.#U" + "#U#U"
+    assert prices.values[-1] == prices.values[-3]
 
 
 def test_restatements_are_caught_only_if_their_slots_are_consistent(spark):
@@ -53,7 +62,7 @@ def test_restatements_are_caught_only_if_their_slots_are_consistent(spark):
     }
     names = list(texts)
     docs, items = documents(spark, enumerate(texts.values())), benchmark(spark, (7, ORIGINAL))
-    leaks = {names[key]: tuple(rest) for key, *rest in rows_of(find_leaks(docs, items))}
+    leaks = {names[key]: tuple(rest) for key, *rest in placed(find_leaks(docs, items))}
     assert leaks == {
         "copied": (7, 1.0, False, 2, 30),
         "shouted": (7, 1.0, False, 0, 28),
@@ -89,7 +98,7 @@ def test_values_may_change_in_length_and_pronouns_with_the_names(spark):
         "someone else": question("Tom Fox", 7, "1st", "he", 1, "his", "Al").replace("Fox", "Ko", 1),
     }
     names, items = list(texts), benchmark(spark, (1, short), (2, long))
-    leaks = rows_of(find_leaks(documents(spark, enumerate(texts.values())), items))
+    leaks = placed(find_leaks(documents(spark, enumerate(texts.values())), items))
     assert [(names[key], *rest) for key, *rest in leaks] == [
         ("short", 1, 1.0, False, 0, 24),
         ("short", 2, 1.0, True, 0, 24),
@@ -117,7 +126,99 @@ def test_short_items_must_be_whole_and_rows_of_numbers_must_be_equal(spark):
     texts = ["and who wrote the long poem?", "wrote the long poem", "yes or no"]
     texts += [row, f"1{row[::-1]}"]
     leaks = find_leaks(documents(spark, enumerate(texts)), items)
-    assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (3, 3)]
+    assert rows_of(leaks, "doc_id", "item_id", "item_tokens") == [(0, 1, 5), (2, 2, 3), (3, 3, 20)]
+
+
+def test_items_of_few_tokens_or_few_fixed_words_are_searched_too(spark):
+    items = ["Who wrote Paradise Lost?", "yes or no", "Ann swims 5 km in 20 minutes"]
+    leaking = ["So, who wrote Paradise Lost?", "Bob swims 3 miles in 40 minutes"]
+    leaking += ["Mary Lee swims twenty-five yards in 1 minute", "bob swims 3 miles in 40 minutes"]
+    clean = ["Who wrote Moby Dick?", "Say yes or no.", "Bob rows 3 miles in 40 minutes"]
+    docs = documents(spark, enumerate(leaking + clean))
+    kept = drop_contaminated(docs, benchmark(spark, *enumerate(items)))
+    assert [text for _, text in rows_of(kept)] == clean
+
+
+def test_a_shared_instruction_or_template_pairs_no_document_with_all_items(spark, monkeypatch):
+    draw, matches, joined = random.Random(0), decontamination._matches, []
+    preamble = "read the following question with care and then choose the one best answer to it:"
+    items = [f"{preamble} {prose(draw, words)}" for words in [2, *[20] * 299]]
+    items += [QUESTION.format("Ann", "Bob", 1000 + n, 2000 + n, "km") for n in range(300)]
+    items.append(items[1].rpartition(" ")[0])
+    texts = [items[0], items[1], items[2].removeprefix(preamble), items[555]]
+    texts += [QUESTION.format("Cy", "Di", n, n + 1, "m") for n in range(4, 300)]
+    texts += [f"{preamble} {prose(draw, 30)}" for _ in range(300)]
+
+    def count_matches(*sides):
+        joined.append(matches(*sides).count())
+        return matches(*sides)
+
+    monkeypatch.setattr(decontamination, "_matches", count_matches)
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, *enumerate(items)))
+    copies = [(0, 0), (1, 1), (1, 600), (2, 2), (3, 555)]
+    assert rows_of(leaks.where("NOT reparameterised"), "doc_id", "item_id") == copies
+    restated = rows_of(leaks.where("reparameterised"), "doc_id", "item_id")
+    assert restated == [(key, 300) for key in range(3, 300)]
+    assert joined[0] < 100 * 300
+
+
+# Slots are names (A, B), numbers (x, y), a unit (u) and amounts of money (m, n).
+FORMS = [
+    "<A> swims <x> <u> in <y> minutes",
+    "A train travels <x> <u> at full speed and then <y> <u> at half speed. How far does it get?",
+    "<A> pays <m> for a pen and <B> pays <n> for a book. How much more does <B> pay than <A>?",
+    "A tank holds <x> <u> of water. <A> lets out <y> <u>. What part of the <x> <u> is left?",
+    "<A> is <x> years older than <B>, who is <y>. How old will <A> be when <B> is twice that?",
+    "The rent rose from <m> to <n> within <x> <u>. By what share did it rise?",
+    "If <A> and <B> share <x> marbles and <A> takes <y>, how many are left for <B> to take?",
+]
+NAMES = "Ann Bob Carla Dev Eve Farid Gus Hana".split()
+UNITS = "km mile hour litre gram week".split()
+
+
+def filled(draw, form, slip=False):
+    """The form with random values. After a ``slip``, the last repeat of a slot has a new one."""
+    is_long = not slip and draw.random() < 0.4
+    names = [name + " Lee" * (is_long and draw.random() < 0.5) for name in draw.sample(NAMES, 3)]
+    numbers = draw.sample([1, 2, 7, 12.5, "nine", 140, *["twenty-five"] * is_long], 5)
+    units, money = draw.sample(UNITS, 2), draw.choice(["${}", "{} dollars", "€{}"]).format
+    prices = map(money, draw.sample(range(200, 9999), 2))
+    values = dict(zip("ABxymnu", [*names[:2], *numbers[:2], *prices, units[0]], strict=True))
+    parts = re.split("<(.)>", form)
+    slots = parts[1::2]
+    parts[1::2] = [f"{values[slot]}{'s' * (slot == 'u' and draw.random() < 0.6)}" for slot in slots]
+    repeats = [place for place, slot in enumerate(slots) if slot in slots[:place]]
+    if slip and repeats:
+        other = {"A": names[2], "B": names[2], "x": str(numbers[2]), "u": units[1]}
+        parts[2 * repeats[-1] + 1] = other[slots[repeats[-1]]]
+    return "".join(parts)
+
+
+def restates(text, form):
+    """Whether a regular expression for the form matches with one value for each slot."""
+    number, name = r"[\d.]+|nine|twenty-five", r"[a-z]+(?: lee)?"
+    kinds = dict(A=name, B=name, x=number, y=number, u="|".join(UNITS))
+    parts = re.split("<(.)>", form)
+    slots, parts = parts[1::2], [re.escape(part.lower()) for part in parts]
+    parts[1::2] = ["({})s?".format(kinds.get(slot, r"[$€]\d+|\d+ dollar")) for slot in slots]
+    match = re.search(rf"\b{''.join(parts)}", text.lower())
+    return bool(match) and len(set(zip(slots, match.groups(), strict=True))) == len(set(slots))
+
+
+def test_generated_restatements_are_found_as_by_a_plain_template_matcher(spark):
+    draw = random.Random(0)
+    items = benchmark(spark, *[(key, filled(draw, form)) for key, form in enumerate(FORMS)])
+    questions = [filled(draw, form, slip=n % 4 == 0) for form in FORMS for n in range(120)]
+    questions = [text.lower() if draw.random() < 0.2 else text for text in questions]
+    texts = [f"{prose(draw, 20)}: {question} {prose(draw, 20)}" for question in questions]
+    pairs = [(key, item) for key in range(len(texts)) for item in range(len(FORMS))]
+    expected = {(key, item) for key, item in pairs if restates(texts[key], FORMS[item])}
+
+    leaks = find_leaks(documents(spark, enumerate(texts)), items)
+    # A slip may happen to leave a long stretch of the item as it was, which is a partial copy.
+    found = set(rows_of(leaks.where("reparameterised OR coverage = 1"), "doc_id", "item_id"))
+    assert found <= expected and 600 < len(expected) < 750
+    assert len(found) >= 0.95 * len(expected)
 
 
 def test_dense_windows_extend_an_anchored_alignment_if_their_slots_are_consistent(spark):
@@ -138,7 +239,7 @@ def test_dense_windows_extend_an_anchored_alignment_if_their_slots_are_consisten
         "scores elsewhere": "11, 11, 12, 13, 14, 15, 16, 17, 18, 19 and " + mean("these"),
     }
     names, docs = list(texts), documents(spark, enumerate(texts.values()))
-    leaks = rows_of(find_leaks(docs, benchmark(spark, *enumerate(items))))
+    leaks = placed(find_leaks(docs, benchmark(spark, *enumerate(items))))
     assert [(names[key], *rest) for key, *rest in leaks] == [
         ("restated", 0, 1.0, True, 0, 11),
         ("longer values", 0, 1.0, True, 2, 15),
@@ -198,7 +299,7 @@ def test_a_document_may_have_capitals_where_the_item_has_none(spark):
         "Who wrote the Short Poem?",
     ]
     docs, items = documents(spark, enumerate(texts)), benchmark(spark, *enumerate(items))
-    assert rows_of(find_leaks(docs, items)) == [
+    assert placed(find_leaks(docs, items)) == [
         (0, 0, 1.0, False, 0, 4),
         (1, 0, 1.0, False, 1, 5),
         (2, 1, 1.0, False, 0, 16),
