@@ -19,7 +19,8 @@ from quayside.llm.mixing import mix_documents
 from quayside.llm.near_duplicates import drop_near_duplicates
 from quayside.llm.quality import drop_poor_documents
 from quayside.llm.queries import SHARD_WEIGHTS, cycling_weights, read_table
-from quayside.llm.sharding import assign_shards
+from quayside.llm.sharding import assign_shards, number_repeats
+from quayside.sources.scratch import session_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` of 40 and its ``slot``. Rows with one id, or none, share a shard."""
-    return assign_shards(docs, SHARD_WEIGHTS)
+    """Add each row's ``shard`` of 40 and its ``slot``. Rows with one id, or none, share a shard.
+
+    Each epoch of a document draws its own slot, so that a trainer does not read them in a row.
+    """
+    repeat = unused_name(docs, "repeat")
+    numbered = number_repeats(docs, repeat, tie_cols=["text"])
+    return assign_shards(numbered, SHARD_WEIGHTS, tie_cols=[repeat]).drop(repeat)
 
 
 STAGES = [
@@ -69,8 +75,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` table. A result goes once the next one is stored."""
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        folder = session_folder(spark)
+        docs = store(stage(spark, docs, sf_dir), folder)
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs

@@ -33,6 +33,17 @@ def rendezvous_shard(key: Column, weights: Sequence[float], seed: int = 0) -> Co
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), draw))["shard"]
 
 
+def number_repeats(
+    records: DataFrame, name: str, key_col: str = "doc_id", tie_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Number the records of each key from 0 as ``name``, in an order that ``tie_cols`` decide.
+
+    As a tie column of ``assign_shards``, that number spreads a key's repeats over its shard.
+    """
+    order = RandomOrder(records, key_col, [key_col, *tie_cols], F.lit(1), seed=0)
+    return order.with_sum_before(name)
+
+
 def assign_shards(
     records: DataFrame,
     weights: Sequence[float],

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 from quayside.llm.frames import store
 from quayside.llm.queries import read_table
+from quayside.sources.scratch import session_folder
 from tests.llm.corpus import ODD_ROWS, edited, junk, prose, with_clashing_columns, write_corpus
 from tests.support import rows_of
 
@@ -44,6 +46,17 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert docs.select("shard", "slot").distinct().count() == len(ids["sharding"])
 
 
+def test_epochs_are_spread_over_a_shard_whatever_the_partitioning(spark, tmp_path):
+    texts = ["a whole text", "a whole text", "a whole"]
+    folder = write_corpus(tmp_path, [(key, text, "s") for key in range(2000) for text in texts])
+    docs = read_table(spark, folder, "documents")
+    placed = [corpus_pipeline.place_in_shards(spark, docs.repartition(n), folder) for n in (1, 7)]
+    one, other = (rows_of(rows, "shard", "slot", *docs.columns) for rows in placed)
+    assert one == other and len(one) == 6000
+    # In a random order, about two of a shard's rows are followed by one of their two repeats.
+    assert sum(row[2] == after[2] for row, after in pairwise(one)) < 1.5 * 2 * 40
+
+
 def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path_factory):
     folder, _ = planted_corpus(tmp_path_factory.mktemp("planted"))
     odd = write_corpus(tmp_path_factory.mktemp("odd"), [(*row, None) for row in ODD_ROWS])
@@ -56,6 +69,11 @@ def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path_fact
     assert list(counts.values()) == [13, 12, 13, 9, 13]
 
 
-def test_empty_tables_give_an_empty_corpus(spark, tmp_path):
+def test_empty_tables_give_an_empty_corpus_and_only_the_last_result_stays(
+    spark, tmp_path, monkeypatch
+):
+    folders = [session_folder(spark) for _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "session_folder", lambda _, rest=iter(folders): next(rest))
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
+    assert [folder.exists() for folder in folders] == [False] * 4 + [True]
     assert result.columns[-2:] == ["shard", "slot"] and result.isEmpty()
