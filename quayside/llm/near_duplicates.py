@@ -47,6 +47,8 @@ from quayside.sources.scratch import temporary_folder
 _SHINGLES_PER_PLACE = 1024
 # From this many probes on, counting a bucket's shingles costs less than comparing its members.
 _CROWDED_PROBES = 32
+# A block is copied for each so many visitors, so that no task has to receive them all.
+_VISITORS = 128
 _REQUESTS = "block long, node long, partners array<long>"
 
 
@@ -138,7 +140,8 @@ def _links(
     fetched = join_on_identity(texts, wanted, "doc_id", "text", "inner").dropDuplicates(["node"])
     full = store(fetched.select("block", "node", readable_text("text").alias("text")), work)
 
-    followers = store(_verify(_leader_requests(candidates, minhash), full, minhash), work)
+    requests = store(_leader_requests(candidates, minhash), work)
+    followers = store(_verify(requests, full, minhash), work)
     parties = candidates.join(followers.toDF("party", "node"), "node", "left").selectExpr(
         "node", "block", "signature", "n_shingles", "coalesce(party, node) AS party"
     )
@@ -278,11 +281,15 @@ def _prune_tiles(minhash: MinHash, batches: Batches) -> Batches:
 
 def _verify(requests: DataFrame, full: DataFrame, minhash: MinHash) -> DataFrame:
     """The requested pairs that are similar, less those that others in the block connect anyway."""
-    residents = full.join(requests.select("block").distinct(), "block", "left_semi")
-    visitors = lookup(requests, full.drop("block"), "node", "inner")
+    copies = requests.groupBy("block").agg(F.ceil(F.count("*") / _VISITORS).alias("copies"))
+    residents = lookup(full, copies, "block", "inner")
+    residents = residents.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+    visitors = lookup(lookup(requests, copies, "block"), full.drop("block"), "node", "inner")
+    visitors = visitors.withColumn("copy", F.pmod(F.xxhash64("node"), "copies"))
     rows = (
         residents.unionByName(visitors, allowMissingColumns=True)
-        .repartition("block")
+        .select(F.xxhash64("block", "copy").alias("block"), "node", "partners", "text")
+        .repartitionByRange("block")
         .sortWithinPartitions("block", F.col("partners").isNotNull())
     )
 
