@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
@@ -14,6 +15,7 @@ from quayside.sources.scratch import materialize, session_folder
 
 # Rows of a few fixed-width columns take under 100 MB as a hash table up to this count.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 PORTION_COPIES = 1024
 
 _WHILE_STORING = {
@@ -47,8 +49,12 @@ def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark stored rows of fixed width for broadcast if they count few. More are shuffled."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Mark stored rows for broadcast if they are few, and short too where ids may be texts."""
+    is_small = stored.count() <= BROADCAST_ROWS
+    if is_small and re.search("string|binary|array|map", stored.schema.simpleString()):
+        size = F.sum(F.octet_length(F.struct("*").cast("string")))
+        is_small = (stored.agg(size).first()[0] or 0) <= BROADCAST_BYTES
+    return F.broadcast(stored) if is_small else stored
 
 
 def in_portions(rows: DataFrame, *by: Column | str) -> DataFrame:

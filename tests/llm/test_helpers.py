@@ -11,6 +11,15 @@ from tests.llm.corpus import ODD_ROWS, components, documents
 from tests.support import assert_equals_statement, plan_of, rows_of
 
 
+def test_few_rows_are_not_broadcast_if_their_ids_are_long(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 5000)
+    for repeats, is_broadcast in ((1, True), (100, False)):
+        ids = spark.range(100).selectExpr(f"struct(repeat(string(id), {repeats})) AS identity")
+        joined = ids.join(frames.broadcast_if_few(ids), "identity")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 @pytest.mark.parametrize("links_at_once", [40, 10_000])
 def test_contracted_links_keep_their_components(spark, many_small_tasks, links_at_once):
     draw = random.Random(0)
