@@ -229,11 +229,10 @@ def _cross_block_tiles(placed: DataFrame, roots: DataFrame, places: int) -> Data
 
 def _search(tiles: DataFrame, full: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that each tile needs to connect its similar nodes."""
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The tiles of one neighbourhood are dealt in turn, where a hash would pile some of them up.
+    # Tiles differ much in size. Ranges are cut by rows, where a hash would pile up large tiles.
     rows = (
         lookup(tiles, full, "node", "inner")
-        .repartitionById(tasks, F.pmod(F.hash("anchor") + F.col("tile"), tasks).cast("int"))
+        .repartitionByRange("anchor", "tile")
         .sortWithinPartitions("anchor", "tile", F.col("node") != F.col("anchor"))
     )
 
