@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.upsert import LOAD_IDS, PATCH_NO, UpsertRule
 from quayside.sources.files import StoragePath, sql_scan
+from quayside.sources.scratch import materialize, temporary_folder
 from quayside.sources.tables import AS_GLOB, MissingTableError
 from quayside.sources.versions import VersionedFolder
 
@@ -116,12 +117,11 @@ class KeyedTable:
         return self._scan(self.rule.patch_columns, path).select(self._key)
 
     def replace(self, rows: DataFrame, expected_bytes: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's content, and return it as stored.
-
-        Without ``expected_bytes`` the buckets follow the size so far, or are as many as the tasks.
-        """
-        size = expected_bytes or self._size(self.state()) or self._tasks() * _LEAST_BUCKET_BYTES
-        buckets = self._buckets_for(size)
+        """Make ``rows`` the table's content. Rows of unknown size are set aside and measured."""
+        if expected_bytes is None:
+            with temporary_folder(self._spark) as work:
+                return self.replace(materialize(rows, work / "rows"), work.size())
+        buckets = self._buckets_for(expected_bytes)
         rows = rows.repartition(buckets, *self._key)
         self._write_copy(rows, buckets, self._next_number(), uuid4().hex)
         return self.read()
@@ -207,19 +207,14 @@ class KeyedTable:
             writer.saveAsTable(copy_name(self._copies_schema(), path), "parquet")
         self.publish_view()
 
-    def _size(self, state: TableState) -> int:
-        return sum(map(self._size_of, filter(None, (state.copy, *state.patches))))
-
-    def _tasks(self) -> int:
-        return int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-
     def _buckets_for(self, size: int) -> int:
-        wanted = max(size / self._bucket_bytes, min(size / _LEAST_BUCKET_BYTES, self._tasks()), 1)
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(size / self._bucket_bytes, min(size / _LEAST_BUCKET_BYTES, tasks), 1)
         return min(math.ceil(wanted), _MOST_BUCKETS)
 
     def _fitting_buckets(self, state: TableState) -> int:
         """The copy's own count, until its buckets would be over twice their intended size."""
-        size = self._size(state)
+        size = sum(map(self._size_of, (state.copy, *state.patches)))
         fits = size < 2 * state.buckets * self._bucket_bytes
         return state.buckets if fits else self._buckets_for(size)
 

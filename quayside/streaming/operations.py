@@ -177,7 +177,7 @@ class StockPositions(LiveView):
 
     def follow(self, difference: DataFrame, work: StoragePath) -> None:
         positions = self.table.read(matching=difference.select("sku_id").distinct())
-        self.table.upsert(self._moved(positions, difference, "inner"))
+        self.table.upsert(self._moved(positions, difference, "inner").hint("rebalance"))
 
     def _moved(self, positions: DataFrame, events: DataFrame, how: str) -> DataFrame:
         # Totals per day first, so that a hot SKU reaches the join as a few rows.

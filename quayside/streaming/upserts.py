@@ -44,7 +44,9 @@ class PendingUpsert:
     ) -> PendingUpsert:
         work = work / table.name
         patches = materialize(collapse(records, table, clock), work / "patches")
-        before = materialize(target.read(patches.select(*table.key)), work / "before")
+        # The lookup has a task per bucket, each of which would write a file for its few rows.
+        found = target.read(patches.select(*table.key)).hint("rebalance")
+        before = materialize(found, work / "before")
         after = target.rule.apply(before, patches)
         difference = weighted(stage(before, table), -1).union(weighted(stage(after, table)))
         return cls(target, table, patches, materialize(difference, work / "difference"))
