@@ -22,7 +22,8 @@ from quayside.llm.frames import unused_name
 from quayside.operators.frames import with_costly_column
 from quayside.sources.scratch import session_folder
 
-# Array code needs some tens of bytes per byte of text, so this bounds a task's memory.
+# Array code needs up to 25 bytes per byte of prose. A slice holds whole texts, so a task's memory
+# follows this size or that of its longest text, whichever is greater.
 SLICE_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
