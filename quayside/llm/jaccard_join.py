@@ -10,8 +10,8 @@ make the points also decide which sets share a tree, and lose no link in doing s
 2. Cells with the same most central node, their *anchor*, form one *neighbourhood*. It is cut into
    blocks of bounded size, each of which is joined with itself and the anchor. That settles small
    neighbourhoods, and any number of near copies of one original.
-3. Only classes are wanted. So where several blocks remain divided, just the nodes outside the
-   largest class search the trees of all others, tile by tile.
+3. Only classes are wanted. So where several blocks remain divided, the nodes that are neither
+   connected nor compared elsewhere search the trees of all others, tile by tile.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ from quayside.sources.files import StoragePath
 from quayside.sources.scratch import temporary_folder
 
 BLOCK_PLACES = 128
+# The side of a tile has the places of at most so many blocks.
+_MOST_BLOCKS = 8
 # A node fills one place in a block, and one more for each so many shingles.
 _PLACES = "1 + n_shingles / 4096"
 # A group's key ends in this many bits, which say into how many groups its set was hashed.
@@ -205,24 +207,40 @@ def _blocks(placed: DataFrame) -> DataFrame:
 
 
 def _cross_block_tiles(placed: DataFrame, roots: DataFrame, places: int) -> DataFrame:
-    """A grid per neighbourhood, of the nodes outside its largest ``party`` against its blocks."""
-    members = placed.join(roots, "node", "left").selectExpr("*", "coalesce(root, node) AS party")
-    divided = (
-        members.groupBy("anchor", "party")
-        .agg(F.expr(f"sum({_PLACES}) AS places"))
+    """A grid per neighbourhood, of the nodes outside its largest settled ``circle`` against all.
+
+    The nodes of a ``party`` are settled among themselves by being connected. So are those whose
+    ``home``, the largest neighbourhood that they are in, is the same other one, as they meet there.
+    """
+    homes = placed.groupBy("node").agg(F.max(F.struct("width", "anchor"))["anchor"].alias("home"))
+    members = placed.join(homes, "node").join(roots, "node", "left")
+    members = members.withColumn("party", F.coalesce("root", "node"))
+    circles = """array_compact(array(
+        struct('party' AS kind, party AS id),
+        if(home = anchor, NULL, struct('home' AS kind, home AS id))))"""
+    sizes = (
+        members.selectExpr("anchor", f"{_PLACES} AS places", f"explode({circles}) AS circle")
+        .groupBy("anchor", "circle")
+        .agg(F.sum("places").alias("places"))
         .groupBy("anchor")
         .agg(
-            F.max(F.struct("places", "party"))["party"].alias("largest"),
-            F.expr(f"ceil((sum(places) - max(places)) / {places}) AS height"),
+            F.expr("max(struct(places, circle)) AS settled"),
+            F.expr("sum(places) FILTER (WHERE circle.kind = 'party') AS total"),
         )
-        .where("height > 0")
+        .withColumn("open", F.expr("total - settled.places"))
+    )
+    # Larger tiles copy each text less often, so they grow for as long as every task gets one.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = f"least(greatest(sqrt(open * total / {tasks}), {places}), {_MOST_BLOCKS * places})"
+    grids = sizes.where("open > 0").selectExpr(
+        "anchor", "settled", f"ceil(open / {side}) AS height", f"ceil(total / {side}) AS width"
     )
-    rows = lookup(members, divided, "anchor", "inner")
-    down = "explode(sequence(block, height * width - 1, width))"
+    rows = lookup(members.drop("width"), grids, "anchor", "inner")
+    down = "explode(sequence(pmod(xxhash64(node), width), height * width - 1, width))"
     line = "pmod(xxhash64(node), height) * width"
     across = f"explode(sequence({line}, {line} + width - 1))"
     residents = rows.selectExpr("anchor", down, "node", "party", "false", "true")
-    probes = rows.where("party != largest")
+    probes = rows.where(f"NOT array_contains({circles}, settled.circle)")
     probes = probes.selectExpr("anchor", across, "node", "party", "true", "false")
     return residents.union(probes).toDF(*_TILE_COLUMNS)
 

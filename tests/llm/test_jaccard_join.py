@@ -119,6 +119,16 @@ def test_near_copies_and_a_common_passage_cost_each_text_a_few_rows(spark, monke
     assert max(searched) < 170 and sum(searched) < 8 * 1501
 
 
+def test_overlapping_neighbourhoods_of_form_letters_lose_no_link(spark):
+    draw = random.Random(2)
+    parts = [prose(draw, 16) for _ in range(9)]
+    texts = [" ".join(f"{part} v{draw.randrange(5)}" for part in parts) for _ in range(500)]
+    docs, similarity = documents(spark, enumerate(texts)), Similarity(0.9, 3)
+    expected = plain_classes(texts, similarity)
+    assert rows_of(jaccard_classes(docs, similarity, block_places=8)) == expected
+    assert 200 < len({component for *_, component in expected}) < 480
+
+
 def test_odd_rows_each_have_a_defined_class(spark):
     rows = [*ODD_ROWS, (20, f"{LONG_TEXT} more"), (21, "ONE"), (22, "A text\twithout an id")]
     result = jaccard_classes(with_clashing_columns(documents(spark, rows)), Similarity(0.9, 3))
