@@ -119,12 +119,12 @@ class OwnFolder(StoragePath):
 
 
 def sql_scan(folders: Sequence[StoragePath]) -> str:
-    """SQL for the Parquet files in these folders, with one scan for all that lie side by side."""
+    """SQL for the Parquet files below these folders, in one scan for all that lie side by side."""
     scans = []
     for parent, siblings in groupby(folders, lambda folder: folder._parent):
         names = ",".join(str(folder).rpartition("/")[2] for folder in siblings)
         pattern = f"{_without_wildcards(parent.absolute())}/{{{names}}}".replace("`", "``")
-        scans.append(f"SELECT * FROM parquet.`{pattern}`")
+        scans.append(f"SELECT * FROM parquet.`{pattern}` WITH (recursiveFileLookup true)")
     return f"({' UNION ALL '.join(scans)})"
 
 

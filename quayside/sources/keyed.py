@@ -14,7 +14,7 @@ from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside.operators.upsert import LOAD_IDS, PATCH_NO, UpsertRule
@@ -112,7 +112,11 @@ class KeyedTable:
         path = next((path for path in self.state().patches if str(path).endswith(kind)), None)
         if not path:
             with self._folder.new_version(kind, number) as path:
-                patches.withColumn(PATCH_NO, F.lit(number)).write.mode("append").parquet(str(path))
+                numbered = patches.withColumn(PATCH_NO, F.lit(number))
+                self._writer(numbered).mode("append").parquet(str(path))
+                # No rows make no month, but a view needs a file from which to learn the columns.
+                if self.rule.dated_by and not any(MONTH in name for name in path.names()):
+                    numbered.limit(0).write.parquet(f"{path}/{MONTH}=other")
         self.publish_view()
         return self._scan(self.rule.patch_columns, path).select(self._key)
 
@@ -169,21 +173,28 @@ class KeyedTable:
         return sql.format(stored=stored, patches=patches)
 
     def _parts(self, state: TableState, keys: DataFrame | None = None) -> dict[str, DataFrame]:
-        """The copy and any patches. For a join it has its buckets, and only the keys' months."""
+        """The copy, with its buckets for a join, and any patches. Both only in the keys' months."""
         if state.buckets and (state.patches or keys is not None):
-            stored = self._spark.table(self._entered(state.copy, state.buckets))
+            parts = {"stored": self._spark.table(self._entered(state.copy, state.buckets))}
         else:
-            stored = self._scan(self.rule.columns, state.copy)
-        if keys is not None and MONTH in stored.columns:
+            parts = {"stored": self._scan(self.rule.columns, state.copy)}
+        if state.patches:
+            numbered = {**self.rule.patch_columns, PATCH_NO: "int"}
+            parts["patches"] = self._scan(numbered, *state.patches)
+        if keys is not None and (dated := [name for name in parts if MONTH in parts[name].columns]):
             months = keys.selectExpr(_MONTH_OF.format(self.rule.dated_by)).distinct().collect()
-            stored = stored.where(F.col(MONTH).isin([month for (month,) in months]))
-        if not state.patches:
-            return {"stored": stored}
-        numbered = {**self.rule.patch_columns, PATCH_NO: "int"}
-        return {"stored": stored, "patches": self._scan(numbered, *state.patches)}
+            is_wanted = F.col(MONTH).isin([month for (month,) in months])
+            parts |= {name: parts[name].where(is_wanted) for name in dated}
+        return parts
 
     def _scan(self, columns: Mapping[str, str], *paths: StoragePath) -> DataFrame:
-        return self._spark.read.schema(_ddl(columns)).parquet(*[path.pattern for path in paths])
+        # The option lets Spark take the month folders below several paths as one table's.
+        reader = self._spark.read.schema(_ddl(columns)).options(ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*[path.pattern for path in paths])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        months = {MONTH: F.expr(_MONTH_OF.format(self.rule.dated_by))} if self.rule.dated_by else {}
+        return rows.withColumns(months).write.partitionBy(*months)
 
     def _enter(self, copy: StoragePath, buckets: int) -> str:
         """Make sure that the catalog knows a copy, as that of a new session may not."""
@@ -200,10 +211,9 @@ class KeyedTable:
         return name
 
     def _write_copy(self, rows: DataFrame, buckets: int, number: int, label: str) -> None:
-        months = {MONTH: F.expr(_MONTH_OF.format(self.rule.dated_by))} if self.rule.dated_by else {}
-        writer = rows.withColumns(months).write.bucketBy(buckets, self._key).sortBy(self._key)
+        writer = self._writer(rows).bucketBy(buckets, self._key).sortBy(self._key)
         with self._folder.new_version(f"rows_{label}_{buckets}_{uuid4().hex[:8]}", number) as path:
-            writer = writer.partitionBy(*months).options(path=path.absolute(), **{AS_GLOB: False})
+            writer = writer.options(path=path.absolute(), **{AS_GLOB: False})
             writer.saveAsTable(copy_name(self._copies_schema(), path), "parquet")
         self.publish_view()
 

@@ -220,6 +220,37 @@ def test_new_keys_are_counted_from_the_key_columns_of_their_own_months(reopen, t
     assert land_snapshots(reopen(), tmp_path, "999,2025-02-14,8", "0,later,8").keys_inserted == 1
 
 
+def test_pending_patches_of_other_months_are_not_opened(spark, reopen, tmp_path):
+    land_snapshots(reopen(), tmp_path, "x,2025-01-20,1", "x,2025-04-20,2", "x,someday,3")
+    land_snapshots(reopen(), tmp_path, "x,2025-01-20,4", "y,2025-04-20,5")
+    table = reopen().raw(SNAPSHOTS)
+    folder = Path(str(table.state().copy)).parent
+    load = land_snapshots(reopen(), tmp_path, "y,2025-04-20,6", "z,2025-04-20,7")
+
+    keys = small_frame(spark, [(sku,) for sku in "wxyz"], "sku_id string")
+    keys = keys.selectExpr("'2025-04-20' AS snapshot_date", "sku_id")
+    with unreadable(file for file in folder.rglob("*.parquet") if "2025-04" not in file.parent.name):
+        assert (load.keys_written, load.keys_inserted) == (2, 1)
+        found = rows_of(table.read(matching=keys), "sku_id", "on_hand_qty")
+        assert found == [("x", "2"), ("y", "6"), ("z", "7")]
+
+    expected = [("2025-01-20", "4"), ("2025-04-20", "2"), ("someday", "3")]
+    for _ in ("pending", "folded"):
+        for rows in (table.read(), spark.table(table.publish_view())):
+            assert rows_of(rows.where("sku_id = 'x'"), "snapshot_date", "on_hand_qty") == expected
+        table.fold()
+
+
+def test_an_empty_patch_of_a_dated_table_changes_nothing(spark, reopen):
+    table = reopen().raw(SNAPSHOTS)
+    table.fold()
+    before = rows_of(spark.table(table.publish_view()))
+    columns = ", ".join(map(" ".join, table.rule.patch_columns.items()))
+    assert table.upsert(small_frame(spark, [], columns)).isEmpty()
+    assert rows_of(spark.table(table.publish_view())) == before
+    assert table.read().count() == len(before)
+
+
 def test_quoted_line_breaks_are_previewed_and_landed_on_request(spark, tmp_path, caplog):
     known = records("sku_id description category", ("a", "old", "kept"), ("b", "same", None))
     store = write_raw_tables(tmp_path / "store", skus=known)
