@@ -31,12 +31,12 @@ def store(rows: DataFrame, folder: StoragePath | None = None) -> DataFrame:
 
     They are kept below ``folder``, or else until the application ends.
     """
-    with _unless_chosen(rows.sparkSession, _WHILE_STORING):
+    with unless_chosen(rows.sparkSession, _WHILE_STORING):
         return materialize(rows, (folder or session_folder(rows.sparkSession)) / uuid4().hex)
 
 
 @contextmanager
-def _unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for one block, those of the settings for which the session has no value of its own."""
     open_names = [name for name in settings if spark.conf.get(name, None) is None]
     for name in open_names:

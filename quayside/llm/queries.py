@@ -144,7 +144,7 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Archive all pages as WARC, and list per page what reading the archives gives back."""
     folder = str(session_folder(spark))
     write_warc(read_table(spark, location, "pages"), folder)
-    return capture_index(read_warc(spark, folder)).selectExpr(
+    return capture_index(read_warc(spark, folder, with_payloads=False)).selectExpr(
         "bigint(page_id) AS page_id",
         "payload_bytes",
         "payload_digest",

@@ -9,10 +9,10 @@ from typing import BinaryIO
 Headers = Mapping[str, object]
 
 _LONGEST_LINE = 1 << 24
-_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_PIECE_BYTES = 1 << 20
+_LINE_ENDS = b"\r\n", b"\n"
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked[ \t\r]*$", re.I | re.M)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
-_CHUNK_END = re.compile(rb"\r?\n")
 
 
 class MalformedError(ValueError):
@@ -43,18 +43,23 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         length = whole_number(headers.get("content-length"))
         if length is None:
             raise MalformedError("a record has no length")
-        yield headers, _read_exactly(stream, length)
+        yield headers, b"".join(_read_exactly(stream, length))
 
 
-def _read_exactly(stream: BinaryIO, length: int) -> bytes:
-    """Read in steps, since a damaged length may be far more than the file or the memory holds."""
-    parts = []
+def _read_exactly(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """Read in pieces, since a damaged length may be far more than the file or the memory holds."""
     while length:
-        parts.append(stream.read(min(length, 1 << 24)))
-        if not parts[-1]:
-            raise MalformedError("a record is cut off")
-        length -= len(parts[-1])
-    return b"".join(parts)
+        piece = stream.read(min(length, _PIECE_BYTES))
+        if not piece:
+            raise MalformedError("fewer bytes follow than were stated")
+        length -= len(piece)
+        yield piece
+
+
+def read_rest(stream: BinaryIO) -> Iterator[bytes]:
+    """What is left of a stream, in pieces of bounded size."""
+    while piece := stream.read(_PIECE_BYTES):
+        yield piece
 
 
 def whole_number(text: str | None) -> int | None:
@@ -71,22 +76,27 @@ def http_response(payload: bytes, chunk_bytes: int | None) -> bytes:
     return b"%bTransfer-Encoding: chunked\r\n\r\n%b0\r\n\r\n" % (head, body)
 
 
-def http_payload(message: bytes) -> bytes:
-    """A message's body without its transfer framing. Chunk extensions and trailers are dropped."""
-    head_end = _HTTP_HEAD_END.search(message)
-    if not head_end:
-        raise MalformedError("the HTTP headers do not end")
-    position = head_end.end()
-    if not _IS_CHUNKED.search(message, 0, head_end.start()):
-        return message[position:]
-    chunks = []
-    while size_line := _CHUNK_SIZE.match(message, position):
-        start, size = size_line.end(), int(size_line[1], 16)
+def http_payload(message: BinaryIO) -> Iterator[bytes]:
+    """A message's body in pieces, without transfer framing, chunk extensions or trailers.
+
+    An empty message has an empty body.
+    """
+    if not message.readline(_LONGEST_LINE):
+        return
+    is_chunked = False
+    while (line := message.readline(_LONGEST_LINE)) not in _LINE_ENDS:
+        if not line.endswith(b"\n"):
+            raise MalformedError("the HTTP headers do not end")
+        is_chunked = is_chunked or bool(_IS_CHUNKED.match(line))
+    yield from _chunks(message) if is_chunked else read_rest(message)
+
+
+def _chunks(body: BinaryIO) -> Iterator[bytes]:
+    while size_line := _CHUNK_SIZE.match(body.readline(_LONGEST_LINE)):
+        size = int(size_line[1], 16)
         if size == 0:
-            return b"".join(chunks)
-        chunk_end = _CHUNK_END.match(message, start + size)
-        if not chunk_end:
+            return
+        yield from _read_exactly(body, size)
+        if body.readline(2) not in _LINE_ENDS:
             break
-        chunks.append(message[start : start + size])
-        position = chunk_end.end()
     raise MalformedError("the chunks are cut off or do not have their stated sizes")

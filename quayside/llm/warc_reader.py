@@ -3,24 +3,37 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import PORTION_COPIES, copy_rows, in_portions, store
+from quayside.llm.frames import PORTION_COPIES, copy_rows, in_portions, store, unless_chosen
 from quayside.llm.task_files import open_file, task_uri
-from quayside.llm.tasks import SLICE_BYTES, Batches, map_batches
-from quayside.llm.warc_format import MalformedError, http_payload, parse_records, whole_number
+from quayside.llm.tasks import SLICE_BYTES, Batches, map_batches, text_slices
+from quayside.llm.warc_format import (
+    MalformedError,
+    http_payload,
+    parse_records,
+    read_rest,
+    whole_number,
+)
 from quayside.llm.warc_writer import MANIFEST, PAGE_ID_HEADER
 from quayside.operators.joins import lookup
 from quayside.sources.files import StoragePath
 
+PART_BYTES = 64 << 20
+
 _HEADER_COLUMNS = {
     "record_id": "warc-record-id",
     "record_type": "warc-type",
@@ -31,22 +44,44 @@ _HEADER_COLUMNS = {
     "content_type": "content-type",
 }
 _DESCRIPTION = [*_HEADER_COLUMNS, "file"]
-_RECORD = [*((name, "string") for name in [*_DESCRIPTION, "status"]), ("payload", "binary")]
-_SEGMENT = [
-    *((name, "string") for name in [*_DESCRIPTION, "origin"]),
-    ("number", "long"),
-    ("total_length", "long"),
-    ("block", "binary"),
+_RECORD = [
+    *((name, "string") for name in [*_DESCRIPTION, "status", "payload_digest"]),
+    ("payload_bytes", "long"),
+    ("part", "long"),
+    ("payload", "binary"),
 ]
+# A scanned segment has no status yet, and its block in place of a payload.
+_SCANNED = [("origin", "string"), ("number", "long"), ("total_length", "long"), *_RECORD]
+_ASSEMBLED = [("copies", "long"), *_RECORD]
 _ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+# Parquet would otherwise gather a hundred rows, however large, before it looks at their size.
+_FOR_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "2",
+    "parquet.block.size": str(16 << 20),
+}
+
+Decoder = Callable[[dict, BinaryIO], Iterator[dict]]
 
 
-def read_warc(spark: SparkSession, location: str) -> DataFrame:
+class _BrokenSegmentsError(Exception):
+    """The segments do not make a record. The message is the status that says why."""
+
+
+def read_warc(
+    spark: SparkSession, location: str, with_payloads: bool = True, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """A row per logical record of the ``.warc`` and ``.warc.gz`` files at or below a location.
 
     The columns are ``record_id``, ``record_type``, ``date``, ``url``, ``page_id``, ``refers_to``
     and ``content_type``, null where the header is absent, and ``file``, ``status`` and ``payload``.
     The payload of an HTTP message is its body without chunked framing; else it is the block.
+    ``payload_bytes`` and ``payload_digest``, a hexadecimal SHA-1, are taken from the bytes that
+    were read. They are there even if ``with_payloads`` is off and every payload is null.
+
+    A record may have any size. A payload over ``part_bytes`` comes in several rows, numbered by
+    ``part`` from 0. The last has the figures and the status of the whole, and the others have the
+    status ``continued``. A task holds only one stored record or segment, and one part, at a time.
 
     Segments may lie in any files and in any order. A record that is stored twice is returned twice.
     Damage raises no error. It gives a null payload and one of these statuses in place of ``ok``:
@@ -57,26 +92,32 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     - ``bad_framing``: the HTTP headers or chunks are malformed;
     - ``damaged_file``: the file cannot be followed further. Its earlier records are returned.
 
-    The files are scanned once for whole records and once for segments, so that only segments are
+    The files are decompressed once, into Parquet in the shared folder, and only segments are
     shuffled. A folder without archives gives no rows.
     """
+    if part_bytes < 1:
+        raise ValueError("a part needs at least one byte")
+    decode = partial(_decoded, with_payloads, part_bytes)
     files = _archive_files(spark, location)
-    whole = map_batches(files, partial(_scan, _whole_records, _RECORD), _ddl(_RECORD))
-    segments = map_batches(files, partial(_scan, _segments, _SEGMENT), _ddl(_SEGMENT))
-    return whole.union(map_batches(_reassemble(segments), _decode_batches, _ddl(_RECORD)))
+    with unless_chosen(spark, _FOR_LARGE_ROWS):
+        scanned = store(map_batches(files, partial(_scan, decode), _ddl(_SCANNED)))
+        segments = _in_order(scanned.where("status IS NULL"))
+        assembled = store(map_batches(segments, partial(_reassemble, decode), _ddl(_ASSEMBLED)))
+    whole = scanned.where("status IS NOT NULL").select([name for name, _ in _RECORD])
+    # Only a record that is stored very often is shuffled again, so that many tasks copy it.
+    is_frequent = F.col("copies") > PORTION_COPIES
+    frequent = in_portions(assembled.where(is_frequent), "record_id", "part")
+    return whole.unionByName(copy_rows(assembled.where(~is_frequent).unionByName(frequent)))
 
 
 def capture_index(records: DataFrame) -> DataFrame:
-    """The responses and revisits of ``read_warc``, with figures in place of their payloads.
+    """A row per response and revisit of ``read_warc``, without its payload.
 
-    ``payload_bytes`` and ``payload_digest``, a hexadecimal SHA-1, are taken from the bytes that
-    were read. A revisit gets those of the record that it refers to, and that record's page as
-    ``original_page_id``; all three are null if the record is not there.
+    A revisit gets the ``payload_bytes`` and ``payload_digest`` of the record that it refers to, and
+    that record's page as ``original_page_id``; all three are null if the record is not there.
     """
-    captures = records.where("record_type IN ('response', 'revisit')").withColumns(
-        {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    )
-    captures = store(captures.drop("payload"))
+    is_capture = "record_type IN ('response', 'revisit') AND status != 'continued'"
+    captures = records.where(is_capture).drop("part", "payload")
     responses = captures.where("record_type = 'response'")
     figures = F.expr("struct(payload_bytes, payload_digest, page_id AS original_page_id)")
     originals = (
@@ -102,47 +143,13 @@ def _archive_files(spark: SparkSession, location: str) -> DataFrame:
     return files.repartition(max(min(files.count(), partitions), 1))
 
 
-def _reassemble(segments: DataFrame) -> DataFrame:
-    """Per origin, the first segment's description with all blocks in order and a status."""
-    is_first = F.col("number") == 1
-    # A first segment is its own origin. One without any id stays by itself.
-    origin = F.coalesce("origin", "record_id", F.sha1("block"))
-    groups = segments.groupBy(origin.alias("origin")).agg(
-        F.array_sort(F.collect_set(F.struct("number", "block"))).alias("parts"),
-        F.min(F.struct("number", *_DESCRIPTION)).alias("first"),
-        F.max("total_length").alias("total_length"),
-        F.greatest(F.count_if(is_first), F.lit(1)).alias("copies"),
-    )
-    status = """CASE
-        WHEN size(array_distinct(parts.number)) < size(parts) THEN 'conflicting_segments'
-        WHEN total_length IS NULL OR parts.number != sequence(1L, size(parts))
-            THEN 'missing_segment'
-        WHEN aggregate(parts, 0L, (n, part) -> n + length(part.block)) != total_length
-            THEN 'length_mismatch'
-        ELSE 'ok' END AS status"""
-    description = (f"first.{name}" for name in _DESCRIPTION)
-    records = groups.selectExpr(*description, status, "parts.block AS blocks", "copies")
-    # Only a record that is stored very often is shuffled again, so that many tasks decode it.
-    is_frequent = F.col("copies") > PORTION_COPIES
-    frequent = in_portions(records.where(is_frequent), "record_id")
-    return copy_rows(records.where(~is_frequent).union(frequent))
-
-
-def _scan(rows_of, columns: list[tuple[str, str]], batches: Batches) -> Batches:
+def _scan(decode: Decoder, batches: Batches) -> Batches:
     paths = (path for batch in batches for path in batch["path"].to_pylist())
-    return _in_batches((row for path in paths for row in rows_of(path)), columns)
+    return _in_batches((row for path in paths for row in _rows_of_file(path, decode)), _SCANNED)
 
 
-def _whole_records(path: str) -> Iterator[dict]:
-    try:
-        for headers, block in _stored_records(path):
-            if not _is_segment(headers):
-                yield _decoded(_description(headers, path) | {"status": "ok"}, block)
-    except MalformedError:
-        yield {"file": path, "status": "damaged_file"}
-
-
-def _segments(path: str) -> Iterator[dict]:
+def _rows_of_file(path: str, decode: Decoder) -> Iterator[dict]:
+    """Whole records are decoded at once. Segments are passed on as they are."""
     try:
         for headers, block in _stored_records(path):
             if _is_segment(headers):
@@ -150,11 +157,12 @@ def _segments(path: str) -> Iterator[dict]:
                     "origin": headers.get("warc-segment-origin-id"),
                     "number": whole_number(headers.get("warc-segment-number")) or 0,
                     "total_length": whole_number(headers.get("warc-segment-total-length")),
-                    "block": block,
+                    "payload": block,
                 }
+            else:
+                yield from decode(_description(headers, path), io.BytesIO(block))
     except MalformedError:
-        # The scan for whole records reports the file.
-        return
+        yield {"file": path, "status": "damaged_file"}
 
 
 def _stored_records(path: str) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -175,20 +183,96 @@ def _description(headers: dict[str, str], path: str) -> dict:
     return row | {"page_id": row["page_id"] and unquote(row["page_id"]), "file": path}
 
 
-def _decode_batches(batches: Batches) -> Batches:
-    rows = (batch[i : i + 1].to_pylist()[0] for batch in batches for i in range(len(batch)))
-    return _in_batches((_decoded(row, b"".join(row.pop("blocks"))) for row in rows), _RECORD)
+def _in_order(segments: DataFrame) -> DataFrame:
+    """The distinct segments by origin and number, each with the count of its ``copies``."""
+    # A first segment is its own origin. One without any id stays by itself.
+    origin = F.coalesce("origin", "record_id", F.sha1("payload"))
+    distinct = segments.groupBy(origin.alias("origin"), "number", "payload").agg(
+        F.min(F.struct(*_DESCRIPTION)).alias("description"),
+        F.max("total_length").alias("total_length"),
+        F.greatest(F.count_if(F.col("number") == 1), F.lit(1)).alias("copies"),
+    )
+    return distinct.repartition("origin").sortWithinPartitions("origin", "number", "description")
+
+
+def _reassemble(decode: Decoder, batches: Batches) -> Batches:
+    """Stream each origin's segments through the decoder, so that no record is ever held whole."""
+
+    def rows_of_record(segments: Iterator[dict]) -> Iterator[dict]:
+        first = next(segments)
+        stream = io.BufferedReader(_JoinedBlocks(_verified_blocks(chain([first], segments))))
+        return decode(first["description"] | {"copies": first["copies"]}, stream)
+
+    slices = (batch[rows] for batch in batches for rows in text_slices(batch["payload"]))
+    origins = groupby((row for some in slices for row in some.to_pylist()), itemgetter("origin"))
+    return _in_batches((row for _, group in origins for row in rows_of_record(group)), _ASSEMBLED)
+
 
+def _verified_blocks(segments: Iterable[dict]) -> Iterator[bytes]:
+    """The blocks of ordered segments up to the first flaw, which is raised after the last one."""
+    flaw, previous, length, total_length = None, None, 0, -1
+    for expected, segment in enumerate(segments, 1):
+        if segment["number"] == previous:
+            flaw = "conflicting_segments"
+        elif segment["number"] != expected:
+            flaw = flaw or "missing_segment"
+        if segment["total_length"] is not None:
+            total_length = max(total_length, segment["total_length"])
+        previous, length = segment["number"], length + len(segment["payload"])
+        if not flaw:
+            yield segment["payload"]
+    if flaw or total_length < 0:
+        raise _BrokenSegmentsError(flaw or "missing_segment")
+    if length != total_length:
+        raise _BrokenSegmentsError("length_mismatch")
 
-def _decoded(row: dict, block: bytes) -> dict:
-    if row["status"] != "ok":
-        return row
-    if not block or not (row["content_type"] or "").lower().startswith("application/http"):
-        return row | {"payload": block}
+
+class _JoinedBlocks(io.RawIOBase):
+    """Blocks that read as one stream."""
+
+    def __init__(self, blocks: Iterator[bytes]):
+        self._blocks, self._rest = filter(None, blocks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._blocks, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _decoded(with_payloads: bool, part_bytes: int, row: dict, block: BinaryIO) -> Iterator[dict]:
+    """The rows of one record, each as soon as its part of the payload has been read."""
+    digest, size, held, part = hashlib.sha1(), 0, bytearray(), 0
     try:
-        return row | {"payload": http_payload(block)}
+        for piece in _payload_pieces(row["content_type"], block):
+            digest.update(piece)
+            size += len(piece)
+            if with_payloads:
+                held += piece
+            while len(held) > part_bytes:
+                yield row | {"status": "continued", "part": part, "payload": held[:part_bytes]}
+                del held[:part_bytes]
+                part += 1
+    except _BrokenSegmentsError as error:
+        outcome = {"status": str(error)}
     except MalformedError:
-        return row | {"status": "bad_framing"}
+        outcome = {"status": "bad_framing"}
+    else:
+        outcome = {"status": "ok", "payload_bytes": size, "payload_digest": digest.hexdigest()}
+        outcome["payload"] = held if with_payloads else None
+    yield row | outcome | {"part": part}
+
+
+def _payload_pieces(content_type: str | None, block: BinaryIO) -> Iterator[bytes]:
+    is_http = (content_type or "").lower().startswith("application/http")
+    try:
+        yield from http_payload(block) if is_http else read_rest(block)
+    finally:
+        # Segments are judged at their end, and a flaw in them outranks the bad framing it causes.
+        deque(read_rest(block), maxlen=0)
 
 
 def _in_batches(rows: Iterator[dict], columns: list[tuple[str, str]]) -> Batches:
