@@ -229,7 +229,8 @@ def test_pending_patches_of_other_months_are_not_opened(spark, reopen, tmp_path)
 
     keys = small_frame(spark, [(sku,) for sku in "wxyz"], "sku_id string")
     keys = keys.selectExpr("'2025-04-20' AS snapshot_date", "sku_id")
-    with unreadable(file for file in folder.rglob("*.parquet") if "2025-04" not in file.parent.name):
+    other_months = [file for file in folder.rglob("*.parquet") if "2025-04" not in file.parent.name]
+    with unreadable(other_months):
         assert (load.keys_written, load.keys_inserted) == (2, 1)
         found = rows_of(table.read(matching=keys), "sku_id", "on_hand_qty")
         assert found == [("x", "2"), ("y", "6"), ("z", "7")]
