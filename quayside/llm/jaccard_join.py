@@ -11,7 +11,8 @@ make the points also decide which sets share a tree, and lose no link in doing s
    blocks of bounded size, each of which is joined with itself and the anchor. That settles small
    neighbourhoods, and any number of near copies of one original.
 3. Only classes are wanted. So where several blocks remain divided, the nodes that are neither
-   connected nor compared elsewhere search the trees of all others, tile by tile.
+   connected nor compared elsewhere search the trees of all others, tile by tile. Where those nodes
+   are a crowd, as form letters are, a prefix filter first deals them into small neighbourhoods.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from quayside.llm.components import link_roots
 from quayside.llm.count_tree import CountTree, count_vectors, reaches
 from quayside.llm.frames import identity, join_on_identity, store
+from quayside.llm.prefix_filter import rare_cells
 from quayside.llm.tasks import Batches, map_batches, readable_text, text_slices, with_text_fields
 from quayside.llm.tiles import in_shared_buckets
 from quayside.llm.words import PerText, bounds_of, ranges, scramble, shingle_sets
@@ -42,10 +44,13 @@ from quayside.sources.scratch import temporary_folder
 BLOCK_PLACES = 128
 # The side of a tile has the places of at most so many blocks.
 _MOST_BLOCKS = 8
+# From so many blocks of probes on, counting shingles costs less than searching all trees.
+_CROWDED_BLOCKS = 4
 # A node fills one place in a block, and one more for each so many shingles.
 _PLACES = "1 + n_shingles / 4096"
 # A group's key ends in this many bits, which say into how many groups its set was hashed.
 _LEVEL_BITS = 6
+_MEMBER_COLUMNS = ("anchor", "node", "n_shingles", "party")
 _TILE_COLUMNS = ("anchor", "tile", "node", "party", "probes", "resides")
 
 
@@ -164,9 +169,11 @@ def _class_roots(
     placed = store(placed.selectExpr("*", "pmod(xxhash64(anchor, node), width) AS block"), work)
     links = store(_search(_blocks(placed), full, similarity), work)
     roots = link_roots(links)
-    tiles = store(_cross_block_tiles(placed.where("width > 1"), roots, places), work)
-    if tiles.isEmpty():
+    unsettled = store(_unsettled(_with_circles(placed.where("width > 1"), roots)), work)
+    unsettled = _thinned(unsettled, full, similarity, places, work)
+    if unsettled.isEmpty():
         return roots
+    tiles = store(_cross_block_tiles(unsettled, places), work)
     return link_roots(store(roots.union(_search(tiles, full, similarity)), work))
 
 
@@ -206,20 +213,31 @@ def _blocks(placed: DataFrame) -> DataFrame:
     return tiles.toDF(*_TILE_COLUMNS)
 
 
-def _cross_block_tiles(placed: DataFrame, roots: DataFrame, places: int) -> DataFrame:
-    """A grid per neighbourhood, of the nodes outside its largest settled ``circle`` against all.
+def _with_circles(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each member with its ``circles``, the sets of nodes that need no search among themselves.
 
-    The nodes of a ``party`` are settled among themselves by being connected. So are those whose
-    ``home``, the largest neighbourhood that they are in, is the same other one, as they meet there.
+    The nodes of a ``party`` are settled by being connected. So are those whose ``home``, the
+    largest neighbourhood that they are in, is the same other one, as they meet there.
     """
     homes = placed.groupBy("node").agg(F.max(F.struct("width", "anchor"))["anchor"].alias("home"))
     members = placed.join(homes, "node").join(roots, "node", "left")
-    members = members.withColumn("party", F.coalesce("root", "node"))
-    circles = """array_compact(array(
-        struct('party' AS kind, party AS id),
-        if(home = anchor, NULL, struct('home' AS kind, home AS id))))"""
+    circles = F.array(_circle("party", "party"), _circle("home", "home", "home != anchor"))
+    return members.withColumn("party", F.coalesce("root", "node")).select(
+        *_MEMBER_COLUMNS, F.array_compact(circles).alias("circles")
+    )
+
+
+def _circle(kind: str, name: str = "0L", condition: str = "true") -> Column:
+    return F.expr(f"if({condition}, struct('{kind}' AS kind, {name} AS id), NULL)")
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods that no circle fills. Those outside the largest are probes.
+
+    ``total`` counts the places of the whole neighbourhood, and ``open`` those of its probes.
+    """
     sizes = (
-        members.selectExpr("anchor", f"{_PLACES} AS places", f"explode({circles}) AS circle")
+        members.selectExpr("anchor", f"{_PLACES} AS places", "explode(circles) AS circle")
         .groupBy("anchor", "circle")
         .agg(F.sum("places").alias("places"))
         .groupBy("anchor")
@@ -229,19 +247,50 @@ def _cross_block_tiles(placed: DataFrame, roots: DataFrame, places: int) -> Data
         )
         .withColumn("open", F.expr("total - settled.places"))
     )
+    rows = lookup(members, sizes.where("open > 0"), "anchor", "inner")
+    return rows.selectExpr("*", "NOT array_contains(circles, settled.circle) AS is_probe")
+
+
+def _thinned(
+    members: DataFrame, full: DataFrame, similarity: Similarity, places: int, work: StoragePath
+) -> DataFrame:
+    """Give the sparse nodes of crowded neighbourhoods small new ones, around their rare shingles.
+
+    That makes the sparse nodes a circle in all the old neighbourhoods.
+    """
+    crowded = members.where(F.col("open") >= _CROWDED_BLOCKS * places)
+    if crowded.isEmpty():
+        return members
+    crowd = crowded.groupBy("node").agg(F.expr("sum(if(is_probe, total, open)) AS n_rivals"))
+    sparse, cells = rare_cells(
+        crowd, full, similarity.exact, similarity.shingle_words, places, work
+    )
+    marked = members.join(sparse.withColumn("is_sparse", F.lit(True)), "node", "left")
+    old = marked.withColumn(
+        "circles", F.array_append("circles", _circle("sparse", condition="is_sparse"))
+    )
+    parties = members.select("node", "n_shingles", "party").distinct()
+    new = cells.withColumnRenamed("bucket", "anchor").join(parties, "node")
+    new = new.withColumn(
+        "circles", F.array(_circle("party", "party"), _circle("late", condition="NOT is_probe"))
+    )
+    columns = [*_MEMBER_COLUMNS, F.array_compact("circles").alias("circles")]
+    return store(_unsettled(store(old.select(columns).union(new.select(columns)), work)), work)
+
+
+def _cross_block_tiles(members: DataFrame, places: int) -> DataFrame:
+    """A grid per unsettled neighbourhood, of its probes against all its members."""
     # Larger tiles copy each text less often, so they grow for as long as every task gets one.
-    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     side = f"least(greatest(sqrt(open * total / {tasks}), {places}), {_MOST_BLOCKS * places})"
-    grids = sizes.where("open > 0").selectExpr(
-        "anchor", "settled", f"ceil(open / {side}) AS height", f"ceil(total / {side}) AS width"
+    rows = members.selectExpr(
+        "*", f"ceil(open / {side}) AS height", f"ceil(total / {side}) AS width"
     )
-    rows = lookup(members.drop("width"), grids, "anchor", "inner")
     down = "explode(sequence(pmod(xxhash64(node), width), height * width - 1, width))"
     line = "pmod(xxhash64(node), height) * width"
     across = f"explode(sequence({line}, {line} + width - 1))"
     residents = rows.selectExpr("anchor", down, "node", "party", "false", "true")
-    probes = rows.where(f"NOT array_contains({circles}, settled.circle)")
-    probes = probes.selectExpr("anchor", across, "node", "party", "true", "false")
+    probes = rows.where("is_probe").selectExpr("anchor", across, "node", "party", "true", "false")
     return residents.union(probes).toDF(*_TILE_COLUMNS)
 
 

@@ -124,12 +124,12 @@ class MinHash:
 
     def is_similar(self, shared: int | Column, union: int | Column) -> bool | Column:
         """Whether these sizes reach the threshold, decided in whole numbers."""
-        numerator, denominator = self._exact_threshold
+        numerator, denominator = self.exact_threshold.as_integer_ratio()
         return shared * denominator >= union * numerator
 
     @cached_property
-    def _exact_threshold(self) -> tuple[int, int]:
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
 
     def _bands_needed(self, width: int) -> int:
         band_misses = max(1 - self.threshold**width, 1e-12)

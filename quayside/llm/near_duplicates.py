@@ -8,6 +8,7 @@ Only components are wanted, so a candidate pair needs no check once it is connec
 2. In buckets that this leaves divided, the nodes outside the largest party are checked against all
    members of other parties, tile by tile. So no candidate link is given up. A crowded bucket, as a
    shared passage makes one, first loses the nodes with too much text of their own to match any.
+   If it is still crowded, as with form letters, a prefix filter pairs its nodes by rare shingles.
 
 In both passes signatures are compared first, and only survivors have their full sets compared. For
 that, the followers of a leader lie in *blocks* of bounded size, and a text travels once to each
@@ -30,6 +31,7 @@ from xxhash import xxh3_128_digest
 from quayside.llm.components import link_roots
 from quayside.llm.frames import identity, join_on_identity, store
 from quayside.llm.minhash import MinHash
+from quayside.llm.prefix_filter import RIVALS, rare_cells
 from quayside.llm.tasks import Batches, map_batches, readable_text, text_slices, with_text_fields
 from quayside.llm.tiles import (
     TILE_SIDE,
@@ -47,6 +49,8 @@ from quayside.sources.scratch import temporary_folder
 _SHINGLES_PER_PLACE = 1024
 # From this many probes on, counting a bucket's shingles costs less than comparing its members.
 _CROWDED_PROBES = 32
+# The band of a cell of the prefix filter, whose pairs are candidates if they share any band.
+_ANY_BAND = -1
 # A block is copied for each so many visitors, so that no task has to receive them all.
 _VISITORS = 128
 _REQUESTS = "block long, node long, partners array<long>"
@@ -152,7 +156,7 @@ def _links(
     if not crowded.isEmpty():
         hopeless = _hopeless(crowded, full, minhash)
         hopeful = store(divided.join(hopeless, ["bucket", "node"], "left_anti"), work)
-        divided = _in_divided_buckets(hopeful)
+        divided = _thinned(store(_in_divided_buckets(hopeful), work), full, minhash, work)
     requests = _cross_party_requests(divided, parties, minhash, tile_side)
     return followers.union(store(_verify(store(requests, work), full, minhash), work))
 
@@ -250,13 +254,36 @@ def _hopeless(members: DataFrame, full: DataFrame, minhash: MinHash) -> DataFram
     return sized.where(~minhash.is_similar(most_shared, least_union)).select("bucket", "node")
 
 
+def _thinned(divided: DataFrame, full: DataFrame, minhash: MinHash, work: StoragePath) -> DataFrame:
+    """The buckets, and cells of rare shingles in which the sparse nodes of crowded ones meet.
+
+    A bucket then needs only its other nodes as probes, and takes them if they are the fewer.
+    """
+    crowded = divided.where(F.col("n_probes") >= _CROWDED_PROBES)
+    if crowded.isEmpty():
+        return divided
+    crowd = crowded.groupBy("node").agg(F.expr(f"sum({RIVALS}) AS n_rivals"))
+    sparse, cells = rare_cells(
+        crowd, full, minhash.exact_threshold, minhash.shingle_words, _CROWDED_PROBES, work
+    )
+    marked = divided.join(sparse.withColumn("is_dense", F.lit(False)), "node", "left")
+    marked = marked.fillna({"is_dense": True})
+    dense = marked.where("is_dense").groupBy("bucket").agg(F.count("*").alias("n_dense"))
+    buckets = lookup(marked, dense, "bucket", "inner").selectExpr(
+        *("bucket", "band", "node", "n_members"),
+        "if(n_dense < n_probes, is_dense, is_probe) AS is_probe",
+        "least(n_dense, n_probes) AS n_probes",
+    )
+    return buckets.unionByName(cells.withColumn("band", F.lit(_ANY_BAND)))
+
+
 def _cross_party_requests(
     divided: DataFrame, parties: DataFrame, minhash: MinHash, tile_side: int
 ) -> DataFrame:
     """Per node and block, the node's surviving candidates there that are of another party."""
-    rows = divided.drop("n_shingles").join(parties.select("node", "block", "signature"), "node")
+    rows = divided.drop("party", "n_shingles").join(parties.drop("n_shingles"), "node")
     found = map_batches(deal_into_tiles(rows, tile_side), partial(_prune_tiles, minhash), _REQUESTS)
-    partners = F.flatten(F.collect_list("partners"))
+    partners = F.array_distinct(F.flatten(F.collect_list("partners")))
     return found.groupBy("block", "node").agg(partners.alias("partners"))
 
 
@@ -267,8 +294,10 @@ def _prune_tiles(minhash: MinHash, batches: Batches) -> Batches:
         bands = minhash.band_values(signatures)
         for left, right in tile_pairs(rows):
             # A pair that shares several bands is looked at in the first of them.
-            is_first = (bands[left] == bands[right]).argmax(axis=1) == band[left]
-            is_open = is_first & (party[left] != party[right])
+            shared = bands[left] == bands[right]
+            is_first = shared.argmax(axis=1) == band[left]
+            is_due = np.where(band[left] == _ANY_BAND, shared.any(axis=1), is_first)
+            is_open = is_due & (party[left] != party[right])
             left, right = left[is_open], right[is_open]
             alive = minhash.survivors(signatures, left, right)
             left, right = left[alive], right[alive]

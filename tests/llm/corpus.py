@@ -63,6 +63,13 @@ def edited(draw: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def form_letters(draw: random.Random, count: int, slots: int, values: int) -> list[str]:
+    """Letters on one form of about 200 words, each slot of which takes one of so many values."""
+    *parts, ending = [prose(draw, 200 // (slots + 1)) for _ in range(slots + 1)]
+    filled = ([f"{part} v{draw.randrange(values)}" for part in parts] for _ in range(count))
+    return [" ".join([*pieces, ending]) for pieces in filled]
+
+
 def documents(spark: SparkSession, rows) -> DataFrame:
     return small_frame(spark, rows, "doc_id long, text string")
 

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import jaccard_join
 from quayside.llm.count_tree import CountTree, count_vectors
@@ -21,6 +22,7 @@ from tests.llm.corpus import (
     components,
     documents,
     edited,
+    form_letters,
     prose,
     with_clashing_columns,
     write_corpus,
@@ -129,6 +131,24 @@ def test_overlapping_neighbourhoods_of_form_letters_lose_no_link(spark):
     assert 200 < len({component for *_, component in expected}) < 480
 
 
+def test_form_letters_meet_only_where_they_share_a_value_and_lose_no_link(spark, monkeypatch):
+    search, paired, similarity = jaccard_join._search, [], Similarity(0.9, 3)
+    texts = form_letters(random.Random(3), 900, slots=5, values=250)
+    texts += form_letters(random.Random(3), 30, slots=5, values=4)
+
+    def record(tiles, *rest):
+        sizes = tiles.groupBy("anchor", "tile").agg(F.count_if("probes") * F.count_if("resides"))
+        paired.extend(pairs for *_, pairs in sizes.collect())
+        return search(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_search", record)
+    docs = documents(spark, enumerate(texts))
+    found = rows_of(jaccard_classes(docs, similarity, block_places=8))
+    assert found == plain_classes(texts, similarity)
+    assert 700 < len({component for *_, component in found}) < 880
+    assert sum(paired) < 200 * len(texts)
+
+
 def test_odd_rows_each_have_a_defined_class(spark):
     rows = [*ODD_ROWS, (20, f"{LONG_TEXT} more"), (21, "ONE"), (22, "A text\twithout an id")]
     result = jaccard_classes(with_clashing_columns(documents(spark, rows)), Similarity(0.9, 3))

@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     components,
     documents,
     edited,
+    form_letters,
     prose,
     with_clashing_columns,
     write_corpus,
@@ -99,6 +100,23 @@ def test_large_groups_and_shared_passages_take_a_linear_number_of_checks(spark,
     assert sum(checks) < 10 * len(texts)
 
 
+def test_form_letters_meet_only_where_they_share_a_value_and_lose_no_link(spark, monkeypatch):
+    deal, paired = near_duplicates.deal_into_tiles, []
+    # A few letters are on the same form with few values, so that they match in many ways.
+    texts = form_letters(random.Random(2), 900, slots=5, values=250)
+    texts += form_letters(random.Random(2), 30, slots=5, values=4)
+
+    def counting(members, side):
+        paired.append(members.where("is_probe").selectExpr("sum(n_members - 1)").first()[0])
+        return deal(members, side)
+
+    monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
+    found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), MinHash(0.85)))
+    assert found == brute_force(dict(enumerate(texts)), Fraction(85, 100))
+    assert 700 < sum(kept for *_, kept in found) < 880
+    assert sum(paired) < 40 * len(texts)
+
+
 def signatures_of_pairs(minhash, shared, count):
     """Pairs of sets with so many of their 100 members in common."""
     members = np.random.default_rng(shared).integers(0, 2**64, (count, 100), np.uint64)
