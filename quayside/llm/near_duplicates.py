@@ -301,6 +301,9 @@ def _prune_tiles(minhash: MinHash, batches: Batches) -> Batches:
             left, right = left[is_open], right[is_open]
             alive = minhash.survivors(signatures, left, right)
             left, right = left[alive], right[alive]
+            # A pair may come up in several cells. Its lesser node always asks, so repeats merge.
+            turned = (band[left] == _ANY_BAND) & (node[left] > node[right])
+            left, right = np.where(turned, right, left), np.where(turned, left, right)
             pairs = pa.table({"block": block[right], "node": node[left], "partner": node[right]})
             lists = pairs.group_by(["block", "node"], use_threads=False).aggregate(
                 [("partner", "list")]

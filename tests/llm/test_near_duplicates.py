@@ -101,7 +101,7 @@ def test_large_groups_and_shared_passages_take_a_linear_number_of_checks(spark,
 
 
 def test_form_letters_meet_only_where_they_share_a_value_and_lose_no_link(spark, monkeypatch):
-    deal, paired = near_duplicates.deal_into_tiles, []
+    deal, verify, paired, asked = near_duplicates.deal_into_tiles, near_duplicates._verify, [], []
     # A few letters are on the same form with few values, so that they match in many ways.
     texts = form_letters(random.Random(2), 900, slots=5, values=250)
     texts += form_letters(random.Random(2), 30, slots=5, values=4)
@@ -110,11 +110,17 @@ def test_form_letters_meet_only_where_they_share_a_value_and_lose_no_link(spark,
         paired.append(members.where("is_probe").selectExpr("sum(n_members - 1)").first()[0])
         return deal(members, side)
 
+    def listing(requests, *others):
+        asked[:] = map(frozenset, rows_of(requests.selectExpr("node", "explode(partners)")))
+        return verify(requests, *others)
+
     monkeypatch.setattr(near_duplicates, "deal_into_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "_verify", listing)
     found = rows_of(find_near_duplicates(documents(spark, enumerate(texts)), MinHash(0.85)))
     assert found == brute_force(dict(enumerate(texts)), Fraction(85, 100))
     assert 700 < sum(kept for *_, kept in found) < 880
     assert sum(paired) < 40 * len(texts)
+    assert 0 < len(asked) == len(set(asked))
 
 
 def signatures_of_pairs(minhash, shared, count):
