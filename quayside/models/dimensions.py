@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
+from quayside.operators.sizing import join_side
 
 
 def supplier_dimension(suppliers: DataFrame, skus: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def sku_dimension(skus: DataFrame, suppliers: DataFrame) -> DataFrame:
     names = suppliers.selectExpr(
         "supplier_id AS primary_supplier_id", "supplier_name AS primary_supplier_name"
     )
-    return lookup(skus, names, "primary_supplier_id").select(
+    return lookup(skus, join_side(names), "primary_supplier_id").select(
         "sku_id",
         "description",
         "category",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.ratios import rounded_ratio
 from quayside.operators.joins import lookup
+from quayside.operators.sizing import join_side
 
 _LEAD_TIME = "datediff(received_date, order_date) AS lead_time_days"
 _ON_TIME = "received_date <= promised_date AS is_on_time"
@@ -20,7 +21,7 @@ def lines_with_receipts(order_lines: DataFrame, shipment_lines: DataFrame) -> Da
         F.min("received_date").alias("received_date"),
         F.max("received_date").alias("last_received_date"),
     )
-    return order_lines.join(receipts, "po_line_id", "left").fillna(
+    return order_lines.join(join_side(receipts), "po_line_id", "left").fillna(
         {"shipped_qty": 0, "received_qty": 0}
     )
 
@@ -30,7 +31,7 @@ def line_fulfillment(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     The first receipt counts. A line that asks for nothing, or for an unknown quantity, is filled.
     """
-    return lookup(lines, orders, "po_id", "inner").selectExpr(
+    return lookup(lines, join_side(orders), "po_id", "inner").selectExpr(
         "po_line_id",
         "po_id",
         "supplier_id",
@@ -70,7 +71,7 @@ def order_progress(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     cycle_time = "CASE WHEN status = 'closed' THEN datediff(closure_date, order_date) END"
     return (
-        orders.join(totals, "po_id", "left")
+        orders.join(join_side(totals), "po_id", "left")
         .fillna({"line_count": 0, "full_lines": 0})
         .withColumn("cycle_time_days", F.expr(cycle_time))
     )
@@ -83,7 +84,8 @@ def order_cycle(progress: DataFrame) -> DataFrame:
 
 def with_timing(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Shipments with their known order, lead time and punctuality. The promised day is on time."""
-    return lookup(shipments, orders, "po_id", "inner").selectExpr("*", _LEAD_TIME, _ON_TIME)
+    with_orders = lookup(shipments, join_side(orders), "po_id", "inner")
+    return with_orders.selectExpr("*", _LEAD_TIME, _ON_TIME)
 
 
 def shipment_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def shipment_fact(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 def attributed_inspections(inspections: DataFrame, skus: DataFrame) -> DataFrame:
     """Each inspection of a known SKU, charged to its primary supplier whoever delivered the lot."""
     suppliers = skus.selectExpr("sku_id", "primary_supplier_id AS supplier_id")
-    return lookup(inspections, suppliers, "sku_id", "inner").select(
+    return lookup(inspections, join_side(suppliers), "sku_id", "inner").select(
         "inspection_id",
         "shipment_line_id",
         "sku_id",

@@ -18,6 +18,7 @@ from quayside.functions.ratios import fine_ratio, rounded_ratio, rounded_sum, wi
 from quayside.models.facts import days_of_supply
 from quayside.operators.frames import union_all
 from quayside.operators.running import OrderedRows
+from quayside.operators.sizing import join_side
 
 DAYS_PER_YEAR = 365
 
@@ -181,7 +182,7 @@ def sku_inventory(snapshots: DataFrame, skus: DataFrame) -> DataFrame:
         f"{wide('total_on_hand')} * snapshot_days",
         2,
     )
-    return history.join(skus.select("sku_id", "abc_class"), "sku_id", "left").select(
+    return history.join(join_side(skus.select("sku_id", "abc_class")), "sku_id", "left").select(
         "sku_id",
         "abc_class",
         "snapshot_days",

@@ -35,6 +35,13 @@ PATCH_NO = "_patch_no"
 LOAD_IDS = "_load_ids"
 
 
+class Joins(NamedTuple):
+    """The hints for joining to the patches and to the stored rows. Without one, Spark chooses."""
+
+    to_patches: str | None = None
+    to_stored: str | None = None
+
+
 class UpsertRule(NamedTuple):
     """How patches apply to a table.
 
@@ -47,12 +54,12 @@ class UpsertRule(NamedTuple):
     key: tuple[str, ...]
     columns: Mapping[str, str]
     patch_columns: Mapping[str, str]
-    sql: Callable[[bool], str]
+    sql: Callable[[bool, Joins], str]
     dated_by: str | None = None
 
     def apply(self, stored: DataFrame, patches: DataFrame, several: bool = False) -> DataFrame:
         """The rows once they are patched."""
-        return stored.sparkSession.sql(self.sql(several), stored=stored, patches=patches)
+        return stored.sparkSession.sql(self.sql(several, Joins()), stored=stored, patches=patches)
 
 
 def by_row(columns: Mapping[str, str], key: Sequence[str], keep: str = "true") -> UpsertRule:
@@ -60,9 +67,10 @@ def by_row(columns: Mapping[str, str], key: Sequence[str], keep: str = "true") -
     listed, on = ", ".join(columns), ", ".join(key)
     is_last = f"{PATCH_NO} = max({PATCH_NO}) OVER (PARTITION BY {on})"
 
-    def sql(several: bool) -> str:
+    def sql(several: bool, joins: Joins) -> str:
         return f"""
-            SELECT {listed} FROM {{stored}} ANTI JOIN {{patches}} USING ({on})
+            SELECT {_hint(joins.to_patches, "patch")} {listed}
+            FROM {{stored}} ANTI JOIN {{patches}} AS patch USING ({on})
             UNION ALL
             SELECT {listed}
             FROM (SELECT *, {is_last if several else "true"} AS _last FROM {{patches}})
@@ -82,7 +90,11 @@ def by_column(table: SourceTable) -> UpsertRule:
     return UpsertRule(table.key, columns, patch_columns, partial(_patched_columns, table), day)
 
 
-def _patched_columns(table: SourceTable, several: bool) -> str:
+def _hint(method: str | None, relation: str) -> str:
+    return f"/*+ {method}({relation}) */" if method else ""
+
+
+def _patched_columns(table: SourceTable, several: bool, joins: Joins) -> str:
     on, others = ", ".join(table.key), [*table.value_columns, LANDED_AT, LOAD_IDS]
     values, turns = {column: column for column in table.columns}, []
     for place, column in enumerate(table.value_columns):
@@ -102,11 +114,12 @@ def _patched_columns(table: SourceTable, several: bool) -> str:
             coalesce(_patched_at, {LANDED_AT}) AS {LANDED_AT},
             if({TURN} IS NULL, {LOAD_IDS}, array({", ".join(turns)})) AS {LOAD_IDS}
         FROM (
-            SELECT * FROM (SELECT {on}, {", ".join(others)} FROM {{stored}})
+            SELECT {_hint(joins.to_patches, "patch")} *
+            FROM (SELECT {on}, {", ".join(others)} FROM {{stored}})
             LEFT JOIN patch USING ({on})
             UNION ALL
-            SELECT {on}, {"NULL, " * len(others)}* EXCEPT ({on})
-            FROM patch ANTI JOIN {{stored}} USING ({on})
+            SELECT {_hint(joins.to_stored, "known")} {on}, {"NULL, " * len(others)}* EXCEPT ({on})
+            FROM patch ANTI JOIN {{stored}} AS known USING ({on})
         )"""
 
 

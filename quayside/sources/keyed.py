@@ -17,7 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from quayside.operators.upsert import LOAD_IDS, PATCH_NO, UpsertRule
+from quayside.operators.sizing import join_method, join_side, task_count
+from quayside.operators.upsert import LOAD_IDS, PATCH_NO, Joins, UpsertRule
 from quayside.sources.files import StoragePath, sql_scan
 from quayside.sources.scratch import materialize, temporary_folder
 from quayside.sources.tables import AS_GLOB, MissingTableError
@@ -95,7 +96,7 @@ class KeyedTable:
     def absent_keys(self, keys: DataFrame, state: TableState) -> DataFrame:
         """Those of ``keys`` that nothing had been written to in ``state``. No value is read."""
         for known in self._parts(state, keys).values():
-            keys = keys.join(known.select(self._key), self._key, "left_anti")
+            keys = keys.join(join_side(known.select(self._key)), self._key, "left_anti")
         return keys
 
     def create(self) -> None:
@@ -161,16 +162,22 @@ class KeyedTable:
 
     def _sql(self, state: TableState, by_bucket: bool = False) -> str:
         """The table as SQL over its parts. The copy moves only if it has outgrown its buckets."""
-        stored, patches = "{stored}", "{patches}"
+        stored, patches, tasks = "{stored}", "{patches}", None
         if by_bucket or (state.buckets and state.patches):
-            buckets = self._fitting_buckets(state)
-            deal = f"REPARTITION({buckets}, {', '.join(self._key)})"
-            stored = _hinted(stored, deal) if buckets != state.buckets else stored
+            tasks = self._fitting_buckets(state)
+            stored = self._dealt(stored, tasks) if tasks != state.buckets else stored
             # A merge join keeps each bucket in a task of its own, where a broadcast would not.
             stored = _hinted(stored, "MERGE(hinted)") if by_bucket and state.patches else stored
-            patches = _hinted(patches, deal)
-        sql = self.rule.sql(len(state.patches) > 1) if state.patches else "SELECT * FROM {stored}"
-        return sql.format(stored=stored, patches=patches)
+        if not state.patches:
+            return f"SELECT * FROM {stored}"
+        sizes = sum(map(self._size_of, state.patches)), self._size_of(state.copy)
+        tasks = tasks or task_count(self._spark, sum(sizes))
+        methods = [] if by_bucket else [join_method(self._spark, size, tasks) for size in sizes]
+        sql = self.rule.sql(len(state.patches) > 1, Joins(*methods))
+        return sql.format(stored=stored, patches=self._dealt(patches, tasks) if tasks else patches)
+
+    def _dealt(self, rows: str, tasks: int) -> str:
+        return _hinted(rows, f"REPARTITION({tasks}, {', '.join(self._key)})")
 
     def _parts(self, state: TableState, keys: DataFrame | None = None) -> dict[str, DataFrame]:
         """The copy, with its buckets for a join, and any patches. Both only in the keys' months."""
