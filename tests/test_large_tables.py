@@ -11,6 +11,8 @@ from quayside.models.lineage import MARTS, Models
 from quayside.operators import sizing
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
+from quayside.plans.preview import FeedPreview
+from quayside.quality.audits import foreign_key_report
 from quayside.schema import ORDERS
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
@@ -49,3 +51,12 @@ def test_a_large_table_and_its_patches_are_not_broadcast(warehouse, drop, too_la
         for rows in (warehouse.read_raw(ORDERS), view):
             assert "Broadcast" not in plan_of(rows)
             assert rows_of(rows, "po_id", "status") == PATCHED
+
+
+def test_a_preview_broadcasts_neither_keys_nor_stored_rows(warehouse, drop, too_large_to_broadcast):
+    preview = FeedPreview(warehouse.spark, drop, [ORDERS])
+    keys = preview.written_keys(preview.changes(warehouse))
+    assert "Broadcast" not in plan_of(keys)
+    assert rows_of(keys, "row_key", "change_type") == [("p2", "update"), ("p3", "insert")]
+    joined_by = re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(foreign_key_report(warehouse)))
+    assert set(joined_by) <= {"source_no"}
