@@ -109,11 +109,15 @@ class FeedArchive:
 def _lost_lines(lines: DataFrame) -> DataFrame:
     """An empty line for each number that a file lacks below its last one."""
     stretch_end = f"least(start + {_LINES_PER_STRETCH - 1}, last)"
-    return (
+    incomplete = (
         lines.groupBy(_FILE)
         .agg(F.max("line_no").alias("last"), F.count("*").alias("present"))
         .where("last > present")
-        .selectExpr("*", f"explode(sequence(1, last, {_LINES_PER_STRETCH})) AS start")
+    )
+    if incomplete.isEmpty():
+        return lines.limit(0)
+    return (
+        incomplete.selectExpr("*", f"explode(sequence(1, last, {_LINES_PER_STRETCH})) AS start")
         .selectExpr(*_FILE, f"explode(sequence(start, {stretch_end})) AS line_no")
         .join(join_side(lines), [*_FILE, "line_no"], "left_anti")
         .withColumn("line_text", F.lit(""))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -24,6 +25,7 @@ from quayside.operators.frames import small_frame
 from quayside.operators.joins import lookup
 from quayside.operators.running import OrderedRows
 from quayside.schema import TABLES, SourceTable
+from quayside.session import concurrently
 from quayside.sources.feed import HAS_UNKNOWN_COLUMN, KEY_COLUMNS, Feed
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize
@@ -39,11 +41,6 @@ _NUMBER = r"(?:file_id=)?(-?\d[\d-]*)"
 _PATH = rf"(?:/{_NUMBER})?/(?:file_name=)?(\w+)\.csv(/[^/]+)?$"
 _DATE_DASHES = r"(?<=\d)-"
 
-# The same table as SQL that is cheap enough to run on every line.
-_FOLDER = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-_FILE_NAME = f"if(endswith({_FOLDER}, '.csv'), {_FOLDER}, _metadata.file_name)"
-_TABLE_OF_PATH = f"'raw_' || substring_index(substring_index({_FILE_NAME}, '=', -1), '.', 1)"
-
 # Line numbers need a table with a row per input split. Up to this many rows it is broadcast.
 _MAX_BROADCAST_SPLITS = 100_000
 
@@ -112,16 +109,7 @@ def read_lines(files: Sequence[DropFile], work: StoragePath, multiline: bool = F
     ).coalesce(1)
     if not files:
         return placeholders
-    patterns = [StoragePath(work.spark, file.path).pattern for file in files]
-    scanned = work.spark.read.text(patterns, lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line_text",
-        f"{_TABLE_OF_PATH} AS table_name",
-    )
-    # Set aside by table, so that each table reads only its own lines.
-    stored = materialize(scanned, work / "csv_lines", "table_name")
+    stored = _set_aside(files, work / "csv_lines")
     lines = stored.join(_numbered_splits(stored, work), ["table_name", "path", "split_start"])
     lines = lines.selectExpr(*FILE, "row_id + line_offset AS line_no", "line_text")
     if multiline:
@@ -130,6 +118,28 @@ def read_lines(files: Sequence[DropFile], work: StoragePath, multiline: bool = F
     return lines.selectExpr(*FILE, "line_no", f"{bare} AS line_text").union(placeholders)
 
 
+def _set_aside(files: Sequence[DropFile], folder: StoragePath) -> DataFrame:
+    """Store the lines by table, so that each table reads only its own.
+
+    Every table has a job of its own, because a partitioned write would first sort all lines.
+    """
+
+    def store(table: SourceTable) -> DataFrame:
+        paths = [StoragePath(folder.spark, file.path) for file in files if file.table is table]
+        scanned = folder.spark.read.text([path.pattern for path in paths], lineSep="\n").selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS row_id",
+            "value AS line_text",
+        )
+        return materialize(scanned, folder / f"table_name={table.raw_name}", "zstd")
+
+    tables = {file.table for file in files}
+    stored = concurrently(folder.spark, [partial(store, table) for table in tables])
+    schema = f"{stored[0].schema.toDDL()}, table_name string"
+    return folder.spark.read.schema(schema).parquet(folder.pattern)
+
+
 def _numbered_splits(stored: DataFrame, work: StoragePath) -> DataFrame:
     """Per input split, its file and what to add to its consecutive row ids to number its lines."""
     in_order = F.length("path"), "path", "split_start"
@@ -195,7 +205,8 @@ def describe_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"min(struct(line_no, line_text)) {of_content} AS header"),
             F.expr(f"greatest(count(*) {of_content} - 1, 0) AS record_count"),
-            F.expr(f"min(fields) {of_content} AS fewest_fields"),
+            # With a set among the aggregates, Spark groups by hashing and does not sort the lines.
+            F.expr(f"array_min(collect_set(fields) {of_content}) AS fewest_fields"),
         )
         .withColumn("names", split_fields("header.line_text"))
         .selectExpr(

@@ -52,9 +52,9 @@ def temporary_folder(spark: SparkSession) -> Iterator[StoragePath]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: StoragePath, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, path: StoragePath, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, so that readers prune and know their size."""
-    rows.write.partitionBy(*partition_by).parquet(str(path))
+    rows.write.parquet(str(path), compression=compression)
     return path.spark.read.schema(rows.schema).parquet(path.pattern)
 
 

@@ -14,6 +14,8 @@ from quayside.plans.landing import Sources, land
 from quayside.plans.preview import FeedPreview
 from quayside.quality.audits import foreign_key_report
 from quayside.schema import ORDERS
+from quayside.sources import csv_drop
+from quayside.sources.scratch import session_folder
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.support import plan_of, rows_of, write_files, write_raw_tables
@@ -60,3 +62,10 @@ def test_a_preview_broadcasts_neither_keys_nor_stored_rows(warehouse, drop, too_
     assert rows_of(keys, "row_key", "change_type") == [("p2", "update"), ("p3", "insert")]
     joined_by = re.findall(r"BroadcastHashJoin \[(\w+)", plan_of(foreign_key_report(warehouse)))
     assert set(joined_by) <= {"source_no"}
+
+
+def test_files_are_judged_without_sorting_their_lines(spark, drop):
+    lines = csv_drop.read_lines(csv_drop.list_drop(spark, drop.drop), session_folder(spark))
+    files = csv_drop.describe_files(lines)
+    assert "Sort" not in plan_of(files)
+    assert rows_of(files, "header_text", "record_count", "reason") == [("po_id,status", 2, None)]
