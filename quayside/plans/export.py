@@ -51,7 +51,7 @@ def restore_tables(warehouse: Warehouse, export: str | StoragePath, clock: datet
     Null comes back as empty text. A missing or refused file is an error; the rest has landed then.
     """
     folder = current_export(warehouse.spark, str(export)) or export
-    loads = land(warehouse, Sources(drop=str(folder), multiline=True), clock)
+    loads = land(warehouse, Sources(drop=str(folder), multiline=True), clock, few_repeats=True)
     require_complete(loads, expect_files=True)
 
 
@@ -59,7 +59,8 @@ def profile_raw_text(warehouse: Warehouse) -> DataFrame:
     """Per raw table and column, figures by which to tell that two copies hold the same text."""
     raw = {table: warehouse.read_raw(table) for table in TABLES}
     columns = [(table, column) for table in TABLES for column in table.columns]
-    counts = value_counts([(raw[table], column) for table, column in columns])
+    keys = [number for number, (table, column) in enumerate(columns) if table.key == (column,)]
+    counts = value_counts([(raw[table], column) for table, column in columns], keys)
     figures = counts.groupBy("source_no").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(row_count) FILTER (WHERE value = '') AS empty_values"),

@@ -9,6 +9,7 @@ import pytest
 
 from quayside.models.lineage import MARTS, Models
 from quayside.operators import sizing
+from quayside.operators.upsert import collapse
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
 from quayside.plans.preview import FeedPreview
@@ -18,7 +19,7 @@ from quayside.sources import csv_drop
 from quayside.sources.scratch import session_folder
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
-from tests.support import plan_of, rows_of, write_files, write_raw_tables
+from tests.support import plan_of, rows_of, shuffled_scans, write_files, write_raw_tables
 
 PATCHED = [("p1", "closed"), ("p2", "closed"), ("p3", "open")]
 
@@ -69,3 +70,27 @@ def test_files_are_judged_without_sorting_their_lines(spark, drop):
     files = csv_drop.describe_files(lines)
     assert "Sort" not in plan_of(files)
     assert rows_of(files, "header_text", "record_count", "reason") == [("po_id,status", 2, None)]
+
+
+@pytest.mark.parametrize("are_many", [False, True])
+def test_records_that_span_lines_shuffle_no_other_table(spark, tmp_path, monkeypatch, are_many):
+    if are_many:
+        monkeypatch.setattr(csv_drop, "_MAX_BROADCAST_ROWS", 2)
+    texts = {"skus.csv": 'sku_id\n"a\n\nb"\nc', ORDERS.file_name: "po_id\np1"}
+    files = csv_drop.list_drop(spark, write_files(tmp_path, texts))
+    lines = csv_drop.read_lines(files, session_folder(spark), multiline=True).where("line_no > 1")
+    orders = lines.where(f"table_name = '{ORDERS.raw_name}'")
+    assert not any("line_text" in scan for scan in shuffled_scans(orders))
+    assert rows_of(lines, "line_no", "line_text") == [(2, '"a\n\nb"'), (2, "p1"), (5, "c")]
+
+
+def test_records_that_are_shuffled_plain_give_the_same_patches(spark):
+    records = spark.range(40).selectExpr(
+        "string(id % 30) AS po_id",
+        *[f"string(nullif(id, 35)) AS {column}" for column in ORDERS.value_columns],
+        "if(id < 33, array('status', 'order_date'), array('status')) AS _supplied",
+        *["1L AS _load_id", "id AS _record_no", "bigint(NULL) AS _turn"],
+    )
+    patches = collapse(records, ORDERS, tasks=3)
+    assert "Aggregate" not in plan_of(patches).partition("Exchange")[2]
+    assert sorted(patches.collect()) == sorted(collapse(records, ORDERS).collect())
