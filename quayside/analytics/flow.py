@@ -11,6 +11,7 @@ from quayside.analytics.stock import lots_during, snapshots_during
 from quayside.functions.dates import trailing_sum
 from quayside.models.lineage import Models, read_models
 from quayside.operators.running import OrderedRows
+from quayside.operators.sizing import input_bytes, task_count
 from quayside.period import HORIZON, Horizon
 from quayside.schema import EVENT_TYPES
 from quayside.sources.warehouse import Warehouse
@@ -102,7 +103,8 @@ def stock_ledger(events: DataFrame) -> DataFrame:
             "if(event_type = 'received', 1L, -1L) * qty AS signed_qty",
         )
     )
-    ordered = OrderedRows.of(entries, "sku_id", "event_ts", "event_id")
+    slices = task_count(events.sparkSession, input_bytes(events))
+    ordered = OrderedRows.of(entries, "sku_id", "event_ts", "event_id", slices=slices)
     return ordered.with_sums({"entry_no": "1", "net_qty": "signed_qty"}, by=["sku_id"]).rows
 
 

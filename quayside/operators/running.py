@@ -7,6 +7,7 @@ Each slice is accumulated by itself and then continued from the subtotals of the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from quayside.sources.scratch import checkpoint
 
+SLICE_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -29,17 +32,17 @@ class OrderedRows:
     _result: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, *order: Column | str) -> OrderedRows:
+    def of(cls, rows: DataFrame, *order: Column | str, slices: int | None = None) -> OrderedRows:
         """Slice ``rows``. Begin ``order`` with the grouping columns if there are many groups.
 
         Slice boundaries come from a sample, so they are checkpointed to let every reader see the
-        same ones.
+        same ones. Slices that turn out too long are cut anew, which enough ``slices`` avoid.
         """
-        sliced = checkpoint(
-            rows.repartitionByRange(*order).selectExpr(
-                "*", "spark_partition_id() AS _slice", "0 AS _all_rows"
-            )
-        )
+        sliced = _slice(rows, order, slices)
+        if (count := sliced.rdd.getNumPartitions()) > 1:
+            needed = math.ceil(sliced.count() / SLICE_ROWS)
+            if needed > 2 * count:
+                sliced = _slice(sliced.drop("_slice", "_all_rows"), order, needed)
         return cls(order, sliced, sliced.rdd.getNumPartitions(), sliced)
 
     @property
@@ -79,11 +82,18 @@ class OrderedRows:
         rows = self._result.select("*", group)
         if self._slice_count > 1:
             carries = _carries(self._sliced.select("*", group), totals, aggregate)
+            # A stated count keeps Spark from merging slices that compress well.
+            rows = rows.repartition(self._slice_count, "_slice", "_group")
             rows = rows.join(carries, ["_slice", "_group"])
             added = {name: combine(own, F.col(f"_carry_{name}")) for name, own in added.items()}
         return replace(self, _result=rows.withColumns(added).select(*self._result.columns, *added))
 
 
+def _slice(rows: DataFrame, order: Sequence[Column | str], slices: int | None) -> DataFrame:
+    ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
+    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all_rows"))
+
+
 def _carries(
     sliced: DataFrame, totals: Mapping[str, Column], aggregate: Callable[[Column], Column]
 ) -> DataFrame:

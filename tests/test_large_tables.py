@@ -8,18 +8,27 @@ import re
 import pytest
 
 from quayside.models.lineage import MARTS, Models
-from quayside.operators import sizing
+from quayside.operators import running, sizing
 from quayside.operators.upsert import collapse
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
 from quayside.plans.preview import FeedPreview
 from quayside.quality.audits import foreign_key_report
-from quayside.schema import ORDERS
+from quayside.reports import all_queries
+from quayside.schema import EVENTS, ORDERS
 from quayside.sources import csv_drop
+from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
-from tests.support import plan_of, rows_of, shuffled_scans, write_files, write_raw_tables
+from tests.support import (
+    assert_matches_sql,
+    plan_of,
+    rows_of,
+    shuffled_scans,
+    write_files,
+    write_raw_tables,
+)
 
 PATCHED = [("p1", "closed"), ("p2", "closed"), ("p3", "open")]
 
@@ -94,3 +103,29 @@ def test_records_that_are_shuffled_plain_give_the_same_patches(spark):
     patches = collapse(records, ORDERS, tasks=3)
     assert "Aggregate" not in plan_of(patches).partition("Exchange")[2]
     assert sorted(patches.collect()) == sorted(collapse(records, ORDERS).collect())
+
+
+@pytest.fixture
+def twelve_tasks(spark, monkeypatch, unruly_data):
+    """Makes the file of a table as large as twelve tasks should take."""
+
+    def scale(table):
+        size = StoragePath(spark, f"{unruly_data}/{table.raw_name}.parquet").size()
+        monkeypatch.setattr(sizing, "TASK_BYTES", size // 12)
+
+    return scale
+
+
+def test_a_long_ledger_is_kept_in_many_tasks(spark, unruly_data, twelve_tasks):
+    twelve_tasks(EVENTS)
+    ledger = all_queries()["event_stock_ledger"](spark, unruly_data)
+    assert ledger.rdd.getNumPartitions() >= 12
+    assert assert_matches_sql(ledger, "event_stock_ledger", unruly_data) > 0
+
+
+def test_slices_that_turn_out_too_long_are_cut_anew(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(running, "SLICE_ROWS", 50)
+    ranked = running.OrderedRows.of(spark.range(1000), "id").with_sums({"place": "1"}).rows
+    assert ranked.rdd.getNumPartitions() == 20
+    assert rows_of(ranked) == [(n, n + 1) for n in range(1000)]
