@@ -13,6 +13,7 @@ from quayside.models.kpis import DAYS_PER_YEAR
 from quayside.models.lineage import Models, read_models
 from quayside.operators.frames import union_all
 from quayside.operators.running import OrderedRows
+from quayside.operators.sizing import spread
 from quayside.period import HORIZON, Horizon
 from quayside.sources.warehouse import Warehouse
 
@@ -54,7 +55,7 @@ def stock_days(snapshots: DataFrame, shipment_lines: DataFrame) -> DataFrame:
     # needs only the shuffle and sort that the later windows need anyway.
     same_day = by_day("sku_id", "stock_date").rangeBetween(0, 0)
     return (
-        union_all([counted, received])
+        spread(union_all([counted, received]), "sku_id")
         .select(
             *counted.columns,
             F.expr("received_qty IS NULL AS has_snapshot"),

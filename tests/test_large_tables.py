@@ -15,7 +15,7 @@ from quayside.plans.landing import Sources, land
 from quayside.plans.preview import FeedPreview
 from quayside.quality.audits import foreign_key_report
 from quayside.reports import all_queries
-from quayside.schema import EVENTS, ORDERS
+from quayside.schema import EVENTS, ORDERS, SNAPSHOTS
 from quayside.sources import csv_drop
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import session_folder
@@ -129,3 +129,11 @@ def test_slices_that_turn_out_too_long_are_cut_anew(spark, configure, monkeypatc
     ranked = running.OrderedRows.of(spark.range(1000), "id").with_sums({"place": "1"}).rows
     assert ranked.rdd.getNumPartitions() == 20
     assert rows_of(ranked) == [(n, n + 1) for n in range(1000)]
+
+
+def test_many_snapshots_are_rolled_forward_in_many_tasks(spark, unruly_data, twelve_tasks):
+    twelve_tasks(SNAPSHOTS)
+    balances = all_queries()["inventory_rollforward"](spark, unruly_data)
+    assert plan_of(balances).count("Exchange") == 2
+    assert balances.rdd.getNumPartitions() >= 12
+    assert assert_matches_sql(balances, "inventory_rollforward", unruly_data) > 0
