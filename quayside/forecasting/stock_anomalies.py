@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.models.lineage import Models
+from quayside.operators.sizing import join_side
 from quayside.quality.reconciliation import expected_stock
 from quayside.sources.scratch import materialize, session_folder
 from quayside.sources.warehouse import Warehouse
@@ -105,8 +106,10 @@ def inventory_anomaly_model(
     """Every SKU-day, scored. The anomalies among them are published as a mart."""
     models, into = Models.at(spark, location), into or Warehouse.scratch(spark)
     measured = deviations(models["stg_inventory_snapshots"], models["stg_shipment_lines"])
-    scored = score_days(materialize(measured, session_folder(spark) / "deviations")).join(
-        models["stg_skus"].select("sku_id", "category", "abc_class"), "sku_id", "left"
-    )
+    # Joined while the days lie together by SKU, and as a list so that no day is counted twice.
+    labels = F.collect_list(F.struct("category", "abc_class")).alias("labels")
+    skus = join_side(models["stg_skus"].groupBy("sku_id").agg(labels))
+    days = materialize(measured.join(skus, "sku_id", "left"), session_folder(spark) / "deviations")
+    scored = score_days(days).selectExpr("*", "inline_outer(labels)").drop("labels")
     into.mart("inventory_anomalies").replace(scored.where("is_anomaly"))
     return scored

@@ -137,3 +137,12 @@ def test_many_snapshots_are_rolled_forward_in_many_tasks(spark, unruly_data, twe
     assert plan_of(balances).count("Exchange") == 2
     assert balances.rdd.getNumPartitions() >= 12
     assert assert_matches_sql(balances, "inventory_rollforward", unruly_data) > 0
+
+
+def test_days_are_measured_in_many_tasks_and_not_joined_again(spark, unruly_data, twelve_tasks):
+    twelve_tasks(SNAPSHOTS)
+    scored = all_queries()["inventory_anomaly_model"](spark, unruly_data)
+    assert len(scored.inputFiles()) > 1 and "Join" not in plan_of(scored)
+    models, columns = Models.at(spark, unruly_data), ("sku_id", "snapshot_date", "abc_class")
+    labelled = models["stg_inventory_snapshots"].join(models["stg_skus"], "sku_id", "left")
+    assert rows_of(scored, *columns) == rows_of(labelled, *columns)
