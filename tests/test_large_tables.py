@@ -9,6 +9,8 @@ import pytest
 
 from quayside.models.lineage import MARTS, Models
 from quayside.operators import running, sizing
+from quayside.operators.counts import count_new_rows
+from quayside.operators.frames import small_frame
 from quayside.operators.upsert import collapse
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
@@ -18,7 +20,7 @@ from quayside.reports import all_queries
 from quayside.schema import EVENTS, ORDERS, SNAPSHOTS
 from quayside.sources import csv_drop
 from quayside.sources.files import StoragePath
-from quayside.sources.scratch import session_folder
+from quayside.sources.scratch import materialize, session_folder
 from quayside.sources.warehouse import Warehouse
 from tests.example import EXAMPLE
 from tests.support import (
@@ -146,3 +148,17 @@ def test_days_are_measured_in_many_tasks_and_not_joined_again(spark, unruly_data
     models, columns = Models.at(spark, unruly_data), ("sku_id", "snapshot_date", "abc_class")
     labelled = models["stg_inventory_snapshots"].join(models["stg_skus"], "sku_id", "left")
     assert rows_of(scored, *columns) == rows_of(labelled, *columns)
+
+
+def stored(spark, rows):
+    frame = small_frame(spark, rows, "k string, v double").coalesce(1)
+    return materialize(frame, session_folder(spark) / "rows")
+
+
+def test_new_rows_are_counted_exactly_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 50)
+    kept = [("a", 1.0), ("a", 1.0), ("b", None), (None, None), ("c", float("nan"))]
+    earlier = stored(spark, [*kept[1:], ("d", 0.0), ("e", 1.0), ("gone", 1.0)])
+    rows = stored(spark, [*kept, ("d", -0.0), ("e", None), ("e", None), ("", None)])
+    assert count_new_rows(rows, earlier, "k") == 3
+    assert count_new_rows(rows.limit(0), earlier, "k") == 0
