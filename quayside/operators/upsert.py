@@ -37,10 +37,14 @@ LOAD_IDS = "_load_ids"
 
 
 class Joins(NamedTuple):
-    """The hints for joining to the patches and to the stored rows. Without one, Spark chooses."""
+    """The hints for joining to the patches and to the stored rows. Without one, Spark chooses.
+
+    If the ``whole_table`` is wanted, the stored rows are read and joined only once.
+    """
 
     to_patches: str | None = None
     to_stored: str | None = None
+    whole_table: bool = False
 
 
 class UpsertRule(NamedTuple):
@@ -108,20 +112,22 @@ def _patched_columns(table: SourceTable, several: bool, joins: Joins) -> str:
         turns.append(f"greatest({new}.{TURN}, {stored_turn})")
     turns.append(f"greatest({TURN}, array_max({LOAD_IDS}))")
     one_set = f"SELECT * EXCEPT ({LANDED_AT}), {LANDED_AT} AS _patched_at FROM {{patches}}"
-    # Unlike one full join, these two let a filter on the key reach the scans.
+    stored = f"(SELECT {on}, {', '.join(others)} FROM {{stored}})"
+    if joins.whole_table:
+        joined = f"SELECT * FROM {stored} FULL JOIN patch USING ({on})"
+    else:
+        # Unlike one full join, these two let a filter on the key reach the scans.
+        joined = f"""
+            SELECT {_hint(joins.to_patches, "patch")} * FROM {stored} LEFT JOIN patch USING ({on})
+            UNION ALL
+            SELECT {_hint(joins.to_stored, "known")} {on}, {"NULL, " * len(others)}* EXCEPT ({on})
+            FROM patch ANTI JOIN {{stored}} AS known USING ({on})"""
     return f"""
         WITH patch AS ({_combined_sets(table) if several else one_set})
         SELECT {", ".join(values.values())},
             coalesce(_patched_at, {LANDED_AT}) AS {LANDED_AT},
             if({TURN} IS NULL, {LOAD_IDS}, array({", ".join(turns)})) AS {LOAD_IDS}
-        FROM (
-            SELECT {_hint(joins.to_patches, "patch")} *
-            FROM (SELECT {on}, {", ".join(others)} FROM {{stored}})
-            LEFT JOIN patch USING ({on})
-            UNION ALL
-            SELECT {_hint(joins.to_stored, "known")} {on}, {"NULL, " * len(others)}* EXCEPT ({on})
-            FROM patch ANTI JOIN {{stored}} AS known USING ({on})
-        )"""
+        FROM ({joined})"""
 
 
 def _combined_sets(table: SourceTable) -> str:

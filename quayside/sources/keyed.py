@@ -180,7 +180,7 @@ class KeyedTable:
         sizes = sum(map(self._size_of, state.patches)), self._size_of(state.copy)
         tasks = tasks or task_count(self._spark, sum(sizes))
         methods = [] if by_bucket else [join_method(self._spark, size, tasks) for size in sizes]
-        sql = self.rule.sql(len(state.patches) > 1, Joins(*methods))
+        sql = self.rule.sql(len(state.patches) > 1, Joins(*methods, whole_table=by_bucket))
         return sql.format(stored=stored, patches=self._dealt(patches, tasks) if tasks else patches)
 
     def _dealt(self, rows: str, tasks: int) -> str:

@@ -162,3 +162,15 @@ def test_new_rows_are_counted_exactly_in_many_tasks(spark, monkeypatch):
     rows = stored(spark, [*kept, ("d", -0.0), ("e", None), ("e", None), ("", None)])
     assert count_new_rows(rows, earlier, "k") == 3
     assert count_new_rows(rows.limit(0), earlier, "k") == 0
+
+
+def test_a_fold_reads_the_copy_and_its_patches_once(warehouse, drop, monkeypatch):
+    land(warehouse, drop, LOAD_CLOCK, [ORDERS])
+    table, plans = warehouse.raw(ORDERS), []
+    write_copy = table._write_copy
+    monkeypatch.setattr(
+        table, "_write_copy", lambda rows, *rest: (plans.append(rows), write_copy(rows, *rest))
+    )
+    table.fold()
+    assert plan_of(plans[0]).count("FileScan") == 2
+    assert rows_of(table.read(), "po_id", "status") == PATCHED
