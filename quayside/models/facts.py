@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.ratios import rounded_ratio
 from quayside.operators.joins import lookup
-from quayside.operators.sizing import join_side
+from quayside.operators.sizing import join_side, spread
 
 _LEAD_TIME = "datediff(received_date, order_date) AS lead_time_days"
 _ON_TIME = "received_date <= promised_date AS is_on_time"
@@ -153,7 +153,7 @@ def days_of_supply(on_hand: str) -> Column:
 def _with_demand_totals(snapshots: DataFrame) -> DataFrame:
     # A SKU has at most one snapshot a day, so the calendar bounds this window.
     history = Window.partitionBy("sku_id")
-    return snapshots.withColumns(
+    return spread(snapshots, "sku_id").withColumns(
         {
             "total_demand": F.sum("daily_demand_qty").over(history),
             "demand_days": F.count("daily_demand_qty").over(history),

@@ -174,3 +174,11 @@ def test_a_fold_reads_the_copy_and_its_patches_once(warehouse, drop, monkeypatch
     table.fold()
     assert plan_of(plans[0]).count("FileScan") == 2
     assert rows_of(table.read(), "po_id", "status") == PATCHED
+
+
+def test_a_large_inventory_fact_is_made_in_many_tasks(spark, unruly_data, twelve_tasks):
+    twelve_tasks(SNAPSHOTS)
+    fact = Models.at(spark, unruly_data)["fct_inventory_daily"]
+    assert plan_of(fact).count("Exchange") == 1
+    assert fact.rdd.getNumPartitions() >= 12
+    assert assert_matches_sql(fact, "fct_inventory_daily", unruly_data) > 0
