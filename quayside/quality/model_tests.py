@@ -107,14 +107,14 @@ VALUE_RANGES = (
 def column_test_report(models: Models, tests: Sequence[ColumnTest] = COLUMN_TESTS) -> DataFrame:
     """Per test, the rows with a null (``not_null``) or the values that repeat (``unique``)."""
     columns = list(dict.fromkeys((test.model, test.column) for test in tests))
-
-    def tested_value(model: str, column: str) -> str:
-        # Where only nulls matter, blanking the other values keeps them out of the shuffle.
-        is_unique = ColumnTest(model, column, "unique") in tests
-        return column if is_unique else f"if({column} IS NULL, NULL, '')"
-
+    keys = [number for number, column in enumerate(columns) if (*column, "unique") in tests]
+    # Where only nulls matter, blanking the other values keeps them out of the shuffle.
+    sources = [
+        (models[model], column if number in keys else f"if({column} IS NULL, NULL, '')")
+        for number, (model, column) in enumerate(columns)
+    ]
     offenders = (
-        value_counts([(models[model], tested_value(model, column)) for model, column in columns])
+        value_counts(sources, keys)
         .groupBy("source_no")
         .agg(
             F.expr("sum(row_count) FILTER (WHERE value IS NULL) AS nulls"),

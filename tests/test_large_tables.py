@@ -10,12 +10,13 @@ import pytest
 from quayside.models.lineage import MARTS, Models
 from quayside.operators import running, sizing
 from quayside.operators.counts import count_new_rows
-from quayside.operators.frames import small_frame
+from quayside.operators.frames import small_frame, union_all
 from quayside.operators.upsert import collapse
 from quayside.period import LOAD_CLOCK
 from quayside.plans.landing import Sources, land
 from quayside.plans.preview import FeedPreview
 from quayside.quality.audits import foreign_key_report
+from quayside.quality.model_tests import ColumnTest, column_test_report
 from quayside.reports import all_queries
 from quayside.schema import EVENTS, ORDERS, SNAPSHOTS
 from quayside.sources import csv_drop
@@ -182,3 +183,13 @@ def test_a_large_inventory_fact_is_made_in_many_tasks(spark, unruly_data, twelve
     assert plan_of(fact).count("Exchange") == 1
     assert fact.rdd.getNumPartitions() >= 12
     assert assert_matches_sql(fact, "fct_inventory_daily", unruly_data) > 0
+
+
+def test_large_keys_are_spread_before_they_are_counted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 20)
+    models, halves = Models(warehouse), ([None, "a", "b"], [None, None, "a", "c", ""])
+    models.use([("rows", union_all(stored(spark, [(k, 1.0) for k in half]) for half in halves))])
+    tests = [ColumnTest("rows", "k", test) for test in ("not_null", "unique")]
+    report = column_test_report(models, tests)
+    assert "Aggregate" not in plan_of(report).rpartition("Exchange")[2]
+    assert rows_of(report, "test_name", "failures") == [("not_null", 3), ("unique", 1)]
