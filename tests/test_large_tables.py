@@ -13,12 +13,13 @@ from quayside.operators.counts import count_new_rows
 from quayside.operators.frames import small_frame, union_all
 from quayside.operators.upsert import collapse
 from quayside.period import LOAD_CLOCK
+from quayside.plans import quarantine
 from quayside.plans.landing import Sources, land
 from quayside.plans.preview import FeedPreview
 from quayside.quality.audits import foreign_key_report
 from quayside.quality.model_tests import ColumnTest, column_test_report
 from quayside.reports import all_queries
-from quayside.schema import EVENTS, ORDERS, SNAPSHOTS
+from quayside.schema import EVENTS, ORDERS, SKUS, SNAPSHOTS
 from quayside.sources import csv_drop
 from quayside.sources.files import StoragePath
 from quayside.sources.scratch import materialize, session_folder
@@ -193,3 +194,12 @@ def test_large_keys_are_spread_before_they_are_counted(spark, warehouse, monkeyp
     report = column_test_report(models, tests)
     assert "Aggregate" not in plan_of(report).rpartition("Exchange")[2]
     assert rows_of(report, "test_name", "failures") == [("not_null", 3), ("unique", 1)]
+
+
+def test_quarantine_neither_sorts_nor_broadcasts_large_tables(warehouse, too_large_to_broadcast):
+    skus = warehouse.read_raw(SKUS).where("sku_id = 'a'").selectExpr("*", "'orphan' AS reason")
+    unsound = quarantine._unsound_rows(warehouse, SNAPSHOTS, {SKUS: skus})
+    sound = quarantine._sound_rows(warehouse.read_raw(SNAPSHOTS), unsound, SNAPSHOTS)
+    assert not re.search("Broadcast|Sort", plan_of(sound))
+    assert rows_of(unsound, "sku_id", "reason") == [("a", "parent_quarantined")] * 3
+    assert rows_of(sound, "sku_id") == [("b",)]
